@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import pools, scenarios
+from quayside.operators import optimality, pools, scenarios
 from quayside.operators.choices import rank_options
 from quayside.operators.routing import routing_tables
 from quayside.plans.model import LiveModel
@@ -40,3 +40,9 @@ def tariff_band_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def capacity_pools(spark: SparkSession, folder: str) -> DataFrame:
     """The independent groups of plants that can take over each other's orders."""
     return pools.capacity_pools(LiveModel.over(spark, folder).scan_options(by_order=True))
+
+
+def greedy_optimality_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the greedy assignment falls short of the best possible one on each date."""
+    model = LiveModel.over(spark, folder)
+    return optimality.greedy_optimality_gap(model.orders, model.choices, model.placements)

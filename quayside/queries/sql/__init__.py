@@ -1,6 +1,6 @@
 """The results of the queries, stated independently in DuckDB SQL over the input tables.
 
-Each file is one SELECT, named for what it computes. A first line `-- uses: a b c=d` names the files that it
+Each file is one SELECT, named for what it computes. A comment `-- uses: a b c=d` names the files that it
 reads as tables; `c=d` puts the file `d` in the place of `c` for the whole statement. `@name(...)` stands for
 one of the snippets below.
 """
@@ -22,6 +22,7 @@ _SNIPPETS = {
     "date_key": "CAST(strftime({0}, '%Y%m%d') AS INTEGER)",
     # Rounding the shortest decimal form keeps exact halves such as 57/800 from falling short in binary.
     "ratio": "CAST(round(CAST(CAST({0} / nullif({1}, 0) AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE)",
+    "rows": "(SELECT count(*) FROM {0})",
     "cost_totals": """
         sum(COLUMNS('_total_cost$|^estimated_savings$')),
         sum(estimated_savings) / nullif(sum(historical_total_cost), 0) AS savings_percentage""",
@@ -36,28 +37,30 @@ def statement(name: str) -> str:
     return assemble(_source(name))
 
 
-def assemble(select: str) -> str:
-    """Put everything that `select` uses before it as common table expressions, and fill in the snippets."""
+def assemble(select: str, **definitions: str) -> str:
+    """Put everything that `select` uses before it as common table expressions, and fill in the snippets.
+
+    `definitions` are further SELECTs that it may use; they win over files of the same name.
+    """
     stand_ins = dict(name.split("=") for name in _uses(select) if "=" in name)
     tables: dict[str, str] = {}
-    _gather(select, stand_ins, tables)
+    _gather(select, {name: _source(file) for name, file in stand_ins.items()} | definitions, tables)
     if tables:
         definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in tables.items())
         select = f"WITH {definitions}\nSELECT * FROM (\n{select})"
     return re.sub(r"@(\w+)\(([\w, ]*)\)", lambda call: _SNIPPETS[call[1]].format(*call[2].split(", ")), select)
 
 
-def _gather(select: str, stand_ins: Mapping[str, str], tables: dict[str, str]) -> None:
+def _gather(select: str, definitions: Mapping[str, str], tables: dict[str, str]) -> None:
     for name in _uses(select):
         if "=" not in name and name not in tables:
-            text = _source(stand_ins.get(name, name))
-            _gather(text, stand_ins, tables)
+            text = definitions.get(name) or _source(name)
+            _gather(text, definitions, tables)
             tables[name] = text
 
 
 def _uses(select: str) -> list[str]:
-    header = re.match(r"\s*-- uses:(.*)", select)
-    return header[1].split() if header else []
+    return " ".join(re.findall(r"-- uses:(.*)", select)).split()
 
 
 def _source(name: str) -> str:
