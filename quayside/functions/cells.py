@@ -22,7 +22,8 @@ def number(column: str) -> str:
     """A finite decimal numeral with optional sign, point and exponent, as the nearest double."""
     # The cast alone would also take NaN, hexadecimal, type suffixes such as '3d' and surrounding tabs.
     numeral = rf"if({column} RLIKE r'^[0-9. eE+-]+\z', try_cast({column} AS DOUBLE), NULL)"
-    return f"if(abs({numeral}) < double('infinity'), {numeral}, NULL)"
+    # The remainder keeps a finite value and turns an overflow into NaN, without parsing the cell a second time.
+    return f"nanvl({numeral} % double('infinity'), NULL)"
 
 
 def whole_number(column: str) -> str:
@@ -33,7 +34,7 @@ def whole_number(column: str) -> str:
 def integer_text(column: str) -> str:
     """A number rounded half away from zero and written as an integer; null if that does not fit 64 bits."""
     # The cast would turn exactly 2^63 into the largest long instead of refusing it.
-    return f"CAST(try_cast(round(if({number(column)} < pow(2, 63), {number(column)}, NULL)) AS BIGINT) AS STRING)"
+    return f"string(nullif(try_cast(round({number(column)}) AS BIGINT), {2**63 - 1}))"
 
 
 def date(column: str) -> str:

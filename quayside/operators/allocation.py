@@ -14,7 +14,6 @@ facts let Spark reach exactly the sequential result in parallel:
 Neither a huge day nor a huge plant is ever gathered in one task.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -24,6 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.functions.frames import aggregate, derive, union_all
 from quayside.functions.numbering import count_earlier, cut_into_slices, number_rows
+from quayside.operators.choices import name_routes
+from quayside.operators.routing import RoutingTables
 from quayside.runtime import snapshot
 
 # About 100 MB of rows and a fraction of a second of walking.
@@ -32,6 +33,9 @@ MAX_CLAIMS_PER_TASK = 500_000
 _PLANT = "candidate_plant_code"
 _RANK = "optimized_option_rank"
 
+# What the allocation needs of a plant choice. Other columns only ride along, so leave out those not wanted.
+CLAIM_COLUMNS = ("order_id", "order_date", _PLANT, _RANK, "warehouse_daily_order_capacity")
+
 
 def allocate_capacity(
     choices: DataFrame,
@@ -61,19 +65,26 @@ def allocate_capacity(
     return picks.selectExpr(*choices.columns)
 
 
-def allocate_backlog(choices: DataFrame, *, max_claims_per_task: int = MAX_CLAIMS_PER_TASK) -> DataFrame:
+def pick_routes(choices: DataFrame, routing: RoutingTables) -> DataFrame:
+    """The daily assignment: each assigned order with the plant, route, rank and costs of the option that it gets."""
+    claims = choices.drop("unit_quant", "weight", "option_count", "historical_freight_cost")
+    return name_routes(allocate_capacity(claims).drop("order_date"), routing)
+
+
+def allocate_backlog(choices: DataFrame, routing: RoutingTables, *, max_claims_per_task: int = MAX_CLAIMS_PER_TASK) -> DataFrame:
     """Assign orders that all compete for one set of slots, whatever their dates, and number the slots."""
-    backlog = derive(choices, backlog="'all dates'")
-    picks = allocate_capacity(backlog, day=["backlog"], max_claims_per_task=max_claims_per_task).selectExpr(
+    backlog = derive(choices.select(*CLAIM_COLUMNS, "line_id", "total_logistics_cost"), backlog="'all dates'")
+    picks = allocate_capacity(backlog, day=["backlog"], max_claims_per_task=max_claims_per_task)
+    numbered = number_rows(snapshot(picks), ["order_id"], within=[_PLANT], name="slot_number")
+    return name_routes(numbered, routing).selectExpr(
         "order_id",
         "candidate_plant_code AS optimized_plant_code",
         "candidate_orig_port AS optimized_orig_port",
         "candidate_carrier AS optimized_carrier",
         "optimized_option_rank",
         "total_logistics_cost AS optimized_total_cost",
+        "slot_number",
     )
-    numbered = number_rows(snapshot(picks), ["order_id"], within=["optimized_plant_code"], name="slot_number")
-    return numbered.select(*picks.columns, "slot_number")
 
 
 def _crowded_days(claims: DataFrame, day: list[str], limit: int) -> DataFrame:
@@ -90,7 +101,7 @@ def _walk_days(claims: DataFrame, day: list[str], turn: list[str]) -> DataFrame:
         orders, plants, rooms = (
             day_claims[column].take(visits).to_numpy().tolist() for column in ("order_id", _PLANT, "room")
         )
-        taken, picked, served = Counter(), [], None
+        taken, picked, served = dict.fromkeys(plants, 0), [], None
         for row, order, plant, room in zip(visits.to_numpy().tolist(), orders, plants, rooms):
             if order != served and taken[plant] < room:
                 taken[plant] += 1

@@ -8,24 +8,14 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive
 from quayside.functions.numbering import top
+from quayside.operators.routing import LINE_ORDER, RoutingTables, priced_routes
 
-# Cheapest first, then fastest. The other columns make the order total, so ranks never depend on row order.
-PREFERENCE = """
-    total_logistics_cost, candidate_tpt_day_count, candidate_plant_code, candidate_carrier,
-    candidate_orig_port, candidate_transport_mode, freight_min_weight_quant, freight_max_weight_quant,
-    freight_min_cost, freight_rate, candidate_carrier_type
-"""
+# Cheapest first, then fastest. Plant and line make the order total, so ranks never depend on row order.
+_MERIT = "total_logistics_cost, candidate_tpt_day_count, candidate_plant_code"
 
 # Aggregate: an order's distinct plants as one text, in code point order.
 PLANT_LIST = "array_join(sort_array(collect_set(candidate_plant_code)), ', ')"
 
-_CHOICE_COLUMNS = """
-    order_id order_date unit_quant weight optimized_option_rank
-    candidate_plant_code candidate_orig_port candidate_carrier candidate_transport_mode
-    candidate_carrier_type candidate_tpt_day_count warehouse_daily_order_capacity
-    is_vmi_customer is_candidate_plant_vmi_restricted freight_cost warehouse_handling_cost total_logistics_cost
-""".split()
-
 
 def eligible_options(options: DataFrame) -> DataFrame:
     """The options that can be assigned: those with a total cost and a capacity, of whatever value."""
@@ -34,25 +24,41 @@ def eligible_options(options: DataFrame) -> DataFrame:
 
 def rank_options(options: DataFrame) -> DataFrame:
     """Number each order's eligible options from 1, in the order in which the assignment tries them."""
-    rank = f"row_number() OVER (PARTITION BY order_id ORDER BY {PREFERENCE})"
+    rank = f"row_number() OVER (PARTITION BY order_id ORDER BY {_MERIT}, {', '.join(LINE_ORDER)})"
     return derive(eligible_options(options), optimized_option_rank=rank)
 
 
-def plant_choices(options: DataFrame) -> DataFrame:
+def plant_choices(orders: DataFrame, routing: RoutingTables) -> DataFrame:
     """One row per order and candidate plant: the best option there, with its rank among all options.
 
     An option is only ever refused because its plant is full, so no other option at that plant can be chosen.
     What later steps want to know of the others is kept: `option_count`, and the least freight on the order's
     real route in `historical_freight_cost`, which is null at every other plant.
+
+    Sorting and shuffling these rows is the costliest part of the model, so a `line_id` stands in for the tariff
+    line. `name_routes` spells it out for the rows that are finally picked.
     """
-    at_plant = "OVER (PARTITION BY order_id, candidate_plant_code)"
-    summarized = rank_options(options).selectExpr(
-        *_CHOICE_COLUMNS,
-        f"count(*) {at_plant} AS option_count",
-        f"min(if(is_historical_option, freight_cost, NULL)) {at_plant} AS historical_freight_cost",
-        f"min(optimized_option_rank) {at_plant} AS best_rank",
+    options = priced_routes(orders, routing, by_order=True).where("is_customer_admitted")
+    per_plant = """
+        order_id order_date unit_quant weight is_vmi_customer
+        candidate_plant_code warehouse_daily_order_capacity is_candidate_plant_vmi_restricted warehouse_handling_cost
+    """.split()
+    return aggregate(
+        derive(options, rank=f"row_number() OVER (PARTITION BY order_id ORDER BY {_MERIT}, line_id)"),
+        per_plant,
+        optimized_option_rank="min(rank)",
+        line_id="min_by(line_id, rank)",
+        freight_cost="min_by(freight_cost, rank)",
+        total_logistics_cost="min(total_logistics_cost)",
+        option_count="count(*)",
+        historical_freight_cost="min(if(is_historical_option, freight_cost, NULL))",
     )
-    return summarized.where("optimized_option_rank = best_rank").drop("best_rank")
+
+
+def name_routes(picks: DataFrame, routing: RoutingTables) -> DataFrame:
+    """Replace the `line_id` of plant choices by the line's port, carrier, mode, carrier type and transit days."""
+    route = (f"candidate_{part}" for part in "orig_port carrier transport_mode carrier_type tpt_day_count".split())
+    return picks.join(routing.lines.selectExpr("line_id", *route), "line_id", "left").drop("line_id")
 
 
 def cheapest_historical_option(options: DataFrame) -> DataFrame:

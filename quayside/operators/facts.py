@@ -55,9 +55,8 @@ def fact_optimized_order_assignment(picks: DataFrame, shipments: DataFrame) -> D
 
     Savings can be negative, because history was free to exceed capacity and the assignment is not.
     """
-    routes = picks.drop("order_date", "unit_quant", "weight", "historical_freight_cost")
     compared = derive(
-        shipments.join(routes, "order_id"),
+        shipments.join(picks, "order_id"),
         estimated_savings="historical_total_logistics_cost - total_logistics_cost",
     )
     return compared.selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions import cells
 from quayside.functions.frames import aggregate, derive, evaluate_once, greatest_per_key, names_where
+from quayside.runtime import snapshot
 from quayside.schemas import ORDER_LIST
 
 # What each measure of a shippable order must satisfy, in the order in which failures are listed.
@@ -49,7 +50,7 @@ def canonicalize_order_id(orders: DataFrame) -> DataFrame:
 
 def complete_orders(silver: DataFrame) -> DataFrame:
     """The silver rows that have everything needed to route them; only the origin port may be unknown."""
-    return evaluate_once(silver, ["order_id", "order_date"]).where(_IS_COMPLETE)
+    return evaluate_once(silver, ORDER_LIST.required_columns).where(_IS_COMPLETE)
 
 
 def incomplete_orders(silver: DataFrame) -> DataFrame:
@@ -74,9 +75,13 @@ def first_versions(silver: DataFrame) -> DataFrame:
     return greatest_per_key(complete_orders(silver), ["order_id"], "-unix_micros(ingestion_timestamp)")
 
 
-def set_aside_orders(silver: DataFrame, current: DataFrame) -> DataFrame:
+def set_aside_orders(silver: DataFrame) -> DataFrame:
     """The silver rows that are not current, with the reason. Identical rows come once, with a `row_count`."""
-    ledger = derive(silver, copies="1").unionByName(derive(current, copies="-1"))
+    # Nearly all orders come once and complete. Counting ids first spares their rows the wide comparison.
+    repeated = aggregate(silver, ["order_id"], versions="count(*)").where("versions > 1")
+    doubtful = silver.join(repeated, "order_id", "left").where(f"versions > 1 OR NOT ({_IS_COMPLETE})").drop("versions")
+    distinct = snapshot(aggregate(doubtful, silver.columns, copies="count(*)"))
+    ledger = distinct.unionByName(derive(current_orders(distinct.drop("copies")), copies="-1"))
     left_over = aggregate(ledger, silver.columns, row_count="sum(copies)").where("row_count > 0")
     return derive(left_over, quarantine_reason=f"if({_IS_COMPLETE}, 'SUPERSEDED', 'INCOMPLETE')")
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.frames import aggregate, derive
-from quayside.operators.choices import PREFERENCE
-from quayside.operators.routing import RoutingTables, valid_shipping_options
+from quayside.functions.frames import derive
+from quayside.operators.choices import name_routes, plant_choices
+from quayside.operators.routing import RoutingTables
 from quayside.runtime import snapshot
 
 _QUOTED = """
@@ -21,12 +21,12 @@ def quote_orders(complete: DataFrame, routing: RoutingTables) -> DataFrame:
     """
     numbered = derive(complete, quoted_id="order_id", order_id="monotonically_increasing_id()")
     requests = snapshot(numbered, routing.outlets.sparkSession)
-    options = valid_shipping_options(requests, routing)
-    offers = aggregate(options, ["order_id"], option_count="count(*)", best=f"min(struct({PREFERENCE}))")
+    choices = derive(plant_choices(requests, routing), option_count="sum(option_count) OVER (PARTITION BY order_id)")
+    offers = name_routes(choices.where("optimized_option_rank = 1"), routing).select("order_id", "option_count", *_QUOTED)
     return requests.join(offers, "order_id", "left").selectExpr(
         "quoted_id AS order_id",
         "order_date",
         "ingestion_timestamp",
         "coalesce(option_count, 0) AS valid_option_count",
-        *(f"best.{column}" for column in _QUOTED),
+        *_QUOTED,
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.frames import derive
 from quayside.operators.network import Network
+from quayside.runtime import snapshot_all
 
 OPTION_COLUMNS = """
     order_id order_date customer product_id dest_port unit_quant weight service_level
@@ -29,6 +30,12 @@ OPTION_COLUMNS = """
     freight_cost warehouse_handling_cost total_logistics_cost
 """.split()
 
+# How equally cheap and fast tariff lines of one plant are told apart.
+LINE_ORDER = """
+    candidate_carrier candidate_orig_port candidate_transport_mode
+    freight_min_weight_quant freight_max_weight_quant freight_min_cost freight_rate candidate_carrier_type
+""".split()
+
 HAS_WAREHOUSE_TERMS = "warehouse_cost_per_unit IS NOT NULL AND warehouse_daily_order_capacity IS NOT NULL"
 
 _HISTORICAL_ROUTE = ("plant_code", "orig_port", "carrier", "tpt_day_count")
@@ -38,21 +45,39 @@ _HISTORICAL_ROUTE = ("plant_code", "orig_port", "carrier", "tpt_day_count")
 class RoutingTables:
     """The network in the shape in which orders are joined to it.
 
-    `outlets` has one row per product, plant that stocks it and port of that plant, with the plant's terms.
-    Port, cost and capacity are null where the plant has none.
+    `outlets` has one row per product, plant that stocks it and port of that plant, with the plant's terms; port,
+    cost and capacity are null where the plant has none. `lines` is the tariff under the column names of an
+    option, with a `line_id` that ascends in `LINE_ORDER`.
     """
 
     outlets: DataFrame
     vmi_customers: DataFrame
-    freight_rates: DataFrame
+    lines: DataFrame
+
 
+def prepare_routing(network: Network) -> RoutingTables:
+    """Do all the work that does not depend on an order, and snapshot it.
 
-def routing_tables(network: Network) -> RoutingTables:
-    """Do all the joining that does not depend on an order."""
+    With real sizes in hand, Spark settles which tables to broadcast before it has shuffled any order.
+    """
     stock = network.products_per_plant.selectExpr("product_id", "plant_code AS candidate_plant_code")
     stock = attach_warehouse_terms(stock, network.wh_costs, network.wh_capacities)
-    stock = _flag_vmi_plants(stock, network.vmi_customers)
-    return RoutingTables(candidate_ports(stock, network.plant_ports), network.vmi_customers, network.freight_rates)
+    lines = network.freight_rates.selectExpr(
+        "orig_port AS candidate_orig_port",
+        "dest_port",
+        "service_level",
+        "carrier AS candidate_carrier",
+        "mode_dsc AS candidate_transport_mode",
+        "carrier_type AS candidate_carrier_type",
+        "tpt_day_count AS candidate_tpt_day_count",
+        *(f"{term} AS freight_{term}" for term in ("min_weight_quant", "max_weight_quant", "min_cost", "rate")),
+    )
+    tables = {
+        "outlets": candidate_ports(_flag_vmi_plants(stock, network.vmi_customers), network.plant_ports),
+        "vmi_customers": network.vmi_customers.select("plant_code", "customer"),
+        "lines": derive(lines.orderBy(*LINE_ORDER), line_id="monotonically_increasing_id()"),
+    }
+    return RoutingTables(**snapshot_all(tables))
 
 
 def valid_shipping_options(orders: DataFrame, routing: RoutingTables, *, by_order: bool = False) -> DataFrame:
@@ -61,8 +86,7 @@ def valid_shipping_options(orders: DataFrame, routing: RoutingTables, *, by_orde
     Ask for `by_order` if the next step ranks or groups by order: the shuffle that it needs then happens
     before the tariff multiplies the rows.
     """
-    routes = priced_routes(orders, routing, by_order=by_order).where("is_customer_admitted")
-    return flag_historical_option(routes).selectExpr(*OPTION_COLUMNS)
+    return priced_routes(orders, routing, by_order=by_order).where("is_customer_admitted").selectExpr(*OPTION_COLUMNS)
 
 
 def priced_routes(orders: DataFrame, routing: RoutingTables, *, by_order: bool = False) -> DataFrame:
@@ -72,7 +96,7 @@ def priced_routes(orders: DataFrame, routing: RoutingTables, *, by_order: bool =
     candidates = apply_vmi_rules(candidates, routing.vmi_customers)
     if by_order:
         candidates = candidates.repartition("order_id")
-    return price_options(match_rate_bands(candidates, routing.freight_rates))
+    return flag_historical_option(price_options(match_rate_bands(candidates, routing.lines)))
 
 
 def candidate_plants(orders: DataFrame, outlets: DataFrame, how: str = "inner") -> DataFrame:
@@ -117,25 +141,26 @@ def _flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     return derive(joined, **{flag: f"{flag} IS NOT NULL"})
 
 
-def match_rate_bands(candidates: DataFrame, freight_rates: DataFrame, how: str = "inner") -> DataFrame:
-    """Each candidate with every line of its lane and service whose band holds its weight, ends included."""
-    lines = freight_rates.selectExpr(
-        "orig_port AS line_orig_port",
-        "dest_port AS line_dest_port",
-        "service_level AS line_service_level",
-        "carrier AS candidate_carrier",
-        "mode_dsc AS candidate_transport_mode",
-        "carrier_type AS candidate_carrier_type",
-        "tpt_day_count AS candidate_tpt_day_count",
-        *(f"{term} AS freight_{term}" for term in ("min_weight_quant", "max_weight_quant", "min_cost", "rate")),
-    )
-    line_applies = F.expr(
-        """
-        candidate_orig_port = line_orig_port AND dest_port = line_dest_port AND service_level = line_service_level
-        AND weight >= freight_min_weight_quant AND weight <= freight_max_weight_quant
-        """
-    )
-    return candidates.join(lines, line_applies, how).drop("line_orig_port", "line_dest_port", "line_service_level")
+def match_rate_bands(candidates: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
+    """Each candidate with every line of its lane and service whose band holds its weight, ends included.
+
+    A line is filed under every weight class that its band reaches into, and the class is part of the join key.
+    So a candidate is compared with the few bands near its weight, not with all bands of its lane.
+    """
+    classes = f"sequence({_weight_class('freight_min_weight_quant')}, {_weight_class('freight_max_weight_quant')})"
+    lane = {column: f"line_{column}" for column in ("candidate_orig_port", "dest_port", "service_level")}
+    filed = derive(lines, line_weight_class=f"explode({classes})").withColumnsRenamed(lane)
+    conditions = [
+        *(f"{own} = {of_line}" for own, of_line in lane.items()),
+        f"{_weight_class('weight')} = line_weight_class",
+        "weight >= freight_min_weight_quant AND weight <= freight_max_weight_quant",
+    ]
+    return candidates.join(filed, F.expr(" AND ".join(conditions)), how).drop("line_weight_class", *lane.values())
+
+
+def _weight_class(kilograms: str) -> str:
+    """One class per doubling of the weight, from 1 kg to about 1,000 tonnes; the outer two are open-ended."""
+    return f"int(log2(least(greatest({kilograms}, 1), 1e6)))"
 
 
 def price_options(options: DataFrame) -> DataFrame:

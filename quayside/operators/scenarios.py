@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive, union_all
-from quayside.operators.allocation import allocate_capacity
+from quayside.operators.allocation import CLAIM_COLUMNS, allocate_capacity
 from quayside.operators.choices import historical_costs
 from quayside.operators.routing import RoutingTables, priced_routes
 
@@ -37,12 +37,7 @@ def capacity_scenarios(choices: DataFrame, percents: Sequence[int] = (80, 100, 1
     Scenarios are as independent as days, so one allocation runs them all.
     """
     scenarios = f"explode(array({', '.join(f'{percent:d}' for percent in set(percents))})) AS capacity_percent"
-    claims = choices.selectExpr(
-        *"order_id order_date candidate_plant_code optimized_option_rank".split(),
-        "warehouse_daily_order_capacity",
-        "total_logistics_cost",
-        scenarios,
-    )
+    claims = choices.selectExpr(*CLAIM_COLUMNS, "total_logistics_cost", scenarios)
     picks = allocate_capacity(
         claims,
         day=["capacity_percent", "order_date"],

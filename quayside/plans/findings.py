@@ -1,21 +1,50 @@
 """What jobs do with the rows that a check finds: keep them, warn of them and, if told to, stop."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from quayside.errors import DataQualityError
+from quayside.runtime import concurrently, snapshot_all
 from quayside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Tables = Mapping[str, DataFrame]
 
-def report(warehouse: Warehouse, findings: Mapping[str, DataFrame], stop_on: Collection[str] = ()) -> None:
-    """Store each kind of finding as `quality.<name>`; raise if one of those in `stop_on` has rows."""
+
+def report(warehouse: Warehouse, findings: Tables, *, stop: bool = False, harmless: Collection[str] = ()) -> None:
+    """Store each kind of finding as `quality.<name>`. With `stop`, raise if any but the `harmless` has rows."""
     counts = warehouse.overwrite_all({f"quality.{name}": rows for name, rows in findings.items()})
     found = {name: count for name in findings if (count := counts[f"quality.{name}"])}
     for name, count in found.items():
         log.warning("%s: %d rows, see %s", name, count, warehouse.folder(f"quality.{name}"))
-    if fatal := {name: count for name, count in found.items() if name in stop_on}:
+    fatal = {name: count for name, count in found.items() if name not in harmless}
+    if stop and fatal:
         raise DataQualityError(fatal)
+
+
+def store_and_report(warehouse: Warehouse, tables: Tables, find: Callable[[], Tables], *, stop: bool = False) -> None:
+    """Store `tables` and `report` on their input: first if that can stop the job, else at the same time."""
+    jobs = {"report": lambda: report(warehouse, find(), stop=stop), "store": lambda: warehouse.overwrite_all(tables)}
+    if stop:
+        jobs.pop("report")()
+    concurrently(warehouse.spark, jobs)
+
+
+def store_and_check(
+    warehouse: Warehouse, tables: Tables, check: Callable[[Tables], Tables], *, stop: bool, harmless: Collection[str] = ()
+) -> None:
+    """Store `tables`, computing each only once, and `report` what `check` finds in them.
+
+    If findings can stop the job, the check runs on a scratch copy, so that a stop leaves the old tables standing.
+    Otherwise that copy is saved and it runs on the stored tables.
+    """
+    if stop:
+        staged = snapshot_all(tables)
+        report(warehouse, check(staged), stop=True, harmless=harmless)
+        warehouse.overwrite_all(staged)
+    else:
+        warehouse.overwrite_all(tables)
+        report(warehouse, check({table: warehouse.read(table) for table in tables}))

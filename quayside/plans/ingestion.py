@@ -11,7 +11,8 @@ from quayside.plans.findings import report
 from quayside.runtime import snapshot
 from quayside.schemas import ORDER_LIST, SHEETS, Sheet
 from quayside.sources import csv_exports, landing, workbooks
-from quayside.sources.headers import stamp_lineage
+from quayside.sources.headers import OK, stamp_lineage
+from quayside.sources.inputs import BronzeTables
 from quayside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,8 +35,7 @@ def load_workbooks(folder: str, warehouse: Warehouse, *, strict: bool = False) -
     A file with a fault in any sheet is recorded and set aside whole; in strict mode it stops the load.
     """
     decoded = snapshot(workbooks.decode_workbooks(landing.read_files(warehouse.spark, folder)))
-    findings = {"rejected_workbooks": workbooks.header_faults(decoded)}
-    report(warehouse, findings, stop_on=findings if strict else ())
+    report(warehouse, {"rejected_workbooks": workbooks.header_faults(decoded)}, stop=strict)
 
     faults, now = warehouse.read("quality.rejected_workbooks"), datetime.datetime.now(datetime.UTC)
     tables = {sheet: workbooks.table_rows(decoded, faults, sheet).drop("file_name", "row_number") for sheet in SHEETS}
@@ -44,17 +44,15 @@ def load_workbooks(folder: str, warehouse: Warehouse, *, strict: bool = False) -
 
 def load_csv_exports(folder: str, warehouse: Warehouse, sheet: Sheet = ORDER_LIST, *, strict: bool = False) -> int:
     """Replace one bronze table with the CSV files below `folder`, under the same rules as for workbooks."""
-    findings = {f"rejected_{sheet.table}_exports": csv_exports.header_faults(warehouse.spark, folder, sheet)}
-    report(warehouse, findings, stop_on=findings if strict else ())
-
-    faults = warehouse.read(f"quality.rejected_{sheet.table}_exports")
-    rows = csv_exports.table_rows(warehouse.spark, folder, sheet, faults)
+    audit = snapshot(csv_exports.header_audit(warehouse.spark, folder, sheet))
+    report(warehouse, {f"rejected_{sheet.table}_exports": audit.where(f"status != '{OK}'")}, stop=strict)
+    rows = csv_exports.table_rows(folder, sheet, audit)
     return warehouse.overwrite(f"bronze.{sheet.table}", stamp_lineage(rows, datetime.datetime.now(datetime.UTC)))
 
 
-def stored_bronze(warehouse: Warehouse) -> dict[str, DataFrame]:
+def stored_bronze(warehouse: Warehouse) -> BronzeTables:
     """The warehouse's own bronze tables, as the input of a refresh."""
-    return {sheet.table: warehouse.read(f"bronze.{sheet.table}") for sheet in SHEETS}
+    return BronzeTables(lambda table: warehouse.read(f"bronze.{table}"))
 
 
 def bronze_profile(warehouse: Warehouse) -> DataFrame:

@@ -6,13 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import choices, diagnostics, facts, orders
-from quayside.operators.allocation import allocate_capacity
+from quayside.operators.allocation import CLAIM_COLUMNS, allocate_capacity, pick_routes
 from quayside.operators.network import Network, clean_network, clean_table
-from quayside.operators.routing import RoutingTables, routing_tables, valid_shipping_options
+from quayside.operators.routing import RoutingTables, prepare_routing, valid_shipping_options
 from quayside.plans import catalog
-from quayside.runtime import concurrently, snapshot, snapshot_all
+from quayside.runtime import concurrently, snapshot
 from quayside.schemas import Sheet
-from quayside.sources.inputs import BronzeFolder
+from quayside.sources.inputs import read_bronze
 from quayside.sources.warehouse import Warehouse, short_name
 
 
@@ -28,7 +28,7 @@ class LiveModel:
     @classmethod
     def over(cls, spark: SparkSession, folder: str) -> "LiveModel":
         """The model of the bronze tables in a folder."""
-        return cls(BronzeFolder(spark, folder))
+        return cls(read_bronze(spark, folder))
 
     @cached_property
     def typed_orders(self) -> DataFrame:
@@ -52,11 +52,11 @@ class LiveModel:
 
     def scan_options(self, *, by_order: bool = False) -> DataFrame:
         """The valid options without a snapshot, for a job that reads them once."""
-        return valid_shipping_options(self.scan_orders(), routing_tables(self.network), by_order=by_order)
+        return valid_shipping_options(self.scan_orders(), prepare_routing(self.network), by_order=by_order)
 
     @cached_property
     def _routing_inputs(self) -> dict:
-        jobs = {"orders": lambda: snapshot(self.scan_orders()), "routing": lambda: snapshot_routing(self.network)}
+        jobs = {"orders": lambda: snapshot(self.scan_orders()), "routing": lambda: prepare_routing(self.network)}
         return concurrently(self.typed_orders.sparkSession, jobs)
 
     @property
@@ -73,7 +73,7 @@ class LiveModel:
 
     @cached_property
     def choices(self) -> DataFrame:
-        return snapshot(choices.plant_choices(valid_shipping_options(self.orders, self.routing, by_order=True)))
+        return snapshot(choices.plant_choices(self.orders, self.routing))
 
     @cached_property
     def shipments(self) -> DataFrame:
@@ -81,7 +81,7 @@ class LiveModel:
 
     @cached_property
     def picks(self) -> DataFrame:
-        return allocate_capacity(self.choices)
+        return pick_routes(self.choices, self.routing)
 
     @cached_property
     def assignments(self) -> DataFrame:
@@ -90,8 +90,7 @@ class LiveModel:
     @cached_property
     def placements(self) -> DataFrame:
         """Where each assigned order goes and at what cost: all that the diagnostics need of the assignment."""
-        needed = "order_id order_date candidate_plant_code optimized_option_rank warehouse_daily_order_capacity"
-        picks = allocate_capacity(self.choices.select(*needed.split(), "total_logistics_cost"))
+        picks = allocate_capacity(self.choices.selectExpr(*CLAIM_COLUMNS, "total_logistics_cost"))
         return snapshot(
             picks.selectExpr(
                 "order_id",
@@ -133,9 +132,9 @@ class StoredModel:
     def orders(self) -> DataFrame:
         return self._read(catalog.CURRENT_ORDERS)
 
-    @property
+    @cached_property
     def routing(self) -> RoutingTables:
-        return snapshot_routing(self.network)
+        return prepare_routing(self.network)
 
     @property
     def options(self) -> DataFrame:
@@ -165,8 +164,3 @@ class StoredModel:
 
 
 Model = LiveModel | StoredModel
-
-
-def snapshot_routing(network: Network) -> RoutingTables:
-    """Routing tables of known size, so that Spark can decide on broadcasts before it shuffles any order."""
-    return RoutingTables(**snapshot_all(vars(routing_tables(network))))

@@ -6,21 +6,21 @@ dimension key and an order that is assigned twice.
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from quayside.errors import DataQualityError
 from quayside.functions.frames import row_counts, union_all
 from quayside.operators import choices, diagnostics, facts, funnel, network, orders, quality, summaries
-from quayside.operators.allocation import allocate_capacity
+from quayside.operators.allocation import pick_routes
 from quayside.operators.dimensions import all_dimensions
 from quayside.operators.gate import quality_summary
 from quayside.operators.routing import valid_shipping_options
 from quayside.plans import catalog
-from quayside.plans.findings import report
+from quayside.plans.findings import Tables, report, store_and_check, store_and_report
 from quayside.plans.model import Model
-from quayside.runtime import snapshot, snapshot_all
+from quayside.runtime import snapshot
 from quayside.schemas import NETWORK_SHEETS, ORDER_LIST
 from quayside.sources import views
 from quayside.sources.warehouse import Warehouse, short_name
@@ -30,39 +30,45 @@ log = logging.getLogger(__name__)
 GATE_RESULTS = "quality.gate_results"
 
 
-def store_silver_orders(bronze: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
+def store_silver_orders(bronze: Tables, warehouse: Warehouse) -> None:
     """Type and validate the raw orders. Nulls and repeated ids are only warned of."""
-    raw = bronze[ORDER_LIST.table]
-    typed = orders.type_orders(raw)
-    warehouse.overwrite(catalog.SILVER_ORDERS, orders.silver_orders(typed))
-    findings = {
-        "rejected_orders": orders.rejected_orders(typed),
-        "order_columns_with_nulls": quality.input_null_profile(raw, ORDER_LIST).where("null_count > 0"),
-        "repeated_order_ids": quality.repeated_order_ids(typed, warehouse.read(catalog.SILVER_ORDERS)),
-    }
-    report(warehouse, findings)
+    typed = orders.type_orders(bronze[ORDER_LIST.table])
+    silver = orders.silver_orders(typed)
+
+    def find() -> Tables:
+        return {
+            "rejected_orders": orders.rejected_orders(typed),
+            "order_columns_with_nulls": quality.null_profile(typed, ORDER_LIST.required_columns).where("null_count > 0"),
+            "repeated_order_ids": quality.repeated_order_ids(typed, silver),
+        }
+
+    store_and_report(warehouse, {catalog.SILVER_ORDERS: silver}, find)
 
 
 def store_current_orders(model: Model, warehouse: Warehouse, *, strict: bool = False) -> None:
     """Keep one complete row per order id. Strict mode stops on a repeated id or a required null."""
-    current = snapshot(orders.current_orders(model.silver_orders))
-    findings = {"quarantined_orders": orders.set_aside_orders(model.silver_orders, current)}
-    report(warehouse, findings, stop_on=findings if strict else ())
-    warehouse.overwrite(catalog.CURRENT_ORDERS, current)
+    silver = model.silver_orders
 
+    def find() -> Tables:
+        return {"quarantined_orders": orders.set_aside_orders(silver)}
 
-def store_silver_network(bronze: Mapping[str, DataFrame], warehouse: Warehouse, *, strict: bool = False) -> None:
+    store_and_report(warehouse, {catalog.CURRENT_ORDERS: orders.current_orders(silver)}, find, stop=strict)
+
+
+def store_silver_network(bronze: Tables, warehouse: Warehouse, *, strict: bool = False) -> None:
     """Clean the six network tables. Strict mode stops on a required null or a repeated plant."""
-    cleaned = network.clean_network(bronze)
-    fatal = {
-        "quarantined_network_rows": network.quarantined_rows(bronze),
-        "repeated_plants": union_all(
-            quality.repeated_plants(bronze[sheet.table], sheet) for sheet in NETWORK_SHEETS if sheet.key
-        ),
-    }
-    violations = quality.network_rule_violations(cleaned.freight_rates, cleaned.wh_costs, cleaned.wh_capacities)
-    report(warehouse, {**fatal, "network_rule_violations": violations}, stop_on=fatal if strict else ())
-    warehouse.overwrite_all({f"silver.{name}": rows for name, rows in vars(cleaned).items()})
+
+    def check(built: Tables) -> Tables:
+        priced = (built[f"silver.{name}"] for name in ("freight_rates", "wh_costs", "wh_capacities"))
+        repeats = (quality.repeated_plants(bronze[sheet.table], sheet) for sheet in NETWORK_SHEETS if sheet.key)
+        return {
+            "quarantined_network_rows": network.quarantined_rows(bronze),
+            "repeated_plants": union_all(repeats),
+            "network_rule_violations": quality.network_rule_violations(*priced),
+        }
+
+    tables = {f"silver.{name}": rows for name, rows in vars(network.clean_network(bronze)).items()}
+    store_and_check(warehouse, tables, check, stop=strict, harmless=["network_rule_violations"])
 
 
 def store_shipping_options(model: Model, warehouse: Warehouse) -> None:
@@ -79,52 +85,57 @@ def store_shipping_options(model: Model, warehouse: Warehouse) -> None:
 
 def store_dimensions(model: Model, warehouse: Warehouse, *, strict: bool = False) -> None:
     """Build the eight dimensions. Strict mode stops on a carrier with more than one type."""
-    current, options, cleaned = model.orders, model.options, model.network
-    dimensions = snapshot_all(all_dimensions(current, options, cleaned))
-    findings = {
-        "broken_dimension_keys": quality.dimension_key_audit(dimensions).where("status = 'FAIL'"),
-        "carrier_type_conflicts": quality.carrier_type_conflicts(cleaned.freight_rates),
-    }
-    report(warehouse, findings, stop_on=findings if strict else ["broken_dimension_keys"])
-    warehouse.overwrite_all({f"gold.{name}": rows for name, rows in dimensions.items()})
+    cleaned = model.network
+
+    def check(built: Tables) -> Tables:
+        audit = quality.dimension_key_audit({short_name(table): rows for table, rows in built.items()})
+        return {
+            "broken_dimension_keys": audit.where("status = 'FAIL'"),
+            "carrier_type_conflicts": quality.carrier_type_conflicts(cleaned.freight_rates),
+        }
+
+    tables = {f"gold.{name}": rows for name, rows in all_dimensions(model.orders, model.options, cleaned).items()}
+    store_and_check(warehouse, tables, check, stop=True, harmless=[] if strict else ["carrier_type_conflicts"])
 
 
 def store_facts(model: Model, warehouse: Warehouse, *, strict: bool = False) -> None:
     """Build the shipment, option and historical capacity facts. Strict mode stops on any finding."""
     current, options = model.orders, model.options
-    built = snapshot_all(
-        {
-            catalog.SHIPMENTS: facts.fact_order_shipment(current, choices.cheapest_historical_option(options)),
-            catalog.HISTORICAL_USAGE: facts.fact_warehouse_capacity_usage(current, model.network.wh_capacities),
+
+    def check(built: Tables) -> Tables:
+        nulls = quality.null_profile(built[catalog.SHIPMENTS], ["date_key", *ORDER_LIST.required_columns])
+        return {
+            "repeated_shipments": quality.duplicate_keys(built[catalog.SHIPMENTS], ["order_id"]),
+            "shipment_columns_with_nulls": nulls.where("null_count > 0"),
+            "invalid_option_costs": quality.invalid_option_costs(built[catalog.OPTION_FACT]),
+            "invalid_capacity_usage": quality.invalid_capacity_usage(built[catalog.HISTORICAL_USAGE]),
         }
-    )
-    nulls = quality.null_profile(built[catalog.SHIPMENTS], ["date_key", *ORDER_LIST.required_columns])
-    findings = {
-        "repeated_shipments": quality.duplicate_keys(built[catalog.SHIPMENTS], ["order_id"]),
-        "shipment_columns_with_nulls": nulls.where("null_count > 0"),
-        "invalid_option_costs": quality.invalid_option_costs(options),
-        "invalid_capacity_usage": quality.invalid_capacity_usage(built[catalog.HISTORICAL_USAGE]),
+
+    tables = {
+        catalog.OPTION_FACT: facts.fact_freight_cost_option(options),
+        catalog.SHIPMENTS: facts.fact_order_shipment(current, choices.cheapest_historical_option(options)),
+        catalog.HISTORICAL_USAGE: facts.fact_warehouse_capacity_usage(current, model.network.wh_capacities),
     }
-    report(warehouse, findings, stop_on=findings if strict else ())
-    warehouse.overwrite_all({catalog.OPTION_FACT: facts.fact_freight_cost_option(options), **built})
+    store_and_check(warehouse, tables, check, stop=strict)
 
 
 def store_plant_choices(model: Model, warehouse: Warehouse) -> None:
     """Rank the options once, for the assignment and its diagnostics."""
-    warehouse.overwrite(catalog.PLANT_CHOICES, choices.plant_choices(model.options))
+    warehouse.overwrite(catalog.PLANT_CHOICES, choices.plant_choices(model.orders, model.routing))
 
 
 def store_assignment(model: Model, warehouse: Warehouse, *, strict: bool = False) -> None:
     """Assign orders under capacity. Strict mode stops if not a single order can be assigned."""
-    picks = snapshot(allocate_capacity(model.choices))
-    findings = {"orders_assigned_twice": quality.duplicate_keys(picks, ["order_id"])}
-    report(warehouse, findings, stop_on=findings)
+    claims = model.choices
+    if strict and claims.where("warehouse_daily_order_capacity > 0").isEmpty():
+        raise DataQualityError({"all_orders_unassigned": model.orders.count()})
+    picks = pick_routes(claims, model.routing)
+    warehouse.overwrite(catalog.ASSIGNMENTS, facts.fact_optimized_order_assignment(picks, model.shipments))
 
-    coverage = diagnostics.assignment_coverage(model.orders, picks).first()
+    stored = warehouse.read(catalog.ASSIGNMENTS)
+    report(warehouse, {"orders_assigned_twice": quality.duplicate_keys(stored, ["order_id"])}, stop=True)
+    coverage = diagnostics.assignment_coverage(model.orders, stored).first()
     log.info("of %s orders, %s are assigned and %s unassigned: coverage %s", *coverage)
-    if strict and not coverage.optimized_order_count:
-        raise DataQualityError({"all_orders_unassigned": coverage.unassigned_order_count})
-    warehouse.overwrite(catalog.ASSIGNMENTS, facts.fact_optimized_order_assignment(picks, model.shipments))
 
 
 def store_diagnostics(model: Model, warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
@@ -132,19 +143,20 @@ def store_diagnostics(model: Model, warehouse: Warehouse, *, strict: bool = Fals
     current, claims, placements = model.orders, model.choices, model.placements
     grid = diagnostics.plant_date_grid(current, model.network.wh_capacities)
     usage = snapshot(diagnostics.fact_optimized_capacity_usage(grid, claims, placements))
-    unassigned = snapshot(diagnostics.fact_unassigned_order_diagnostic(current, claims, placements, usage))
-    findings = {
-        "plant_days_over_capacity": usage.where("is_capacity_exceeded"),
-        "potential_greedy_issues": unassigned.where(f"constraint_diagnostic_reason = '{diagnostics.POTENTIAL_GREEDY_ISSUE}'"),
-    }
-    report(warehouse, findings, stop_on=["plant_days_over_capacity"] if strict else ())
-    warehouse.overwrite_all(
-        {
-            catalog.OPTIMIZED_USAGE: usage,
-            catalog.UNASSIGNED: unassigned,
-            catalog.COMPARISON: diagnostics.fact_cost_comparison(model.shipments, claims, placements),
+
+    def check(built: Tables) -> Tables:
+        is_greedy_issue = f"constraint_diagnostic_reason = '{diagnostics.POTENTIAL_GREEDY_ISSUE}'"
+        return {
+            "plant_days_over_capacity": built[catalog.OPTIMIZED_USAGE].where("is_capacity_exceeded"),
+            "potential_greedy_issues": built[catalog.UNASSIGNED].where(is_greedy_issue),
         }
-    )
+
+    tables = {
+        catalog.OPTIMIZED_USAGE: usage,
+        catalog.UNASSIGNED: diagnostics.fact_unassigned_order_diagnostic(current, claims, placements, usage),
+        catalog.COMPARISON: diagnostics.fact_cost_comparison(model.shipments, claims, placements),
+    }
+    store_and_check(warehouse, tables, check, stop=strict, harmless=["potential_greedy_issues"])
     return diagnostics.optimization_metrics(current, placements, warehouse.read(catalog.UNASSIGNED))
 
 

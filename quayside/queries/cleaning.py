@@ -6,7 +6,7 @@ from quayside.operators import network, orders
 from quayside.plans import catalog, stages
 from quayside.plans.model import LiveModel, StoredModel
 from quayside.schemas import FREIGHT_RATES, LINEAGE, WH_CAPACITIES, WH_COSTS
-from quayside.sources.inputs import BronzeFolder
+from quayside.sources.inputs import read_bronze
 from quayside.sources.warehouse import Warehouse
 
 
@@ -23,7 +23,7 @@ def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_to_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the validated order rows under integer ids."""
     warehouse = Warehouse.temporary(spark)
-    stages.store_silver_orders(BronzeFolder(spark, folder), warehouse)
+    stages.store_silver_orders(read_bronze(spark, folder), warehouse)
     return warehouse.read(catalog.SILVER_ORDERS)
 
 
@@ -36,7 +36,7 @@ def current_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_to_silver_network(spark: SparkSession, folder: str) -> DataFrame:
     """Store the six silver network tables and account for all of their bronze rows."""
-    bronze, warehouse = BronzeFolder(spark, folder), Warehouse.temporary(spark)
+    bronze, warehouse = read_bronze(spark, folder), Warehouse.temporary(spark)
     stages.store_silver_network(bronze, warehouse)
     quarantined = warehouse.read("quality.quarantined_network_rows")
     return network.cleaning_balance(bronze, quarantined, StoredModel(warehouse).network)
@@ -59,4 +59,4 @@ def clean_wh_capacities(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_plant_links(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct links from plants to ports, products and VMI customers."""
-    return network.plant_links(BronzeFolder(spark, folder))
+    return network.plant_links(read_bronze(spark, folder))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import choices, funnel, sketches
-from quayside.operators.routing import routing_tables
+from quayside.operators.routing import prepare_routing
 from quayside.plans import catalog, stages
 from quayside.plans.model import LiveModel
 from quayside.sources.warehouse import Warehouse
@@ -27,13 +27,13 @@ def valid_shipping_options(spark: SparkSession, folder: str) -> DataFrame:
 def option_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many candidates and orders survive each network constraint."""
     model = LiveModel.over(spark, folder)
-    return funnel.option_funnel(model.scan_orders(), routing_tables(model.network))
+    return funnel.option_funnel(model.scan_orders(), prepare_routing(model.network))
 
 
 def orders_without_options(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that cannot be shipped at all, and the constraint that stops each."""
     model = LiveModel.over(spark, folder)
-    return funnel.orders_without_options(model.scan_orders(), routing_tables(model.network))
+    return funnel.orders_without_options(model.scan_orders(), prepare_routing(model.network))
 
 
 def orders_without_historical_option(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import optimality, pools, scenarios
 from quayside.operators.choices import rank_options
-from quayside.operators.routing import routing_tables
+from quayside.operators.routing import prepare_routing
 from quayside.plans.model import LiveModel
 from quayside.schemas import FREIGHT_RATES
 
@@ -28,7 +28,7 @@ def carrier_loss_impact(spark: SparkSession, folder: str) -> DataFrame:
 def vmi_restriction_cost(spark: SparkSession, folder: str) -> DataFrame:
     """What reserving each VMI plant costs the customers that it turns away."""
     model = LiveModel.over(spark, folder)
-    return scenarios.vmi_restriction_cost(model.scan_orders(), routing_tables(model.network))
+    return scenarios.vmi_restriction_cost(model.scan_orders(), prepare_routing(model.network))
 
 
 def tariff_band_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,20 +10,20 @@ from quayside.plans.model import LiveModel
 from quayside.plans.refresh import refresh
 from quayside.queries.star import fact_warehouse_capacity_usage
 from quayside.schemas import FREIGHT_RATES, SHEETS, WH_CAPACITIES, WH_COSTS
-from quayside.sources.inputs import BronzeFolder
+from quayside.sources.inputs import read_bronze
 from quayside.sources.warehouse import Warehouse
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Store the silver, gold and optimization tables and run the fifteen final checks on them."""
     warehouse = Warehouse.temporary(spark)
-    refresh(BronzeFolder(spark, folder), warehouse, through="diagnostics")
+    refresh(read_bronze(spark, folder), warehouse, through="diagnostics")
     return stages.run_quality_gate(warehouse)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and unreadable values in every required input column."""
-    bronze = BronzeFolder(spark, folder)
+    bronze = read_bronze(spark, folder)
     return union_all(quality.input_null_profile(bronze[sheet.table], sheet) for sheet in SHEETS)
 
 

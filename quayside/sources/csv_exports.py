@@ -13,33 +13,43 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from quayside.functions.frames import derive
+from quayside.functions.frames import derive, union_all
 from quayside.schemas import Sheet
 from quayside.sources import files
-from quayside.sources.headers import HEADER_MISMATCH, expected_headers, first_mismatch
+from quayside.sources.headers import HEADER_MISMATCH, OK, expected_headers, first_mismatch
 
+_PATH = "_metadata.file_path AS source_file_path"
 
-def header_faults(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
-    """The files below `folder` whose header is not the sheet's. Only the start of each file is read."""
-    paths = _reader(spark).format("binaryFile").load(folder).selectExpr("_metadata.file_path AS source_file_path")
-    headers = paths.mapInArrow(_with_headers, "source_file_path string, actual_headers array<string>")
+
+def header_audit(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
+    """Per file below `folder`: whether its header is the sheet's. Only the start of each file is read."""
+    paths = _reader(spark).format("binaryFile").load(folder).selectExpr(_PATH)
+    headers = paths.mapInArrow(_with_headers, "source_file_path string, actual_headers array<string>, is_crlf boolean")
     checked = derive(headers, first_mismatch_position=first_mismatch("actual_headers", expected_headers(sheet)))
-    return derive(checked.where("first_mismatch_position IS NOT NULL"), status=f"'{HEADER_MISMATCH}'")
+    return derive(checked, status=f"if(first_mismatch_position IS NULL, '{OK}', '{HEADER_MISMATCH}')")
+
+
+def table_rows(folder: str, sheet: Sheet, audit: DataFrame) -> DataFrame:
+    """The rows of the files that passed the audit, as uncleaned text under the bronze column names."""
+    accepted = audit.where(f"status = '{OK}'")
 
+    def read(is_crlf: bool) -> DataFrame:
+        rows = _reader(audit.sparkSession).csv(
+            folder,
+            schema=", ".join(f"{column} string" for column in sheet.bronze_columns),
+            header=True,
+            multiLine=True,
+            escape='"',
+            # Left to detect the line ending, Spark also rewrites the line breaks inside cells.
+            lineSep="\r\n" if is_crlf else "\n",
+            # Spark takes any field equal to this marker for null. Its default, empty text, would swallow "" too.
+            nullValue=uuid.uuid4().hex,
+        )
+        located = rows.selectExpr("*", _PATH)
+        return located.join(accepted.where(f"is_crlf = {is_crlf}"), "source_file_path", "left_semi").select(*located.columns)
 
-def table_rows(spark: SparkSession, folder: str, sheet: Sheet, faults: DataFrame) -> DataFrame:
-    """The rows of all other files, as uncleaned text under the bronze column names."""
-    rows = _reader(spark).csv(
-        folder,
-        schema=", ".join(f"{column} string" for column in sheet.bronze_columns),
-        header=True,
-        multiLine=True,
-        escape='"',
-        # Spark takes any field equal to this marker for null. Its default, empty text, would swallow "" too.
-        nullValue=uuid.uuid4().hex,
-    )
-    located = rows.selectExpr("*", "_metadata.file_path AS source_file_path")
-    return located.join(faults, "source_file_path", "left_anti").select(*located.columns)
+    line_endings = [row.is_crlf for row in accepted.select("is_crlf").distinct().collect()]
+    return union_all(map(read, line_endings or [False]))
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -48,14 +58,14 @@ def _reader(spark: SparkSession) -> DataFrameReader:
 
 def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        headers = [_first_record(unquote(uri)) for uri in batch["source_file_path"].to_pylist()]
-        yield batch.append_column("actual_headers", pa.array(headers, pa.list_(pa.string())))
+        lines = [_first_line(unquote(uri)) for uri in batch["source_file_path"].to_pylist()]
+        headers = pa.array([next(csv.reader([line])) for line in lines], pa.list_(pa.string()))
+        is_crlf = pa.array([line.endswith("\r\n") for line in lines])
+        yield batch.append_column("actual_headers", headers).append_column("is_crlf", is_crlf)
 
 
-def _first_record(location: str) -> list[str]:
+def _first_line(location: str) -> str:
+    """No expected header holds a line break, so the first line decides, even if it is cut off."""
     filesystem, path = files.in_task(location)
     with io.TextIOWrapper(filesystem.open_input_stream(path), "utf-8-sig", "replace", newline="") as text:
-        try:
-            return next(csv.reader(text), [])
-        except csv.Error:
-            return []
+        return text.readline(csv.field_size_limit())

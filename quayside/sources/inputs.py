@@ -1,6 +1,7 @@
 """Reading the input tables from a folder that holds each as `<table>.parquet`, under declared schemas."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +13,14 @@ ANNOUNCEMENT_SCHEMA = "file_name string, due_date date"
 _BRONZE_SCHEMAS = {sheet.table: sheet.bronze_schema for sheet in SHEETS}
 
 
-class BronzeFolder(Mapping[str, DataFrame]):
-    """The seven bronze tables by name. Only those that a job asks for need to exist."""
+class BronzeTables(Mapping[str, DataFrame]):
+    """The seven bronze tables by name, opened on demand, so only those that a job asks for need to exist."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open_table = cache(open_table)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._spark.read.schema(_BRONZE_SCHEMAS[table]).parquet(f"{self._folder}/{table}.parquet")
+        return self._open_table(table)
 
     def __iter__(self) -> Iterator[str]:
         return iter(_BRONZE_SCHEMAS)
@@ -29,6 +29,11 @@ class BronzeFolder(Mapping[str, DataFrame]):
         return len(_BRONZE_SCHEMAS)
 
 
+def read_bronze(spark: SparkSession, folder: str) -> BronzeTables:
+    """The raw orders and the six raw network tables."""
+    return BronzeTables(lambda table: spark.read.schema(_BRONZE_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet"))
+
+
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The files that sites delivered, one per row."""
     return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{folder}/landing_files.parquet")

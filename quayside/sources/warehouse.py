@@ -5,6 +5,7 @@ import logging
 import threading
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ class Warehouse:
         if layer not in self._checked_layers:
             database, location = f"{self.name}_{layer}", self.folder(layer)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location!r}")
-            if self.spark.catalog.getDatabase(database).locationUri != location:
+            if unquote(self.spark.catalog.getDatabase(database).locationUri) != location:
                 raise ValueError(f"the database {database} belongs to another root than {self.root}")
             self._checked_layers.add(layer)
         return f"{self.name}_{table}"

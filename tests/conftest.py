@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
