@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quayside.functions.frames import aggregate
+from quayside.functions.frames import aggregate, join_skewed
 from quayside.runtime import snapshot
 
 _LINKS = "node string, component string"
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _link_to_grandparents(links: DataFrame) -> DataFrame:
     parents = aggregate(links, ["node"], grandparent="min(component)").withColumnRenamed("node", "component")
-    return links.join(parents, "component", "left").selectExpr("node", "coalesce(grandparent, component) AS component")
+    return join_skewed(links, parents, ["component"], "left").selectExpr("node", "coalesce(grandparent, component) AS component")
 
 
 def _is_settled(links: DataFrame) -> bool:

@@ -37,6 +37,18 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], first_by: str, **meas
     return winners.selectExpr(*(column if column in keys else f"winner.{column}" for column in rows.columns), *measures)
 
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys of which one may hold a large share of `rows`. The keys of `lookup` must not be null.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and no later step
+    counts on the join's partitioning. A lookup that was just grouped by the same keys would rule that out.
+    Null-safe equality has Spark shuffle on derived keys, which no neighbouring step shares.
+    """
+    lookup_keys = {key: f"{key}_of_lookup" for key in keys}
+    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in lookup_keys.items()))
+    return rows.join(lookup.withColumnsRenamed(lookup_keys), matches, how).drop(*lookup_keys.values())
+
+
 def evaluate_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows, with later filters on the computed `columns` kept above their computation.
 

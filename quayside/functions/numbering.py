@@ -51,6 +51,8 @@ def count_earlier(sliced: DataFrame, within: Sequence[str], ordering: Ordering,
         .select(*piece, *(F.sum(name).over(earlier_slices).alias(carried[name]) for name in counts))
         .dropna(subset=list(carried.values()))
     )
-    counted = sliced.withColumns({name: F.expr(count).over(earlier_rows) for name, count in counts.items()})
+    # One slice per task: hashing them to tasks would let several slices of a hot group collide.
+    spread = sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+    counted = spread.withColumns({name: F.expr(count).over(earlier_rows) for name, count in counts.items()})
     totals = {name: f"{name} + coalesce({carried[name]}, 0)" for name in counts}
     return derive(counted.join(F.broadcast(carry), piece, "left"), **totals).drop(*carried.values())

@@ -7,7 +7,7 @@ assigned order will do, so the same rules can judge the greedy assignment, histo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.frames import aggregate, derive, union_all
+from quayside.functions.frames import aggregate, derive, join_skewed, union_all
 from quayside.functions.measures import rounded_ratio, savings_ratio
 from quayside.operators.choices import PLANT_LIST
 from quayside.operators.facts import DATE_KEY, ORDER_COLUMNS
@@ -89,7 +89,7 @@ def candidate_capacity_status(choices: DataFrame, usage: DataFrame) -> DataFrame
     """Per order of `choices`: its options and plants, and how many of those end the day full or with room."""
     room = usage.selectExpr("order_date", "plant_code AS candidate_plant_code", "remaining_order_capacity")
     return aggregate(
-        choices.join(room, ["order_date", "candidate_plant_code"], "left"),
+        join_skewed(choices, room, ["order_date", "candidate_plant_code"], "left"),
         ["order_id"],
         valid_option_count="sum(option_count)",
         candidate_plant_count="count(*)",

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quayside.functions.components import connected_components
-from quayside.functions.frames import aggregate, derive, union_all
+from quayside.functions.frames import aggregate, derive, join_skewed, union_all
 from quayside.functions.matching import cheapest_seating
 from quayside.runtime import snapshot
 
@@ -68,7 +68,7 @@ def _best_seats(choices: DataFrame, placements: DataFrame, limit: int) -> DataFr
     links = bidders.selectExpr("explode(map_keys(bids))", "place")
     places = contested.join(connected_components(links).toDF("place", "group"), "place", "left")
     places = derive(places, group="coalesce(group, place)")
-    grouped = bidders.join(places.drop("slots"), "place").drop("place")
+    grouped = join_skewed(bidders.dropna(subset="place"), places.drop("slots"), ["place"]).drop("place")
     sizes = aggregate(grouped, ["group"], hand_count=f"ceil(count(*) / {limit})")
     crowded = snapshot(sizes.where("hand_count > 1"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from quayside.functions.components import connected_components
-from quayside.functions.frames import aggregate, derive
+from quayside.functions.frames import aggregate, derive, join_skewed
 from quayside.runtime import snapshot
 
 
@@ -29,4 +29,4 @@ def capacity_pools(options: DataFrame) -> DataFrame:
         pool_order_count="sum(orders)",
         pool_daily_capacity="sum(greatest(capacity, 0))",
     )
-    return members.join(pools, "pool_id").select("plant_code", *pools.columns)
+    return join_skewed(members, pools, ["pool_id"]).select("plant_code", *pools.columns)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.frames import derive
+from quayside.functions.frames import derive, join_skewed
 from quayside.operators.network import Network
 from quayside.runtime import snapshot_all
 
@@ -45,8 +45,8 @@ _HISTORICAL_ROUTE = ("plant_code", "orig_port", "carrier", "tpt_day_count")
 class RoutingTables:
     """The network in the shape in which orders are joined to it.
 
-    `outlets` has one row per product, plant that stocks it and port of that plant, with the plant's terms; port,
-    cost and capacity are null where the plant has none. `lines` is the tariff under the column names of an
+    `outlets` has one row per product, plant that stocks it and port of that plant, with the plant's terms; port
+    and terms are null where the plant lacks them. `lines` is the tariff under the column names of an
     option, with a `line_id` that ascends in `LINE_ORDER`.
     """
 
@@ -108,15 +108,15 @@ def candidate_plants(orders: DataFrame, outlets: DataFrame, how: str = "inner")
 def candidate_ports(candidates: DataFrame, plant_ports: DataFrame) -> DataFrame:
     """Each candidate with each port of its plant, or once with a null port."""
     ports = plant_ports.selectExpr("plant_code AS candidate_plant_code", "port AS candidate_orig_port")
-    return candidates.join(ports, "candidate_plant_code", "left")
+    return join_skewed(candidates, ports, ["candidate_plant_code"], "left")
 
 
 def attach_warehouse_terms(candidates: DataFrame, costs: DataFrame, capacities: DataFrame) -> DataFrame:
-    """Add the candidate plant's handling cost per unit and its daily capacity, null where it has none."""
+    """Add the candidate plant's handling cost per unit and its daily capacity; null unless it has both."""
     plant = "plant_code AS candidate_plant_code"
     cost = costs.selectExpr(plant, "cost_per_unit AS warehouse_cost_per_unit")
     capacity = capacities.selectExpr(plant, "daily_order_capacity AS warehouse_daily_order_capacity")
-    return candidates.join(cost, "candidate_plant_code", "left").join(capacity, "candidate_plant_code", "left")
+    return join_skewed(candidates, cost.join(capacity, "candidate_plant_code"), ["candidate_plant_code"], "left")
 
 
 def apply_vmi_rules(candidates: DataFrame, vmi_customers: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def _flag_vmi_customers(orders: DataFrame, vmi_customers: DataFrame) -> DataFram
 
 def _flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Say of each row whether it matches one of the distinct `members` on all of their columns."""
-    joined = rows.join(members.selectExpr("*", f"true AS {flag}"), members.columns, "left")
+    joined = join_skewed(rows, members.selectExpr("*", f"true AS {flag}"), members.columns, "left")
     return derive(joined, **{flag: f"{flag} IS NOT NULL"})
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.frames import aggregate, derive
+from quayside.functions.frames import aggregate, derive, join_skewed
 from quayside.functions.measures import rounded_ratio, whole_mean, year_month
 
 ROUTE_KEY = (
@@ -123,7 +123,7 @@ def plant_shift_matrix(shipments: DataFrame, picks: DataFrame) -> DataFrame:
         estimated_savings="sum(historical_total_logistics_cost - total_logistics_cost)",
     )
     totals = aggregate(origins, ["historical_plant_code"], plant_orders="count(*)")
-    return derive(shifts.join(totals, "historical_plant_code"), share_of_plant="order_count / plant_orders").drop("plant_orders")
+    return derive(join_skewed(shifts, totals, ["historical_plant_code"]), share_of_plant="order_count / plant_orders").drop("plant_orders")
 
 
 def carrier_punctuality(orders: DataFrame) -> DataFrame:

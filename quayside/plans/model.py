@@ -107,7 +107,8 @@ class LiveModel:
 
     @cached_property
     def unassigned(self) -> DataFrame:
-        return diagnostics.fact_unassigned_order_diagnostic(self.orders, self.choices, self.placements, self.optimized_usage)
+        room = snapshot(self.optimized_usage.select("order_date", "plant_code", "remaining_order_capacity"))
+        return diagnostics.fact_unassigned_order_diagnostic(self.orders, self.choices, self.placements, room)
 
     @cached_property
     def comparison(self) -> DataFrame:

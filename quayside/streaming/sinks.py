@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.frames import derive, greatest_per_key
+from quayside.functions.frames import derive, greatest_per_key, join_skewed
 from quayside.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
@@ -68,7 +68,7 @@ class UpsertTable:
         """The table now or `before` a batch. `matching`, with some of the key columns, picks the rows wanted."""
         changes = _batches(self.warehouse, self.table, before)
         if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
+            changes = join_skewed(changes, matching, matching.columns, "left_semi")
         return greatest_per_key(changes, self.keys, BATCH).where("NOT is_deleted").drop("is_deleted", BATCH)
 
 

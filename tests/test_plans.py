@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from quayside.functions.frames import aggregate, join_skewed
 from quayside.operators import choices, rankings
 from quayside.plans.model import LiveModel
 from quayside.queries import serving, sql
+from quayside.runtime import snapshot
 from tests.support.compare import assert_same, physical_plan, run_sql
 
 
@@ -32,6 +34,17 @@ def test_nothing_relies_on_a_broadcast_or_a_nested_loop(large, awkward_dir, tabl
     assert_same(rows, run_sql(sql.statement(statement), awkward_dir))
 
 
+def test_a_hot_key_is_split_even_between_two_groupings_on_it(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = snapshot(session.range(100_000).selectExpr("if(id % 3 > 0, 'hot', string(id % 100)) AS team", "id"))
+    joined = join_skewed(rows, rows.groupBy("team").count(), ["team"])
+    assert "skew=true" in physical_plan(aggregate(joined, ["team"], mean="sum(id / count)"))
+
+
 def test_order_versions_are_reduced_before_the_shuffle(large):
     plan = physical_plan(large.scan_orders())
     assert plan.index("Exchange hashpartitioning(order_id") < plan.index("partial_max")
