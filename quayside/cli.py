@@ -42,7 +42,9 @@ def _parser() -> argparse.ArgumentParser:
         if stores:
             options.add_argument("--warehouse", required=True, help="root folder of the stored tables")
             options.add_argument("--name", help="prefix of the warehouse's catalog databases")
-            options.add_argument("--strict", action="store_true", help="stop on fatal findings instead of reporting them")
+            options.add_argument(
+                "--strict", action="store_true", help="stop on fatal findings instead of reporting them"
+            )
         return options
 
     rebuild = command("refresh", _refresh)

@@ -67,4 +67,6 @@ def names_where(conditions: Mapping[str, str]) -> str:
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per table, empty ones included: its name under `label`, and its `row_count`."""
-    return union_all(labelled(rows.selectExpr("count(*) AS row_count"), **{label: name}) for name, rows in tables.items())
+    return union_all(
+        labelled(rows.selectExpr("count(*) AS row_count"), **{label: name}) for name, rows in tables.items()
+    )

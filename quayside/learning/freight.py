@@ -10,7 +10,14 @@ from quayside.learning.holdout import Evaluation, evaluate, hold_out_latest_date
 
 # A tariff multiplies its factors, so they add up in the logarithm of the cost per kilogram. Carriers differ in
 # their minimum charge, which shows only in light parcels; hence carrier by size.
-_EFFECTS = [["log_weight"], ["carrier", "service_level"], ["carrier", "size_class"], ["origin", "dest_port"], ["carrier"], ["service_level"]]
+_EFFECTS = [
+    ["log_weight"],
+    ["carrier", "service_level"],
+    ["carrier", "size_class"],
+    ["origin", "dest_port"],
+    ["carrier"],
+    ["service_level"],
+]
 
 
 def impute_historical_freight(shipments: DataFrame) -> Evaluation:

@@ -33,7 +33,10 @@ def customer_profiles(orders: DataFrame, assignments: DataFrame) -> DataFrame:
         ["customer"],
         order_count="count(*)",
         average_weight="avg(weight)",
-        **{f"{level.lower()}_share": f"avg(int(service_level = '{level}'))" for level in ("EXPRESS", "ECONOMY", "PICKUP")},
+        **{
+            f"{level.lower()}_share": f"avg(int(service_level = '{level}'))"
+            for level in ("EXPRESS", "ECONOMY", "PICKUP")
+        },
         estimated_savings="sum(estimated_savings)",
         savings_percentage="try_divide(sum(estimated_savings), sum(historical_total_cost))",
         unassigned_share="avg(int(optimized_plant_code IS NULL))",
@@ -45,7 +48,9 @@ def segment_customers(profiles: DataFrame, segments: int = 6) -> DataFrame:
     traits = ", ".join(f"round(nanvl({trait}, 0), 6)" for trait in _TRAITS.values())
     customers = snapshot(profiles.selectExpr("*", f"array({traits}) AS traits"))
     if customers.isEmpty():
-        return profiles.selectExpr("customer", "int(NULL) AS segment_id", "string(NULL) AS segment_name", *profiles.columns[1:])
+        return profiles.selectExpr(
+            "customer", "int(NULL) AS segment_id", "string(NULL) AS segment_name", *profiles.columns[1:]
+        )
 
     points = _standardized(customers)
     # k-means draws its first centres partition by partition, so the layout is fixed to make reruns agree.
@@ -66,10 +71,14 @@ def _standardized(customers: DataFrame) -> DataFrame:
     """Add `features`: each trait in standard deviations from its mean."""
     positions = range(len(_TRAITS))
     moments = customers.selectExpr(*(f"struct(avg(traits[{i}]), stddev_pop(traits[{i}]))" for i in positions)).first()
-    scores = ((F.col("traits")[i] - round(mean, 6)) / (round(spread, 6) or 1) for i, (mean, spread) in enumerate(moments))
+    scores = (
+        (F.col("traits")[i] - round(mean, 6)) / (round(spread, 6) or 1) for i, (mean, spread) in enumerate(moments)
+    )
     return customers.withColumn("features", array_to_vector(F.array(*scores)))
 
 
 def _describe(centre: Sequence[float]) -> str:
     notable = sorted(zip(centre, _TRAITS), key=lambda trait: -abs(trait[0]))
-    return ", ".join(f"{'high' if score > 0 else 'low'} {name}" for score, name in notable if abs(score) >= _NOTABLE) or "typical"
+    return ", ".join(
+        f"{'high' if score > 0 else 'low'} {name}" for score, name in notable if abs(score) >= _NOTABLE
+    ) or "typical"

@@ -71,7 +71,9 @@ def pick_routes(choices: DataFrame, routing: RoutingTables) -> DataFrame:
     return name_routes(allocate_capacity(claims).drop("order_date"), routing)
 
 
-def allocate_backlog(choices: DataFrame, routing: RoutingTables, *, max_claims_per_task: int = MAX_CLAIMS_PER_TASK) -> DataFrame:
+def allocate_backlog(
+    choices: DataFrame, routing: RoutingTables, *, max_claims_per_task: int = MAX_CLAIMS_PER_TASK
+) -> DataFrame:
     """Assign orders that all compete for one set of slots, whatever their dates, and number the slots."""
     backlog = derive(choices.select(*CLAIM_COLUMNS, "line_id", "total_logistics_cost"), backlog="'all dates'")
     picks = allocate_capacity(backlog, day=["backlog"], max_claims_per_task=max_claims_per_task)
@@ -147,4 +149,6 @@ def _review_orders(claims: DataFrame, day: list[str]) -> DataFrame:
         is_best=f"{_RANK} = min({_RANK}) {of_order}",
         is_needless=f"{_RANK} > min(if(is_safe, {_RANK}, NULL)) {of_order}",
     )
-    return derive(reviewed.where("is_needless IS NOT TRUE"), is_settled="is_best AND is_safe").drop("is_safe", "is_needless")
+    return derive(
+        reviewed.where("is_needless IS NOT TRUE"), is_settled="is_best AND is_safe"
+    ).drop("is_safe", "is_needless")

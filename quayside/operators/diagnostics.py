@@ -117,7 +117,9 @@ def fact_unassigned_order_diagnostic(
 def fact_cost_comparison(shipments: DataFrame, choices: DataFrame, placements: DataFrame) -> DataFrame:
     """One row of coverage counts, and of costs over the assigned orders that have a historical cost."""
     costs = placements.selectExpr("order_id", "optimized_total_cost AS optimized")
-    orders = shipments.selectExpr("order_id", "historical_total_logistics_cost AS historical").join(costs, "order_id", "left")
+    orders = shipments.selectExpr(
+        "order_id", "historical_total_logistics_cost AS historical"
+    ).join(costs, "order_id", "left")
     routable = choices.where("optimized_option_rank = 1").selectExpr("true AS has_options")
     totals = aggregate(
         union_all([orders, routable]),
@@ -166,7 +168,9 @@ def optimization_metrics(orders: DataFrame, placements: DataFrame, diagnostic: D
         "no_valid_option_order_count": f"count_if(reason = '{NO_VALID_OPTIONS}')",
         "potential_greedy_issue_order_count": f"count_if(reason = '{POTENTIAL_GREEDY_ISSUE}')",
     }
-    rows = union_all([_order_tally(orders, placements), diagnostic.selectExpr("constraint_diagnostic_reason AS reason")])
+    rows = union_all(
+        [_order_tally(orders, placements), diagnostic.selectExpr("constraint_diagnostic_reason AS reason")]
+    )
     totals = aggregate(rows, [], **{name: f"double({metric})" for name, metric in metrics.items()})
     return totals.unpivot([], None, "metric_name", "metric_value")
 

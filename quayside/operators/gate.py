@@ -63,7 +63,9 @@ def quality_summary(spark: SparkSession, expected: Mapping[str, DataFrame | None
 
     names = ", ".join(f"('{area}', '{check}', 0L)" for area, checks in CHECKS.items() for check in checks)
     every_check = spark.sql(f"VALUES {names}").toDF("area", "check_name", "issues")
-    totals = aggregate(union_all([every_check, *issues]), ["check_name"], quality_area="max(area)", issue_count="sum(issues)")
+    totals = aggregate(
+        union_all([every_check, *issues]), ["check_name"], quality_area="max(area)", issue_count="sum(issues)"
+    )
     status = f"CASE WHEN quality_area = '{_INFORMATIONAL}' THEN 'INFO' WHEN issue_count = 0 THEN 'PASS' ELSE 'FAIL' END"
     return totals.selectExpr("quality_area", "check_name", f"{status} AS status", "issue_count")
 

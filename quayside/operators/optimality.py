@@ -72,12 +72,21 @@ def _best_seats(choices: DataFrame, placements: DataFrame, limit: int) -> DataFr
     sizes = aggregate(grouped, ["group"], hand_count=f"ceil(count(*) / {limit})")
     crowded = snapshot(sizes.where("hand_count > 1"))
 
-    seated = [bidders.where("place IS NULL"), _reseat(derive(grouped.join(crowded, "group", "left_anti"), hand="0L"), places)]
+    seated = [
+        bidders.where("place IS NULL"),
+        _reseat(derive(grouped.join(crowded, "group", "left_anti"), hand="0L"), places),
+    ]
     if not crowded.isEmpty():
         greedy_place = "concat(order_date, optimized_plant_code)"
-        start = grouped.join(crowded, "group").join(placements.select("order_id", "optimized_plant_code"), "order_id", "left")
+        start = grouped.join(crowded, "group").join(
+            placements.select("order_id", "optimized_plant_code"), "order_id", "left"
+        )
         start = derive(start, seat=f"if(map_contains_key(bids, {greedy_place}), {greedy_place}, seat)")
-        seated.append(_deal_until_best(snapshot(start.drop("optimized_plant_code")), places.join(crowded, "group", "left_semi"), limit))
+        seated.append(
+            _deal_until_best(
+                snapshot(start.drop("optimized_plant_code")), places.join(crowded, "group", "left_semi"), limit
+            )
+        )
     return union_all(seated)
 
 
@@ -96,7 +105,10 @@ def _bidders(claims: DataFrame, contested: DataFrame) -> DataFrame:
 def _deal_until_best(bidders: DataFrame, places: DataFrame, limit: int) -> DataFrame:
     for deal in count():
         movers = derive(_cheapest_movers(bidders, min(limit, _MOVERS_PER_PAIR)), hand="0L")
-        hands = derive(bidders.join(movers, "order_id", "left"), hand=f"coalesce(hand, 1 + pmod(xxhash64(order_id, {deal}), hand_count))")
+        hands = derive(
+            bidders.join(movers, "order_id", "left"),
+            hand=f"coalesce(hand, 1 + pmod(xxhash64(order_id, {deal}), hand_count))",
+        )
         taken = aggregate(bidders.withColumnRenamed("seat", "place"), ["place"], taken="count(*)")
         free = derive(places.join(taken, "place", "left"), slots="slots - coalesce(taken, 0)")
         reseated = snapshot(_reseat(hands, free))
@@ -110,7 +122,9 @@ def _cheapest_movers(bidders: DataFrame, per_pair: int) -> DataFrame:
     alternatives = f"explode(map_concat(bids, map('{_OUTSIDE}', fallback))) AS (target, new_cost)"
     moves = bidders.selectExpr("group", "order_id", "seat", f"{_SEAT_COST} AS old_cost", alternatives)
     loss = "int(new_cost IS NULL) - int(old_cost IS NULL), coalesce(new_cost, 0) - coalesce(old_cost, 0), order_id"
-    ranked = derive(moves.where("target != seat"), rank=f"row_number() OVER (PARTITION BY group, seat, target ORDER BY {loss})")
+    ranked = derive(
+        moves.where("target != seat"), rank=f"row_number() OVER (PARTITION BY group, seat, target ORDER BY {loss})"
+    )
     return ranked.where(f"rank <= {per_pair}").select("order_id").distinct()
 
 
@@ -126,11 +140,15 @@ def _reseat_hand(hand: pa.Table, free: pa.Table) -> pa.Table:
     bids = [{place: _exact(cost) for place, cost in entries} for entries in hand["bids"].to_pylist()]
     fallbacks = [None if cost is None else _exact(cost) for cost in hand["fallback"].to_pylist()]
     # Leaving one more order unassigned must cost more than any reseating can save.
-    unassigned = 1 + 2 * sum(max(map(abs, (*costs.values(), fallback or 0))) for costs, fallback in zip(bids, fallbacks))
+    unassigned = 1 + 2 * sum(
+        max(map(abs, (*costs.values(), fallback or 0))) for costs, fallback in zip(bids, fallbacks)
+    )
     for costs, fallback in zip(bids, fallbacks):
         costs[_OUTSIDE] = unassigned if fallback is None else fallback
 
-    slots = Counter(seats) + Counter({**dict(zip(free["place"].to_pylist(), free["slots"].to_pylist())), _OUTSIDE: len(seats)})
+    slots = Counter(seats) + Counter(
+        {**dict(zip(free["place"].to_pylist(), free["slots"].to_pylist())), _OUTSIDE: len(seats)}
+    )
     best = cheapest_seating(bids, slots)
     if sum(costs[new] - costs[old] for costs, old, new in zip(bids, seats, best)) >= 0:
         return hand

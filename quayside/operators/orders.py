@@ -79,7 +79,9 @@ def set_aside_orders(silver: DataFrame) -> DataFrame:
     """The silver rows that are not current, with the reason. Identical rows come once, with a `row_count`."""
     # Nearly all orders come once and complete. Counting ids first spares their rows the wide comparison.
     repeated = aggregate(silver, ["order_id"], versions="count(*)").where("versions > 1")
-    doubtful = join_skewed(silver, repeated, ["order_id"], "left").where(f"versions > 1 OR NOT ({_IS_COMPLETE})").drop("versions")
+    doubtful = join_skewed(silver, repeated, ["order_id"], "left").where(
+        f"versions > 1 OR NOT ({_IS_COMPLETE})"
+    ).drop("versions")
     distinct = snapshot(aggregate(doubtful, silver.columns, copies="count(*)"))
     ledger = distinct.unionByName(derive(current_orders(distinct.drop("copies")), copies="-1"))
     left_over = aggregate(ledger, silver.columns, row_count="sum(copies)").where("row_count > 0")

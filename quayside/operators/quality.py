@@ -72,7 +72,9 @@ def network_rule_violations(freight_rates: DataFrame, costs: DataFrame, capaciti
     """Impossible tariff lines, costs and capacities, once per rule broken. Pricing still uses them."""
 
     def broken(rows: DataFrame, identity: Sequence[str], rules: Mapping[str, tuple[str, str]]) -> DataFrame:
-        values = ", ".join(f"'{rule}', if({column} {test}, double({column}), NULL)" for rule, (column, test) in rules.items())
+        values = ", ".join(
+            f"'{rule}', if({column} {test}, double({column}), NULL)" for rule, (column, test) in rules.items()
+        )
         return rows.selectExpr(*identity, f"stack({len(rules)}, {values}) AS (rule, bad_value)")
 
     line = ["orig_port", "dest_port", "service_level", "min_weight_quant"]
@@ -116,7 +118,9 @@ def dimension_key_audit(dimensions: Mapping[str, DataFrame]) -> DataFrame:
             duplicate_key_count="count_if(holders > 1)",
         )
 
-    audits = union_all(labelled(audit(rows, DIMENSION_KEYS[name]), dimension_name=name) for name, rows in dimensions.items())
+    audits = union_all(
+        labelled(audit(rows, DIMENSION_KEYS[name]), dimension_name=name) for name, rows in dimensions.items()
+    )
     return derive(audits, status="if(null_key_count + duplicate_key_count = 0, 'PASS', 'FAIL')")
 
 

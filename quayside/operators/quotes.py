@@ -22,7 +22,9 @@ def quote_orders(complete: DataFrame, routing: RoutingTables) -> DataFrame:
     numbered = derive(complete, quoted_id="order_id", order_id="monotonically_increasing_id()")
     requests = snapshot(numbered, routing.outlets.sparkSession)
     choices = derive(plant_choices(requests, routing), option_count="sum(option_count) OVER (PARTITION BY order_id)")
-    offers = name_routes(choices.where("optimized_option_rank = 1"), routing).select("order_id", "option_count", *_QUOTED)
+    offers = name_routes(choices.where("optimized_option_rank = 1"), routing).select(
+        "order_id", "option_count", *_QUOTED
+    )
     return requests.join(offers, "order_id", "left").selectExpr(
         "quoted_id AS order_id",
         "order_date",

@@ -33,7 +33,9 @@ _COSTS = {
 def carrier_cost_summary(assignments: DataFrame) -> DataFrame:
     """Volume, cost and savings per assigned carrier, carrier type and transport mode."""
     carrier = ["optimized_carrier", "optimized_carrier_type", "optimized_transport_mode"]
-    return aggregate(assignments, carrier, **_VOLUME, **_COSTS, average_optimized_order_cost="avg(optimized_total_cost)")
+    return aggregate(
+        assignments, carrier, **_VOLUME, **_COSTS, average_optimized_order_cost="avg(optimized_total_cost)"
+    )
 
 
 def customer_savings_summary(assignments: DataFrame) -> DataFrame:
@@ -88,7 +90,9 @@ def selected_rank_distribution(assignments: DataFrame) -> DataFrame:
 def savings_rollup(assignments: DataFrame) -> DataFrame:
     """Cost and savings of the comparable orders by month, service level and mode, with every subtotal."""
     levels = ["year_month", "service_level", "optimized_transport_mode"]
-    money = {column: f"sum({column})" for column in ("historical_total_cost", "optimized_total_cost", "estimated_savings")}
+    money = {
+        column: f"sum({column})" for column in ("historical_total_cost", "optimized_total_cost", "estimated_savings")
+    }
     compared = derive(assignments.where("historical_total_cost IS NOT NULL"), year_month=year_month("order_date"))
     # The cube copies each row eight times, so orders are first reduced to customers.
     per_customer = aggregate(
@@ -123,7 +127,9 @@ def plant_shift_matrix(shipments: DataFrame, picks: DataFrame) -> DataFrame:
         estimated_savings="sum(historical_total_logistics_cost - total_logistics_cost)",
     )
     totals = aggregate(origins, ["historical_plant_code"], plant_orders="count(*)")
-    return derive(join_skewed(shifts, totals, ["historical_plant_code"]), share_of_plant="order_count / plant_orders").drop("plant_orders")
+    return derive(
+        join_skewed(shifts, totals, ["historical_plant_code"]), share_of_plant="order_count / plant_orders"
+    ).drop("plant_orders")
 
 
 def carrier_punctuality(orders: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def store_and_report(warehouse: Warehouse, tables: Tables, find: Callable[[], Ta
 
 
 def store_and_check(
-    warehouse: Warehouse, tables: Tables, check: Callable[[Tables], Tables], *, stop: bool, harmless: Collection[str] = ()
+    warehouse: Warehouse, tables: Tables, check: Callable[
+        [Tables], Tables
+    ], *, stop: bool, harmless: Collection[str] = ()
 ) -> None:
     """Store `tables`, computing each only once, and `report` what `check` finds in them.
 

@@ -39,7 +39,9 @@ def load_workbooks(folder: str, warehouse: Warehouse, *, strict: bool = False) -
 
     faults, now = warehouse.read("quality.rejected_workbooks"), datetime.datetime.now(datetime.UTC)
     tables = {sheet: workbooks.table_rows(decoded, faults, sheet).drop("file_name", "row_number") for sheet in SHEETS}
-    return warehouse.overwrite_all({f"bronze.{sheet.table}": stamp_lineage(rows, now) for sheet, rows in tables.items()})
+    return warehouse.overwrite_all(
+        {f"bronze.{sheet.table}": stamp_lineage(rows, now) for sheet, rows in tables.items()}
+    )
 
 
 def load_csv_exports(folder: str, warehouse: Warehouse, sheet: Sheet = ORDER_LIST, *, strict: bool = False) -> int:

@@ -38,7 +38,9 @@ def store_silver_orders(bronze: Tables, warehouse: Warehouse) -> None:
     def find() -> Tables:
         return {
             "rejected_orders": orders.rejected_orders(typed),
-            "order_columns_with_nulls": quality.null_profile(typed, ORDER_LIST.required_columns).where("null_count > 0"),
+            "order_columns_with_nulls": quality.null_profile(
+                typed, ORDER_LIST.required_columns
+            ).where("null_count > 0"),
             "repeated_order_ids": quality.repeated_order_ids(typed, silver),
         }
 
@@ -162,7 +164,9 @@ def store_diagnostics(model: Model, warehouse: Warehouse, *, strict: bool = Fals
 
 def run_quality_gate(warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
     """Run all fifteen checks on the stored tables and return the results. Strict mode then stops on a FAIL."""
-    tables = {short_name(table): warehouse.read(table) if warehouse.is_stored(table) else None for table in catalog.GATED}
+    tables = {
+        short_name(table): warehouse.read(table) if warehouse.is_stored(table) else None for table in catalog.GATED
+    }
     reports = {GATE_RESULTS: quality_summary(warehouse.spark, tables)}
     if stored := {name: rows for name, rows in tables.items() if rows is not None}:
         reports["quality.table_row_counts"] = row_counts(stored)

@@ -72,7 +72,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in the folder as `file_name`, `source_file_path` and `file_bytes`."""
-    empty = list_files(spark, folder).where("size_bytes = 0").selectExpr("file_name", "source_file_path", "X'' AS file_bytes")
+    empty = list_files(spark, folder).where("size_bytes = 0").selectExpr(
+        "file_name", "source_file_path", "X'' AS file_bytes"
+    )
     return _as_deliveries(spark.read.format("binaryFile").load(folder)).unionByName(empty)
 
 
@@ -94,4 +96,6 @@ def landing_manifest(landed: DataFrame, announced: DataFrame) -> DataFrame:
     """One row per file that landed or was announced, with its size and the earliest date it was due."""
     expected = aggregate(announced, ["file_name"], due_date="min(due_date)", announcements="count(*)")
     status = f"CASE WHEN size_bytes IS NULL THEN '{NOT_FOUND}' WHEN announcements IS NULL THEN 'UNEXPECTED' ELSE 'LANDED' END"
-    return landed.join(expected, "file_name", "full").selectExpr("file_name", f"{status} AS status", "size_bytes", "due_date")
+    return landed.join(expected, "file_name", "full").selectExpr(
+        "file_name", f"{status} AS status", "size_bytes", "due_date"
+    )

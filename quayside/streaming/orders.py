@@ -33,7 +33,9 @@ class OrderUpserts:
             first_ingestion_timestamp="min(ingestion_timestamp)",
         )
         return [
-            start_stream(changed, self.warehouse, "order_upserts", self.orders.upsert, output_mode="update", interval=interval),
+            start_stream(
+                changed, self.warehouse, "order_upserts", self.orders.upsert, output_mode="update", interval=interval
+            ),
             start_stream(bronze, self.warehouse, "order_quarantine", self.quarantine_batch, interval=interval),
         ]
 
@@ -60,7 +62,11 @@ class CapacityAlerts:
         """Consume a stream of bronze order rows."""
         current = orders.current_orders(orders.silver_orders(orders.type_orders(bronze)))
         changed = current.select(*self.loads.keys, "weight")
-        return [start_stream(changed, self.warehouse, "capacity_alerts", self.update_batch, output_mode="update", interval=interval)]
+        return [
+            start_stream(
+                changed, self.warehouse, "capacity_alerts", self.update_batch, output_mode="update", interval=interval
+            )
+        ]
 
     def update_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Move each changed order to its plant day, then recount the plant days involved."""

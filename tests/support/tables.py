@@ -93,13 +93,18 @@ def awkward_rows(seed: int = 1) -> Rows:
         return rng.choice(broken if rng.random() < 0.03 else values)
 
     def some(count: int, **columns: Sequence[str]) -> list[dict]:
-        return [row(rng.choice([0, 0, 40]), **{name: pick(values) for name, values in columns.items()}) for _ in range(count)]
+        return [
+            row(rng.choice([0, 0, 40]), **{name: pick(values) for name, values in columns.items()})
+            for _ in range(count)
+        ]
 
     unreadable = [None, "", "NaN", "Infinity", "1,5", "3d", "0x10", "1e999", "\t2", "-1", "٣"]
     orders = [
         order(
             pick(["77", f"{rng.randrange(400)}", f"{rng.uniform(-5, 400):.1f}"], [None, "TMP-1", "1e19", "4.2E1"]),
-            order_date=pick(["2031-02-28", "2031-03-01T23:30", " 2032-02-29 x"], [None, "2031-02-29", "2031-3-1", "0000-01-01"]),
+            order_date=pick(
+                ["2031-02-28", "2031-03-01T23:30", " 2032-02-29 x"], [None, "2031-02-29", "2031-3-1", "0000-01-01"]
+            ),
             orig_port=pick(ports),
             carrier=pick([*carriers, "UNPRICED"]),
             service_level=pick(services, [None, "PICKUP"]),
@@ -134,7 +139,9 @@ def awkward_rows(seed: int = 1) -> Rows:
         ),
         "plant_ports": some(25, plant_code=[plant for plant in plants if plant != "NO-PORT"], port=ports),
         "products_per_plant": some(22, plant_code=plants, product_id=products),
-        "wh_costs": some(25, plant_code=[plant for plant in plants if plant != "NO-COST"], cost_per_unit=["1", "0", "-2", "tbd"]),
+        "wh_costs": some(
+            25, plant_code=[plant for plant in plants if plant != "NO-COST"], cost_per_unit=["1", "0", "-2", "tbd"]
+        ),
         "wh_capacities": some(20, plant_code=plants[:-1], daily_capacity=["3", "8.9", "20", "0", "-1", "no limit"]),
         "vmi_customers": some(5, plant_code=[*plants[:2], "VMI-ONLY"], customer=[*customers, "NO-ORDERS"]),
     }

@@ -21,7 +21,10 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 def sheet_grids(rows: Rows = FIVE_ORDERS) -> dict[str, list]:
     """The seven sheets that would load as the given bronze rows."""
     return {
-        sheet.name: [sheet.headers, *([row[name] for name in sheet.bronze_columns] for row in rows.get(sheet.table, []))]
+        sheet.name: [
+            sheet.headers,
+            *([row[name] for name in sheet.bronze_columns] for row in rows.get(sheet.table, [])),
+        ]
         for sheet in SHEETS
     }
 

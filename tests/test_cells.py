@@ -43,7 +43,9 @@ CASES = {
         " 2024-02-29T23:30:00-11:00": datetime.date(2024, 2, 29),
         "2024-02-29 any\ntext": datetime.date(2024, 2, 29),
         "1582-10-10": datetime.date(1582, 10, 10),
-        **dict.fromkeys(["2023-02-29", "2024-2-9", "2024-02-291", "2024-02-29\t", "2024-02-29\n", "2024", "0000-01-01"]),
+        **dict.fromkeys(
+            ["2023-02-29", "2024-2-9", "2024-02-291", "2024-02-29\t", "2024-02-29\n", "2024", "0000-01-01"]
+        ),
         **dict.fromkeys(["27.11.2023", "12024-02-29", "+2024-02-29", ""]),
     },
 }

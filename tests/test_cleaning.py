@@ -53,7 +53,11 @@ def test_latest_complete_version_wins_and_nulls_lose_ties(spark):
 
 def test_first_version_keeps_the_same_tie_rule(spark):
     first = orders.first_versions(orders.silver_orders(typed(spark, *VERSIONS)))
-    assert values(first, "order_id", "ingestion_timestamp", "orig_port") == [("10", at(0), "X"), ("8", at(0), "X"), ("9", at(0), "")]
+    assert values(first, "order_id", "ingestion_timestamp", "orig_port") == [
+        ("10", at(0), "X"),
+        ("8", at(0), "X"),
+        ("9", at(0), ""),
+    ]
 
 
 def test_rows_that_are_not_current_are_quarantined_with_their_reason(spark, warehouse):
@@ -95,7 +99,9 @@ COSTS = [row(day, plant_code="a", cost_per_unit=cost) for day, cost in [(0, "9")
 
 
 def test_a_plant_keeps_its_latest_readable_cost_then_the_greatest(spark):
-    assert values(network.clean_table(frame(spark, "wh_costs", COSTS), WH_COSTS), "plant_code", "cost_per_unit") == [("A", -1.0)]
+    assert values(
+        network.clean_table(frame(spark, "wh_costs", COSTS), WH_COSTS), "plant_code", "cost_per_unit"
+    ) == [("A", -1.0)]
 
 
 def test_strict_network_stage_stops_before_writing_but_keeps_its_findings(spark, warehouse):
@@ -104,5 +110,8 @@ def test_strict_network_stage_stops_before_writing_but_keeps_its_findings(spark,
     assert stop.value.findings == {"quarantined_network_rows": 1, "repeated_plants": 1}
     assert not any(map(warehouse.is_stored, catalog.NETWORK))
     quarantined = warehouse.read("quality.quarantined_network_rows").first()
-    assert (quarantined.null_columns, quarantined.cells) == (["cost_per_unit"], {"plant_code": "a", "cost_per_unit": "tbd"})
+    assert (quarantined.null_columns, quarantined.cells) == (
+        ["cost_per_unit"],
+        {"plant_code": "a", "cost_per_unit": "tbd"},
+    )
     assert values(warehouse.read("quality.network_rule_violations"), "rule") == [("NEGATIVE_UNIT_COST",)]

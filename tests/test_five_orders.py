@@ -14,7 +14,13 @@ def model(spark):
 
 
 def test_options_are_priced_and_ranked(model):
-    ranked = values(choices.rank_options(model.options), "order_id", "optimized_option_rank", "candidate_plant_code", "total_logistics_cost")
+    ranked = values(
+        choices.rank_options(model.options),
+        "order_id",
+        "optimized_option_rank",
+        "candidate_plant_code",
+        "total_logistics_cost",
+    )
     offers = {order_id: [row[2:] for row in ranked if row[0] == order_id] for order_id, *_ in ranked}
     assert offers == {
         "10": [("A", 7), ("B", 9), ("A", 12), ("B", 14)],
@@ -30,11 +36,19 @@ def test_bands_hold_both_ends_at_any_magnitude(spark):
     orders = [order(str(number), weight=weight) for number, weight in enumerate(weights)]
     options = LiveModel(frames(spark, order_list=orders, freight_rates=[tariff_line(*band) for band in bands])).options
     found = values(options.where("candidate_plant_code = 'A'"), "weight", "freight_min_weight_quant")
-    assert found == [(float(w), float(low)) for w in weights for low, high in bands if float(low) <= float(w) <= float(high)]
+    assert found == [
+        (float(w), float(low)) for w in weights for low, high in bands if float(low) <= float(w) <= float(high)
+    ]
 
 
 def test_orders_take_turns_by_id_as_text(model):
-    columns = ["optimized_plant_code", "optimized_option_rank", "historical_total_cost", "estimated_savings", "savings_percentage"]
+    columns = [
+        "optimized_plant_code",
+        "optimized_option_rank",
+        "historical_total_cost",
+        "estimated_savings",
+        "savings_percentage",
+    ]
     assert values(model.assignments, "order_id", *columns) == [
         ("10", "A", 1, 9, 2, 0.2222),
         ("11", "B", 2, 7, -2, -0.2857),
@@ -47,11 +61,19 @@ def test_historical_costs_are_the_same_from_options_and_from_choices(model):
 
 
 def test_unassigned_orders_are_explained(model):
-    assert values(model.unassigned, "order_id", "candidate_plants", "minimum_available_option_cost", "constraint_diagnostic_reason") == [
+    assert values(
+        model.unassigned,
+        "order_id",
+        "candidate_plants",
+        "minimum_available_option_cost",
+        "constraint_diagnostic_reason",
+    ) == [
         ("13", "NO_CANDIDATE_PLANTS", None, diagnostics.NO_VALID_OPTIONS),
         ("9", "A, B", 7, diagnostics.CAPACITY_BLOCKED),
     ]
-    assert values(funnel.orders_without_options(model.orders, model.routing), "order_id", "lost_at") == [("13", "rate_bands")]
+    assert values(
+        funnel.orders_without_options(model.orders, model.routing), "order_id", "lost_at"
+    ) == [("13", "rate_bands")]
 
 
 def test_comparison_covers_only_orders_with_both_costs(model):
@@ -60,7 +82,9 @@ def test_comparison_covers_only_orders_with_both_costs(model):
 
 def test_carrier_savings_are_not_the_difference_of_its_totals(model):
     ground = summaries.carrier_cost_summary(model.assignments).where("optimized_transport_mode = 'GROUND'")
-    assert values(ground, "optimized_order_count", "historical_total_cost", "optimized_total_cost", "estimated_savings") == [(2, 9, 18, 2)]
+    assert values(
+        ground, "optimized_order_count", "historical_total_cost", "optimized_total_cost", "estimated_savings"
+    ) == [(2, 9, 18, 2)]
 
 
 def test_opening_the_vmi_plant_would_save_one_on_each_barred_order(model):
@@ -104,5 +128,7 @@ def test_diagnostics_judge_any_assignment(spark, model, placed, statuses, reason
 
 
 def test_an_order_whose_plants_have_no_usage_needs_review(model):
-    unassigned = diagnostics.fact_unassigned_order_diagnostic(model.orders, model.choices, model.placements, model.optimized_usage.limit(0))
+    unassigned = diagnostics.fact_unassigned_order_diagnostic(
+        model.orders, model.choices, model.placements, model.optimized_usage.limit(0)
+    )
     assert unassigned.where("order_id = '9'").first().constraint_diagnostic_reason == diagnostics.REVIEW_REQUIRED

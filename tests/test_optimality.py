@@ -24,7 +24,9 @@ COST = st.integers(-5, 9)
 )
 def test_seating_is_feasible_and_cheapest(bids, slots):
     slots = Counter(slots, hall=len(bids))
-    feasible = {seats: sum(bid[seat] for bid, seat in zip(bids, seats)) for seats in product(*bids) if Counter(seats) <= slots}
+    feasible = {
+        seats: sum(bid[seat] for bid, seat in zip(bids, seats)) for seats in product(*bids) if Counter(seats) <= slots
+    }
     assert feasible[tuple(cheapest_seating(bids, slots))] == min(feasible.values())
 
 
@@ -51,8 +53,12 @@ def gap(spark, claims, **limit):
 @pytest.mark.parametrize("limit", [1_000, 1], ids=["whole groups", "dealt into hands"])
 def test_best_assignment_equals_brute_force(spark, limit):
     claims = random_claims(seed=3, days=120, orders=7, plants=4, most_slots=2)
-    expected = [(date, *best_by_trying_all(list(own))) for date, own in groupby(sorted(claims), lambda claim: claim.order_date)]
-    assert values(gap(spark, claims, max_orders_per_task=limit), "order_date", "best_orders", "best_total_cost") == expected
+    expected = [
+        (date, *best_by_trying_all(list(own))) for date, own in groupby(sorted(claims), lambda claim: claim.order_date)
+    ]
+    assert values(
+        gap(spark, claims, max_orders_per_task=limit), "order_date", "best_orders", "best_total_cost"
+    ) == expected
 
 
 def test_dealing_a_large_group_reaches_the_same_optimum(spark):

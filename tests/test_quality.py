@@ -45,7 +45,12 @@ DAMAGE = {
     "none": ({}, {}),
     "missing tables": ({"dim_port": lambda _: None, ASSIGNMENTS: lambda _: None}, {"all_expected_tables_exist": 2}),
     "keys": (
-        {"dim_plant": doubled, "dim_product": changed(product_id="NULL"), SHIPMENTS: doubled, "fact_warehouse_capacity_usage": doubled},
+        {
+            "dim_plant": doubled,
+            "dim_product": changed(product_id="NULL"),
+            SHIPMENTS: doubled,
+            "fact_warehouse_capacity_usage": doubled,
+        },
         {"dimension_keys_unique_and_not_null": 2, "gold_fact_grains_valid": 2},
     ),
     "values": (
@@ -64,7 +69,10 @@ DAMAGE = {
             "optimization_savings_consistent": 1,
         },
     ),
-    "lost orders": ({DIAGNOSTIC: lambda rows: rows.limit(0)}, {"optimized_plus_unassigned_equals_historical_orders": 2, **DETAIL}),
+    "lost orders": (
+        {DIAGNOSTIC: lambda rows: rows.limit(0)},
+        {"optimized_plus_unassigned_equals_historical_orders": 2, **DETAIL},
+    ),
     "repeated assignments": ({ASSIGNMENTS: doubled}, {"one_optimized_assignment_per_order": 3, **DETAIL}),
     "two outcomes": (
         {DIAGNOSTIC: changed(order_id="if(order_id = '9', '10', order_id)")},
@@ -95,7 +103,9 @@ def test_coverage_names_lost_repeated_and_contradictory_orders(sound):
 
 def test_nothing_matches_a_comparison_of_two_rows_not_even_nulls(sound):
     no_assignments = sound[ASSIGNMENTS].limit(0)
-    measures = reconciliation.summary_reconciliation(doubled(sound[COMPARISON]), sound[SHIPMENTS], no_assignments, sound[DIAGNOSTIC])
+    measures = reconciliation.summary_reconciliation(
+        doubled(sound[COMPARISON]), sound[SHIPMENTS], no_assignments, sound[DIAGNOSTIC]
+    )
     assert values(measures, "summary_value", "is_match") == [(None, False)] * 7
 
 

@@ -90,8 +90,12 @@ def test_strict_refresh_publishes_nothing_after_a_failed_gate(spark, warehouse):
 
 def test_workbooks_are_served_and_a_copy_changes_nothing(spark, tmp_path):
     content = workbook(sheet_grids())
-    deliveries(spark, {"a.xlsx": content, "a (1).xlsx": content, "b.xlsx": b""}).write.parquet(f"{tmp_path}/landing_files.parquet")
-    spark.createDataFrame([("never.xlsx", None)], ANNOUNCEMENT_SCHEMA).write.parquet(f"{tmp_path}/expected_files.parquet")
+    deliveries(spark, {"a.xlsx": content, "a (1).xlsx": content, "b.xlsx": b""}).write.parquet(
+        f"{tmp_path}/landing_files.parquet"
+    )
+    spark.createDataFrame([("never.xlsx", None)], ANNOUNCEMENT_SCHEMA).write.parquet(
+        f"{tmp_path}/expected_files.parquet"
+    )
     assert values(serving.workbooks_to_serving(spark, str(tmp_path)))[0][1:] == (5, 4, 3, 2, 2, 1, 0.6, 16, 16, 0, 0)
 
 

@@ -51,7 +51,9 @@ def forget_last_commit(warehouse):
 def test_upserts_keep_the_latest_version_even_if_it_comes_first(warehouse, deliver):
     job = OrderUpserts(warehouse)
     deliver(job, [order("1", weight="9", loaded=5), order("2"), order("3", weight="0")])
-    deliver(job, [order("1"), order("1"), order("2", weight="7", loaded=1), order("2", customer=None, loaded=2)], crash=True)
+    deliver(
+        job, [order("1"), order("1"), order("2", weight="7", loaded=1), order("2", customer=None, loaded=2)], crash=True
+    )
 
     assert values(job.orders.read(), "order_id", "weight", "version_count", "first_ingestion_timestamp") == [
         ("1", 9, 3, at(0)),
@@ -69,7 +71,10 @@ def test_alerts_are_raised_moved_and_withdrawn(warehouse, deliver, model):
     def alerts():
         return values(job.alerts.read(), "plant_code", "order_count", "total_weight", "excess_orders")
 
-    deliver(job, [order("1"), order("2", weight="1e30"), order("3", plant_code="B"), *[order(n, plant_code="?") for n in "45"]])
+    deliver(
+        job,
+        [order("1"), order("2", weight="1e30"), order("3", plant_code="B"), *[order(n, plant_code="?") for n in "45"]],
+    )
     assert alerts() == [("A", 2, 1e30, 1)]
     deliver(job, [order("2", plant_code="B", weight="3", loaded=1)], crash=True)
     assert alerts() == [("B", 2, 5, 1)]
@@ -81,7 +86,9 @@ def test_every_row_is_quoted_once(warehouse, deliver, model):
     job = OrderQuotes(warehouse, model.routing)
     deliver(job, [order("0", weight="0")])
     deliver(job, [order("1"), order("1"), order("1", customer="C9"), order("2", service_level="PICKUP")], crash=True)
-    assert values(job.quotes.read(), "order_id", "valid_option_count", "candidate_plant_code", "total_logistics_cost") == [
+    assert values(
+        job.quotes.read(), "order_id", "valid_option_count", "candidate_plant_code", "total_logistics_cost"
+    ) == [
         ("1", 2, "A", 7),
         ("1", 2, "A", 7),
         ("1", 3, "V", 6),
@@ -92,7 +99,12 @@ def test_every_row_is_quoted_once(warehouse, deliver, model):
 def test_slots_and_known_orders_survive_restarts(warehouse, deliver, model):
     deliver(SlotBooking(warehouse, model.routing), [order("9"), order("8", service_level="PICKUP")], crash=True)
     job = SlotBooking(warehouse, model.routing)
-    later = [order("9", order_date="2024-01-02", loaded=1), order("8", loaded=1), order("7", loaded=2), order("1", loaded=3)]
+    later = [
+        order("9", order_date="2024-01-02", loaded=1),
+        order("8", loaded=1),
+        order("7", loaded=2),
+        order("1", loaded=3),
+    ]
     deliver(job, later, crash=True)
 
     first = datetime.date(2024, 1, 1)

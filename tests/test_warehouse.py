@@ -14,7 +14,10 @@ def test_overwrite_replaces_rows_and_schema(spark, tmp_path, file_format):
     warehouse = Warehouse(spark, str(tmp_path), file_format=file_format)
     warehouse.overwrite("gold.t", spark.range(10).selectExpr("id", "'old' AS extra"))
     assert warehouse.overwrite("gold.t", spark.range(3)) == 3
-    assert values(warehouse.census(["gold.t", "silver.absent"])) == [("absent", False, None, None, None), ("t", True, 3, 3, ["id"])]
+    assert values(warehouse.census(["gold.t", "silver.absent"])) == [
+        ("absent", False, None, None, None),
+        ("t", True, 3, 3, ["id"]),
+    ]
     with pytest.raises(MissingTableError, match="absent"):
         warehouse.census(["gold.t", "silver.absent"], strict=True)
 
@@ -49,7 +52,9 @@ def test_a_partition_is_not_added_to_an_unpartitioned_table(spark, warehouse):
 
 def test_views_follow_the_data_and_serving_views_keep_their_columns(spark, warehouse):
     warehouse.overwrite("gold.t", spark.range(2).selectExpr("id", "id AS twin"))
-    published = views.publish_layer_views(warehouse, ["gold.t"]) + views.publish_serving_views(warehouse, {"gold.t": ["twin", "id"]})
+    published = views.publish_layer_views(warehouse, ["gold.t"]) + views.publish_serving_views(
+        warehouse, {"gold.t": ["twin", "id"]}
+    )
     warehouse.overwrite("gold.t", spark.range(5).selectExpr("id", "0 AS added", "id AS twin"))
     assert values(views.describe_views(warehouse, published), "layer", "row_count") == [("gold", 5), ("serving", 5)]
 

@@ -66,7 +66,9 @@ def test_audit_names_each_fault(spark):
         "FreightRates": [[], ["K"]],
     }
     faulty["vmicustomers"] = faulty.pop("VmiCustomers")
-    audit = workbooks.header_audit(workbooks.decode_workbooks(deliveries(spark, {"faulty": workbook(faulty), "empty": b""})))
+    audit = workbooks.header_audit(
+        workbooks.decode_workbooks(deliveries(spark, {"faulty": workbook(faulty), "empty": b""}))
+    )
 
     assert values(audit.where("file_name = 'empty'"), "status", "actual_headers") == [("UNREADABLE", None)] * 7
     assert values(audit.where("file_name = 'faulty'"), "sheet_name", "status", "first_mismatch_position") == [
@@ -110,7 +112,11 @@ def test_manifest_reports_missing_files_and_strict_mode_stops(spark, tmp_path):
 def test_bronze_rows_survive_the_trip_through_a_workbook(spark, warehouse, tmp_path):
     grids, folder = sheet_grids(awkward_rows()), str(tmp_path / "landing")
     short_of_a_sheet = {name: grid for name, grid in grids.items() if name != "WhCosts"}
-    files = {"good.xlsx": workbook(grids | {"Notes": [["x"]]}), "short.xlsx": workbook(short_of_a_sheet), "empty.xlsx": b""}
+    files = {
+        "good.xlsx": workbook(grids | {"Notes": [["x"]]}),
+        "short.xlsx": workbook(short_of_a_sheet),
+        "empty.xlsx": b"",
+    }
     landing.land_files(deliveries(spark, files), folder)
 
     with pytest.raises(DataQualityError, match="rejected_workbooks"):
