@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        args.run(args)
     except (ColumnMismatchError, DataQualityError, MissingTableError) as error:
         log.error("%s", error)
         return 1
@@ -57,50 +57,62 @@ def _parser() -> argparse.ArgumentParser:
     command("load-workbooks", _load_workbooks).add_argument("folder", help="holds xlsx files")
     command("load-csv", _load_csv).add_argument("folder", help="holds CSV files, at any depth")
 
+    command("list", _list, stores=False)
     report = command("report", _report, stores=False)
-    report.add_argument("query", choices=sorted(_queries()), metavar="QUERY", help="one of: %(choices)s")
+    report.add_argument("query", choices=sorted(_queries()), metavar="QUERY", help="a name that `list` shows")
     report.add_argument("folder", help="holds the input tables as <table>.parquet")
     report.add_argument("--output", help="new folder to write the result to as Parquet; default: print its first rows")
     return parser
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(args: argparse.Namespace) -> None:
     """Rebuild the warehouse from the bronze tables."""
-    warehouse = _warehouse(spark, args)
-    bronze = read_bronze(spark, args.bronze) if args.bronze else ingestion.stored_bronze(warehouse)
+    warehouse = _warehouse(args)
+    bronze = read_bronze(warehouse.spark, args.bronze) if args.bronze else ingestion.stored_bronze(warehouse)
     if args.stage:
         refresh.run_stage(args.stage, bronze, warehouse, strict=args.strict)
     else:
         refresh.refresh(bronze, warehouse, strict=args.strict, resume=args.resume)
 
 
-def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+def _deliver(args: argparse.Namespace) -> None:
     """Land delivered files, load them and rebuild the warehouse."""
+    spark = _session()
     deliveries, announced = read_deliveries(spark, args.folder), read_announcements(spark, args.folder)
-    refresh.refresh_from_workbooks(deliveries, announced, _warehouse(spark, args), strict=args.strict)
+    refresh.refresh_from_workbooks(deliveries, announced, _warehouse(args), strict=args.strict)
 
 
-def _load_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load_workbooks(args: argparse.Namespace) -> None:
     """Replace the bronze tables with the workbooks of a folder."""
-    ingestion.load_workbooks(args.folder, _warehouse(spark, args), strict=args.strict)
+    ingestion.load_workbooks(args.folder, _warehouse(args), strict=args.strict)
 
 
-def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load_csv(args: argparse.Namespace) -> None:
     """Replace the bronze orders with the CSV exports of a folder."""
-    ingestion.load_csv_exports(args.folder, _warehouse(spark, args), strict=args.strict)
+    ingestion.load_csv_exports(args.folder, _warehouse(args), strict=args.strict)
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+def _list(_: argparse.Namespace) -> None:
+    """Describe the results that `report` can compute."""
+    for name, query in sorted(_queries().items()):
+        print(f"{name:34}{inspect.getdoc(query)}")
+
+
+def _report(args: argparse.Namespace) -> None:
     """Compute one result straight from the input tables."""
-    result = _queries()[args.query](spark, args.folder)
+    result = _queries()[args.query](_session(), args.folder)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(50, truncate=False)
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.name)
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(), args.warehouse, args.name)
 
 
 def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -18,23 +18,27 @@ def code(column: str) -> str:
     return f"upper(trim({column}))"
 
 
-def number(column: str) -> str:
-    """A finite decimal numeral with optional sign, point and exponent, as the nearest double."""
+def _numeral(column: str) -> str:
+    """A decimal numeral with optional sign, point and exponent as the nearest double; infinite if it overflows."""
     # The cast alone would also take NaN, hexadecimal, type suffixes such as '3d' and surrounding tabs.
-    numeral = rf"if({column} RLIKE r'^[0-9. eE+-]+\z', try_cast({column} AS DOUBLE), NULL)"
+    return rf"if({column} RLIKE r'^[0-9. eE+-]+\z', try_cast({column} AS DOUBLE), NULL)"
+
+
+def number(column: str) -> str:
+    """A decimal numeral as the nearest double, which must be finite."""
     # The remainder keeps a finite value and turns an overflow into NaN, without parsing the cell a second time.
-    return f"nanvl({numeral} % double('infinity'), NULL)"
+    return f"nanvl({_numeral(column)} % double('infinity'), NULL)"
 
 
 def whole_number(column: str) -> str:
     """A number cut toward zero; null if that does not fit 32 bits."""
-    return f"try_cast({number(column)} AS INT)"
+    return f"try_cast({_numeral(column)} AS INT)"
 
 
 def integer_text(column: str) -> str:
     """A number rounded half away from zero and written as an integer; null if that does not fit 64 bits."""
     # The cast would turn exactly 2^63 into the largest long instead of refusing it.
-    return f"string(nullif(try_cast(round({number(column)}) AS BIGINT), {2**63 - 1}))"
+    return f"string(nullif(try_cast(round({_numeral(column)}) AS BIGINT), {2**63 - 1}))"
 
 
 def date(column: str) -> str:

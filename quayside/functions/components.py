@@ -29,9 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _link_to_grandparents(links: DataFrame) -> DataFrame:
     parents = aggregate(links, ["node"], grandparent="min(component)").withColumnRenamed("node", "component")
-    return join_skewed(links, parents, ["component"], "left").selectExpr(
-        "node", "coalesce(grandparent, component) AS component"
-    )
+    extended = join_skewed(links, parents, ["component"], "left")
+    return extended.selectExpr("node", "coalesce(grandparent, component) AS component")
 
 
 def _is_settled(links: DataFrame) -> bool:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,12 +27,19 @@ def derive(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in columns.items()})
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], first_by: str, **measures: str) -> DataFrame:
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], first_by: str) -> DataFrame:
     """One whole row per key: the greatest by `first_by`, then by its other columns in order, nulls lowest.
 
-    As an aggregate it reduces every input partition before the shuffle, so a hot key costs nothing extra.
+    Spark keeps only each key's best row of every input partition before the shuffle, so a hot key costs nothing extra.
     """
     others = [column for column in rows.columns if column not in keys]
+    best_first = Window.partitionBy(*keys).orderBy(F.expr(first_by).desc(), *map(F.desc, others))
+    return rows.withColumn("standing", F.row_number().over(best_first)).where("standing = 1").drop("standing")
+
+
+def running_greatest_per_key(rows: DataFrame, keys: Sequence[str], first_by: str, **measures: str) -> DataFrame:
+    """`greatest_per_key` as an aggregate, which a stream can keep as its state, with further `measures` per key."""
+    others = [column for column in rows.columns if column not in keys]
     winners = aggregate(rows, keys, winner=f"max(struct({first_by} AS precedence, {', '.join(others)}))", **measures)
     return winners.selectExpr(*(column if column in keys else f"winner.{column}" for column in rows.columns), *measures)
 
@@ -67,6 +74,4 @@ def names_where(conditions: Mapping[str, str]) -> str:
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per table, empty ones included: its name under `label`, and its `row_count`."""
-    return union_all(
-        labelled(rows.selectExpr("count(*) AS row_count"), **{label: name}) for name, rows in tables.items()
-    )
+    return union_all(rows.selectExpr(f"'{name}' AS {label}", "count(*) AS row_count") for name, rows in tables.items())

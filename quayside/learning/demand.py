@@ -21,7 +21,8 @@ def forecast_plant_demand(orders: DataFrame, capacities: DataFrame) -> Evaluatio
 
     The error is the mean squared difference to the real count; the baseline is the plant's mean training day.
     """
-    counts = aggregate(orders, ["order_date", "plant_code"], actual_orders="count(*)")
+    plant_day = ["order_date", "plant_code"]
+    counts = aggregate(orders, plant_day, actual_orders="count(*)")
     counts = hold_out_latest_dates(snapshot(counts))
     network = snapshot(aggregate(counts, ["order_date", "is_held_out"], orders="sum(actual_orders)"))
     plants = aggregate(counts.where("NOT is_held_out"), ["plant_code"], training_orders="sum(actual_orders)")
@@ -29,12 +30,12 @@ def forecast_plant_demand(orders: DataFrame, capacities: DataFrame) -> Evaluatio
     # The calendar bounds the held-out dates, so they travel as one array which each plant row unfolds.
     outlook = _network_outlook(network).selectExpr("collect_list(struct(*))").scalar()
     days = plants.join(capacities, "plant_code", "left").select("*", F.inline(outlook))
-    days = days.join(counts.drop("is_held_out"), ["order_date", "plant_code"], "left").fillna(0, ["actual_orders"])
+    days = days.join(counts.drop("is_held_out"), plant_day, "left").fillna(0, ["actual_orders"])
     forecast = derive(days, forecast_orders="training_orders * expected_share")
     return evaluate(
         "squared error of the daily orders",
         derive(forecast, is_overload_expected="(forecast_orders > daily_order_capacity) IS TRUE"),
-        "order_date plant_code actual_orders forecast_orders daily_order_capacity is_overload_expected".split(),
+        [*plant_day, "actual_orders", "forecast_orders", "daily_order_capacity", "is_overload_expected"],
         model_loss="pow(forecast_orders - actual_orders, 2)",
         baseline_loss="pow(training_orders / training_days - actual_orders, 2)",
     )

@@ -29,9 +29,8 @@ def hold_out_latest_dates(orders: DataFrame) -> DataFrame:
 
 def evaluate(name: str, scored: DataFrame, columns: list[str], model_loss: str, baseline_loss: str) -> Evaluation:
     """Average two Spark SQL losses over the held-out rows of `scored`, log both, and keep `columns`."""
-    scored = snapshot(
-        scored.selectExpr(*columns, "is_held_out", f"{model_loss} AS model", f"{baseline_loss} AS baseline")
-    )
+    losses = [f"{model_loss} AS model", f"{baseline_loss} AS baseline"]
+    scored = snapshot(scored.selectExpr(*columns, "is_held_out", *losses))
     errors = scored.where("is_held_out").selectExpr("avg(model)", "avg(baseline)").first()
     log.info("%s on held-out dates: model %s, baseline %s", name, *errors)
     return Evaluation(scored.select(*columns), *errors)

@@ -26,9 +26,8 @@ def predict_late_shipment(orders: DataFrame) -> Evaluation:
 
     by_carrier = aggregate(examples, ["carrier"], late_share="avg(known_outcome)")
     overall = examples.selectExpr("avg(known_outcome)").scalar()
-    held_out = scored.where("is_held_out").join(
-        by_carrier.withColumn("late_share", F.coalesce("late_share", overall)), "carrier"
-    )
+    baseline = by_carrier.withColumn("late_share", F.coalesce("late_share", overall))
+    held_out = scored.where("is_held_out").join(baseline, "carrier")
     return evaluate(
         "squared error of the late probability",
         held_out.withColumnRenamed("prediction", "late_probability"),

@@ -33,10 +33,9 @@ def customer_profiles(orders: DataFrame, assignments: DataFrame) -> DataFrame:
         ["customer"],
         order_count="count(*)",
         average_weight="avg(weight)",
-        **{
-            f"{level.lower()}_share": f"avg(int(service_level = '{level}'))"
-            for level in ("EXPRESS", "ECONOMY", "PICKUP")
-        },
+        express_share="avg(int(service_level = 'EXPRESS'))",
+        economy_share="avg(int(service_level = 'ECONOMY'))",
+        pickup_share="avg(int(service_level = 'PICKUP'))",
         estimated_savings="sum(estimated_savings)",
         savings_percentage="try_divide(sum(estimated_savings), sum(historical_total_cost))",
         unassigned_share="avg(int(optimized_plant_code IS NULL))",
@@ -78,7 +77,6 @@ def _standardized(customers: DataFrame) -> DataFrame:
 
 
 def _describe(centre: Sequence[float]) -> str:
-    notable = sorted(zip(centre, _TRAITS), key=lambda trait: -abs(trait[0]))
-    return ", ".join(
-        f"{'high' if score > 0 else 'low'} {name}" for score, name in notable if abs(score) >= _NOTABLE
-    ) or "typical"
+    traits = sorted(zip(centre, _TRAITS), key=lambda trait: -abs(trait[0]))
+    notable = [f"{'high' if score > 0 else 'low'} {name}" for score, name in traits if abs(score) >= _NOTABLE]
+    return ", ".join(notable) or "typical"

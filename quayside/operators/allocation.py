@@ -47,8 +47,8 @@ def allocate_capacity(
 ) -> DataFrame:
     """The row of `choices` that each order gets; an order that finds all of its plants full has none.
 
-    `choices` has one row per order and plant, as from `plant_choices`. It is read more than once, so pass a
-    stored or snapshotted table. Orders compete if they agree in the `day` columns, which must not be null.
+    `choices` has one row per order and plant, ranked from 1 as by `plant_choices`. It is read more than once, so
+    pass a stored or snapshotted table. Orders compete if they agree in the `day` columns, which must not be null.
     They take turns by the `priority` columns, then by order id as text ('10' before '9'). `slots` is a Spark
     SQL expression for the number of orders that the row's plant can take on its day.
     """
@@ -116,7 +116,8 @@ def _walk_days(claims: DataFrame, day: list[str], turn: list[str]) -> DataFrame:
 
 def _settle_days(claims: DataFrame, day: list[str], turn: list[str], limit: int) -> DataFrame:
     """The day, order and rank of every granted claim on days that are too large to walk."""
-    claims = cut_into_slices(_review_orders(derive(claims, is_safe="false"), day), [*day, _PLANT, *turn])
+    # An order whose first choice has no slots at all learns its best claim one pass later, which is still exact.
+    claims = cut_into_slices(derive(claims, is_best=f"{_RANK} = 1", is_settled="false"), [*day, _PLANT, *turn])
     granted = []
     while True:
         claims = snapshot(_review_orders(_review_plants(claims, day, turn), day))
@@ -149,6 +150,5 @@ def _review_orders(claims: DataFrame, day: list[str]) -> DataFrame:
         is_best=f"{_RANK} = min({_RANK}) {of_order}",
         is_needless=f"{_RANK} > min(if(is_safe, {_RANK}, NULL)) {of_order}",
     )
-    return derive(
-        reviewed.where("is_needless IS NOT TRUE"), is_settled="is_best AND is_safe"
-    ).drop("is_safe", "is_needless")
+    needed = reviewed.where("is_needless IS NOT TRUE")
+    return derive(needed, is_settled="is_best AND is_safe").drop("is_safe", "is_needless")

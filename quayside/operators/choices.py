@@ -39,10 +39,17 @@ def plant_choices(orders: DataFrame, routing: RoutingTables) -> DataFrame:
     line. `name_routes` spells it out for the rows that are finally picked.
     """
     options = priced_routes(orders, routing, by_order=True).where("is_customer_admitted")
-    per_plant = """
-        order_id order_date unit_quant weight is_vmi_customer
-        candidate_plant_code warehouse_daily_order_capacity is_candidate_plant_vmi_restricted warehouse_handling_cost
-    """.split()
+    per_plant = (
+        "order_id",
+        "order_date",
+        "unit_quant",
+        "weight",
+        "is_vmi_customer",
+        "candidate_plant_code",
+        "warehouse_daily_order_capacity",
+        "is_candidate_plant_vmi_restricted",
+        "warehouse_handling_cost",
+    )
     return aggregate(
         derive(options, rank=f"row_number() OVER (PARTITION BY order_id ORDER BY {_MERIT}, line_id)"),
         per_plant,
@@ -57,8 +64,15 @@ def plant_choices(orders: DataFrame, routing: RoutingTables) -> DataFrame:
 
 def name_routes(picks: DataFrame, routing: RoutingTables) -> DataFrame:
     """Replace the `line_id` of plant choices by the line's port, carrier, mode, carrier type and transit days."""
-    route = (f"candidate_{part}" for part in "orig_port carrier transport_mode carrier_type tpt_day_count".split())
-    return picks.join(routing.lines.selectExpr("line_id", *route), "line_id", "left").drop("line_id")
+    routes = routing.lines.select(
+        "line_id",
+        "candidate_orig_port",
+        "candidate_carrier",
+        "candidate_transport_mode",
+        "candidate_carrier_type",
+        "candidate_tpt_day_count",
+    )
+    return picks.join(routes, "line_id", "left").drop("line_id")
 
 
 def cheapest_historical_option(options: DataFrame) -> DataFrame:

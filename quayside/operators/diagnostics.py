@@ -81,8 +81,12 @@ def fact_optimized_capacity_usage(grid: DataFrame, choices: DataFrame, placement
 def unassigned_orders(orders: DataFrame, placements: DataFrame) -> DataFrame:
     """The orders (or shipments) that were not placed, for whatever reason, with their real route."""
     left_out = orders.join(placements, "order_id", "left_anti").drop("date_key").selectExpr("*", DATE_KEY)
-    route = (f"{part} AS historical_{part}" for part in ("plant_code", "orig_port", "carrier"))
-    return left_out.selectExpr(*ORDER_COLUMNS, *route)
+    return left_out.selectExpr(
+        *ORDER_COLUMNS,
+        "plant_code AS historical_plant_code",
+        "orig_port AS historical_orig_port",
+        "carrier AS historical_carrier",
+    )
 
 
 def candidate_capacity_status(choices: DataFrame, usage: DataFrame) -> DataFrame:
@@ -117,9 +121,8 @@ def fact_unassigned_order_diagnostic(
 def fact_cost_comparison(shipments: DataFrame, choices: DataFrame, placements: DataFrame) -> DataFrame:
     """One row of coverage counts, and of costs over the assigned orders that have a historical cost."""
     costs = placements.selectExpr("order_id", "optimized_total_cost AS optimized")
-    orders = shipments.selectExpr(
-        "order_id", "historical_total_logistics_cost AS historical"
-    ).join(costs, "order_id", "left")
+    history = shipments.selectExpr("order_id", "historical_total_logistics_cost AS historical")
+    orders = history.join(costs, "order_id", "left")
     routable = choices.where("optimized_option_rank = 1").selectExpr("true AS has_options")
     totals = aggregate(
         union_all([orders, routable]),
@@ -168,9 +171,8 @@ def optimization_metrics(orders: DataFrame, placements: DataFrame, diagnostic: D
         "no_valid_option_order_count": f"count_if(reason = '{NO_VALID_OPTIONS}')",
         "potential_greedy_issue_order_count": f"count_if(reason = '{POTENTIAL_GREEDY_ISSUE}')",
     }
-    rows = union_all(
-        [_order_tally(orders, placements), diagnostic.selectExpr("constraint_diagnostic_reason AS reason")]
-    )
+    reasons = diagnostic.selectExpr("constraint_diagnostic_reason AS reason")
+    rows = union_all([_order_tally(orders, placements), reasons])
     totals = aggregate(rows, [], **{name: f"double({metric})" for name, metric in metrics.items()})
     return totals.unpivot([], None, "metric_name", "metric_value")
 

@@ -9,7 +9,17 @@ from quayside.operators.routing import OPTION_COLUMNS
 DATE_KEY = f"{date_key('order_date')} AS date_key"
 
 # What an order asks for; every order-level fact but the shipment starts with these columns.
-ORDER_COLUMNS = "order_id date_key order_date customer product_id dest_port service_level unit_quant weight".split()
+ORDER_COLUMNS = (
+    "order_id",
+    "date_key",
+    "order_date",
+    "customer",
+    "product_id",
+    "dest_port",
+    "service_level",
+    "unit_quant",
+    "weight",
+)
 
 
 def fact_order_shipment(orders: DataFrame, historical_costs: DataFrame) -> DataFrame:
@@ -17,8 +27,19 @@ def fact_order_shipment(orders: DataFrame, historical_costs: DataFrame) -> DataF
     return orders.join(historical_costs, "order_id", "left").selectExpr(
         "order_id",
         DATE_KEY,
-        *"order_date customer product_id plant_code orig_port dest_port carrier service_level".split(),
-        *"unit_quant weight tpt_day_count ship_ahead_day_count ship_late_day_count".split(),
+        "order_date",
+        "customer",
+        "product_id",
+        "plant_code",
+        "orig_port",
+        "dest_port",
+        "carrier",
+        "service_level",
+        "unit_quant",
+        "weight",
+        "tpt_day_count",
+        "ship_ahead_day_count",
+        "ship_late_day_count",
         "historical_freight_cost",
         "historical_warehouse_handling_cost",
         "historical_total_logistics_cost",
@@ -43,7 +64,12 @@ def fact_warehouse_capacity_usage(orders: DataFrame, capacities: DataFrame) -> D
     )
     return shipped.join(capacities, "plant_code", "left").selectExpr(
         DATE_KEY,
-        *"order_date plant_code daily_order_capacity order_count total_unit_quantity total_weight".split(),
+        "order_date",
+        "plant_code",
+        "daily_order_capacity",
+        "order_count",
+        "total_unit_quantity",
+        "total_weight",
         f"{rounded_ratio('order_count', 'daily_order_capacity')} AS capacity_usage_ratio",
         "daily_order_capacity - order_count AS remaining_order_capacity",
         "(order_count > daily_order_capacity) IS TRUE AS is_capacity_exceeded",
@@ -61,11 +87,16 @@ def fact_optimized_order_assignment(picks: DataFrame, shipments: DataFrame) -> D
     )
     return compared.selectExpr(
         *ORDER_COLUMNS,
-        *(f"{part} AS historical_{part}" for part in "plant_code orig_port carrier tpt_day_count".split()),
-        *(
-            f"candidate_{part} AS optimized_{part}"
-            for part in "plant_code orig_port carrier transport_mode carrier_type tpt_day_count".split()
-        ),
+        "plant_code AS historical_plant_code",
+        "orig_port AS historical_orig_port",
+        "carrier AS historical_carrier",
+        "tpt_day_count AS historical_tpt_day_count",
+        "candidate_plant_code AS optimized_plant_code",
+        "candidate_orig_port AS optimized_orig_port",
+        "candidate_carrier AS optimized_carrier",
+        "candidate_transport_mode AS optimized_transport_mode",
+        "candidate_carrier_type AS optimized_carrier_type",
+        "candidate_tpt_day_count AS optimized_tpt_day_count",
         "optimized_option_rank",
         "optimized_option_rank = 1 AS is_lowest_cost_option",
         "is_vmi_customer",

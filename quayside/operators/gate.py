@@ -5,11 +5,14 @@ that need it find nothing.
 """
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.frames import aggregate, union_all
 from quayside.operators import quality, reconciliation
+from quayside.operators.diagnostics import POTENTIAL_GREEDY_ISSUE, REVIEW_REQUIRED
 from quayside.operators.dimensions import DIMENSION_KEYS
 
 _INFORMATIONAL = "informational"
@@ -36,73 +39,82 @@ CHECKS = {
     ],
 }
 
-_FACT_KEYS = {"fact_order_shipment": ["order_id"], "fact_warehouse_capacity_usage": ["date_key", "plant_code"]}
-_ORDER_FACTS = ("fact_order_shipment", "fact_optimized_order_assignment", "fact_unassigned_order_diagnostic")
+_SHIPMENTS = "fact_order_shipment"
+_OPTIONS = "fact_freight_cost_option"
+_HISTORICAL_USAGE = "fact_warehouse_capacity_usage"
+_ASSIGNMENTS = "fact_optimized_order_assignment"
+_OPTIMIZED_USAGE = "fact_optimized_capacity_usage"
+_UNASSIGNED = "fact_unassigned_order_diagnostic"
+_COMPARISON = "fact_cost_comparison"
+_ORDER_FACTS = (_SHIPMENTS, _ASSIGNMENTS, _UNASSIGNED)
 
 
 def _exceeded(usage: DataFrame) -> DataFrame:
     return usage.where("is_capacity_exceeded")
 
 
-# Checks that count offending rows of one table: check -> (table, the function that finds them).
+def _with_reason(reason: str, diagnostic: DataFrame) -> DataFrame:
+    return diagnostic.where(F.col("constraint_diagnostic_reason") == reason)
+
+
+def _any_mismatch(comparison: DataFrame, *order_facts: DataFrame) -> DataFrame:
+    measures = reconciliation.summary_reconciliation(comparison, *order_facts)
+    return aggregate(measures, [], is_match="bool_and(is_match)").where("NOT is_match")
+
+
+# The checks that count offending rows: check -> (the function that finds them, the tables that it takes).
 _ROW_CHECKS = {
-    "freight_option_costs_valid": ("fact_freight_cost_option", quality.invalid_option_costs),
-    "historical_capacity_values_valid": ("fact_warehouse_capacity_usage", quality.invalid_capacity_usage),
-    "historical_capacity_exceeded_rows": ("fact_warehouse_capacity_usage", _exceeded),
-    "optimized_capacity_not_exceeded": ("fact_optimized_capacity_usage", _exceeded),
-    "optimization_savings_consistent": ("fact_optimized_order_assignment", reconciliation.savings_mismatches),
+    "freight_option_costs_valid": (quality.invalid_option_costs, [_OPTIONS]),
+    "historical_capacity_values_valid": (quality.invalid_capacity_usage, [_HISTORICAL_USAGE]),
+    "no_overlap_between_assigned_and_unassigned_orders": (
+        reconciliation.assignment_overlap,
+        [_ASSIGNMENTS, _UNASSIGNED],
+    ),
+    "one_optimized_assignment_per_order": (partial(quality.duplicate_keys, keys=["order_id"]), [_ASSIGNMENTS]),
+    "optimized_capacity_not_exceeded": (_exceeded, [_OPTIMIZED_USAGE]),
+    "valid_unassignment_reasons": (reconciliation.reason_domain_audit, [_UNASSIGNED]),
+    "optimization_savings_consistent": (reconciliation.savings_mismatches, [_ASSIGNMENTS]),
+    "cost_comparison_matches_detail": (_any_mismatch, [_COMPARISON, *_ORDER_FACTS]),
+    "historical_capacity_exceeded_rows": (_exceeded, [_HISTORICAL_USAGE]),
+    "potential_greedy_issue_rows": (partial(_with_reason, POTENTIAL_GREEDY_ISSUE), [_UNASSIGNED]),
+    "review_required_unassignment_rows": (partial(_with_reason, REVIEW_REQUIRED), [_UNASSIGNED]),
+}
+
+# The checks that count failing tables: check -> (the audit, the tables that it covers).
+_TABLE_CHECKS = {
+    "dimension_keys_unique_and_not_null": (quality.dimension_key_audit, DIMENSION_KEYS),
+    "gold_fact_grains_valid": (quality.fact_grain_audit, quality.FACT_KEYS),
 }
 
 
 def quality_summary(spark: SparkSession, expected: Mapping[str, DataFrame | None]) -> DataFrame:
     """One row per check with its status and issue count. `expected` maps each table to its rows, or to None."""
     tables = {name: rows for name, rows in expected.items() if rows is not None}
-    missing = spark.sql(f"SELECT {len(expected) - len(tables)}L AS all_expected_tables_exist")
-    results = [missing, *_key_checks(tables), *_row_checks(tables), *_outcome_checks(tables)]
-    issues = [result.unpivot([], None, "check_name", "issues") for result in results]
-
-    names = ", ".join(f"('{area}', '{check}', 0L)" for area, checks in CHECKS.items() for check in checks)
-    every_check = spark.sql(f"VALUES {names}").toDF("area", "check_name", "issues")
+    known_issues = {"all_expected_tables_exist": len(expected) - len(tables)}
+    checks = ", ".join(
+        f"('{area}', '{name}', {known_issues.get(name, 0)}L)" for area, names in CHECKS.items() for name in names
+    )
+    every_check = spark.sql(f"VALUES {checks}").toDF("area", "check_name", "issues")
     totals = aggregate(
-        union_all([every_check, *issues]), ["check_name"], quality_area="max(area)", issue_count="sum(issues)"
+        union_all([every_check, *_issues(tables)]), ["check_name"], quality_area="max(area)", issue_count="sum(issues)"
     )
     status = f"CASE WHEN quality_area = '{_INFORMATIONAL}' THEN 'INFO' WHEN issue_count = 0 THEN 'PASS' ELSE 'FAIL' END"
     return totals.selectExpr("quality_area", "check_name", f"{status} AS status", "issue_count")
 
 
-def _key_checks(tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-    """These count failing tables, not rows."""
-    if dimensions := {name: tables[name] for name in DIMENSION_KEYS if name in tables}:
-        audit = quality.dimension_key_audit(dimensions)
-        yield aggregate(audit, [], dimension_keys_unique_and_not_null="count_if(status = 'FAIL')")
-    for name, keys in _FACT_KEYS.items():
-        if name in tables:
-            repeats = quality.duplicate_keys(tables[name], keys)
-            yield aggregate(repeats, [], gold_fact_grains_valid="least(count(*), 1)")
-
-
-def _row_checks(tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-    for check, (name, offenders) in _ROW_CHECKS.items():
-        if name in tables:
-            yield offenders(tables[name]).selectExpr(f"count(*) AS {check}")
-
-
-def _outcome_checks(tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-    if "fact_unassigned_order_diagnostic" in tables:
-        yield reconciliation.reason_domain_audit(tables["fact_unassigned_order_diagnostic"]).selectExpr(
-            "unknown_reason_rows AS valid_unassignment_reasons",
-            "greedy_issue_rows AS potential_greedy_issue_rows",
-            "review_required_rows AS review_required_unassignment_rows",
-        )
-    if not all(name in tables for name in _ORDER_FACTS):
-        return
-    facts = [tables[name] for name in _ORDER_FACTS]
-    gap = "orders_with_optimized_assignment + orders_unassigned_under_constraints - historical_order_count"
-    yield reconciliation.ledger_totals(reconciliation.order_ledger(*facts)).selectExpr(
-        f"abs({gap}) AS optimized_plus_unassigned_equals_historical_orders",
-        "orders_in_both_outcomes AS no_overlap_between_assigned_and_unassigned_orders",
-        "orders_assigned_repeatedly AS one_optimized_assignment_per_order",
-    )
-    if "fact_cost_comparison" in tables:
-        measures = reconciliation.summary_reconciliation(tables["fact_cost_comparison"], *facts)
-        yield aggregate(measures, [], cost_comparison_matches_detail="least(count_if(NOT is_match), 1)")
+def _issues(tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    """Rows of `check_name` and a number of `issues`, from every check that has its tables."""
+
+    def counted(check: str, findings: DataFrame, each: str = "1L") -> DataFrame:
+        return findings.selectExpr(f"'{check}' AS check_name", f"{each} AS issues")
+
+    for check, (find, names) in _ROW_CHECKS.items():
+        if all(name in tables for name in names):
+            yield counted(check, find(*(tables[name] for name in names)))
+    for check, (audit, names) in _TABLE_CHECKS.items():
+        if present := {name: tables[name] for name in names if name in tables}:
+            yield counted(check, audit(present).where("status = 'FAIL'"))
+    if all(name in tables for name in _ORDER_FACTS):
+        counts = reconciliation.distinct_order_counts(*(tables[name] for name in _ORDER_FACTS))
+        gap = "abs(orders_with_optimized_assignment + orders_unassigned_under_constraints - historical_order_count)"
+        yield counted("optimized_plus_unassigned_equals_historical_orders", counts, gap)

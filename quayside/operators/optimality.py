@@ -77,19 +77,18 @@ def _best_seats(choices: DataFrame, placements: DataFrame, limit: int) -> DataFr
         _reseat(derive(grouped.join(crowded, "group", "left_anti"), hand="0L"), places),
     ]
     if not crowded.isEmpty():
-        greedy_place = "concat(order_date, optimized_plant_code)"
-        start = grouped.join(crowded, "group").join(
-            placements.select("order_id", "optimized_plant_code"), "order_id", "left"
-        )
-        start = derive(start, seat=f"if(map_contains_key(bids, {greedy_place}), {greedy_place}, seat)")
-        seated.append(
-            _deal_until_best(
-                snapshot(start.drop("optimized_plant_code")), places.join(crowded, "group", "left_semi"), limit
-            )
-        )
+        start = snapshot(_seat_as_placed(join_skewed(grouped, crowded, ["group"]), placements))
+        seated.append(_deal_until_best(start, places.join(crowded, "group", "left_semi"), limit))
     return union_all(seated)
 
 
+def _seat_as_placed(bidders: DataFrame, placements: DataFrame) -> DataFrame:
+    """Seat each order at the plant that `placements` gives it, if that is one it bids for."""
+    placed = bidders.join(placements.select("order_id", "optimized_plant_code"), "order_id", "left")
+    place = "concat(order_date, optimized_plant_code)"
+    return derive(placed, seat=f"if(map_contains_key(bids, {place}), {place}, seat)").drop("optimized_plant_code")
+
+
 def _bidders(claims: DataFrame, contested: DataFrame) -> DataFrame:
     """One row per order, seated outside. `place` is one of the places that it bids for, if there are any."""
     per_order = aggregate(
@@ -122,9 +121,8 @@ def _cheapest_movers(bidders: DataFrame, per_pair: int) -> DataFrame:
     alternatives = f"explode(map_concat(bids, map('{_OUTSIDE}', fallback))) AS (target, new_cost)"
     moves = bidders.selectExpr("group", "order_id", "seat", f"{_SEAT_COST} AS old_cost", alternatives)
     loss = "int(new_cost IS NULL) - int(old_cost IS NULL), coalesce(new_cost, 0) - coalesce(old_cost, 0), order_id"
-    ranked = derive(
-        moves.where("target != seat"), rank=f"row_number() OVER (PARTITION BY group, seat, target ORDER BY {loss})"
-    )
+    rank = f"row_number() OVER (PARTITION BY group, seat, target ORDER BY {loss})"
+    ranked = derive(moves.where("target != seat"), rank=rank)
     return ranked.where(f"rank <= {per_pair}").select("order_id").distinct()
 
 
@@ -140,15 +138,14 @@ def _reseat_hand(hand: pa.Table, free: pa.Table) -> pa.Table:
     bids = [{place: _exact(cost) for place, cost in entries} for entries in hand["bids"].to_pylist()]
     fallbacks = [None if cost is None else _exact(cost) for cost in hand["fallback"].to_pylist()]
     # Leaving one more order unassigned must cost more than any reseating can save.
-    unassigned = 1 + 2 * sum(
-        max(map(abs, (*costs.values(), fallback or 0))) for costs, fallback in zip(bids, fallbacks)
-    )
+    stakes = (max(map(abs, (*costs.values(), fallback or 0))) for costs, fallback in zip(bids, fallbacks))
+    unassigned = 1 + 2 * sum(stakes)
     for costs, fallback in zip(bids, fallbacks):
         costs[_OUTSIDE] = unassigned if fallback is None else fallback
 
-    slots = Counter(seats) + Counter(
-        {**dict(zip(free["place"].to_pylist(), free["slots"].to_pylist())), _OUTSIDE: len(seats)}
-    )
+    slots = Counter(seats)
+    slots.update(dict(zip(free["place"].to_pylist(), free["slots"].to_pylist())))
+    slots[_OUTSIDE] = len(seats)
     best = cheapest_seating(bids, slots)
     if sum(costs[new] - costs[old] for costs, old, new in zip(bids, seats, best)) >= 0:
         return hand

@@ -7,7 +7,15 @@
 from pyspark.sql import DataFrame
 
 from quayside.functions import cells
-from quayside.functions.frames import aggregate, derive, evaluate_once, greatest_per_key, join_skewed, names_where
+from quayside.functions.frames import (
+    aggregate,
+    derive,
+    evaluate_once,
+    greatest_per_key,
+    join_skewed,
+    names_where,
+    running_greatest_per_key,
+)
 from quayside.runtime import snapshot
 from quayside.schemas import ORDER_LIST
 
@@ -62,12 +70,14 @@ def incomplete_orders(silver: DataFrame) -> DataFrame:
     )
 
 
-def current_orders(silver: DataFrame, **measures: str) -> DataFrame:
-    """The latest complete version of each order; among equally late ones the greatest, column by column.
+def current_orders(silver: DataFrame) -> DataFrame:
+    """The latest complete version of each order; among equally late ones the greatest, column by column."""
+    return greatest_per_key(complete_orders(silver), ["order_id"], "ingestion_timestamp")
 
-    `measures` are further Spark SQL aggregates over all complete versions of the order.
-    """
-    return greatest_per_key(complete_orders(silver), ["order_id"], "ingestion_timestamp", **measures)
+
+def track_current_orders(silver: DataFrame, **measures: str) -> DataFrame:
+    """`current_orders` of a stream. `measures` are further Spark SQL aggregates over an order's complete versions."""
+    return running_greatest_per_key(complete_orders(silver), ["order_id"], "ingestion_timestamp", **measures)
 
 
 def first_versions(silver: DataFrame) -> DataFrame:
@@ -79,9 +89,8 @@ def set_aside_orders(silver: DataFrame) -> DataFrame:
     """The silver rows that are not current, with the reason. Identical rows come once, with a `row_count`."""
     # Nearly all orders come once and complete. Counting ids first spares their rows the wide comparison.
     repeated = aggregate(silver, ["order_id"], versions="count(*)").where("versions > 1")
-    doubtful = join_skewed(silver, repeated, ["order_id"], "left").where(
-        f"versions > 1 OR NOT ({_IS_COMPLETE})"
-    ).drop("versions")
+    counted = join_skewed(silver, repeated, ["order_id"], "left")
+    doubtful = counted.where(f"versions > 1 OR NOT ({_IS_COMPLETE})").drop("versions")
     distinct = snapshot(aggregate(doubtful, silver.columns, copies="count(*)"))
     ledger = distinct.unionByName(derive(current_orders(distinct.drop("copies")), copies="-1"))
     left_over = aggregate(ledger, silver.columns, row_count="sum(copies)").where("row_count > 0")

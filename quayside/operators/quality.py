@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from quayside.functions.cells import type_cells
-from quayside.functions.frames import aggregate, derive, labelled, union_all
+from quayside.functions.frames import aggregate, derive, labelled, row_counts, union_all
 from quayside.operators.dimensions import DIMENSION_KEYS
 from quayside.schemas import ORDER_LIST, Sheet
 
@@ -20,6 +20,8 @@ _TARIFF_RULES = {
 _COST_RULES = {"NEGATIVE_UNIT_COST": ("cost_per_unit", "< 0")}
 _CAPACITY_RULES = {"NON_POSITIVE_CAPACITY": ("daily_order_capacity", "<= 0")}
 
+FACT_KEYS = {"fact_order_shipment": ["order_id"], "fact_warehouse_capacity_usage": ["date_key", "plant_code"]}
+
 _SHIPMENT_FOREIGN_KEYS = {
     "date_key": "dim_date",
     "customer": "dim_customer",
@@ -108,22 +110,26 @@ def dimension_members(dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
 def dimension_key_audit(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per dimension: its rows, its null keys and the number of key values that repeat."""
-
-    def audit(rows: DataFrame, key: str) -> DataFrame:
-        return aggregate(
-            aggregate(rows, [key], holders="count(*)"),
-            [],
-            total_rows="coalesce(sum(holders), 0)",
-            null_key_count=f"coalesce(sum(holders) FILTER (WHERE {key} IS NULL), 0)",
-            duplicate_key_count="count_if(holders > 1)",
-        )
-
-    audits = union_all(
-        labelled(audit(rows, DIMENSION_KEYS[name]), dimension_name=name) for name, rows in dimensions.items()
+    members = dimension_members(dimensions)
+    keys = aggregate(members, members.columns, holders="count(*)")
+    every_dimension = members.sparkSession.sql(f"VALUES {', '.join(map(repr, dimensions))}").toDF("dimension_name")
+    audits = aggregate(
+        union_all([keys, every_dimension]),
+        ["dimension_name"],
+        total_rows="coalesce(sum(holders), 0)",
+        null_key_count="coalesce(sum(holders) FILTER (WHERE member_key IS NULL), 0)",
+        duplicate_key_count="count_if(holders > 1)",
     )
     return derive(audits, status="if(null_key_count + duplicate_key_count = 0, 'PASS', 'FAIL')")
 
 
+def fact_grain_audit(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per fact of `FACT_KEYS`: the number of key values that more than one of its rows holds."""
+    repeats = {name: duplicate_keys(rows, FACT_KEYS[name]) for name, rows in facts.items()}
+    audits = row_counts(repeats, "fact_name").withColumnRenamed("row_count", "duplicate_key_count")
+    return derive(audits, status="if(duplicate_key_count = 0, 'PASS', 'FAIL')")
+
+
 def fact_dimension_orphans(shipments: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign key of the shipment fact: its nulls, and the values that its dimension lacks."""
     link = ["fact_column", "dimension_name"]
@@ -149,9 +155,17 @@ def invalid_option_costs(options: DataFrame) -> DataFrame:
     """The options with a missing or negative cost, or with a total that is not positive."""
     plausible = "freight_cost >= 0 AND warehouse_handling_cost >= 0 AND total_logistics_cost > 0"
     return options.where(f"({plausible}) IS NOT TRUE").selectExpr(
-        *"order_id candidate_plant_code candidate_orig_port candidate_carrier candidate_transport_mode".split(),
-        *"freight_min_cost freight_rate warehouse_cost_per_unit".split(),
-        *"freight_cost warehouse_handling_cost total_logistics_cost".split(),
+        "order_id",
+        "candidate_plant_code",
+        "candidate_orig_port",
+        "candidate_carrier",
+        "candidate_transport_mode",
+        "freight_min_cost",
+        "freight_rate",
+        "warehouse_cost_per_unit",
+        "freight_cost",
+        "warehouse_handling_cost",
+        "total_logistics_cost",
     )
 
 
@@ -159,7 +173,12 @@ def invalid_capacity_usage(historical_usage: DataFrame) -> DataFrame:
     """The days on which a plant shipped without having a usable capacity."""
     plausible = "daily_order_capacity > 0 AND order_count > 0 AND capacity_usage_ratio IS NOT NULL"
     return historical_usage.where(f"({plausible}) IS NOT TRUE").selectExpr(
-        *"date_key order_date plant_code daily_order_capacity order_count capacity_usage_ratio".split()
+        "date_key",
+        "order_date",
+        "plant_code",
+        "daily_order_capacity",
+        "order_count",
+        "capacity_usage_ratio",
     )
 
 

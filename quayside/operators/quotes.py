@@ -7,10 +7,14 @@ from quayside.operators.choices import name_routes, plant_choices
 from quayside.operators.routing import RoutingTables
 from quayside.runtime import snapshot
 
-_QUOTED = """
-    candidate_plant_code candidate_orig_port candidate_carrier candidate_transport_mode candidate_tpt_day_count
-    total_logistics_cost
-""".split()
+_QUOTED = (
+    "candidate_plant_code",
+    "candidate_orig_port",
+    "candidate_carrier",
+    "candidate_transport_mode",
+    "candidate_tpt_day_count",
+    "total_logistics_cost",
+)
 
 
 def quote_orders(complete: DataFrame, routing: RoutingTables) -> DataFrame:
@@ -22,9 +26,8 @@ def quote_orders(complete: DataFrame, routing: RoutingTables) -> DataFrame:
     numbered = derive(complete, quoted_id="order_id", order_id="monotonically_increasing_id()")
     requests = snapshot(numbered, routing.outlets.sparkSession)
     choices = derive(plant_choices(requests, routing), option_count="sum(option_count) OVER (PARTITION BY order_id)")
-    offers = name_routes(choices.where("optimized_option_rank = 1"), routing).select(
-        "order_id", "option_count", *_QUOTED
-    )
+    best = name_routes(choices.where("optimized_option_rank = 1"), routing)
+    offers = best.select("order_id", "option_count", *_QUOTED)
     return requests.join(offers, "order_id", "left").selectExpr(
         "quoted_id AS order_id",
         "order_date",

@@ -18,23 +18,52 @@ from quayside.functions.frames import derive, join_skewed
 from quayside.operators.network import Network
 from quayside.runtime import snapshot_all
 
-OPTION_COLUMNS = """
-    order_id order_date customer product_id dest_port unit_quant weight service_level
-    ship_ahead_day_count ship_late_day_count
-    historical_plant_code historical_orig_port historical_carrier historical_tpt_day_count
-    candidate_plant_code candidate_orig_port candidate_carrier candidate_transport_mode
-    candidate_carrier_type candidate_tpt_day_count
-    freight_min_weight_quant freight_max_weight_quant freight_min_cost freight_rate
-    warehouse_cost_per_unit warehouse_daily_order_capacity
-    is_vmi_customer is_candidate_plant_vmi_restricted is_historical_option
-    freight_cost warehouse_handling_cost total_logistics_cost
-""".split()
+OPTION_COLUMNS = (
+    "order_id",
+    "order_date",
+    "customer",
+    "product_id",
+    "dest_port",
+    "unit_quant",
+    "weight",
+    "service_level",
+    "ship_ahead_day_count",
+    "ship_late_day_count",
+    "historical_plant_code",
+    "historical_orig_port",
+    "historical_carrier",
+    "historical_tpt_day_count",
+    "candidate_plant_code",
+    "candidate_orig_port",
+    "candidate_carrier",
+    "candidate_transport_mode",
+    "candidate_carrier_type",
+    "candidate_tpt_day_count",
+    "freight_min_weight_quant",
+    "freight_max_weight_quant",
+    "freight_min_cost",
+    "freight_rate",
+    "warehouse_cost_per_unit",
+    "warehouse_daily_order_capacity",
+    "is_vmi_customer",
+    "is_candidate_plant_vmi_restricted",
+    "is_historical_option",
+    "freight_cost",
+    "warehouse_handling_cost",
+    "total_logistics_cost",
+)
 
 # How equally cheap and fast tariff lines of one plant are told apart.
-LINE_ORDER = """
-    candidate_carrier candidate_orig_port candidate_transport_mode
-    freight_min_weight_quant freight_max_weight_quant freight_min_cost freight_rate candidate_carrier_type
-""".split()
+LINE_ORDER = (
+    "candidate_carrier",
+    "candidate_orig_port",
+    "candidate_transport_mode",
+    "freight_min_weight_quant",
+    "freight_max_weight_quant",
+    "freight_min_cost",
+    "freight_rate",
+    "candidate_carrier_type",
+)
 
 HAS_WAREHOUSE_TERMS = "warehouse_cost_per_unit IS NOT NULL AND warehouse_daily_order_capacity IS NOT NULL"
 
@@ -47,7 +76,7 @@ class RoutingTables:
 
     `outlets` has one row per product, plant that stocks it and port of that plant, with the plant's terms; port
     and terms are null where the plant lacks them. `lines` is the tariff under the column names of an
-    option, with a `line_id` that ascends in `LINE_ORDER`.
+    option, with a `line_id` that ascends in `LINE_ORDER`. The ids hold only for one stored copy of `lines`.
     """
 
     outlets: DataFrame
@@ -60,6 +89,11 @@ def prepare_routing(network: Network) -> RoutingTables:
 
     With real sizes in hand, Spark settles which tables to broadcast before it has shuffled any order.
     """
+    return RoutingTables(**snapshot_all(routing_tables(network)))
+
+
+def routing_tables(network: Network) -> dict[str, DataFrame]:
+    """The fields of `RoutingTables` by name. They must be stored before use, which fixes the line ids."""
     stock = network.products_per_plant.selectExpr("product_id", "plant_code AS candidate_plant_code")
     stock = attach_warehouse_terms(stock, network.wh_costs, network.wh_capacities)
     lines = network.freight_rates.selectExpr(
@@ -70,14 +104,16 @@ def prepare_routing(network: Network) -> RoutingTables:
         "mode_dsc AS candidate_transport_mode",
         "carrier_type AS candidate_carrier_type",
         "tpt_day_count AS candidate_tpt_day_count",
-        *(f"{term} AS freight_{term}" for term in ("min_weight_quant", "max_weight_quant", "min_cost", "rate")),
+        "min_weight_quant AS freight_min_weight_quant",
+        "max_weight_quant AS freight_max_weight_quant",
+        "min_cost AS freight_min_cost",
+        "rate AS freight_rate",
     )
-    tables = {
+    return {
         "outlets": candidate_ports(_flag_vmi_plants(stock, network.vmi_customers), network.plant_ports),
         "vmi_customers": network.vmi_customers.select("plant_code", "customer"),
         "lines": derive(lines.orderBy(*LINE_ORDER), line_id="monotonically_increasing_id()"),
     }
-    return RoutingTables(**snapshot_all(tables))
 
 
 def valid_shipping_options(orders: DataFrame, routing: RoutingTables, *, by_order: bool = False) -> DataFrame:

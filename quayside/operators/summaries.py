@@ -57,10 +57,14 @@ def route_cost_summary(assignments: DataFrame) -> DataFrame:
 
 def warehouse_capacity_summary(usage: DataFrame) -> DataFrame:
     """Demand, use and spare capacity per plant over all dates, idle ones included."""
-    summed = """
-        candidate_order_count optimized_order_count unassigned_candidate_order_count
-        assigned_elsewhere_candidate_order_count optimized_total_unit_quantity optimized_total_weight
-    """.split()
+    summed = (
+        "candidate_order_count",
+        "optimized_order_count",
+        "unassigned_candidate_order_count",
+        "assigned_elsewhere_candidate_order_count",
+        "optimized_total_unit_quantity",
+        "optimized_total_weight",
+    )
     return aggregate(
         usage,
         ["plant_code"],
@@ -127,9 +131,8 @@ def plant_shift_matrix(shipments: DataFrame, picks: DataFrame) -> DataFrame:
         estimated_savings="sum(historical_total_logistics_cost - total_logistics_cost)",
     )
     totals = aggregate(origins, ["historical_plant_code"], plant_orders="count(*)")
-    return derive(
-        join_skewed(shifts, totals, ["historical_plant_code"]), share_of_plant="order_count / plant_orders"
-    ).drop("plant_orders")
+    compared = join_skewed(shifts, totals, ["historical_plant_code"])
+    return derive(compared, share_of_plant="order_count / plant_orders").drop("plant_orders")
 
 
 def carrier_punctuality(orders: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ SUMMARIES = (CARRIER_SUMMARY, CUSTOMER_SUMMARY, ROUTE_SUMMARY, CAPACITY_SUMMARY,
 
 # Stored only to hand work from one stage to the next.
 CURRENT_ORDERS = "silver.current_orders"
+ROUTING = ("routing.outlets", "routing.vmi_customers", "routing.lines")
 PLANT_CHOICES = "optimization.plant_choices"
 
 MODELLED = (*DIMENSIONS, *FACTS, ASSIGNMENTS, *DIAGNOSTICS)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from quayside.errors import DataQualityError
 from quayside.runtime import concurrently, snapshot_all
+from quayside.sources.buckets import Buckets
 from quayside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,28 +26,42 @@ def report(warehouse: Warehouse, findings: Tables, *, stop: bool = False, harmle
         raise DataQualityError(fatal)
 
 
-def store_and_report(warehouse: Warehouse, tables: Tables, find: Callable[[], Tables], *, stop: bool = False) -> None:
+def store_and_report(
+    warehouse: Warehouse,
+    tables: Tables,
+    find: Callable[[], Tables],
+    *,
+    stop: bool = False,
+    buckets: Mapping[str, Buckets] | None = None,
+) -> None:
     """Store `tables` and `report` on their input: first if that can stop the job, else at the same time."""
-    jobs = {"report": lambda: report(warehouse, find(), stop=stop), "store": lambda: warehouse.overwrite_all(tables)}
+    jobs = {
+        "report": lambda: report(warehouse, find(), stop=stop),
+        "store": lambda: warehouse.overwrite_all(tables, buckets),
+    }
     if stop:
         jobs.pop("report")()
     concurrently(warehouse.spark, jobs)
 
 
 def store_and_check(
-    warehouse: Warehouse, tables: Tables, check: Callable[
-        [Tables], Tables
-    ], *, stop: bool, harmless: Collection[str] = ()
+    warehouse: Warehouse,
+    tables: Tables,
+    check: Callable[[Tables], Tables],
+    *,
+    stop: bool,
+    harmless: Collection[str] = (),
+    buckets: Mapping[str, Buckets] | None = None,
 ) -> None:
     """Store `tables`, computing each only once, and `report` what `check` finds in them.
 
     If findings can stop the job, the check runs on a scratch copy, so that a stop leaves the old tables standing.
-    Otherwise that copy is saved and it runs on the stored tables.
+    Otherwise there is no need for that copy, and it runs on the stored tables.
     """
     if stop:
         staged = snapshot_all(tables)
         report(warehouse, check(staged), stop=True, harmless=harmless)
-        warehouse.overwrite_all(staged)
+        warehouse.overwrite_all(staged, buckets)
     else:
-        warehouse.overwrite_all(tables)
+        warehouse.overwrite_all(tables, buckets)
         report(warehouse, check({table: warehouse.read(table) for table in tables}))

@@ -10,8 +10,9 @@ from quayside.operators.allocation import CLAIM_COLUMNS, allocate_capacity, pick
 from quayside.operators.network import Network, clean_network, clean_table
 from quayside.operators.routing import RoutingTables, prepare_routing, valid_shipping_options
 from quayside.plans import catalog
-from quayside.runtime import concurrently, snapshot
-from quayside.schemas import Sheet
+from quayside.runtime import bucketed_snapshot, concurrently, snapshot
+from quayside.schemas import ORDER_LIST, Sheet
+from quayside.sources.buckets import Buckets
 from quayside.sources.inputs import read_bronze
 from quayside.sources.warehouse import Warehouse, short_name
 
@@ -19,7 +20,8 @@ from quayside.sources.warehouse import Warehouse, short_name
 class LiveModel:
     """Every table of the model as a plan over the bronze tables, built when first asked for.
 
-    Tables with several readers are snapshotted, so that no expensive step runs twice.
+    Tables with several readers are snapshotted, so that no expensive step runs twice. The large ones share
+    buckets on the order id, so that later joins between them need no shuffle.
     """
 
     def __init__(self, bronze: Mapping[str, DataFrame]):
@@ -30,9 +32,13 @@ class LiveModel:
         """The model of the bronze tables in a folder."""
         return cls(read_bronze(spark, folder))
 
+    @cached_property
+    def order_buckets(self) -> Buckets:
+        return Buckets.sized_for(self.bronze[ORDER_LIST.table], "order_id")
+
     @cached_property
     def typed_orders(self) -> DataFrame:
-        return orders.type_orders(self.bronze["order_list"])
+        return orders.type_orders(self.bronze[ORDER_LIST.table])
 
     @cached_property
     def silver_orders(self) -> DataFrame:
@@ -56,7 +62,10 @@ class LiveModel:
 
     @cached_property
     def _routing_inputs(self) -> dict:
-        jobs = {"orders": lambda: snapshot(self.scan_orders()), "routing": lambda: prepare_routing(self.network)}
+        jobs = {
+            "orders": lambda: bucketed_snapshot(self.scan_orders(), self.order_buckets),
+            "routing": lambda: prepare_routing(self.network),
+        }
         return concurrently(self.typed_orders.sparkSession, jobs)
 
     @property
@@ -73,7 +82,7 @@ class LiveModel:
 
     @cached_property
     def choices(self) -> DataFrame:
-        return snapshot(choices.plant_choices(self.orders, self.routing))
+        return bucketed_snapshot(choices.plant_choices(self.orders, self.routing), self.order_buckets)
 
     @cached_property
     def shipments(self) -> DataFrame:
@@ -121,6 +130,10 @@ class StoredModel:
     def __init__(self, warehouse: Warehouse):
         self._read = warehouse.read
 
+    @cached_property
+    def order_buckets(self) -> Buckets:
+        return Buckets.sized_for(self.silver_orders, "order_id")
+
     @property
     def silver_orders(self) -> DataFrame:
         return self._read(catalog.SILVER_ORDERS)
@@ -133,9 +146,9 @@ class StoredModel:
     def orders(self) -> DataFrame:
         return self._read(catalog.CURRENT_ORDERS)
 
-    @cached_property
+    @property
     def routing(self) -> RoutingTables:
-        return prepare_routing(self.network)
+        return RoutingTables(**{short_name(table): self._read(table) for table in catalog.ROUTING})
 
     @property
     def options(self) -> DataFrame:

@@ -16,7 +16,7 @@ from quayside.operators import choices, diagnostics, facts, funnel, network, ord
 from quayside.operators.allocation import pick_routes
 from quayside.operators.dimensions import all_dimensions
 from quayside.operators.gate import quality_summary
-from quayside.operators.routing import valid_shipping_options
+from quayside.operators.routing import routing_tables, valid_shipping_options
 from quayside.plans import catalog
 from quayside.plans.findings import Tables, report, store_and_check, store_and_report
 from quayside.plans.model import Model
@@ -36,11 +36,10 @@ def store_silver_orders(bronze: Tables, warehouse: Warehouse) -> None:
     silver = orders.silver_orders(typed)
 
     def find() -> Tables:
+        nulls = quality.null_profile(typed, ORDER_LIST.required_columns)
         return {
             "rejected_orders": orders.rejected_orders(typed),
-            "order_columns_with_nulls": quality.null_profile(
-                typed, ORDER_LIST.required_columns
-            ).where("null_count > 0"),
+            "order_columns_with_nulls": nulls.where("null_count > 0"),
             "repeated_order_ids": quality.repeated_order_ids(typed, silver),
         }
 
@@ -54,7 +53,8 @@ def store_current_orders(model: Model, warehouse: Warehouse, *, strict: bool = F
     def find() -> Tables:
         return {"quarantined_orders": orders.set_aside_orders(silver)}
 
-    store_and_report(warehouse, {catalog.CURRENT_ORDERS: orders.current_orders(silver)}, find, stop=strict)
+    tables = {catalog.CURRENT_ORDERS: orders.current_orders(silver)}
+    store_and_report(warehouse, tables, find, stop=strict, buckets={catalog.CURRENT_ORDERS: model.order_buckets})
 
 
 def store_silver_network(bronze: Tables, warehouse: Warehouse, *, strict: bool = False) -> None:
@@ -73,6 +73,11 @@ def store_silver_network(bronze: Tables, warehouse: Warehouse, *, strict: bool =
     store_and_check(warehouse, tables, check, stop=strict, harmless=["network_rule_violations"])
 
 
+def store_routing(model: Model, warehouse: Warehouse) -> None:
+    """Join the network among itself once. Later stages, in whatever session, thereby agree on its line ids."""
+    warehouse.overwrite_all({f"routing.{name}": rows for name, rows in routing_tables(model.network).items()})
+
+
 def store_shipping_options(model: Model, warehouse: Warehouse) -> None:
     """List and price all options. Orders that have none, or none on their real route, are reported."""
     current, routing = model.orders, model.routing
@@ -118,12 +123,13 @@ def store_facts(model: Model, warehouse: Warehouse, *, strict: bool = False) ->
         catalog.SHIPMENTS: facts.fact_order_shipment(current, choices.cheapest_historical_option(options)),
         catalog.HISTORICAL_USAGE: facts.fact_warehouse_capacity_usage(current, model.network.wh_capacities),
     }
-    store_and_check(warehouse, tables, check, stop=strict)
+    store_and_check(warehouse, tables, check, stop=strict, buckets={catalog.SHIPMENTS: model.order_buckets})
 
 
 def store_plant_choices(model: Model, warehouse: Warehouse) -> None:
     """Rank the options once, for the assignment and its diagnostics."""
-    warehouse.overwrite(catalog.PLANT_CHOICES, choices.plant_choices(model.orders, model.routing))
+    ranked = choices.plant_choices(model.orders, model.routing)
+    warehouse.overwrite(catalog.PLANT_CHOICES, ranked, buckets=model.order_buckets)
 
 
 def store_assignment(model: Model, warehouse: Warehouse, *, strict: bool = False) -> None:
@@ -131,8 +137,8 @@ def store_assignment(model: Model, warehouse: Warehouse, *, strict: bool = False
     claims = model.choices
     if strict and claims.where("warehouse_daily_order_capacity > 0").isEmpty():
         raise DataQualityError({"all_orders_unassigned": model.orders.count()})
-    picks = pick_routes(claims, model.routing)
-    warehouse.overwrite(catalog.ASSIGNMENTS, facts.fact_optimized_order_assignment(picks, model.shipments))
+    assignments = facts.fact_optimized_order_assignment(pick_routes(claims, model.routing), model.shipments)
+    warehouse.overwrite(catalog.ASSIGNMENTS, assignments, buckets=model.order_buckets)
 
     stored = warehouse.read(catalog.ASSIGNMENTS)
     report(warehouse, {"orders_assigned_twice": quality.duplicate_keys(stored, ["order_id"])}, stop=True)

@@ -8,13 +8,23 @@ from quayside.plans import catalog, stages
 from quayside.plans.model import LiveModel
 from quayside.sources.warehouse import Warehouse
 
-_RANKED_COLUMNS = """
-    order_id optimized_option_rank order_date
-    candidate_plant_code candidate_orig_port candidate_carrier candidate_transport_mode
-    candidate_carrier_type candidate_tpt_day_count
-    freight_min_weight_quant freight_max_weight_quant freight_min_cost freight_rate
-    warehouse_daily_order_capacity total_logistics_cost
-""".split()
+_RANKED_COLUMNS = (
+    "order_id",
+    "optimized_option_rank",
+    "order_date",
+    "candidate_plant_code",
+    "candidate_orig_port",
+    "candidate_carrier",
+    "candidate_transport_mode",
+    "candidate_carrier_type",
+    "candidate_tpt_day_count",
+    "freight_min_weight_quant",
+    "freight_max_weight_quant",
+    "freight_min_cost",
+    "freight_rate",
+    "warehouse_daily_order_capacity",
+    "total_logistics_cost",
+)
 
 
 def valid_shipping_options(spark: SparkSession, folder: str) -> DataFrame:

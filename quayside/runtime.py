@@ -2,26 +2,45 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.sources import files
+from quayside.sources.buckets import Buckets
+from quayside.sources.files import TemporaryFolder
 
 T = TypeVar("T")
 
 _MAX_CONCURRENT_JOBS = 8
 
+_scope_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scope_folders", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that all executors can reach. It is removed when the application ends."""
-    folder = f"{_checkpoint_root(spark).rstrip('/')}/quayside-{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    """Make a new folder that all executors can reach. It lasts until its `scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, f"{_checkpoint_root(spark).rstrip('/')}/quayside-{label}-{uuid.uuid4().hex}")
+    if (scope := _scope_folders.get()) is not None:
+        scope.append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and snapshots made in this block when it ends, so no result may still read them."""
+    folders: list[TemporaryFolder] = []
+    outer = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -46,6 +65,17 @@ def snapshot(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def bucketed_snapshot(rows: DataFrame, buckets: Buckets) -> DataFrame:
+    """A `snapshot` that its readers can join and group on the bucket column without a shuffle."""
+    spark, name = rows.sparkSession, f"quayside_snapshot_{uuid.uuid4().hex}"
+    buckets.writer(rows).saveAsTable(name, "parquet", path=scratch_folder(spark, "snapshot"))
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog can tell a reader of the buckets. Once it has, the files are all that the reader needs.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def snapshot_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Snapshot independent tables side by side."""
     spark = next(iter(tables.values())).sparkSession
@@ -53,7 +83,11 @@ def snapshot_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
+    """Submit independent Spark actions together, so that small ones do not leave the cluster idle.
+
+    Each runs with the caller's job group, scheduler pool and scratch scope.
+    """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        running = {name: pool.submit(copy_context().run, inheriting(job)) for name, job in jobs.items()}
         return {name: future.result() for name, future in running.items()}

@@ -46,9 +46,8 @@ def table_rows(folder: str, sheet: Sheet, audit: DataFrame) -> DataFrame:
             nullValue=uuid.uuid4().hex,
         )
         located = rows.selectExpr("*", _PATH)
-        return located.join(
-            accepted.where(f"is_crlf = {is_crlf}"), "source_file_path", "left_semi"
-        ).select(*located.columns)
+        wanted = accepted.where(f"is_crlf = {is_crlf}")
+        return located.join(wanted, "source_file_path", "left_semi").select(*located.columns)
 
     line_endings = [row.is_crlf for row in accepted.select("is_crlf").distinct().collect()]
     return union_all(map(read, line_endings or [False]))

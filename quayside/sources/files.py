@@ -33,13 +33,20 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that goes away with the application. One that is already there is refused."""
-    filesystem, path = _hadoop(spark, location)
-    if filesystem.exists(path):
-        raise FileExistsError(location)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+class TemporaryFolder:
+    """A new folder that goes away with the application at the latest. One that is already there is refused."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location
+        self._filesystem, self._path = _hadoop(spark, location)
+        if self._filesystem.exists(self._path):
+            raise FileExistsError(location)
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:

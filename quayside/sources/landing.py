@@ -1,6 +1,7 @@
 """The landing folder: delivered files kept byte for byte, and checked against what was announced."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from itertools import batched
 
@@ -28,18 +29,16 @@ def _stored_name(file_name: str) -> str:
 
 
 def _delivered_name(stored_name: Column) -> Column:
+    """The inverse of `_stored_name`. Other percent signs and all plus signs are kept from being decoded."""
     literal_percents = F.regexp_replace(stored_name, f"(?!{_ESCAPE})%", "%25")
-    return _percent_decoded(literal_percents)
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.regexp_replace(text, r"\+", "%2B"))
+    return F.url_decode(F.regexp_replace(literal_percents, r"\+", "%2B"))
 
 
 def land_files(deliveries: DataFrame, folder: str) -> int:
     """Write each row's `file_bytes` under its `file_name` and return the number of files.
 
-    Executors do the writing. A rerun or a retried task writes the same bytes to the same names.
+    Executors do the writing. A file gets its name only once it is whole, so neither a lost executor nor a stream
+    that watches the folder ever leaves or sees a part of one. A rerun writes the same bytes to the same names.
     """
     folder = files.qualified(deliveries.sparkSession, folder)
     files.make_folder(deliveries.sparkSession, folder)
@@ -48,8 +47,10 @@ def land_files(deliveries: DataFrame, folder: str) -> int:
         filesystem, root = files.in_task(folder)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                with filesystem.open_output_stream(f"{root}/{_stored_name(name)}", compression=None) as target:
+                hidden = f"{root}/.landing-{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(hidden) as target:
                     target.write(content.as_buffer())
+                filesystem.move(hidden, f"{root}/{_stored_name(name)}")
             yield batch.select(["file_name"])
 
     return deliveries.select("file_name", "file_bytes").mapInArrow(write, "file_name string").count()
@@ -72,10 +73,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in the folder as `file_name`, `source_file_path` and `file_bytes`."""
-    empty = list_files(spark, folder).where("size_bytes = 0").selectExpr(
-        "file_name", "source_file_path", "X'' AS file_bytes"
-    )
-    return _as_deliveries(spark.read.format("binaryFile").load(folder)).unionByName(empty)
+    filled = _as_deliveries(spark.read.format("binaryFile").load(folder))
+    empty = list_files(spark, folder).where("size_bytes = 0")
+    return filled.unionByName(empty.selectExpr("file_name", "source_file_path", "X'' AS file_bytes"))
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -95,7 +95,10 @@ def _identity(path: Column) -> list[Column]:
 def landing_manifest(landed: DataFrame, announced: DataFrame) -> DataFrame:
     """One row per file that landed or was announced, with its size and the earliest date it was due."""
     expected = aggregate(announced, ["file_name"], due_date="min(due_date)", announcements="count(*)")
-    status = f"CASE WHEN size_bytes IS NULL THEN '{NOT_FOUND}' WHEN announcements IS NULL THEN 'UNEXPECTED' ELSE 'LANDED' END"
-    return landed.join(expected, "file_name", "full").selectExpr(
-        "file_name", f"{status} AS status", "size_bytes", "due_date"
-    )
+    status = f"""
+        CASE WHEN size_bytes IS NULL THEN '{NOT_FOUND}'
+             WHEN announcements IS NULL THEN 'UNEXPECTED'
+             ELSE 'LANDED' END
+    """
+    compared = landed.join(expected, "file_name", "full")
+    return compared.selectExpr("file_name", f"{status} AS status", "size_bytes", "due_date")

@@ -14,6 +14,7 @@ from quayside.errors import ColumnMismatchError, MissingTableError
 from quayside.functions.frames import aggregate, labelled, union_all
 from quayside.runtime import concurrently, scratch_folder
 from quayside.sources import files
+from quayside.sources.buckets import Buckets
 
 log = logging.getLogger(__name__)
 
@@ -86,18 +87,25 @@ class Warehouse:
         """A table straight from its files, as an engine without the catalog sees it."""
         return self.spark.read.load(self.folder(table), self.file_format)
 
-    def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    def overwrite(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None
+    ) -> int:
         """Replace a table's data and schema, register it, and return its row count as read back."""
         name = self.catalog_name(table)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = buckets.writer(rows) if buckets else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.saveAsTable(name, self.file_format, "overwrite", list(partition_by) or None, path=self.folder(table))
         count = self.spark.table(name).count()
         log.info("stored %s: %d rows", table, count)
         return count
 
-    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """`overwrite` independent tables side by side."""
-        return concurrently(self.spark, {table: partial(self.overwrite, table, rows) for table, rows in tables.items()})
+    def overwrite_all(
+        self, tables: Mapping[str, DataFrame], buckets: Mapping[str, Buckets] | None = None
+    ) -> dict[str, int]:
+        """`overwrite` independent tables side by side; `buckets` names those that are to be bucketed."""
+        buckets = buckets or {}
+        jobs = {name: partial(self.overwrite, name, rows, buckets=buckets.get(name)) for name, rows in tables.items()}
+        return concurrently(self.spark, jobs)
 
     def overwrite_partition(self, table: str, rows: DataFrame, column: str, value: object) -> None:
         """Make `rows` the whole partition `column`=`value`. The first partition creates the table."""
@@ -109,6 +117,11 @@ class Warehouse:
             files.write_note(self.spark, self._success_marker(table), "")
         self.spark.sql(f"ALTER TABLE {self.register(table)} ADD IF NOT EXISTS PARTITION ({column} = '{value}')")
 
+    def partition_values(self, table: str) -> list[str]:
+        """The values of a table's one partition column, as text."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.register(table)}").collect()
+        return [row.partition.partition("=")[2] for row in partitions]
+
     def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Collection[object]) -> None:
         """Make `rows`, a stored or snapshotted table, the whole content of the partitions `values`.
 

@@ -27,7 +27,7 @@ class OrderUpserts:
 
     def start(self, bronze: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Consume a stream of bronze order rows."""
-        changed = orders.current_orders(
+        changed = orders.track_current_orders(
             orders.silver_orders(orders.type_orders(bronze)),
             version_count="count(*)",
             first_ingestion_timestamp="min(ingestion_timestamp)",
@@ -60,7 +60,7 @@ class CapacityAlerts:
 
     def start(self, bronze: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Consume a stream of bronze order rows."""
-        current = orders.current_orders(orders.silver_orders(orders.type_orders(bronze)))
+        current = orders.track_current_orders(orders.silver_orders(orders.type_orders(bronze)))
         changed = current.select(*self.loads.keys, "weight")
         return [
             start_stream(

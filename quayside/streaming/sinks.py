@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.frames import derive, greatest_per_key, join_skewed
+from quayside.runtime import scratch_scope
 from quayside.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
@@ -28,9 +30,15 @@ def start_stream(
     """Run `write_batch` on every micro-batch, resuming from the checkpoint that the warehouse keeps under `name`.
 
     With an `interval` such as '1 minute' the stream keeps running; without, it stops once it has caught up.
+    The scratch tables of a batch go away with it.
     """
+
+    def write_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write_batch)
+    writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write_and_clean_up)
     return writer.start(queryName=f"{warehouse.name}_{name}", checkpointLocation=f"{warehouse.root}/_streams/{name}")
 
 
@@ -46,32 +54,44 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches `before` one."""
-        return _batches(self.warehouse, self.table, before).drop(BATCH)
+        rows = self.warehouse.read(self.table)
+        return (rows if before is None else rows.where(f"{BATCH} < {before}")).drop(BATCH)
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, merged on read.
 
-    A batch stores only the keys that it changes or deletes, so its cost does not grow with the table.
+    A batch stores only the keys that it changes or deletes, so its cost does not grow with the table. Every
+    `compact_every` batches one stores the whole table instead. Readers start there, so their cost does not grow
+    with the age of the stream. `compact_every` must stay the same for the life of a table.
     """
 
     warehouse: Warehouse
     table: str
     keys: Sequence[str]
+    compact_every: int = 50
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_where: str = "false") -> None:
         """Insert or replace the keys of `rows`; those whose row meets `delete_where` are deleted instead."""
-        self.warehouse.overwrite_partition(self.table, derive(rows, is_deleted=delete_where), BATCH, batch_id)
+        changes = derive(rows, is_deleted=delete_where).withColumn(BATCH, F.lit(batch_id))
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            changes = self._merge(self._changes(before=batch_id).unionByName(changes))
+        self.warehouse.overwrite_partition(self.table, changes.drop(BATCH), BATCH, batch_id)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now or `before` a batch. `matching`, with some of the key columns, picks the rows wanted."""
-        changes = _batches(self.warehouse, self.table, before)
+        if before is None:
+            before = 1 + max(map(int, self.warehouse.partition_values(self.table)))
+        changes = self._changes(before)
         if matching is not None:
             changes = join_skewed(changes, matching, matching.columns, "left_semi")
-        return greatest_per_key(changes, self.keys, BATCH).where("NOT is_deleted").drop("is_deleted", BATCH)
+        return self._merge(changes).drop("is_deleted", BATCH)
 
+    def _changes(self, before: int) -> DataFrame:
+        last = before - 1
+        last_compacted = last - last % self.compact_every
+        return self.warehouse.read(self.table).where(F.col(BATCH).between(last_compacted, last))
 
-def _batches(warehouse: Warehouse, table: str, before: int | None) -> DataFrame:
-    rows = warehouse.read(table)
-    return rows if before is None else rows.where(f"{BATCH} < {before}")
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        return greatest_per_key(changes, self.keys, BATCH).where("NOT is_deleted")

@@ -33,9 +33,8 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def awkward_dir(data_dir, tmp_path_factory) -> str:
     """The smallest sample with the awkward rows appended."""
-    return tables.write_tables(
-        tmp_path_factory.mktemp("awkward"), tables.awkward_rows(), on_top_of=data_dir / "sf0.001"
-    )
+    folder = tmp_path_factory.mktemp("awkward")
+    return tables.write_tables(folder, tables.awkward_rows(), on_top_of=data_dir / "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -23,9 +23,12 @@ def test_one_hot_plant_on_one_hot_day_is_split_and_still_exact(spark, monkeypatc
     claims += [Claim(day(0), str(number), 2 - number % 2, f"P{number % 7}", 200, 1.0) for number in range(4_000)]
 
     walked, walk_days = [], allocation._walk_days
-    monkeypatch.setattr(
-        allocation, "_walk_days", lambda rows, *keys: walked.append(rows.count()) or walk_days(rows, *keys)
-    )
+
+    def count_and_walk(rows, *keys):
+        walked.append(rows.count())
+        return walk_days(rows, *keys)
+
+    monkeypatch.setattr(allocation, "_walk_days", count_and_walk)
     assert values(allocate_capacity(snapshot(as_frame(session, claims)), max_claims_per_task=500)) == greedy(claims)
     assert max(walked) <= 500
 

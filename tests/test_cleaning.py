@@ -99,9 +99,8 @@ COSTS = [row(day, plant_code="a", cost_per_unit=cost) for day, cost in [(0, "9")
 
 
 def test_a_plant_keeps_its_latest_readable_cost_then_the_greatest(spark):
-    assert values(
-        network.clean_table(frame(spark, "wh_costs", COSTS), WH_COSTS), "plant_code", "cost_per_unit"
-    ) == [("A", -1.0)]
+    costs = network.clean_table(frame(spark, "wh_costs", COSTS), WH_COSTS)
+    assert values(costs, "plant_code", "cost_per_unit") == [("A", -1.0)]
 
 
 def test_strict_network_stage_stops_before_writing_but_keeps_its_findings(spark, warehouse):

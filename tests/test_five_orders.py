@@ -61,19 +61,13 @@ def test_historical_costs_are_the_same_from_options_and_from_choices(model):
 
 
 def test_unassigned_orders_are_explained(model):
-    assert values(
-        model.unassigned,
-        "order_id",
-        "candidate_plants",
-        "minimum_available_option_cost",
-        "constraint_diagnostic_reason",
-    ) == [
+    columns = ["order_id", "candidate_plants", "minimum_available_option_cost", "constraint_diagnostic_reason"]
+    assert values(model.unassigned, *columns) == [
         ("13", "NO_CANDIDATE_PLANTS", None, diagnostics.NO_VALID_OPTIONS),
         ("9", "A, B", 7, diagnostics.CAPACITY_BLOCKED),
     ]
-    assert values(
-        funnel.orders_without_options(model.orders, model.routing), "order_id", "lost_at"
-    ) == [("13", "rate_bands")]
+    stranded = funnel.orders_without_options(model.orders, model.routing)
+    assert values(stranded, "order_id", "lost_at") == [("13", "rate_bands")]
 
 
 def test_comparison_covers_only_orders_with_both_costs(model):
@@ -82,9 +76,8 @@ def test_comparison_covers_only_orders_with_both_costs(model):
 
 def test_carrier_savings_are_not_the_difference_of_its_totals(model):
     ground = summaries.carrier_cost_summary(model.assignments).where("optimized_transport_mode = 'GROUND'")
-    assert values(
-        ground, "optimized_order_count", "historical_total_cost", "optimized_total_cost", "estimated_savings"
-    ) == [(2, 9, 18, 2)]
+    totals = ["optimized_order_count", "historical_total_cost", "optimized_total_cost", "estimated_savings"]
+    assert values(ground, *totals) == [(2, 9, 18, 2)]
 
 
 def test_opening_the_vmi_plant_would_save_one_on_each_barred_order(model):

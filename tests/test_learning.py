@@ -89,9 +89,8 @@ def test_unseen_codes_and_unknown_origins_get_predictions(spark, awkward_dir):
     expected = f"SELECT order_id, order_date, ship_late_day_count > 0 AS is_late FROM ({marked}) WHERE is_new"
     assert_same(late.drop("late_probability"), run_sql(expected, awkward_dir))
 
-    freight = predictions.impute_historical_freight(spark, awkward_dir).where(
-        "predicted_freight_cost BETWEEN 0 AND 1e9"
-    )
+    estimates = predictions.impute_historical_freight(spark, awkward_dir)
+    freight = estimates.where("predicted_freight_cost BETWEEN 0 AND 1e9")
     expected = f"""
         SELECT order_id, if(historical_freight_cost IS NULL, 'unpriced', 'held_out') AS role, historical_freight_cost
         FROM ({marked}) WHERE is_new OR historical_freight_cost IS NULL
@@ -111,9 +110,8 @@ def test_unseen_codes_and_unknown_origins_get_predictions(spark, awkward_dir):
 
 @pytest.mark.parametrize("days", [1, 2])
 def test_next_to_no_history_still_gives_predictions(spark, days):
-    tiny = LiveModel(
-        frames(spark, order_list=[order(f"{day}", order_date=f"2024-01-0{day + 1}") for day in range(days)])
-    )
+    one_a_day = [order(f"{day}", order_date=f"2024-01-0{day + 1}") for day in range(days)]
+    tiny = LiveModel(frames(spark, order_list=one_a_day))
     assert 0 <= predict_late_shipment(tiny.orders).predictions.first().late_probability <= 1
     assert 0 <= impute_historical_freight(tiny.shipments).predictions.first().predicted_freight_cost < 100
     forecast = forecast_plant_demand(tiny.orders, tiny.network.wh_capacities).predictions

@@ -56,9 +56,8 @@ def test_best_assignment_equals_brute_force(spark, limit):
     expected = [
         (date, *best_by_trying_all(list(own))) for date, own in groupby(sorted(claims), lambda claim: claim.order_date)
     ]
-    assert values(
-        gap(spark, claims, max_orders_per_task=limit), "order_date", "best_orders", "best_total_cost"
-    ) == expected
+    days = gap(spark, claims, max_orders_per_task=limit)
+    assert values(days, "order_date", "best_orders", "best_total_cost") == expected
 
 
 def test_dealing_a_large_group_reaches_the_same_optimum(spark):

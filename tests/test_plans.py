@@ -47,7 +47,7 @@ def test_a_hot_key_is_split_even_between_two_groupings_on_it(spark):
 
 def test_order_versions_are_reduced_before_the_shuffle(large):
     plan = physical_plan(large.scan_orders())
-    assert plan.index("Exchange hashpartitioning(order_id") < plan.index("partial_max")
+    assert plan.index("Exchange hashpartitioning(order_id") < plan.index("row_number(), 1, Partial")
 
 
 def test_with_a_small_network_ranking_needs_only_the_shuffle_that_deduplicates_orders(spark, data_dir):
@@ -57,6 +57,12 @@ def test_with_a_small_network_ranking_needs_only_the_shuffle_that_deduplicates_o
     assert "SortMergeJoin" not in plan
 
 
+def test_orders_meet_their_historical_costs_without_a_shuffle(large):
+    plan = physical_plan(large.shipments)
+    assert "SortMergeJoin" in plan
+    assert "Exchange" not in plan
+
+
 def test_full_rankings_number_rows_slice_by_slice(large):
     plan = physical_plan(rankings.plant_pressure_ranking(large.optimized_usage))
     assert not re.search(r"windowspecdefinition\(candidate_capacity_pressure_ratio", plan)

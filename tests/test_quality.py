@@ -44,6 +44,10 @@ def changed(**columns):
 DAMAGE = {
     "none": ({}, {}),
     "missing tables": ({"dim_port": lambda _: None, ASSIGNMENTS: lambda _: None}, {"all_expected_tables_exist": 2}),
+    "a missing table hides no other fault": (
+        {DIAGNOSTIC: lambda _: None, ASSIGNMENTS: doubled},
+        {"all_expected_tables_exist": 1, "one_optimized_assignment_per_order": 3},
+    ),
     "keys": (
         {
             "dim_plant": doubled,

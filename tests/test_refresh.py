@@ -20,12 +20,12 @@ from tests.support.workbooks import deliveries, sheet_grids, workbook
 class CrashingWarehouse(Warehouse):
     """Dies while it writes the assignment, and leaves some of its rows behind."""
 
-    def overwrite(self, table, rows, partition_by=()):
+    def overwrite(self, table, rows, **layout):
         if table == catalog.ASSIGNMENTS:
             some = rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
             some.parquet(self.folder(table), mode="overwrite")
             raise InterruptedError
-        return super().overwrite(table, rows, partition_by)
+        return super().overwrite(table, rows, **layout)
 
 
 def data_files(warehouse, tables):
@@ -88,14 +88,20 @@ def test_strict_refresh_publishes_nothing_after_a_failed_gate(spark, warehouse):
     assert not warehouse.is_registered("gold.vw_dim_date") and not warehouse.is_registered("serving.vw_dim_date")
 
 
+def test_a_stage_in_another_session_reads_tariff_lines_as_they_were_numbered(spark, resumed, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    run_stage("assignment", read_bronze(session, awkward_dir), Warehouse(session, resumed[0].root))
+    expected = run_sql(sql.statement("fact_optimized_order_assignment"), awkward_dir)
+    assert_same(resumed[0].read_folder(catalog.ASSIGNMENTS), expected)
+
+
 def test_workbooks_are_served_and_a_copy_changes_nothing(spark, tmp_path):
     content = workbook(sheet_grids())
-    deliveries(spark, {"a.xlsx": content, "a (1).xlsx": content, "b.xlsx": b""}).write.parquet(
-        f"{tmp_path}/landing_files.parquet"
-    )
-    spark.createDataFrame([("never.xlsx", None)], ANNOUNCEMENT_SCHEMA).write.parquet(
-        f"{tmp_path}/expected_files.parquet"
-    )
+    delivered = deliveries(spark, {"a.xlsx": content, "a (1).xlsx": content, "b.xlsx": b""})
+    delivered.write.parquet(f"{tmp_path}/landing_files.parquet")
+    announced = spark.createDataFrame([("never.xlsx", None)], ANNOUNCEMENT_SCHEMA)
+    announced.write.parquet(f"{tmp_path}/expected_files.parquet")
     assert values(serving.workbooks_to_serving(spark, str(tmp_path)))[0][1:] == (5, 4, 3, 2, 2, 1, 0.6, 16, 16, 0, 0)
 
 

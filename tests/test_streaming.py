@@ -11,6 +11,7 @@ from quayside.sources import landing
 from quayside.streaming.booking import OrderQuotes, SlotBooking
 from quayside.streaming.orders import CapacityAlerts, OrderUpserts
 from quayside.streaming.replay import watch_table
+from quayside.streaming.sinks import UpsertTable
 from quayside.streaming.workbooks import WorkbookIngest
 from tests.support.compare import values
 from tests.support.tables import FIVE_ORDERS, at, frame, frames, order
@@ -51,9 +52,8 @@ def forget_last_commit(warehouse):
 def test_upserts_keep_the_latest_version_even_if_it_comes_first(warehouse, deliver):
     job = OrderUpserts(warehouse)
     deliver(job, [order("1", weight="9", loaded=5), order("2"), order("3", weight="0")])
-    deliver(
-        job, [order("1"), order("1"), order("2", weight="7", loaded=1), order("2", customer=None, loaded=2)], crash=True
-    )
+    later = [order("1"), order("1"), order("2", weight="7", loaded=1), order("2", customer=None, loaded=2)]
+    deliver(job, later, crash=True)
 
     assert values(job.orders.read(), "order_id", "weight", "version_count", "first_ingestion_timestamp") == [
         ("1", 9, 3, at(0)),
@@ -65,16 +65,37 @@ def test_upserts_keep_the_latest_version_even_if_it_comes_first(warehouse, deliv
     ]
 
 
+def test_an_upsert_table_is_read_from_its_last_compaction_on(spark, warehouse):
+    table, expected = UpsertTable(warehouse, "live.stock", ["item"], compact_every=2), {}
+    batches = [{"a": 1, "b": 1}, {"b": None, "c": 1}, {"a": 2, "d": 1}, {"c": None}, {}, {"b": 2}]
+    for batch_id, changes in enumerate(batches):
+        rows = spark.createDataFrame(list(changes.items()), "item string, units int")
+        # The compacting batch comes twice, as it does after a crash.
+        for _ in range(2 if batch_id == 2 else 1):
+            table.upsert(rows, batch_id, delete_where="units IS NULL")
+        expected = {item: units for item, units in (expected | changes).items() if units}
+        assert dict(values(table.read())) == expected
+
+    assert values(table.read(before=2)) == [("a", 1), ("c", 1)]
+    assert values(warehouse.read("live.stock").where("batch_id = 4"), "item") == [("a",), ("d",)]
+
+
+def test_a_batch_leaves_no_scratch_tables_behind(spark, warehouse, deliver, model):
+    job, scratch = OrderQuotes(warehouse, model.routing), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    deliver(job, [order("1")])
+    assert set(scratch.iterdir()) == before
+    assert job.quotes.read().count() == 1
+
+
 def test_alerts_are_raised_moved_and_withdrawn(warehouse, deliver, model):
     job = CapacityAlerts(warehouse, model.network.wh_capacities)
 
     def alerts():
         return values(job.alerts.read(), "plant_code", "order_count", "total_weight", "excess_orders")
 
-    deliver(
-        job,
-        [order("1"), order("2", weight="1e30"), order("3", plant_code="B"), *[order(n, plant_code="?") for n in "45"]],
-    )
+    without_capacity = [order("4", plant_code="?"), order("5", plant_code="?")]
+    deliver(job, [order("1"), order("2", weight="1e30"), order("3", plant_code="B"), *without_capacity])
     assert alerts() == [("A", 2, 1e30, 1)]
     deliver(job, [order("2", plant_code="B", weight="3", loaded=1)], crash=True)
     assert alerts() == [("B", 2, 5, 1)]
@@ -86,9 +107,8 @@ def test_every_row_is_quoted_once(warehouse, deliver, model):
     job = OrderQuotes(warehouse, model.routing)
     deliver(job, [order("0", weight="0")])
     deliver(job, [order("1"), order("1"), order("1", customer="C9"), order("2", service_level="PICKUP")], crash=True)
-    assert values(
-        job.quotes.read(), "order_id", "valid_option_count", "candidate_plant_code", "total_logistics_cost"
-    ) == [
+    columns = ["order_id", "valid_option_count", "candidate_plant_code", "total_logistics_cost"]
+    assert values(job.quotes.read(), *columns) == [
         ("1", 2, "A", 7),
         ("1", 2, "A", 7),
         ("1", 3, "V", 6),

@@ -1,10 +1,9 @@
-from types import SimpleNamespace
+"""Stored tables and the views over them."""
 
 import pytest
 
 from quayside.errors import ColumnMismatchError, MissingTableError
-from quayside.runtime import scratch_folder, snapshot
-from quayside.sources import files, views
+from quayside.sources import views
 from quayside.sources.warehouse import Warehouse
 from tests.support.compare import values
 
@@ -52,9 +51,8 @@ def test_a_partition_is_not_added_to_an_unpartitioned_table(spark, warehouse):
 
 def test_views_follow_the_data_and_serving_views_keep_their_columns(spark, warehouse):
     warehouse.overwrite("gold.t", spark.range(2).selectExpr("id", "id AS twin"))
-    published = views.publish_layer_views(warehouse, ["gold.t"]) + views.publish_serving_views(
-        warehouse, {"gold.t": ["twin", "id"]}
-    )
+    published = views.publish_layer_views(warehouse, ["gold.t"])
+    published += views.publish_serving_views(warehouse, {"gold.t": ["twin", "id"]})
     warehouse.overwrite("gold.t", spark.range(5).selectExpr("id", "0 AS added", "id AS twin"))
     assert values(views.describe_views(warehouse, published), "layer", "row_count") == [("gold", 5), ("serving", 5)]
 
@@ -66,19 +64,3 @@ def test_views_follow_the_data_and_serving_views_keep_their_columns(spark, wareh
     ]
     with pytest.raises(ColumnMismatchError, match="absent"):
         views.publish_serving_views(warehouse, {"gold.t": ["id", "absent"]})
-
-
-def test_snapshots_lie_in_the_checkpoint_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in snapshot(spark.range(3)).inputFiles())
-
-
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    # A made-up session that claims to run on a cluster.
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "test")
-
-
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        files.make_temporary_folder(spark, str(tmp_path))

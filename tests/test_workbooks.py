@@ -66,9 +66,8 @@ def test_audit_names_each_fault(spark):
         "FreightRates": [[], ["K"]],
     }
     faulty["vmicustomers"] = faulty.pop("VmiCustomers")
-    audit = workbooks.header_audit(
-        workbooks.decode_workbooks(deliveries(spark, {"faulty": workbook(faulty), "empty": b""}))
-    )
+    delivered = deliveries(spark, {"faulty": workbook(faulty), "empty": b""})
+    audit = workbooks.header_audit(workbooks.decode_workbooks(delivered))
 
     assert values(audit.where("file_name = 'empty'"), "status", "actual_headers") == [("UNREADABLE", None)] * 7
     assert values(audit.where("file_name = 'faulty'"), "sheet_name", "status", "first_mismatch_position") == [
