@@ -48,7 +48,9 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def root(node: str) -> str:
         while node in parent:
-            parent[node] = node = parent.get(parent[node], parent[node])
+            grandparent = parent.get(parent[node], parent[node])
+            parent[node] = grandparent
+            node = grandparent
         return node
 
     for batch in batches:

@@ -9,9 +9,9 @@ from math import inf
 def cheapest_seating(bids: Sequence[Mapping[Hashable, int]], slots: Mapping[Hashable, int]) -> list[Hashable]:
     """The place of each bidder in a seating of least total cost. One place must have slots for all bidders.
 
-    Bidders enter one at a time along a shortest augmenting path. The search runs over places, not bidders: a
-    step from one place to the next moves the bidder who minds it least. Prices on full places keep every step's
-    cost non-negative.
+    Bidders enter one at a time along a shortest augmenting path, the cheapest first so that few are displaced
+    again. The search runs over places, not bidders: a step from one place to the next moves the bidder who minds
+    it least. Prices on full places keep every step's cost non-negative.
     """
     free, price, seat = dict(slots), defaultdict(int), [None] * len(bids)
     movers = defaultdict(lambda: defaultdict(list))
@@ -22,7 +22,7 @@ def cheapest_seating(bids: Sequence[Mapping[Hashable, int]], slots: Mapping[Hash
             if other != place:
                 heappush(movers[place][other], (cost - bids[bidder][place], bidder))
 
-    for newcomer, costs in enumerate(bids):
+    for newcomer, costs in sorted(enumerate(bids), key=lambda bidder: min(bidder[1].values())):
         distance = {place: cost + price[place] for place, cost in costs.items()}
         arrival = dict.fromkeys(costs, newcomer)
         frontier, full = [(reach, place) for place, reach in distance.items()], []

@@ -23,6 +23,7 @@ from quayside.functions.matching import cheapest_seating
 from quayside.runtime import snapshot
 
 MAX_ORDERS_PER_TASK = 100_000
+_ORDERS_PER_BUNDLE = 5_000
 # Up to this rank Spark keeps the best rows of each window before the shuffle.
 _MOVERS_PER_PAIR = 1_000
 
@@ -72,10 +73,11 @@ def _best_seats(choices: DataFrame, placements: DataFrame, limit: int) -> DataFr
     sizes = aggregate(grouped, ["group"], hand_count=f"ceil(count(*) / {limit})")
     crowded = snapshot(sizes.where("hand_count > 1"))
 
-    seated = [
-        bidders.where("place IS NULL"),
-        _reseat(derive(grouped.join(crowded, "group", "left_anti"), hand="0L"), places),
-    ]
+    # Most groups are tiny. As they share no place, a bundle of them is solved like one group.
+    bundle = f"string(pmod(xxhash64(group), {1 + bidders.count() // min(limit, _ORDERS_PER_BUNDLE)}))"
+    small_groups = derive(grouped.join(crowded, "group", "left_anti"), group=bundle, hand="0L")
+    their_places = derive(places.join(crowded, "group", "left_anti"), group=bundle)
+    seated = [bidders.where("place IS NULL"), _reseat(small_groups, their_places)]
     if not crowded.isEmpty():
         start = snapshot(_seat_as_placed(join_skewed(grouped, crowded, ["group"]), placements))
         seated.append(_deal_until_best(start, places.join(crowded, "group", "left_semi"), limit))
@@ -92,7 +94,7 @@ def _seat_as_placed(bidders: DataFrame, placements: DataFrame) -> DataFrame:
 def _bidders(claims: DataFrame, contested: DataFrame) -> DataFrame:
     """One row per order, seated outside. `place` is one of the places that it bids for, if there are any."""
     per_order = aggregate(
-        claims.join(contested, "place", "left"),
+        join_skewed(claims, contested, ["place"], "left"),
         ["order_id", "order_date"],
         fallback="min(cost) FILTER (WHERE slots IS NULL)",
         bids="collect_list(struct(place, cost)) FILTER (WHERE slots IS NOT NULL)",
@@ -103,7 +105,7 @@ def _bidders(claims: DataFrame, contested: DataFrame) -> DataFrame:
 
 def _deal_until_best(bidders: DataFrame, places: DataFrame, limit: int) -> DataFrame:
     for deal in count():
-        movers = derive(_cheapest_movers(bidders, min(limit, _MOVERS_PER_PAIR)), hand="0L")
+        movers = derive(_cheapest_movers(bidders, places, min(limit, _MOVERS_PER_PAIR)), hand="0L")
         hands = derive(
             bidders.join(movers, "order_id", "left"),
             hand=f"coalesce(hand, 1 + pmod(xxhash64(order_id, {deal}), hand_count))",
@@ -116,14 +118,17 @@ def _deal_until_best(bidders: DataFrame, places: DataFrame, limit: int) -> DataF
             return bidders
 
 
-def _cheapest_movers(bidders: DataFrame, per_pair: int) -> DataFrame:
+def _cheapest_movers(bidders: DataFrame, places: DataFrame, per_pair: int) -> DataFrame:
     """For each seat and alternative to it, the orders that lose least by moving. A null cost means unassigned."""
     alternatives = f"explode(map_concat(bids, map('{_OUTSIDE}', fallback))) AS (target, new_cost)"
     moves = bidders.selectExpr("group", "order_id", "seat", f"{_SEAT_COST} AS old_cost", alternatives)
     loss = "int(new_cost IS NULL) - int(old_cost IS NULL), coalesce(new_cost, 0) - coalesce(old_cost, 0), order_id"
     rank = f"row_number() OVER (PARTITION BY group, seat, target ORDER BY {loss})"
     ranked = derive(moves.where("target != seat"), rank=rank)
-    return ranked.where(f"rank <= {per_pair}").select("order_id").distinct()
+    # A place cannot take more orders than it has slots. Twice as many allow for those that go elsewhere.
+    quotas = places.selectExpr("place AS target", "2L * slots AS quota")
+    shortlisted = join_skewed(ranked.where(f"rank <= {per_pair}"), quotas, ["target"], "left")
+    return shortlisted.where("quota IS NULL OR rank <= quota").select("order_id").distinct()
 
 
 def _reseat(hands: DataFrame, free_slots: DataFrame) -> DataFrame:

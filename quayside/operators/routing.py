@@ -199,11 +199,16 @@ def _weight_class(kilograms: str) -> str:
     return f"int(log2(least(greatest({kilograms}, 1), 1e6)))"
 
 
+def freight_charge(kilograms: str) -> str:
+    """Spark SQL: what the row's tariff line asks for a weight, which is at least its minimum charge."""
+    return f"greatest(freight_min_cost, {kilograms} * freight_rate)"
+
+
 def price_options(options: DataFrame) -> DataFrame:
-    """Freight by weight but at least the minimum charge, plus handling per unit. Nothing is rounded."""
+    """Freight by weight plus handling per unit. Nothing is rounded."""
     parts = derive(
         options,
-        freight_cost="greatest(freight_min_cost, weight * freight_rate)",
+        freight_cost=freight_charge("weight"),
         warehouse_handling_cost="unit_quant * warehouse_cost_per_unit",
     )
     return derive(parts, total_logistics_cost="freight_cost + warehouse_handling_cost")

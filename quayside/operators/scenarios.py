@@ -57,15 +57,27 @@ def capacity_scenarios(choices: DataFrame, percents: Sequence[int] = (80, 100, 1
 
 def carrier_loss_impact(ranked_options: DataFrame) -> DataFrame:
     """Per carrier: the orders that only it can serve, and what its other first choices would pay without it."""
+    return _loss_impact(ranked_options.withColumnRenamed("candidate_carrier", "carrier"), "carrier")
+
+
+def plant_loss_impact(ranked_options: DataFrame) -> DataFrame:
+    """Per plant: the orders that an outage would strand, and what its other first choices would pay elsewhere."""
+    return _loss_impact(ranked_options.withColumnRenamed("candidate_plant_code", "plant_code"), "plant_code")
+
+
+def port_loss_impact(ranked_options: DataFrame) -> DataFrame:
+    """Per origin port: the orders that a closure would strand, and what its other first choices would pay."""
+    return _loss_impact(ranked_options.withColumnRenamed("candidate_orig_port", "orig_port"), "orig_port")
+
+
+def _loss_impact(ranked_options: DataFrame, provider: str) -> DataFrame:
+    """Take away each value of the column `provider` alone. Capacity is not enforced."""
     offers = aggregate(
-        ranked_options.withColumnRenamed("candidate_carrier", "carrier"),
-        ["order_id", "carrier"],
-        rank="min(optimized_option_rank)",
-        cost="min(total_logistics_cost)",
+        ranked_options, ["order_id", provider], rank="min(optimized_option_rank)", cost="min(total_logistics_cost)"
     )
     return aggregate(
         derive(offers, next_best_cost="lead(cost) OVER (PARTITION BY order_id ORDER BY rank)"),
-        ["carrier"],
+        [provider],
         served_orders="count(*)",
         first_choice_orders="count_if(rank = 1)",
         stranded_orders="count_if(rank = 1 AND next_best_cost IS NULL)",

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import optimality, pools, scenarios
+from quayside.operators import freight, optimality, pools, scenarios
+from quayside.operators.allocation import CLAIM_COLUMNS, allocate_capacity
 from quayside.operators.choices import rank_options
 from quayside.operators.routing import prepare_routing
 from quayside.plans.model import LiveModel
@@ -25,6 +26,16 @@ def carrier_loss_impact(spark: SparkSession, folder: str) -> DataFrame:
     return scenarios.carrier_loss_impact(rank_options(LiveModel.over(spark, folder).scan_options(by_order=True)))
 
 
+def plant_loss_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What an outage of each plant would strand and cost."""
+    return scenarios.plant_loss_impact(rank_options(LiveModel.over(spark, folder).scan_options(by_order=True)))
+
+
+def port_loss_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What the closure of each origin port would strand and cost."""
+    return scenarios.port_loss_impact(rank_options(LiveModel.over(spark, folder).scan_options(by_order=True)))
+
+
 def vmi_restriction_cost(spark: SparkSession, folder: str) -> DataFrame:
     """What reserving each VMI plant costs the customers that it turns away."""
     model = LiveModel.over(spark, folder)
@@ -37,6 +48,19 @@ def tariff_band_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return scenarios.tariff_band_gaps(model.network_table(FREIGHT_RATES), model.scan_orders())
 
 
+def tariff_line_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders and freight that the assignment gives each tariff line, and what its minimum charge adds."""
+    model = LiveModel.over(spark, folder)
+    picks = allocate_capacity(model.choices.select(*CLAIM_COLUMNS, "line_id", "weight", "freight_cost"))
+    return freight.tariff_line_usage(picks, model.routing.lines)
+
+
+def consolidation_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What assigned orders of the same day, plant, lane and service would save by travelling as one load."""
+    model = LiveModel.over(spark, folder)
+    return freight.consolidation_savings(model.assignments, model.routing.lines)
+
+
 def capacity_pools(spark: SparkSession, folder: str) -> DataFrame:
     """The independent groups of plants that can take over each other's orders."""
     return pools.capacity_pools(LiveModel.over(spark, folder).scan_options(by_order=True))
