@@ -27,6 +27,11 @@ class Buckets:
         wanted = cores if scan_partitions <= cores else scan_partitions * _BUCKETS_PER_SCAN_PARTITION
         return cls(column, min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
+    @property
+    def clause(self) -> str:
+        """The layout as CREATE TABLE states it."""
+        return f"CLUSTERED BY ({self.column}) INTO {self.count} BUCKETS"
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that gives each bucket to one task, and so to one file."""
         return rows.repartition(self.count, self.column).write.bucketBy(self.count, self.column)

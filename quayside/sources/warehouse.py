@@ -64,6 +64,10 @@ class Warehouse:
     def _success_marker(self, table: str) -> str:
         return f"{self.folder(table)}/_SUCCESS"
 
+    def _bucket_note(self, table: str) -> str:
+        """Where a table records its buckets, which its files alone do not tell."""
+        return f"{self.folder(table)}/_buckets"
+
     def require(self, tables: Collection[str]) -> None:
         if missing := [table for table in tables if not self.is_stored(table)]:
             raise MissingTableError(f"missing or incomplete in {self.root}: {', '.join(missing)}")
@@ -74,11 +78,19 @@ class Warehouse:
         name = self.catalog_name(table)
         with self._catalog_lock:
             if not self.is_registered(table):
-                self.spark.catalog.createTable(name, self.folder(table), self.file_format)
-                if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
-                    self.spark.catalog.recoverPartitions(name)
+                self._register_folder(table, name)
         return name
 
+    def _register_folder(self, table: str, name: str) -> None:
+        folder = self.folder(table)
+        if buckets := files.read_note(self.spark, self._bucket_note(table)):
+            columns = self.read_folder(table).schema.toDDL()
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.file_format} {buckets} LOCATION {folder!r}")
+            return
+        self.spark.catalog.createTable(name, folder, self.file_format)
+        if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
+            self.spark.catalog.recoverPartitions(name)
+
     def read(self, table: str) -> DataFrame:
         """A completely stored table, by its catalog name."""
         return self.spark.table(self.register(table))
@@ -90,12 +102,22 @@ class Warehouse:
     def overwrite(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None
     ) -> int:
-        """Replace a table's data and schema, register it, and return its row count as read back."""
+        """Replace a table's data and schema, register it, and return its row count as read back.
+
+        A table can be partitioned or bucketed, but not both.
+        """
+        if partition_by and buckets:
+            raise ValueError(f"{table} cannot be both partitioned and bucketed")
         name = self.catalog_name(table)
         writer = buckets.writer(rows) if buckets else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.saveAsTable(name, self.file_format, "overwrite", list(partition_by) or None, path=self.folder(table))
         count = self.spark.table(name).count()
+        if buckets and count == 0:
+            # Empty buckets get no files, which would leave readers of the folder without a schema.
+            return self.overwrite(table, rows.limit(0))
+        if buckets:
+            files.write_note(self.spark, self._bucket_note(table), buckets.clause)
         log.info("stored %s: %d rows", table, count)
         return count
 

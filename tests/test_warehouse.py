@@ -4,8 +4,9 @@ import pytest
 
 from quayside.errors import ColumnMismatchError, MissingTableError
 from quayside.sources import views
+from quayside.sources.buckets import Buckets
 from quayside.sources.warehouse import Warehouse
-from tests.support.compare import values
+from tests.support.compare import physical_plan, values
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
@@ -28,6 +29,18 @@ def test_tables_are_found_again_without_their_catalog(spark, warehouse):
     assert values(reopened.read("gold.t")) == [(0, 0), (1, 1), (2, 0), (3, 1)]
 
 
+def test_buckets_are_found_again_without_their_catalog(spark, warehouse):
+    warehouse.overwrite("gold.t", spark.range(20), buckets=Buckets("id", 3))
+    reopened = Warehouse(spark, warehouse.root, name=f"{warehouse.name}_reopened").read("gold.t")
+    assert "Exchange" not in physical_plan(reopened.groupBy("id").count())
+    assert values(reopened) == [(number,) for number in range(20)]
+
+
+def test_an_empty_bucketed_table_keeps_its_columns(spark, warehouse):
+    assert warehouse.overwrite("gold.t", spark.range(0), buckets=Buckets("id", 3)) == 0
+    assert warehouse.read_folder("gold.t").columns == ["id"]
+
+
 def test_one_name_cannot_serve_two_roots(spark, warehouse, tmp_path):
     warehouse.overwrite("gold.t", spark.range(1))
     with pytest.raises(ValueError, match="another root"):
