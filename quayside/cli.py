@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside import queries
 from quayside.errors import ColumnMismatchError, DataQualityError, MissingTableError
-from quayside.plans import ingestion, refresh
+from quayside.operators.routing import prepare_routing
+from quayside.plans import incremental, ingestion, refresh
+from quayside.plans.model import LiveModel
 from quayside.session import build_session
 from quayside.sources.inputs import read_announcements, read_bronze, read_deliveries
 from quayside.sources.warehouse import Warehouse
@@ -33,32 +35,34 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
+    stores = argparse.ArgumentParser(add_help=False)
+    stores.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    stores.add_argument("--name", help="prefix of the warehouse's catalog databases")
+    checks = argparse.ArgumentParser(add_help=False)
+    checks.add_argument("--strict", action="store_true", help="stop on fatal findings instead of reporting them")
+
     parser = argparse.ArgumentParser(prog="quayside", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, stores: bool = True) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         options.set_defaults(run=run)
-        if stores:
-            options.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-            options.add_argument("--name", help="prefix of the warehouse's catalog databases")
-            options.add_argument(
-                "--strict", action="store_true", help="stop on fatal findings instead of reporting them"
-            )
         return options
 
-    rebuild = command("refresh", _refresh)
+    rebuild = command("refresh", _refresh, stores, checks)
     rebuild.add_argument("--bronze", help="folder of the seven <table>.parquet inputs; default: the warehouse's own")
     extent = rebuild.add_mutually_exclusive_group()
     extent.add_argument("--resume", action="store_true", help="keep the stages that a stopped run finished")
     extent.add_argument("--stage", choices=refresh.STAGE_NAMES, help="run only this stage")
 
-    command("deliver", _deliver).add_argument("folder", help="holds landing_files.parquet and expected_files.parquet")
-    command("load-workbooks", _load_workbooks).add_argument("folder", help="holds xlsx files")
-    command("load-csv", _load_csv).add_argument("folder", help="holds CSV files, at any depth")
+    deliver = command("deliver", _deliver, stores, checks)
+    deliver.add_argument("folder", help="holds landing_files.parquet and expected_files.parquet")
+    command("load-workbooks", _load_workbooks, stores, checks).add_argument("folder", help="holds xlsx files")
+    command("load-csv", _load_csv, stores, checks).add_argument("folder", help="holds CSV files, at any depth")
+    command("merge", _merge, stores).add_argument("folder", help="holds the new orders and the unchanged network")
 
-    command("list", _list, stores=False)
-    report = command("report", _report, stores=False)
+    command("list", _list)
+    report = command("report", _report)
     report.add_argument("query", choices=sorted(_queries()), metavar="QUERY", help="a name that `list` shows")
     report.add_argument("folder", help="holds the input tables as <table>.parquet")
     report.add_argument("--output", help="new folder to write the result to as Parquet; default: print its first rows")
@@ -92,6 +96,13 @@ def _load_csv(args: argparse.Namespace) -> None:
     ingestion.load_csv_exports(args.folder, _warehouse(args), strict=args.strict)
 
 
+def _merge(args: argparse.Namespace) -> None:
+    """Merge new and corrected orders into the daily tables, and reassign only the dates that they touch."""
+    model, warehouse = LiveModel.over(_session(), args.folder), _warehouse(args)
+    job = incremental.merge_orders if incremental.is_loaded(warehouse) else incremental.load_orders
+    job(model.silver_orders, prepare_routing(model.network), warehouse)
+
+
 def _list(_: argparse.Namespace) -> None:
     """Describe the results that `report` can compute."""
     for name, query in sorted(_queries().items()):

@@ -4,9 +4,9 @@ An option is a plant that stocks the product, a port of that plant, and a tariff
 covers the order's destination, service level and weight. The plant needs a cost and a capacity, and a plant
 with vendor-managed inventory (VMI) serves only its listed customers.
 
-The plant tables are joined among themselves before they meet the orders, and the tariff, which multiplies
-rows the most, comes last. No join is hinted: all network tables but the tariff grow with the business, so
-Spark broadcasts one only while its size allows, and otherwise shuffles it and splits hot keys.
+The plant tables are joined among themselves before they meet the orders, and ports and tariff lines multiply
+the rows only after the last shuffle. No join is hinted: all network tables but the tariff grow with the business,
+so Spark broadcasts one only while its size allows, and otherwise shuffles it and splits hot keys.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.frames import derive, join_skewed
+from quayside.functions.frames import aggregate, derive, join_skewed
 from quayside.operators.network import Network
 from quayside.runtime import snapshot_all
 
@@ -74,9 +74,9 @@ _HISTORICAL_ROUTE = ("plant_code", "orig_port", "carrier", "tpt_day_count")
 class RoutingTables:
     """The network in the shape in which orders are joined to it.
 
-    `outlets` has one row per product, plant that stocks it and port of that plant, with the plant's terms; port
-    and terms are null where the plant lacks them. `lines` is the tariff under the column names of an
-    option, with a `line_id` that ascends in `LINE_ORDER`. The ids hold only for one stored copy of `lines`.
+    `outlets` has one row per product and plant that stocks it, with the plant's ports and terms, which are null
+    where the plant lacks them. `lines` is the tariff under the column names of an option, with a `line_id` that
+    ascends in `LINE_ORDER`. The ids hold only for one stored copy of `lines`.
     """
 
     outlets: DataFrame
@@ -110,7 +110,7 @@ def routing_tables(network: Network) -> dict[str, DataFrame]:
         "rate AS freight_rate",
     )
     return {
-        "outlets": candidate_ports(_flag_vmi_plants(stock, network.vmi_customers), network.plant_ports),
+        "outlets": _attach_ports(_flag_vmi_plants(stock, network.vmi_customers), network.plant_ports),
         "vmi_customers": network.vmi_customers.select("plant_code", "customer"),
         "lines": derive(lines.orderBy(*LINE_ORDER), line_id="monotonically_increasing_id()"),
     }
@@ -120,19 +120,19 @@ def valid_shipping_options(orders: DataFrame, routing: RoutingTables, *, by_orde
     """Every feasible option of every order, priced. Capacity is attached but not yet enforced.
 
     Ask for `by_order` if the next step ranks or groups by order: the shuffle that it needs then happens
-    before the tariff multiplies the rows.
+    before ports and tariff multiply the rows.
     """
     return priced_routes(orders, routing, by_order=by_order).where("is_customer_admitted").selectExpr(*OPTION_COLUMNS)
 
 
 def priced_routes(orders: DataFrame, routing: RoutingTables, *, by_order: bool = False) -> DataFrame:
     """The options that orders would have without the VMI rule; `is_customer_admitted` gives its verdict."""
-    outlets = routing.outlets.where(f"candidate_orig_port IS NOT NULL AND {HAS_WAREHOUSE_TERMS}")
+    outlets = routing.outlets.where(f"ports IS NOT NULL AND {HAS_WAREHOUSE_TERMS}")
     candidates = candidate_plants(_flag_vmi_customers(orders, routing.vmi_customers), outlets)
     candidates = apply_vmi_rules(candidates, routing.vmi_customers)
     if by_order:
         candidates = candidates.repartition("order_id")
-    return flag_historical_option(price_options(match_rate_bands(candidates, routing.lines)))
+    return flag_historical_option(price_options(match_rate_bands(candidate_ports(candidates), routing.lines)))
 
 
 def candidate_plants(orders: DataFrame, outlets: DataFrame, how: str = "inner") -> DataFrame:
@@ -141,10 +141,16 @@ def candidate_plants(orders: DataFrame, outlets: DataFrame, how: str = "inner")
     return renamed.join(outlets, "product_id", how)
 
 
-def candidate_ports(candidates: DataFrame, plant_ports: DataFrame) -> DataFrame:
+def candidate_ports(candidates: DataFrame) -> DataFrame:
     """Each candidate with each port of its plant, or once with a null port."""
-    ports = plant_ports.selectExpr("plant_code AS candidate_plant_code", "port AS candidate_orig_port")
-    return join_skewed(candidates, ports, ["candidate_plant_code"], "left")
+    return derive(candidates, candidate_orig_port="explode_outer(ports)").drop("ports")
+
+
+def _attach_ports(stock: DataFrame, plant_ports: DataFrame) -> DataFrame:
+    """Add the plant's `ports`. The links are distinct, so the array is no longer than there are ports."""
+    links = plant_ports.withColumnRenamed("plant_code", "candidate_plant_code")
+    ports = aggregate(links, ["candidate_plant_code"], ports="sort_array(collect_list(port))")
+    return join_skewed(stock, ports, ["candidate_plant_code"], "left")
 
 
 def attach_warehouse_terms(candidates: DataFrame, costs: DataFrame, capacities: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Both ways through the allocation must give exactly what the sequential rule gives."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from quayside.operators import allocation
@@ -40,6 +42,25 @@ def test_a_displaced_order_displaces_the_next(spark):
     assert values(picks, "order_id", "candidate_plant_code") == [(str(n), f"P{n}") for n in range(5)]
 
 
+def test_a_long_chain_of_displacements_takes_few_passes(spark, monkeypatch):
+    claims = [Claim(day(0), "000", 1, "P0", 1, 1.0)]
+    claims += [Claim(day(0), f"{n:03}", rank, f"P{n + rank - 2}", 1, 1.0) for n in range(1, 350) for rank in (1, 2)]
+    review_orders = Mock(wraps=allocation._review_orders)
+    monkeypatch.setattr(allocation, "_review_orders", review_orders)
+
+    assert values(allocate_capacity(as_frame(spark, claims), max_claims_per_task=400)) == greedy(claims)
+    assert review_orders.call_count <= 3
+
+
+def test_a_hot_product_that_many_plants_stock_takes_few_passes(spark, monkeypatch):
+    claims = [Claim(day(0), str(n), rank, f"P{rank}", 3, 1.0) for n in range(1_000) for rank in range(1, 31)]
+    review_orders = Mock(wraps=allocation._review_orders)
+    monkeypatch.setattr(allocation, "_review_orders", review_orders)
+
+    assert values(allocate_capacity(snapshot(as_frame(spark, claims)), max_claims_per_task=8_000)) == greedy(claims)
+    assert review_orders.call_count <= 3
+
+
 @pytest.mark.parametrize("limit", [100, 0])
 def test_priority_goes_before_order_id_and_slots_can_be_scaled(spark, limit):
     claims = as_frame(spark, [Claim(day(0), str(number), 1, "P", 1, 10.0 - number) for number in range(5)])

@@ -6,14 +6,14 @@ import pytest
 
 from quayside import cli
 from quayside.errors import DataQualityError
-from quayside.plans import catalog
+from quayside.plans import catalog, incremental
 from quayside.plans.refresh import refresh, run_stage
 from quayside.queries import serving, sql
 from quayside.sources import views
 from quayside.sources.inputs import ANNOUNCEMENT_SCHEMA, read_bronze
 from quayside.sources.warehouse import Warehouse, short_name
 from tests.support.compare import assert_same, run_sql, values
-from tests.support.tables import FIVE_ORDERS, frames, order
+from tests.support.tables import FIVE_ORDERS, frames, order, write_tables
 from tests.support.workbooks import deliveries, sheet_grids, workbook
 
 
@@ -115,6 +115,20 @@ def test_all_views_can_be_queried(spark, five_orders_dir):
     assert served["vw_dim_carrier"] == (["carrier", "carrier_type"], 2)
 
 
+def test_empty_input_gives_empty_tables_and_views(spark, warehouse):
+    refresh(frames(spark, {}), warehouse)
+    assert views.query_view(warehouse, "serving.vw_fact_optimized_order_assignment").isEmpty()
+    assert warehouse.read(catalog.COMPARISON_SUMMARY).first().historical_order_count == 0
+
+
+def test_command_line_loads_and_then_merges(spark, five_orders_dir, tmp_path):
+    later = write_tables(tmp_path, FIVE_ORDERS | {"order_list": [order("1", loaded=1)]})
+    for folder in (five_orders_dir, later):
+        assert cli.main(["merge", folder, "--warehouse", str(tmp_path / "daily")]) == 0
+    assignments = Warehouse(spark, str(tmp_path / "daily")).read(incremental.ASSIGNMENTS)
+    assert values(assignments, "order_id", "optimized_plant_code") == [("1", "A"), ("10", "B"), ("12", "V")]
+
+
 def test_command_line_runs_stages_and_reports(spark, five_orders_dir, tmp_path):
     stage = ["refresh", "--bronze", five_orders_dir, "--warehouse", str(tmp_path / "warehouse"), "--stage"]
     assert cli.main([*stage, "current_orders"]) == 1
