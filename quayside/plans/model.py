@@ -1,7 +1,7 @@
 """The two places that a job can take its inputs from: computed on demand, or stored by earlier stages."""
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,20 +61,22 @@ class LiveModel:
         return valid_shipping_options(self.scan_orders(), prepare_routing(self.network), by_order=by_order)
 
     @cached_property
-    def _routing_inputs(self) -> dict:
+    def _orders_and_routing(self) -> tuple[DataFrame, RoutingTables]:
+        """Whoever needs one needs the other, and the small network jobs fit beside the large order job."""
         jobs = {
-            "orders": lambda: bucketed_snapshot(self.scan_orders(), self.order_buckets),
+            "orders": partial(bucketed_snapshot, self.scan_orders(), self.order_buckets),
             "routing": lambda: prepare_routing(self.network),
         }
-        return concurrently(self.typed_orders.sparkSession, jobs)
+        built = concurrently(self.typed_orders.sparkSession, jobs)
+        return built["orders"], built["routing"]
 
     @property
     def orders(self) -> DataFrame:
-        return self._routing_inputs["orders"]
+        return self._orders_and_routing[0]
 
     @property
     def routing(self) -> RoutingTables:
-        return self._routing_inputs["routing"]
+        return self._orders_and_routing[1]
 
     @cached_property
     def options(self) -> DataFrame:

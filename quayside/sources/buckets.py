@@ -20,7 +20,8 @@ class Buckets:
         """Buckets for tables derived from the stored table `source`, judged by its files without reading them.
 
         A small source gets one per core. A large one gets up to `spark.sql.shuffle.partitions`, at which the
-        shuffle that computes a table already leaves its rows in their buckets.
+        shuffle that computes a table already leaves its rows in their buckets. If no job has run yet, call this on
+        the session's own thread: on any other, Spark would size its code cache without the session's settings.
         """
         spark = source.sparkSession
         cores, scan_partitions = spark.sparkContext.defaultParallelism, source.rdd.getNumPartitions()

@@ -61,7 +61,8 @@ def _links(targets: Sequence[tuple[str, str]]) -> str:
         f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{target}"/>'
         for n, (kind, target) in enumerate(targets, start=1)
     )
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>'
+    namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
+    return f'<Relationships xmlns="{namespace}">{links}</Relationships>'
 
 
 def _rows(grid: Grid) -> str:

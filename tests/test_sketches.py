@@ -58,6 +58,7 @@ def test_heavy_shippers_are_found_and_light_ones_are_not(spark, folder):
 
 
 def test_heavy_hitters_stand_out_among_more_values_than_the_sketch_tracks(spark):
-    code = "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 260 = 1 THEN 'light' WHEN id % 2 = 0 THEN string(id) END AS code"
-    [(_, value, rows, total)] = values(heavy_hitters(spark.range(1_000_000).selectExpr(code), ["code"]))
+    code = "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 260 = 1 THEN 'light' WHEN id % 2 = 0 THEN string(id) END"
+    feed = spark.range(1_000_000).selectExpr(f"{code} AS code")
+    [(_, value, rows, total)] = values(heavy_hitters(feed, ["code"]))
     assert (value, rows, total) == ("heavy", pytest.approx(5_000, abs=500), 1_000_000)

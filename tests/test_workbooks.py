@@ -22,7 +22,8 @@ GOOD = workbook(sheet_grids())
 
 
 def test_every_kind_of_cell_comes_as_text():
-    shared = "<si><t>When</t></si><si><r><t>a &amp; </t></r><r><rPr/><t>b</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    pieces = "<r><t>a &amp; </t></r><r><rPr/><t>b</t></r><rPh><t>hint</t></rPh>"
+    shared = f"<si><t>When</t></si><si>{pieces}</si><si><t/></si>"
     rows = """
         <row r="1"><c r="B1" t="s"><v>0</v></c></row>
         <row r="2"><c r="A2"><v>45292.9</v></c><c r="B2"><v>45292.9</v></c><c r="D2" t="s"><v>1</v></c><c r="E2"/></row>
