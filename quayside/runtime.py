@@ -87,7 +87,9 @@ def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> di
 
     Each runs with the caller's job group, scheduler pool and scratch scope.
     """
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(copy_context().run, inheriting(job)) for name, job in jobs.items()}
+        # Every call of `inheritable_thread_target` makes one copy of the properties, and no two jobs may share one.
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
         return {name: future.result() for name, future in running.items()}

@@ -1,5 +1,6 @@
 """Scratch space: where it lies, and that only what was made there is ever removed."""
 
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -36,6 +37,18 @@ def test_a_scope_removes_its_own_folders_even_from_other_threads(spark):
     assert files.exists(spark, outside)
 
 
+def test_concurrent_jobs_do_not_share_their_properties(spark):
+    both_have_set = Barrier(2, timeout=60)
+
+    def set_and_read(value):
+        spark.sparkContext.setLocalProperty("owner", value)
+        both_have_set.wait()
+        return spark.sparkContext.getLocalProperty("owner")
+
+    owners = concurrently(spark, {"a": lambda: set_and_read("a"), "b": lambda: set_and_read("b")})
+    assert owners == {"a": "a", "b": "b"}
+
+
 def test_bucketed_snapshots_join_without_a_shuffle_and_leave_no_table(spark):
     left, right = (bucketed_snapshot(spark.range(rows), Buckets("id", 3)) for rows in (100, 50))
     joined = left.join(right.hint("merge"), "id")
