@@ -5,7 +5,7 @@ needs few passes even on long chains. Between shuffles each partition also colla
 to hold, so a hub leaves a partition as one edge at most.
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame
 from quayside.functions.frames import aggregate, join_skewed
 from quayside.runtime import snapshot
 
-_LINKS = "node string, component string"
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` in two text columns of edges with its `component`, the least node that it can reach.
+    """Label each `node` in two like columns of edges with its `component`, the least node that it can reach.
 
     A node that is the least of its component is not listed.
     """
@@ -40,13 +38,13 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _collapse(links: DataFrame) -> DataFrame:
-    return links.mapInArrow(_union_find, _LINKS)
+    return links.mapInArrow(_union_find, links.schema)
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
+    parent: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while node in parent:
             grandparent = parent.get(parent[node], parent[node])
             parent[node] = grandparent
@@ -59,4 +57,4 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if low != high:
                 parent[high] = low
     if parent:
-        yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
+        yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=batch.schema)
