@@ -17,6 +17,7 @@ from quayside.functions.components import connected_components
 from quayside.functions.frames import aggregate, derive, join_skewed
 from quayside.llm.minhash import Banding, full_sets, sketch
 from quayside.llm.plans import materialize
+from quayside.llm.rare_shingles import rare_shingle_buckets
 
 # Buckets beyond this many members count as crowded, and are paired in blocks of this size.
 _BLOCK_MEMBERS = 32
@@ -83,58 +84,47 @@ def _pairs_with_hubs(members: DataFrame) -> DataFrame:
 
 def _pairs_across_groups(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Every pair from different groups that shares a bucket and could be similar enough."""
-    # `room` is the most shingles that a node can share with a partner which it first meets in this bucket.
-    undecided = _mixed_buckets(_with_component(members.selectExpr("bucket", "node", "size", "size AS room"), components), percent)
+    # `reach` is the size of the largest partner that a node could be linked to, if they first meet in this bucket.
+    reaching = members.selectExpr("bucket", "node", "size", f"100 * size div {percent} AS reach")
+    undecided = _mixed_buckets(_with_component(reaching, components))
     crowded = undecided.where(f"crowd > {_BLOCK_MEMBERS}")
     if not crowded.isEmpty():
-        rare = _rare_shingle_buckets(sets.join(crowded.select("node", "component").distinct(), "node"), percent)
-        undecided = undecided.where(f"crowd <= {_BLOCK_MEMBERS}").unionByName(_mixed_buckets(rare, percent))
-
-    # Each such pair has a node outside the bucket's largest group. Only those nodes go looking for partners.
-    blocks = f"ceil(crowd / {_BLOCK_MEMBERS})"
-    seekers = derive(undecided.where("component != largest"), block=f"explode(sequence(0L, {blocks} - 1))")
-    partners = undecided.selectExpr(
-        "bucket", f"pmod(xxhash64(node), {blocks}) AS block", "struct(node, component, size, room) AS other"
-    )
+        their_sets = materialize(sets.join(crowded.select("node", "component").distinct(), "node"))
+        rare = _mixed_buckets(rare_shingle_buckets(their_sets, percent))
+        undecided = undecided.where(f"crowd <= {_BLOCK_MEMBERS}").unionByName(rare)
+
+    # Each such pair has a node outside the bucket's largest group. Only those nodes go looking for partners, and
+    # only among the sizes within their reach.
+    sizes = aggregate(undecided, ["bucket", "size"], blocks=f"ceil(count(*) / {_BLOCK_MEMBERS})", furthest="max(reach)")
+    seekers = undecided.where("component != largest").selectExpr("bucket", "struct(node, component, size, reach) AS seeker")
+    visits = join_skewed(seekers, sizes, ["bucket"]).where("size <= seeker.reach AND seeker.size <= furthest")
+    visits = visits.selectExpr("seeker", "bucket", "size", "explode(sequence(0L, blocks - 1)) AS block")
+    partners = derive(join_skewed(undecided, sizes, ["bucket", "size"]), block="pmod(xxhash64(node), blocks)")
     return (
-        join_skewed(seekers, partners, ["bucket", "block"])
-        .where("other.component = largest OR other.component < component")
-        .where(f"{100 + percent} * least(room, other.room) >= {percent} * (size + other.size)")
-        .selectExpr("node", "other.node AS partner")
+        join_skewed(visits, partners, ["bucket", "size", "block"])
+        .where("seeker.size <= reach AND (component = largest OR component < seeker.component)")
+        .selectExpr("seeker.node", "node AS partner")
         .distinct()
     )
 
 
-def _mixed_buckets(members: DataFrame, percent: int) -> DataFrame:
+def _mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several groups, with the bucket's `crowd` and its `largest` group.
 
-    Of two similar nodes, the smaller needs room for a partner of its own size. Buckets without such a node are left out.
+    The smaller of two similar nodes reaches its own size, so buckets without such a node are left out.
     """
     members = materialize(members)
-    has_room = f"bool_or({100 + percent} * room >= {2 * percent} * size)"
-    groups = aggregate(members, ["bucket", "component"], nodes="count(*)", has_room=has_room)
+    groups = aggregate(members, ["bucket", "component"], nodes="count(*)", can_link="bool_or(reach >= size)")
     buckets = aggregate(
         groups,
         ["bucket"],
         crowd="sum(nodes)",
         largest="max(struct(nodes, component)).component",
-        is_open="count(*) > 1 AND bool_or(has_room)",
+        is_open="count(*) > 1 AND bool_or(can_link)",
     )
     return materialize(join_skewed(members, buckets.where("is_open").drop("is_open"), ["bucket"]))
 
 
-def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
-    """Buckets by prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-
-    With all shingles ordered rarest first, two similar sets must share one that comes early in both. A text with
-    enough of its own has only unshared shingles that early, and joins no bucket.
-    """
-    shingles = sets.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS bucket")
-    commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("crowd"), "bucket")
-    ranked = _shared_buckets(shingles).withColumn("room", F.row_number().over(commonest_first).cast("long"))
-    return ranked.where(f"100 * room >= {percent} * size").drop("crowd")
-
-
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     partners = sets.selectExpr("node AS partner", "shingles AS others")
