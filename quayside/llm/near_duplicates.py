@@ -76,7 +76,8 @@ def _pairs_with_hubs(members: DataFrame) -> DataFrame:
     """
     weighed = members.withColumn("weight", F.sum("crowd").over(Window.partitionBy("node")))
     hubs = aggregate(weighed, ["bucket"], hub="max(struct(weight, node))")
-    meetings = join_skewed(members, hubs, ["bucket"]).where("node != hub.node").select("node", "hub").repartition("node")
+    met = join_skewed(members, hubs, ["bucket"]).where("node != hub.node")
+    meetings = met.select("node", "hub").repartition("node")
     counted = aggregate(meetings, ["node", "hub"], times="count(*)")
     chosen = aggregate(counted, ["node"], partners="array(max(hub).node, max(struct(times, hub)).hub.node)")
     return chosen.selectExpr("node", "explode(array_distinct(partners)) AS partner")
@@ -96,7 +97,8 @@ def _pairs_across_groups(members: DataFrame, components: DataFrame, sets: DataFr
     # Each such pair has a node outside the bucket's largest group. Only those nodes go looking for partners, and
     # only among the sizes within their reach.
     sizes = aggregate(undecided, ["bucket", "size"], blocks=f"ceil(count(*) / {_BLOCK_MEMBERS})", furthest="max(reach)")
-    seekers = undecided.where("component != largest").selectExpr("bucket", "struct(node, component, size, reach) AS seeker")
+    outsiders = undecided.where("component != largest")
+    seekers = outsiders.selectExpr("bucket", "struct(node, component, size, reach) AS seeker")
     visits = join_skewed(seekers, sizes, ["bucket"]).where("size <= seeker.reach AND seeker.size <= furthest")
     visits = visits.selectExpr("seeker", "bucket", "size", "explode(sequence(0L, blocks - 1)) AS block")
     partners = derive(join_skewed(undecided, sizes, ["bucket", "size"]), block="pmod(xxhash64(node), blocks)")

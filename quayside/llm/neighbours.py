@@ -36,7 +36,9 @@ def build_index(vectors: DataFrame, shard_values: int = 1 << 19, leaf_size: int
     return materialize(_deal(vectors, "shard", shard_values).groupBy("shard", "dimension").applyInArrow(build, _INDEX))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 10, factor: float = 1.5, block_values: int = 1 << 18) -> DataFrame:
+def search(
+    index: DataFrame, queries: DataFrame, k: int = 10, factor: float = 1.5, block_values: int = 1 << 18
+) -> DataFrame:
     """The `k` nearest of each query: `query_id`, `rank` from 1, `vec_id`, and their exact distance as `score`.
 
     `queries` have the columns of the indexed vectors, and the same rows take no part. A query meets only vectors of its
@@ -92,4 +94,6 @@ def _search_trees(k: int, factor: float, work: Iterator[pa.RecordBatch]) -> Iter
             places = int(np.sort(np.unique(ids, return_counts=True)[1])[-k:].sum())
             nearest = tree.search(query_ids, row["queries"].values.to_numpy().reshape(shape), places, factor)
             owners, filled = np.repeat(query_ids, nearest.filled.sum(axis=1)), nearest.filled
-            yield pa.record_batch({"query_id": owners, "vec_id": nearest.ids[filled], "score": nearest.distances[filled]})
+            yield pa.record_batch(
+                {"query_id": owners, "vec_id": nearest.ids[filled], "score": nearest.distances[filled]}
+            )

@@ -35,7 +35,8 @@ def pack(encoded: DataFrame, dtype: np.dtype, length: int = 1024, pad_id: int =
     pad = np.array(pad_id, dtype).tobytes().hex()
     padding = f"unhex(repeat('{pad}', if(bit_count(n_tokens) = 1, 0, {length} - int(n_tokens))))"
     return derive(
-        inside.unionByName(straddling), n_tokens="aggregate(pieces, 0L, (total, piece) -> total + piece.boundary.length)"
+        inside.unionByName(straddling),
+        n_tokens="aggregate(pieces, 0L, (total, piece) -> total + piece.boundary.length)",
     ).selectExpr(
         "sequence_id",
         f"concat(aggregate(pieces, X'', (joined, piece) -> concat(joined, piece.ids)), {padding}) AS ids",

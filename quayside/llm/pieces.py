@@ -31,7 +31,7 @@ _UNIGRAM, _BPE = 1, 2
 _CACHED_STEPS = 1 << 18
 _DECODED_ROWS = 1_000
 
-# At each node of the trie: the best path's score, last piece and ids, and the longest ending that can grow into a piece.
+# At each node of the trie: the best path's score, last piece and ids, and the longest ending that begins a piece.
 _Node = tuple[float, str, bytes, str]
 
 
@@ -123,7 +123,9 @@ class PieceModel:
         """Whether merging the characters of two pieces gives these two. `left` is empty at the start of a word."""
         symbols = list(left + right)
         while merges := [
-            (self._scores[pair], -at) for at, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in self._ids
+            (self._scores[pair], -at)
+            for at, pair in enumerate(map(str.__add__, symbols, symbols[1:]))
+            if pair in self._ids
         ]:
             at = -max(merges)[1]
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]

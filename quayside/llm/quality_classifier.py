@@ -73,7 +73,8 @@ def fit_rule_ensemble(
     present = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy("draw", "doc_id", "quality").limit(max_examples)
     statistics = F.inline(measured(f"array(struct({', '.join(features)}))")).alias(*features)
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("draw", "quality", statistics)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = labelled.select("draw", "quality", statistics)
     sample = np.array(examples.orderBy(*examples.columns).limit(max_examples).drop("draw").collect(), float)
     sample = sample.reshape(-1, 1 + len(features))
 

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import neighbours, packing, pieces, quality_classifier, quality_rules, repeats, sharding, token_files, warc
+from quayside.llm import (
+    neighbours,
+    packing,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    sharding,
+    token_files,
+    warc,
+)
 from quayside.llm.near_duplicates import near_duplicate_groups
 from quayside.llm.tokens import ByteLevelEncoder, encode_documents, ids_crc32
 from quayside.runtime import scratch_folder, snapshot
@@ -29,7 +39,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as a web archive and read it back: each page's payload, and the page that it repeats, if any."""
     target = scratch_folder(spark, "archive")
     warc.write_archive(read_table(spark, folder, "pages"), target)
-    return warc.read_archive(spark, target).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = warc.read_archive(spark, target)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +79,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place among 16 shards of nearly equal byte size. The texts are read once and never shuffled."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
-    sizes = snapshot(read_table(spark, folder, "documents").select("doc_id", sharding.line_bytes().alias("size"), checksum))
+    documents = read_table(spark, folder, "documents")
+    sizes = snapshot(documents.select("doc_id", sharding.line_bytes().alias("size"), checksum))
     return sharding.assign_shards(sizes, 16, F.col("size")).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )

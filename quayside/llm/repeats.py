@@ -48,7 +48,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_BYTES, block_bytes
     repeat each other. A task sorts about `block_bytes` of text at a time; the result does not depend on that.
     """
     rows = _with_spans(documents, window, block_bytes, "doc_id", f"{_BYTES} AS bytes")
-    return rows.selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", "spans", f"binary({_without('spans')}) AS kept")
+    kept = f"binary({_without('spans')}) AS kept"
+    return rows.selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", "spans", kept)
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -61,9 +62,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFram
 
     def on_border(place: str, direction: int) -> str:
         near = f"sequence({place}, {place} + {3 * direction})"
-        return f"coalesce(get(filter({near}, at -> substring(whole, at + 1, 1) NOT BETWEEN X'80' AND X'BF'), 0), {place})"
+        is_border = "substring(whole, at + 1, 1) NOT BETWEEN X'80' AND X'BF'"
+        return f"coalesce(get(filter({near}, at -> {is_border}), 0), {place})"
 
-    widened = f"transform(spans, span -> named_struct('start', {on_border('span.start', -1)}, 'end', {on_border('span.end', 1)}))"
+    start, end = on_border("span.start", -1), on_border("span.end", 1)
+    widened = f"transform(spans, span -> named_struct('start', {start}, 'end', {end}))"
     text = F.expr(f"if(size(spans) = 0, row.text, {_without(widened)})")
     cut = rows.select("row", "spans", F.explode(F.array(text)).alias("text")).where("size(spans) = 0 OR text != ''")
     return cut.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
@@ -169,7 +172,7 @@ def _stretches(text: bytes, base: int, window: int, reach: int) -> dict[str, np.
     firsts, name_bytes = np.flatnonzero(changes(anchor_of)), window - reach + 1
     names = [xxhash.xxh3_64_intdigest(text[at : at + name_bytes]) for at in anchor_of[firsts].tolist()]
     buckets = np.array(names, np.uint64).view(np.int64)
-    # Periodic text has an anchor in every period, all with one name. They share a stretch, except at the last narrowing.
+    # Periodic text has an anchor in every period, all with one name. They share a stretch, unless names are windows.
     opening = np.flatnonzero(changes(buckets) | (reach == 1))
     borders = [*firsts[opening].tolist(), len(anchor_of)]
     pieces = [text[first : following + window - 1] for first, following in zip(borders, borders[1:])]

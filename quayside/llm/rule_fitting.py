@@ -111,7 +111,8 @@ def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> np
         scaled = design[:, active]
         scaled *= np.sqrt(shares * np.maximum(chances * (1 - chances), 1e-6))[:, None]
         step = np.zeros_like(weights)
-        step[active] = _descend(scaled.T @ scaled, gradient[active], weights[active], penalties[active]) - weights[active]
+        target = _descend(scaled.T @ scaled, gradient[active], weights[active], penalties[active])
+        step[active] = target - weights[active]
         while loss(weights + step) > loss(weights) and np.abs(step).max() > _TOLERANCE:
             step /= 2
         weights += step

@@ -39,7 +39,8 @@ distances AS (
     SELECT asking.vec_id AS query_id, other.vec_id, list_distance(asking.vector, other.vector) AS score
     FROM usable asking JOIN usable other ON asking.vec_id != other.vec_id WHERE asking.vec_id % 100 = 0
 )
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS INTEGER) AS rank, vec_id, score
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS INTEGER) AS rank,
+       vec_id, score
 FROM distances QUALIFY rank <= 10
 """
 

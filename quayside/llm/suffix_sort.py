@@ -1,7 +1,7 @@
 """Blockwise suffix sorting with a difference cover.
 
 This follows Kärkkäinen, "Fast BWT in Small Space by Blockwise Suffix Sorting" (2007). The suffix array is never held as
-a whole: splitters cut it into buckets, and these are sorted one at a time. Only the suffixes that start on the cover are
+a whole: splitters cut it into buckets, which are sorted one at a time. Only the suffixes that start on the cover are
 ranked beforehand. Any two positions reach the cover together in fewer steps than its period, so a tie that outlasts the
 period is settled by two ranks, however long the repeat.
 """
@@ -68,7 +68,7 @@ class SuffixSorter:
         heads = self._heads[positions]
         order = np.argsort(heads, kind="stable")
         ordered, is_first = positions[order], changes(heads[order])
-        # Which ranks settle a tie depends on the pair, so there is no key to sort by. All ties go through quicksort at once.
+        # Which ranks settle a tie depends on the pair, so there is no sort key. All ties go through quicksort at once.
         places, random = np.arange(len(ordered)), np.random.default_rng(0)
         while (unsettled := _has_company(is_first)).any():
             places, is_first = places[unsettled], is_first[unsettled]

@@ -71,7 +71,7 @@ def _write_file(
     if (first := next(batches, None)) is None:
         return
     name = f"tokens-{uuid.uuid4().hex}.arrows"
-    entry = {"file_name": name, "n_tokens": 0, "n_sequences": 0, "batch_sequences": batch_sequences, "batch_offsets": []}
+    entry = {"file_name": name, "n_tokens": 0, "n_sequences": 0, "batch_offsets": []}
     filesystem, path = files.in_task(f"{folder}/{name}")
     with filesystem.open_output_stream(path) as sink, pa.ipc.new_stream(sink, first.schema) as writer:
         for batch in chain([first], batches):

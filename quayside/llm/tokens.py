@@ -8,7 +8,7 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -87,7 +87,8 @@ class ByteLevelEncoder:
         if not _splits_at_words(definition):
             raise ValueError("expected a byte-level tokenizer that splits at words and leaves the text as it is")
         added_ids = [token["id"] for token in definition["added_tokens"]]
-        self.dtype = np.dtype("<u2" if max(end_id, *definition["model"]["vocab"].values(), *added_ids) < 1 << 16 else "<u4")
+        greatest_id = max(end_id, *definition["model"]["vocab"].values(), *added_ids)
+        self.dtype = np.dtype("<u2" if greatest_id < 1 << 16 else "<u4")
         self.end_id = end_id
         dtype = self.dtype
         self._memo = PerWorker(spark, source, lambda source: _byte_level_memo(source, dtype))
@@ -137,7 +138,7 @@ def _byte_level_memo(source: bytes, dtype: np.dtype) -> WordMemo:
 
 
 def encode_documents(documents: DataFrame, encoder: ByteLevelEncoder) -> DataFrame:
-    """For each row its `doc_id` and the binary `ids` of its whole `text`. A null or empty text gives the end id alone."""
+    """For each row its `doc_id` and the binary `ids` of its whole `text`. A null or empty text is the end id alone."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -152,7 +153,7 @@ def ids_crc32(ids: Column | str, dtype: np.dtype) -> Column:
     @F.arrow_udf("long")
     def checksums(values: pa.Array) -> pa.Array:
         data, offsets = flatten(values)
-        pieces = (data[first:end].view(dtype).astype("<u4") for first, end in zip(offsets.tolist(), offsets[1:].tolist()))
+        pieces = (data[first:end].view(dtype).astype("<u4") for first, end in pairwise(offsets.tolist()))
         return pa.array(map(zlib.crc32, pieces), pa.int64())
 
     return checksums(ids)

@@ -12,7 +12,7 @@ ODD_TEXTS = [
     "\n\t\x0b\x0c\r ",
     "One",
     "  two  Words \n",
-    "it's  a  b  c  d\u0085\ne \n\n f\x1f g　 h\r\ni\t j",
+    "it's  a\u00a0 b \u00a0c\u2003 d\u0085\ne \n\n f\x1f g\u3000 h\r\ni\t j",
     "Grüße à é 倉庫 \U0001f3ed ÉCOLE",
     "nul\x00byte <|endoftext|> 12345 #*$%&|<>",
     "x" * 3_000,
@@ -20,7 +20,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own work.
 _CLASHING = """
-    row size rank position total key_range tie first_rank source content copy bytes spans whole cuts bucket node component
+    row size rank position total key_range tie first_rank source content copy bytes spans whole cuts
+    bucket node component
     words body lines n_words i start ids score kept payload original dimension block odd.name
 """.split()
 
@@ -51,4 +52,4 @@ def assert_other_columns_kept(rows: DataFrame) -> None:
 def with_odd_ids(texts: list) -> list[tuple]:
     """The texts under ids of either sign, then a null id, an id with a second text, and a repeated row."""
     rows = [(7 * number - 20, text) for number, text in enumerate(texts)]
-    return [*rows, (None, prose(901, 30)), (rows[0][0], prose(902, 30)), (2**62, prose(903, 30)), (2**62, prose(903, 30))]
+    return [*rows, (None, prose(901, 30)), (rows[0][0], prose(902, 30)), *[(2**62, prose(903, 30))] * 2]

@@ -65,7 +65,8 @@ def test_odd_rows_come_back_unchanged(spark):
 
 
 def test_unusable_ids_decode_to_placeholders(spark):
-    encoded = spark.createDataFrame([(1, None), (2, [1, 2]), (3, [None, -1]), (4, [258])], "doc_id long, ids array<int>")
+    rows = [(1, None), (2, [1, 2]), (3, [None, -1]), (4, [258])]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>")
     assert values(decode_pieces(encoded, load_piece_model(spark))) == [(1, ""), (2, ""), (3, "⁇  ⁇ "), (4, "�")]
 
 

@@ -69,10 +69,12 @@ def test_query_is_accurate_on_held_out_labels_that_it_never_reads(spark, sample_
     scores, labels = queries.quality_scores(spark, sample_dir), queries.read_table(spark, sample_dir, "labels")
     assert not re.search("Python|Arrow|Exchange", physical_plan(scores))
     assert all(held == (zlib.crc32(str(key).encode()) % 4 == 2) for key, held in values(scores, "doc_id", "held_out"))
-    hits = scores.where("held_out").join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
+    judged = scores.where("held_out").join(labels, "doc_id")
+    hits = judged.groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
     assert [share > 0.9 for _, share in values(hits)] == [True, True]
 
-    flipped = labels.withColumn("quality", F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
+    flipped = labels.withColumn("quality", F.abs(F.col("quality") - queries.is_held_out().cast("int")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
     assert values(queries.quality_scores(spark, str(tmp_path))) == values(scores)

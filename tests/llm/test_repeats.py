@@ -17,7 +17,9 @@ from tests.llm.corpus import ODD_TEXTS, assert_other_columns_kept, documents, pr
 from tests.support.compare import values
 
 # Long repeats of short motifs, zero bytes among them, tie for many periods.
-REPETITIVE = st.lists(st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xffab\0", b"abcdefg"]), st.integers(1, 200)), max_size=6)
+MOTIFS = st.sampled_from([b"a", b"ab", b"\0", b"\xffab\0", b"abcdefg"])
+RUNS = st.lists(st.tuples(MOTIFS, st.integers(1, 200)), max_size=6)
+REPETITIVE = RUNS.map(lambda runs: b"".join(motif * times for motif, times in runs) * 2)
 
 
 def counted_repeats(rows: list[tuple], window: int) -> list[tuple]:
@@ -45,7 +47,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None, max_examples=150)
-@given(REPETITIVE.map(lambda runs: b"".join(motif * times for motif, times in runs) * 2) | st.binary(), st.integers(20, 500))
+@given(REPETITIVE | st.binary(), st.integers(20, 500))
 def test_buckets_are_bounded_and_add_up_to_the_suffix_array(text, bucket_size):
     buckets = list(SuffixSorter(np.frombuffer(text, np.uint8)).sorted_buckets(np.arange(len(text)), bucket_size))
     assert max(map(len, buckets)) <= bucket_size
@@ -97,5 +99,6 @@ def test_query_equals_counting_on_the_sample(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     counted = counted_repeats(values(queries.read_table(spark, folder, "documents"), "doc_id", "text"), 400)
     assert values(queries.repeated_passages(spark, folder)) == [
-        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for key, size, spans, kept in counted
+        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for key, size, spans, kept in counted
     ]

@@ -18,7 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_ids
 from tests.support.compare import values
 
 ROWS = with_odd_ids([*ODD_TEXTS, prose(0, 20_000), *(prose(seed, seed) for seed in range(1, 40))])
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0    　aéà7.'", "'s", "  ", "<|endoftext|>", "倉"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000aéà7.'", "'s", "  ", "<|endoftext|>", "倉"]
 
 
 def checksum(ids) -> int:
@@ -47,7 +47,8 @@ def test_a_tokenizer_that_rewrites_text_is_refused(spark):
 
 
 def test_token_files_hold_all_documents_in_order_and_allow_random_access(spark, encoder, library_ids, tmp_path):
-    write_token_files(documents(spark, ROWS), str(tmp_path), encoder, sequence_length=64, batch_sequences=5, file_count=3)
+    layout = {"sequence_length": 64, "batch_sequences": 5, "file_count": 3}
+    write_token_files(documents(spark, ROWS), str(tmp_path), encoder, **layout)
     # What a failed task attempt might leave behind.
     (tmp_path / "tokens-unfinished.arrows").write_bytes(b"\xff\xff")
     expected = [(key, library_ids(text)) for key, text in sorted(ROWS, key=lambda row: (by_id(row), row[1] or ""))]

@@ -47,7 +47,8 @@ def test_odd_pages_come_back_with_their_revisits(spark, tmp_path):
 def test_small_payloads_can_be_spared_revisits(spark, tmp_path):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     write_archive(pages(spark, rows), str(tmp_path), min_revisit_bytes=3)
-    assert values(read_archive(spark, str(tmp_path)), "page_id", "refers_to") == [(1, None), (2, None), (3, None), (4, 3)]
+    read = read_archive(spark, str(tmp_path))
+    assert values(read, "page_id", "refers_to") == [(1, None), (2, None), (3, None), (4, 3)]
 
 
 def test_bundles_are_plain_zstandard_and_a_lookup_reads_one_frame(spark, tmp_path):
