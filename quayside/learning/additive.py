@@ -8,15 +8,18 @@ once to be scored, however many iterations the fit takes.
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive
 from quayside.runtime import snapshot
 
-# The most common effects get a coefficient each; rarer ones, and codes unseen in training, add nothing.
-_MAX_EFFECTS = 1_000
+# The length of the longest vector that Spark can hold, so that the vocabulary is never cut.
+_ALL_EFFECTS = 2**31 - 1
+_TOLERANCE = 1e-5
 
 
 def predict_additively(
@@ -24,8 +27,9 @@ def predict_additively(
 ) -> DataFrame:
     """Add the `prediction` of the column `target`, learned from the rows where it is not null.
 
-    Each of the `effects` is a set of non-null columns whose combined values get a coefficient; `slope` is a
-    numeric column with few distinct values. Without any training row, everything is predicted as `untrained`.
+    Each of the `effects` is a set of non-null columns. Every combination of their values that is seen in training
+    gets a coefficient, and others add nothing. `slope` is a numeric column with few distinct values, and `family` is
+    'gaussian' or 'binomial'. Without any training row, everything is predicted as `untrained`.
     """
     profile = sorted({slope, *(column for effect in effects for column in effect)})
     profiles = snapshot(aggregate(orders, profile, label=f"avg({target})", examples=f"count({target})"))
@@ -35,15 +39,27 @@ def predict_additively(
 
     tokens = ", ".join(f"concat_ws('|', '{'*'.join(effect)}', {', '.join(effect)})" for effect in effects)
     profiles = derive(profiles, tokens=f"array({tokens})")
-    # The penalty weighs as much as one example, which is enough to steady the coefficients of rare codes.
-    regression = GeneralizedLinearRegression(family=family, weightCol="examples", regParam=1 / examples, tol=1e-3)
-    pipeline = Pipeline(
+    encoder = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="effects", vocabSize=_MAX_EFFECTS),
+            CountVectorizer(inputCol="tokens", outputCol="effects", vocabSize=_ALL_EFFECTS),
             VectorAssembler(inputCols=["effects", slope], outputCol="features"),
-            regression,
         ]
     )
-    scored = pipeline.fit(profiles.where("examples > 0")).transform(profiles)
+    encoded = encoder.fit(profiles.where("examples > 0")).transform(profiles)
+    # The penalty weighs as much as one example, which is enough to steady the coefficients of rare codes.
+    settings = {"weightCol": "examples", "regParam": 1 / examples, "standardization": False, "tol": _TOLERANCE}
+    scored = {"gaussian": _fit_mean, "binomial": _fit_probability}[family](encoded, settings)
     # Rounding hides the last bits, which depend on the order in which partitions were summed.
     return orders.join(snapshot(scored.selectExpr(*profile, "round(prediction, 6) AS prediction")), profile)
+
+
+def _fit_mean(profiles: DataFrame, settings: dict) -> DataFrame:
+    """L-BFGS works on sparse vectors of any length. The normal equations would stop at 4,096 coefficients."""
+    return LinearRegression(solver="l-bfgs", **settings).fit(profiles.where("examples > 0")).transform(profiles)
+
+
+def _fit_probability(profiles: DataFrame, settings: dict) -> DataFrame:
+    outcomes = "stack(2, 1D, examples * label, 0D, examples * (1 - label)) AS (label, examples)"
+    weighed = profiles.where("examples > 0").selectExpr("features", outcomes).where("examples > 0")
+    scored = LogisticRegression(family="binomial", **settings).fit(weighed).transform(profiles)
+    return scored.withColumn("prediction", vector_to_array("probability")[1])

@@ -1,13 +1,16 @@
-"""Grouping customers by how they ship, with k-means, to show which kinds of customer stand out."""
+"""Grouping customers by how they ship, with k-means, to show which kinds of customer stand out.
 
+The segments are a function of the customers alone. Spark's own k-means draws its first centres partition by partition,
+so here they are drawn by a hash of the customer, and traits are summed as integers, which is exact in any order.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.frames import aggregate
+from quayside.functions.frames import aggregate, derive
 from quayside.runtime import snapshot
 
 # What customers are compared on. Sizes go by their logarithm, so that the largest do not drown out the rest.
@@ -23,6 +26,10 @@ _TRAITS = {
 # A segment is named for the traits in which it lies this many standard deviations from the average customer.
 _NOTABLE = 0.75
 _SEED = 7
+# Traits are counted in thousandths of a standard deviation. The fit ends once no centre moves by more than ten.
+_UNIT = 1_000
+_SETTLED = 10
+_MOST_STEPS = 30
 
 
 def customer_profiles(orders: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -51,32 +58,67 @@ def segment_customers(profiles: DataFrame, segments: int = 6) -> DataFrame:
             "customer", "int(NULL) AS segment_id", "string(NULL) AS segment_name", *profiles.columns[1:]
         )
 
-    points = _standardized(customers)
-    # k-means draws its first centres partition by partition, so the layout is fixed to make reruns agree.
-    laid_out = points.repartition(customers.rdd.getNumPartitions(), "customer").sortWithinPartitions("customer")
-    model = KMeans(k=segments, seed=_SEED, tol=0.01).fit(laid_out)
+    points = snapshot(_standardized(customers))
+    centres = _first_centres(points, segments)
+    for steps_left in reversed(range(_MOST_STEPS)):
+        sizes, moved = _recentre(points, centres)
+        if not steps_left or max(map(math.dist, centres, moved)) <= _SETTLED:
+            break
+        centres = moved
 
-    centres, sizes = model.clusterCenters(), model.summary.clusterSizes
     by_size = sorted(range(len(centres)), key=lambda cluster: -sizes[cluster])
-    return model.transform(points).select(
+    return points.withColumn("cluster", _nearest(centres).cluster).select(
         "customer",
-        F.get(F.lit([by_size.index(cluster) + 1 for cluster in range(len(centres))]), "prediction").alias("segment_id"),
-        F.get(F.lit([_describe(centre) for centre in centres]), "prediction").alias("segment_name"),
+        F.get(F.lit([by_size.index(cluster) + 1 for cluster in range(len(centres))]), "cluster").alias("segment_id"),
+        F.get(F.lit([_describe(centre) for centre in moved]), "cluster").alias("segment_name"),
         *profiles.columns[1:],
     )
 
 
 def _standardized(customers: DataFrame) -> DataFrame:
-    """Add `features`: each trait in standard deviations from its mean."""
+    """Add `point`: each trait's distance from its mean."""
     positions = range(len(_TRAITS))
-    moments = customers.selectExpr(*(f"struct(avg(traits[{i}]), stddev_pop(traits[{i}]))" for i in positions)).first()
-    scores = (
-        (F.col("traits")[i] - round(mean, 6)) / (round(spread, 6) or 1) for i, (mean, spread) in enumerate(moments)
-    )
-    return customers.withColumn("features", array_to_vector(F.array(*scores)))
+    millionths = [f"CAST(traits[{i}] * 1e6 AS decimal(12))" for i in positions]
+    count, *sums = customers.selectExpr("count(*)", *(f"struct(sum({x}), sum({x} * {x}))" for x in millionths)).first()
+    moments = [
+        (int(total) / count, math.sqrt(count * int(squares) - int(total) ** 2) / count or 1) for total, squares in sums
+    ]
+    scores = (f"bigint(rint({_UNIT} * ({x} - {mean}D) / {spread}D))" for x, (mean, spread) in zip(millionths, moments))
+    return derive(customers, point=f"array({', '.join(scores)})")
+
+
+def _first_centres(points: DataFrame, count: int) -> list[list[float]]:
+    """k-means++: each centre is a customer, drawn with a chance that follows its squared distance from the others."""
+    centres = []
+    for draw in range(count):
+        uniform = (F.pmod(F.xxhash64("customer", F.lit(_SEED + draw)), F.lit(2**40)) + 0.5) / 2**40
+        weighed = points.withColumn("weight", _nearest(centres).distance if centres else F.lit(1)).where("weight > 0")
+        winner = weighed.agg(F.min(F.struct(-F.log(uniform) / F.col("weight"), "point")).point).first()[0]
+        if winner is None:
+            break
+        centres.append(winner)
+    return centres
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The squared `distance` to the nearest centre and its number, `cluster`."""
+    # Given as one constant, new centres do not make Spark compile new code.
+    listed = ", ".join(f"array({', '.join(f'{value}D' for value in centre)})" for centre in centres)
+    distance = "aggregate(zip_with(point, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, part) -> total + part)"
+    return F.expr(f"array_min(transform(array({listed}), (centre, i) -> struct({distance} AS distance, i AS cluster)))")
+
+
+def _recentre(points: DataFrame, centres: Sequence[Sequence[float]]) -> tuple[list[int], list[list[float]]]:
+    """The number and the mean of the customers nearest to each centre. A centre without any stays."""
+    sums = ", ".join(f"sum(point[{i}])" for i in range(len(_TRAITS)))
+    assigned = points.withColumn("cluster", _nearest(centres).cluster)
+    sizes, moved = [0] * len(centres), list(centres)
+    for cluster, size, totals in aggregate(assigned, ["cluster"], size="count(*)", totals=f"array({sums})").collect():
+        sizes[cluster], moved[cluster] = size, [total / size for total in totals]
+    return sizes, moved
 
 
 def _describe(centre: Sequence[float]) -> str:
     traits = sorted(zip(centre, _TRAITS), key=lambda trait: -abs(trait[0]))
-    notable = [f"{'high' if score > 0 else 'low'} {name}" for score, name in traits if abs(score) >= _NOTABLE]
+    notable = [f"{'high' if score > 0 else 'low'} {name}" for score, name in traits if abs(score) >= _NOTABLE * _UNIT]
     return ", ".join(notable) or "typical"

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from quayside.functions.frames import derive
+from quayside.learning.additive import predict_additively
 from quayside.learning.demand import forecast_plant_demand
 from quayside.learning.freight import impute_historical_freight
 from quayside.learning.holdout import hold_out_latest_dates
@@ -142,3 +143,26 @@ def test_every_customer_gets_one_segment_and_the_same_on_a_rerun(spark, awkward_
         segments.select(["customer", "order_count", "unassigned_share"]), run_sql(sql.assemble(expected), awkward_dir)
     )
     assert_same(predictions.customer_shipping_segments(spark, awkward_dir), segments)
+
+
+def test_segments_do_not_depend_on_partitions(spark):
+    def segments(partitions: int) -> list[tuple]:
+        profiles = spark.range(600, numPartitions=partitions).selectExpr(
+            "string(id) AS customer",
+            "1 + pmod(hash(id), 90) AS order_count",
+            "1D + pmod(hash(id, 1), 500) AS average_weight",
+            *(
+                f"pmod(hash(id, '{name}'), 97) / 97 AS {name}"
+                for name in ("express_share", "economy_share", "pickup_share", "unassigned_share", "savings_percentage")
+            ),
+        )
+        return values(segment_customers(profiles), "customer", "segment_id", "segment_name")
+
+    assert segments(1) == segments(4) == segments(16)
+
+
+@pytest.mark.parametrize("family", ["gaussian", "binomial"])
+def test_each_of_5000_codes_keeps_its_effect(spark, family):
+    orders = spark.range(100_000).selectExpr("id % 5000 AS lane", "0D AS slope", "double(id % 2) AS outcome")
+    predicted = predict_additively(orders, "outcome", [["lane"]], "slope", family, untrained=0.5)
+    assert predicted.where("abs(prediction - outcome) < 0.2").count() == 100_000
