@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive, union_all
 from quayside.operators.allocation import CLAIM_COLUMNS, allocate_capacity
-from quayside.operators.choices import historical_costs
+from quayside.operators.choices import historical_costs, rank_options
 from quayside.operators.routing import RoutingTables, priced_routes
 
 _LANE = ["carrier", "orig_port", "dest_port", "service_level"]
@@ -60,14 +60,21 @@ def carrier_loss_impact(ranked_options: DataFrame) -> DataFrame:
     return _loss_impact(ranked_options.withColumnRenamed("candidate_carrier", "carrier"), "carrier")
 
 
-def plant_loss_impact(ranked_options: DataFrame) -> DataFrame:
-    """Per plant: the orders that an outage would strand, and what its other first choices would pay elsewhere."""
-    return _loss_impact(ranked_options.withColumnRenamed("candidate_plant_code", "plant_code"), "plant_code")
+def plant_loss_impact(options: DataFrame) -> DataFrame:
+    """Per plant: the orders that an outage would strand, and what its other first choices would pay elsewhere.
+
+    Only plants that can take orders count, as a first choice or as a way out. How full they are on the day does not.
+    """
+    return _loss_impact(_rank_usable(options).withColumnRenamed("candidate_plant_code", "plant_code"), "plant_code")
+
+
+def port_loss_impact(options: DataFrame) -> DataFrame:
+    """The same per origin port: the orders that a closure would strand, and what its other first choices would pay."""
+    return _loss_impact(_rank_usable(options).withColumnRenamed("candidate_orig_port", "orig_port"), "orig_port")
 
 
-def port_loss_impact(ranked_options: DataFrame) -> DataFrame:
-    """Per origin port: the orders that a closure would strand, and what its other first choices would pay."""
-    return _loss_impact(ranked_options.withColumnRenamed("candidate_orig_port", "orig_port"), "orig_port")
+def _rank_usable(options: DataFrame) -> DataFrame:
+    return rank_options(options.where("warehouse_daily_order_capacity > 0"))
 
 
 def _loss_impact(ranked_options: DataFrame, provider: str) -> DataFrame:

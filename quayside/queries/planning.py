@@ -28,12 +28,12 @@ def carrier_loss_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def plant_loss_impact(spark: SparkSession, folder: str) -> DataFrame:
     """What an outage of each plant would strand and cost."""
-    return scenarios.plant_loss_impact(rank_options(LiveModel.over(spark, folder).scan_options(by_order=True)))
+    return scenarios.plant_loss_impact(LiveModel.over(spark, folder).scan_options(by_order=True))
 
 
 def port_loss_impact(spark: SparkSession, folder: str) -> DataFrame:
     """What the closure of each origin port would strand and cost."""
-    return scenarios.port_loss_impact(rank_options(LiveModel.over(spark, folder).scan_options(by_order=True)))
+    return scenarios.port_loss_impact(LiveModel.over(spark, folder).scan_options(by_order=True))
 
 
 def vmi_restriction_cost(spark: SparkSession, folder: str) -> DataFrame:
