@@ -9,9 +9,10 @@ facts let Spark reach exactly the sequential result in parallel:
 * Most outcomes are certain without walking. A claim is *safe* if the plant has room even if every earlier
   claim on it succeeds, and *lost* if the earlier orders that want the plant most already fill it. An order
   whose best remaining claim is safe is settled. Crowded days go through such passes, as plain window
-  functions, until what remains open fits a task. Each pass works only on what the last one left open.
-* No order depends on later ones. Where a pass settles little, as on a long chain of displacements, the next one
-  also walks as much of the head of the queue as fits a task. That bounds the number of passes.
+  functions, until what remains open fits a task. They go on only while each halves the open claims, so all
+  of them together cost no more than twice the first.
+* Where a pass settles less, as when plant after plant fills up, the rest goes to `relay`. That stores the claims once,
+  keeps independent pools of plants apart, and iterates only on a small table of used slots.
 
 Neither a huge day nor a huge plant is ever gathered in one task.
 """
@@ -23,16 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.functions.frames import aggregate, derive, join_skewed, union_all
+from quayside.functions.frames import aggregate, derive, union_all
 from quayside.functions.numbering import count_earlier, cut_into_slices, number_rows
 from quayside.operators.choices import name_routes
+from quayside.operators.relay import settle_by_relay
 from quayside.operators.routing import RoutingTables
 from quayside.runtime import snapshot
 
 # About 100 MB of rows and a fraction of a second of walking.
 MAX_CLAIMS_PER_TASK = 500_000
-# Up to this rank Spark keeps the first rows of each window before the shuffle.
-_HEAD_MARKERS = 1_000
 
 _PLANT = "candidate_plant_code"
 _RANK = "optimized_option_rank"
@@ -126,36 +126,17 @@ def _settle_days(claims: DataFrame, day: list[str], turn: list[str], limit: int)
     """The day, order and rank of every granted claim on days that are too large to walk."""
     # An order whose first choice has no slots at all learns its best claim one pass later, which is still exact.
     claims = cut_into_slices(derive(claims, is_best=f"{_RANK} = 1", is_settled="false"), [*day, _PLANT, *turn])
-    granted, left_open, has_stalled = [], claims.count(), False
-    while left_open:
-        reviewed = _review_plants(claims, day, turn)
-        if has_stalled:
-            reviewed = _walk_heads(snapshot(reviewed), day, turn, limit)
-        claims = snapshot(_review_orders(reviewed, day))
+    granted, left_open, is_halving = [], claims.count(), True
+    while left_open and is_halving:
+        claims = snapshot(_review_orders(_review_plants(claims, day, turn), day))
         granted.append(claims.where("is_settled"))
         open_before, left_open = left_open, _count_crowded_claims(claims.where("NOT is_settled"), day, limit)
-        has_stalled = left_open > open_before / 2
-    granted.append(_walk_days(_review_plants(claims, day, turn), day, turn))
+        is_halving = left_open <= open_before / 2
+    rest = _review_plants(claims, day, turn)
+    granted.append(settle_by_relay(rest, day, turn, limit) if left_open else _walk_days(rest, day, turn))
     return union_all(part.select(*day, "order_id", _RANK) for part in granted)
 
 
-def _walk_heads(claims: DataFrame, day: list[str], turn: list[str], limit: int) -> DataFrame:
-    """Walk each day's first orders, about half of `limit` claims, and leave them only the claim that they win.
-
-    The end of the head is read off a thinned-out queue, which spares sorting the day. Any end gives the same result.
-    """
-    markers = min(limit // 2, _HEAD_MARKERS)
-    stride = max(limit // 2 // _HEAD_MARKERS, 1)
-    own_turn = f"struct({', '.join(turn)})"
-    thinned = claims.where(f"pmod(xxhash64(order_id, {_RANK}), {stride}) = 0")
-    queue = derive(thinned, position=f"row_number() OVER (PARTITION BY {', '.join(day)} ORDER BY {', '.join(turn)})")
-    ends = snapshot(aggregate(queue.where(f"position <= {markers}"), day, last_turn=f"max({own_turn})"))
-
-    placed, is_in_head = join_skewed(claims, ends, day, "left"), f"({own_turn} <= last_turn) IS TRUE"
-    won = _walk_days(placed.where(is_in_head).drop("last_turn"), day, turn)
-    return derive(won, is_safe="true").unionByName(placed.where(f"NOT ({is_in_head})").drop("last_turn"))
-
-
 def _review_plants(claims: DataFrame, day: list[str], turn: list[str]) -> DataFrame:
     """Drop lost claims and mark safe ones. Settled claims leave and take their slot out of later claims' room."""
     counted = count_earlier(

@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from quayside.operators import allocation
+from quayside.functions.frames import aggregate
+from quayside.operators import allocation, relay
 from quayside.operators.allocation import allocate_capacity
 from quayside.runtime import snapshot
 from tests.support.claims import Claim, as_frame, day, greedy, random_claims
@@ -61,6 +62,35 @@ def test_a_hot_product_that_many_plants_stock_takes_few_passes(spark, monkeypatc
     assert review_orders.call_count <= 3
 
 
+@pytest.fixture
+def lines(monkeypatch):
+    """The lines of orders that the relay stores."""
+    stored, line_up = [], relay._line_up
+    monkeypatch.setattr(relay, "_line_up", lambda *arguments: stored.append(line_up(*arguments)) or stored[-1])
+    return stored
+
+
+def test_a_cascade_through_45_plants_stores_its_claims_once(spark, monkeypatch, lines):
+    claims = [Claim(day(0), str(n), rank, f"P{rank}", 20, 1.0) for n in range(45 * 20) for rank in range(1, 46)]
+    review_orders = Mock(wraps=allocation._review_orders)
+    monkeypatch.setattr(allocation, "_review_orders", review_orders)
+
+    assert values(allocate_capacity(snapshot(as_frame(spark, claims)), max_claims_per_task=5_000)) == greedy(claims)
+    assert review_orders.call_count == len(lines) == 1
+    assert max(values(aggregate(lines[0], ["leg"], claims="sum(size(places))"), "claims")) <= (6_000,)
+
+
+def test_independent_pools_are_walked_apart(spark, lines):
+    claims = [
+        Claim(day(0), str(n), rank, f"P{n % 20}-{rank}" if rank < 7 else "HUB", 5 if rank < 7 else 10_000, 1.0)
+        for n in range(20 * 35)
+        for rank in range(1, 8)
+    ]
+    assert values(allocate_capacity(snapshot(as_frame(spark, claims)), max_claims_per_task=600)) == greedy(claims)
+    pools_in_legs = lines[0].selectExpr("leg", "int(order_id) % 20").distinct()
+    assert pools_in_legs.count() < 20 + pools_in_legs.select("leg").distinct().count()
+
+
 @pytest.mark.parametrize("limit", [100, 0])
 def test_priority_goes_before_order_id_and_slots_can_be_scaled(spark, limit):
     claims = as_frame(spark, [Claim(day(0), str(number), 1, "P", 1, 10.0 - number) for number in range(5)])
