@@ -9,6 +9,8 @@ Spark breaks each day's transportation problem into pieces that can be solved ap
    reseats its own orders among the slots that they hold. Hand 0 also gets the free slots and, for every pair of
    plants, the orders that would move between them most cheaply. If any improvement exists then one exists
    among those, so dealing again until hand 0 finds none ends at the optimum.
+4. Hand 0 is bounded too. Where it cannot hold even one order for every pair of plants, joins search the graph of
+   cheapest moves between plants for the improvements that the hands miss, and apply them.
 """
 
 from collections import Counter
@@ -16,10 +18,13 @@ from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions.components import connected_components
+from quayside.functions.cycles import negative_cycles
 from quayside.functions.frames import aggregate, derive, join_skewed, union_all
 from quayside.functions.matching import cheapest_seating
+from quayside.functions.numbering import number_rows
 from quayside.runtime import snapshot
 
 MAX_ORDERS_PER_TASK = 100_000
@@ -33,14 +38,23 @@ _SEAT_COST = f"if(seat = '{_OUTSIDE}', fallback, bids[seat])"
 
 
 def greedy_optimality_gap(
-    orders: DataFrame, choices: DataFrame, placements: DataFrame, *, max_orders_per_task: int = MAX_ORDERS_PER_TASK
+    orders: DataFrame,
+    choices: DataFrame,
+    placements: DataFrame,
+    *,
+    max_orders_per_task: int = MAX_ORDERS_PER_TASK,
+    max_movers_per_task: int = MAX_ORDERS_PER_TASK,
 ) -> DataFrame:
-    """Per order date: the orders and cost of `placements` beside those of the best feasible assignment."""
+    """Per order date: the orders and cost of `placements` beside those of the best feasible assignment.
+
+    A dealt hand holds `max_orders_per_task` at most, and hand 0 `max_movers_per_task`. Neither changes the result.
+    """
+    best = _best_seats(choices, placements, max_orders_per_task, max_movers_per_task)
     dated = orders.select("order_id", "order_date")
     outcomes = [
         dated.join(placements, "order_id", "left").selectExpr("order_date", "optimized_total_cost AS greedy_cost"),
         choices.where("optimized_option_rank = 1").selectExpr("order_date", "true AS has_options"),
-        _best_seats(choices, placements, max_orders_per_task).selectExpr("order_date", f"{_SEAT_COST} AS best_cost"),
+        best.selectExpr("order_date", f"{_SEAT_COST} AS best_cost"),
     ]
     return aggregate(
         union_all(outcomes),
@@ -53,7 +67,7 @@ def greedy_optimality_gap(
     )
 
 
-def _best_seats(choices: DataFrame, placements: DataFrame, limit: int) -> DataFrame:
+def _best_seats(choices: DataFrame, placements: DataFrame, limit: int, mover_limit: int) -> DataFrame:
     """Each order that has a usable plant, with its `bids`, its `fallback` and its `seat` in a best assignment."""
     claims = choices.where("warehouse_daily_order_capacity > 0").selectExpr(
         "order_id",
@@ -80,7 +94,7 @@ def _best_seats(choices: DataFrame, placements: DataFrame, limit: int) -> DataFr
     seated = [bidders.where("place IS NULL"), _reseat(small_groups, their_places)]
     if not crowded.isEmpty():
         start = snapshot(_seat_as_placed(join_skewed(grouped, crowded, ["group"]), placements))
-        seated.append(_deal_until_best(start, places.join(crowded, "group", "left_semi"), limit))
+        seated.append(_deal_until_best(start, places.join(crowded, "group", "left_semi"), limit, mover_limit))
     return union_all(seated)
 
 
@@ -103,32 +117,69 @@ def _bidders(claims: DataFrame, contested: DataFrame) -> DataFrame:
     return derive(bidding, place="array_min(map_keys(bids))", seat=f"'{_OUTSIDE}'")
 
 
-def _deal_until_best(bidders: DataFrame, places: DataFrame, limit: int) -> DataFrame:
+def _deal_until_best(bidders: DataFrame, places: DataFrame, limit: int, mover_limit: int) -> DataFrame:
+    """Every deal but the last seats more orders or lowers the cost, so the dealing ends."""
     for deal in count():
-        movers = derive(_cheapest_movers(bidders, places, min(limit, _MOVERS_PER_PAIR)), hand="0L")
-        hands = derive(
-            bidders.join(movers, "order_id", "left"),
-            hand=f"coalesce(hand, 1 + pmod(xxhash64(order_id, {deal}), hand_count))",
-        )
+        moves = snapshot(_cheapest_moves(bidders, places, min(limit, _MOVERS_PER_PAIR)))
+        shortlisted = bidders.join(aggregate(moves, ["order_id"], depth="min(depth)"), "order_id", "left")
+        shuffled = [F.asc_nulls_last("depth"), F.xxhash64("order_id", F.lit(deal))]
+        deck = snapshot(number_rows(shortlisted, shuffled, ["group"]))
+        hands = derive(deck, hand=f"if(depth IS NOT NULL AND position <= {mover_limit}, 0, 1 + position % hand_count)")
         taken = aggregate(bidders.withColumnRenamed("seat", "place"), ["place"], taken="count(*)")
         free = derive(places.join(taken, "place", "left"), slots="slots - coalesce(taken, 0)")
-        reseated = snapshot(_reseat(hands, free))
-        bidders = reseated.drop("hand", "has_moved")
-        if reseated.where("hand = 0 AND has_moved").isEmpty():
+        reseated = snapshot(_reseat(hands.drop("depth", "position"), free))
+        if not reseated.where("has_moved").isEmpty():
+            bidders = reseated.drop("hand", "has_moved")
+            continue
+
+        unproven = snapshot(deck.where(f"depth = 0 AND position > {mover_limit}").select("group").distinct())
+        if unproven.isEmpty():
+            return bidders
+        graph = (join_skewed(rows, unproven, ["group"], "left_semi") for rows in (moves.where("depth = 0"), free))
+        changes = snapshot(_improving_moves(*graph))
+        if changes.isEmpty():
             return bidders
+        moved = derive(bidders.join(changes, "order_id", "left"), seat="coalesce(target, seat)")
+        bidders = snapshot(moved.drop("target"))
 
 
-def _cheapest_movers(bidders: DataFrame, places: DataFrame, per_pair: int) -> DataFrame:
-    """For each seat and alternative to it, the orders that lose least by moving. A null cost means unassigned."""
+def _cheapest_moves(bidders: DataFrame, places: DataFrame, per_pair: int) -> DataFrame:
+    """For each seat and alternative to it, the orders that lose least by moving. A null cost means unassigned.
+
+    The loss is first in orders left unassigned (`major`), then in cost (`minor`). `depth` runs from 0 for a pair's
+    cheapest move towards 1 for the last that is listed.
+    """
     alternatives = f"explode(map_concat(bids, map('{_OUTSIDE}', fallback))) AS (target, new_cost)"
-    moves = bidders.selectExpr("group", "order_id", "seat", f"{_SEAT_COST} AS old_cost", alternatives)
-    loss = "int(new_cost IS NULL) - int(old_cost IS NULL), coalesce(new_cost, 0) - coalesce(old_cost, 0), order_id"
-    rank = f"row_number() OVER (PARTITION BY group, seat, target ORDER BY {loss})"
-    ranked = derive(moves.where("target != seat"), rank=rank)
+    moves = derive(
+        bidders.selectExpr("group", "order_id", "seat", f"{_SEAT_COST} AS old_cost", alternatives),
+        major="bigint(new_cost IS NULL) - bigint(old_cost IS NULL)",
+        minor="coalesce(new_cost, 0) - coalesce(old_cost, 0)",
+    ).where("target != seat")
+    ranked = derive(moves, rank="row_number() OVER (PARTITION BY group, seat, target ORDER BY major, minor, order_id)")
     # A place cannot take more orders than it has slots. Twice as many allow for those that go elsewhere.
     quotas = places.selectExpr("place AS target", "2L * slots AS quota")
-    shortlisted = join_skewed(ranked.where(f"rank <= {per_pair}"), quotas, ["target"], "left")
-    return shortlisted.where("quota IS NULL OR rank <= quota").select("order_id").distinct()
+    listed = join_skewed(ranked.where(f"rank <= {per_pair}"), quotas, ["target"], "left")
+    return derive(listed, depth=f"(rank - 1) / least(quota, {per_pair})").where("depth < 1")
+
+
+def _improving_moves(moves: DataFrame, free: DataFrame) -> DataFrame:
+    """The `order_id` and `target` of moves that together improve each group that can be improved."""
+    # A chain of moves may start at any place and end at one with a free slot. Links from and to the outside, which
+    # move nobody, close it to a cycle. Each move is charged a trifle, so that rounding never looks like a gain.
+    charged = "minor + 2e-9 * (1 + abs(minor))"
+    edges = [
+        moves.selectExpr("group", "seat AS source", "target", "order_id", "major", f"{charged} AS minor"),
+        free.selectExpr("group", f"'{_OUTSIDE}' AS source", "place AS target"),
+        free.where("slots > 0").selectExpr("group", "place AS source", f"'{_OUTSIDE}' AS target"),
+    ]
+    cycles = negative_cycles(union_all(edges).fillna(0, ["major", "minor"]))
+
+    # Of cycles that share a place or an order, only the best is applied.
+    needs = f"explode(array_remove(array_compact(concat(path.source, path.order_id)), '{_OUTSIDE}')) AS need"
+    wishes = cycles.selectExpr("struct(weight, path) AS cycle", needs)
+    compared = join_skewed(wishes, aggregate(wishes, ["need"], winner="min(cycle)"), ["need"])
+    winners = aggregate(compared, ["cycle"], has_won="bool_and(cycle = winner)").where("has_won")
+    return winners.selectExpr("inline(cycle.path)").where("order_id IS NOT NULL").select("order_id", "target")
 
 
 def _reseat(hands: DataFrame, free_slots: DataFrame) -> DataFrame:

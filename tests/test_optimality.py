@@ -8,10 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.functions.matching import cheapest_seating
+from quayside.operators import optimality
 from quayside.operators.optimality import greedy_optimality_gap
 from quayside.queries import planning, sql
 from quayside.runtime import snapshot
-from tests.support.claims import as_frame, greedy, random_claims
+from tests.support.claims import Claim, as_frame, day, greedy, random_claims
 from tests.support.compare import assert_same, run_sql, values
 
 COST = st.integers(-5, 9)
@@ -60,6 +61,27 @@ def test_best_assignment_equals_brute_force(spark, limit):
     assert values(days, "order_date", "best_orders", "best_total_cost") == expected
 
 
+def test_no_hand_exceeds_its_limit_even_if_hand_0_cannot_hold_every_pair(spark, monkeypatch):
+    reseat, largest = optimality._reseat, []
+
+    def measure_and_reseat(hands, free_slots):
+        if "hand_count" in hands.columns:
+            largest.append(max(values(hands.groupBy("group", "hand").count(), "count")))
+        return reseat(hands, free_slots)
+
+    monkeypatch.setattr(optimality, "_reseat", measure_and_reseat)
+    claims = random_claims(seed=4, days=25, orders=7, plants=5, most_slots=1)
+    # Only a chain of three moves seats all of these orders.
+    claims += [Claim(day(25), f"c{n}", rank, f"P{n + rank}", 1, rank / 10) for n in range(3) for rank in (1, 2)]
+    claims += [Claim(day(25), "last", 1, "P1", 1, 0.1)]
+    expected = [
+        (date, *best_by_trying_all(list(own))) for date, own in groupby(sorted(claims), lambda claim: claim.order_date)
+    ]
+    days = gap(spark, claims, max_orders_per_task=2, max_movers_per_task=1)
+    assert values(days, "order_date", "best_orders", "best_total_cost") == expected
+    assert max(largest) <= (2,)
+
+
 def test_dealing_a_large_group_reaches_the_same_optimum(spark):
     claims = random_claims(seed=5, days=3, orders=1_500, plants=6, most_slots=200)
     assert_same(gap(spark, claims, max_orders_per_task=20), gap(spark, claims))
