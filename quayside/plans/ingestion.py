@@ -11,7 +11,7 @@ from quayside.plans.findings import report
 from quayside.runtime import snapshot
 from quayside.schemas import ORDER_LIST, SHEETS, Sheet
 from quayside.sources import csv_exports, landing, workbooks
-from quayside.sources.headers import OK, stamp_lineage
+from quayside.sources.headers import OK, apply_header_contract, stamp_lineage
 from quayside.sources.inputs import BronzeTables
 from quayside.sources.warehouse import Warehouse
 
@@ -44,14 +44,41 @@ def load_workbooks(folder: str, warehouse: Warehouse, *, strict: bool = False) -
     )
 
 
-def load_csv_exports(folder: str, warehouse: Warehouse, sheet: Sheet = ORDER_LIST, *, strict: bool = False) -> int:
-    """Replace one bronze table with the CSV files below `folder`, under the same rules as for workbooks."""
-    audit = snapshot(csv_exports.header_audit(warehouse.spark, folder, sheet))
-    report(warehouse, {f"rejected_{sheet.table}_exports": audit.where(f"status != '{OK}'")}, stop=strict)
-    rows = csv_exports.table_rows(folder, sheet, audit)
+def load_csv_exports(
+    folder: str,
+    warehouse: Warehouse,
+    sheet: Sheet = ORDER_LIST,
+    *,
+    strict: bool = False,
+    part_bytes: int = csv_exports.PART_BYTES,
+) -> int:
+    """Replace one bronze table with the CSV files below `folder`.
+
+    Whatever is not loaded is recorded with a reason: a file that is empty, damaged or has another header, and a row
+    with too few or too many cells. In strict mode either stops the load.
+    """
+    parts = snapshot(csv_exports.survey_parts(warehouse.spark, folder, part_bytes))
+    audit = snapshot(csv_exports.file_audit(parts, sheet))
+    records = snapshot(csv_exports.table_rows(parts, audit, sheet))
+    ragged = records.where("ragged_record IS NOT NULL")
+    findings = {
+        f"rejected_{sheet.table}_exports": audit.where(f"status != '{OK}'"),
+        f"rejected_{sheet.table}_export_rows": ragged.selectExpr(
+            "source_file_path", "'WRONG_CELL_COUNT' AS status", "ragged_record AS record"
+        ),
+    }
+    report(warehouse, findings, stop=strict)
+    rows = records.where("ragged_record IS NULL").drop("ragged_record")
     return warehouse.overwrite(f"bronze.{sheet.table}", stamp_lineage(rows, datetime.datetime.now(datetime.UTC)))
 
 
+def load_extracts(folder: str, warehouse: Warehouse, sheet: Sheet = ORDER_LIST, file_format: str = "parquet") -> int:
+    """Replace one bronze table with Parquet or ORC files whose columns are the sheet's headers, in order."""
+    raw = apply_header_contract(warehouse.spark.read.load(folder, file_format, mergeSchema=True), sheet)
+    cells = raw.selectExpr(*(f"string({column}) AS {column}" for column in raw.columns))
+    return warehouse.overwrite(f"bronze.{sheet.table}", stamp_lineage(cells, datetime.datetime.now(datetime.UTC)))
+
+
 def stored_bronze(warehouse: Warehouse) -> BronzeTables:
     """The warehouse's own bronze tables, as the input of a refresh."""
     return BronzeTables(lambda table: warehouse.read(f"bronze.{table}"))

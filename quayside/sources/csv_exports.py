@@ -1,72 +1,105 @@
 """Reading exports that are too large for a workbook: UTF-8 CSV files (RFC 4180) with a header line.
 
-An unquoted empty field is null and a quoted one is empty text. Fields may hold line breaks, so Spark cannot
-split a file; an export should come as many files.
+Lines may end in LF, CRLF or CR, and blank ones are skipped. An unquoted empty field is null and a quoted one is empty
+text. Spark's own reader can neither split a file whose fields hold line breaks nor tell that a quote was never closed.
+So files are cut into parts here: one pass checks the parts and counts their quotes, and a second reads them.
 """
 
-import csv
-import io
-import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quayside.functions.frames import derive, union_all
+from quayside.functions.frames import aggregate, derive
 from quayside.schemas import Sheet
-from quayside.sources import files
+from quayside.sources import csv_parts, files
 from quayside.sources.headers import HEADER_MISMATCH, OK, expected_headers, first_mismatch
 
-_PATH = "_metadata.file_path AS source_file_path"
-
-
-def header_audit(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
-    """Per file below `folder`: whether its header is the sheet's. Only the start of each file is read."""
-    paths = _reader(spark).format("binaryFile").load(folder).selectExpr(_PATH)
-    headers = paths.mapInArrow(_with_headers, "source_file_path string, actual_headers array<string>, is_crlf boolean")
-    checked = derive(headers, first_mismatch_position=first_mismatch("actual_headers", expected_headers(sheet)))
-    return derive(checked, status=f"if(first_mismatch_position IS NULL, '{OK}', '{HEADER_MISMATCH}')")
-
-
-def table_rows(folder: str, sheet: Sheet, audit: DataFrame) -> DataFrame:
-    """The rows of the files that passed the audit, as uncleaned text under the bronze column names."""
-    accepted = audit.where(f"status = '{OK}'")
-
-    def read(is_crlf: bool) -> DataFrame:
-        rows = _reader(audit.sparkSession).csv(
-            folder,
-            schema=", ".join(f"{column} string" for column in sheet.bronze_columns),
-            header=True,
-            multiLine=True,
-            escape='"',
-            # Left to detect the line ending, Spark also rewrites the line breaks inside cells.
-            lineSep="\r\n" if is_crlf else "\n",
-            # Spark takes any field equal to this marker for null. Its default, empty text, would swallow "" too.
-            nullValue=uuid.uuid4().hex,
-        )
-        located = rows.selectExpr("*", _PATH)
-        wanted = accepted.where(f"is_crlf = {is_crlf}")
-        return located.join(wanted, "source_file_path", "left_semi").select(*located.columns)
-
-    line_endings = [row.is_crlf for row in accepted.select("is_crlf").distinct().collect()]
-    return union_all(map(read, line_endings or [False]))
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("recursiveFileLookup", True)
-
-
-def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+PART_BYTES = 128 << 20
+
+_PARTS = pa.schema(
+    {
+        "source_file_path": pa.string(),
+        "size_bytes": pa.int64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "actual_headers": pa.list_(pa.string()),
+        "quotes": pa.int64(),
+        "is_misquoted": pa.list_(pa.bool_()),
+        "is_utf8": pa.bool_(),
+        "is_readable": pa.bool_(),
+    }
+)
+
+
+def survey_parts(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """One row for each part of each file below `folder`, with all that `file_audit` and `table_rows` need of it."""
+    is_compressed = " OR ".join(f"endswith(path, '{ending}')" for ending in csv_parts.COMPRESSED)
+    listed = derive(files.list_tree(spark, folder), last=f"if({is_compressed}, 0, greatest(size_bytes - 1, 0))")
+    parts = derive(listed, start=f"explode(sequence(0L, last, {part_bytes}L))").selectExpr(
+        "path AS source_file_path",
+        "size_bytes",
+        "start",
+        f"if(start + {part_bytes} <= last, start + {part_bytes}, NULL) AS end",
+    )
+    surveyed = _spread(parts).mapInArrow(_survey, from_arrow_schema(_PARTS))
+    return derive(surveyed, earlier_quotes="sum(quotes) OVER (PARTITION BY source_file_path ORDER BY start) - quotes")
+
+
+def file_audit(parts: DataFrame, sheet: Sheet) -> DataFrame:
+    """Per file: whether it can be loaded as the sheet, or why it is set aside whole."""
+    whole = aggregate(
+        parts,
+        ["source_file_path", "size_bytes"],
+        actual_headers="max(actual_headers)",
+        is_readable="bool_and(is_readable)",
+        is_utf8="bool_and(is_utf8)",
+        is_misquoted="bool_or(is_misquoted[int(earlier_quotes % 2)]) OR sum(quotes) % 2 = 1",
+    )
+    status = f"""
+        CASE WHEN size_bytes = 0 THEN 'EMPTY_FILE'
+             WHEN NOT is_readable OR actual_headers IS NULL THEN 'UNREADABLE'
+             WHEN first_mismatch_position IS NOT NULL THEN '{HEADER_MISMATCH}'
+             WHEN NOT is_utf8 THEN 'NOT_UTF8'
+             WHEN is_misquoted THEN 'BROKEN_QUOTES'
+             ELSE '{OK}' END
+    """
+    checked = derive(whole, first_mismatch_position=first_mismatch("actual_headers", expected_headers(sheet)))
+    return checked.selectExpr("source_file_path", f"{status} AS status", "actual_headers", "first_mismatch_position")
+
+
+def table_rows(parts: DataFrame, audit: DataFrame, sheet: Sheet) -> DataFrame:
+    """Every record of the files that passed the audit, as uncleaned text under the bronze column names.
+
+    A record with too few or too many cells has none of them, but its whole text in `ragged_record`.
+    """
+    columns = sheet.bronze_columns
+    schema = pa.schema(dict.fromkeys([*columns, "ragged_record", "source_file_path"], pa.string()))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, *extent in (part.values() for batch in batches for part in batch.to_pylist()):
+            for cells, ragged in csv_parts.read_records(path, *extent, columns):
+                kinds = [cells, pa.table({"ragged_record": pa.array(ragged, pa.string())})]
+                rows = pa.concat_tables(kinds, promote_options="default")
+                yield from rows.append_column("source_file_path", pa.repeat(path, len(rows))).to_batches()
+
+    accepted = parts.join(audit.where(f"status = '{OK}'"), "source_file_path", "left_semi")
+    extents = _spread(accepted.select("source_file_path", "start", "end", "earlier_quotes"))
+    return extents.mapInArrow(read, from_arrow_schema(schema))
+
+
+def _spread(parts: DataFrame) -> DataFrame:
+    """A part is a tiny row that stands for much work, so its partitions must not be merged by size."""
+    tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parts.repartition(tasks, "source_file_path", "start")
+
+
+def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines = [_first_line(unquote(uri)) for uri in batch["source_file_path"].to_pylist()]
-        headers = pa.array([next(csv.reader([line])) for line in lines], pa.list_(pa.string()))
-        is_crlf = pa.array([line.endswith("\r\n") for line in lines])
-        yield batch.append_column("actual_headers", headers).append_column("is_crlf", is_crlf)
-
-
-def _first_line(location: str) -> str:
-    """No expected header holds a line break, so the first line decides, even if it is cut off."""
-    filesystem, path = files.in_task(location)
-    with io.TextIOWrapper(filesystem.open_input_stream(path), "utf-8-sig", "replace", newline="") as text:
-        return text.readline(csv.field_size_limit())
+        parts = batch.to_pylist()
+        for part in parts:
+            path, start = part["source_file_path"], part["start"]
+            part |= csv_parts.survey(path, start, part["end"])
+            part["actual_headers"] = None if start else csv_parts.read_header(path)
+        yield pa.RecordBatch.from_pylist(parts, _PARTS)

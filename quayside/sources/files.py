@@ -3,14 +3,25 @@
 The application goes through Hadoop, so it sees what Spark sees. Tasks have no JVM and go through Arrow.
 """
 
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
+import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# By default a file stream skips what is a week older than the newest file that it has seen.
+ANY_AGE = "365000d"
+
+_ENTRIES = "path string, size_bytes long"
+_ENTRIES_PER_BATCH = 10_000
+
 
 def _hadoop(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -28,13 +39,20 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the visible folders in one that holds only a few."""
+    filesystem, path = _hadoop(spark, location)
+    names = (entry.getPath().getName() for entry in filesystem.listStatus(path) if entry.isDirectory())
+    return sorted(filter(_is_visible, names))
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     filesystem, path = _hadoop(spark, location)
     filesystem.mkdirs(path)
 
 
-class TemporaryFolder:
-    """A new folder that goes away with the application at the latest. One that is already there is refused."""
+class NewFolder:
+    """A folder that is made here, and may therefore be removed again. One that is already there is refused."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
@@ -42,10 +60,20 @@ class TemporaryFolder:
         if self._filesystem.exists(self._path):
             raise FileExistsError(location)
         self._filesystem.mkdirs(self._path)
-        self._filesystem.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._filesystem.delete(self._path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that goes away with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        super().remove()
         self._filesystem.cancelDeleteOnExit(self._path)
 
 
@@ -59,6 +87,15 @@ def write_note(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def add_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all. One that is already there is refused."""
+    unfinished = f"{location}.{uuid.uuid4().hex}"
+    write_note(spark, unfinished, text)
+    filesystem, path = _hadoop(spark, location)
+    if filesystem.exists(path) or not filesystem.rename(_hadoop(spark, unfinished)[1], path):
+        raise FileExistsError(location)
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The text of a small file; empty if there is no such file."""
     filesystem, path = _hadoop(spark, location)
@@ -75,3 +112,35 @@ def in_task(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and path for a `qualified` location."""
     scheme, _, rest = location.partition(":")
     return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def list_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and `size_bytes` of every visible file below a folder, with the empty ones that Spark's readers skip.
+
+    One task lists the folder itself. Its entries are then dealt out, and many tasks list the subfolders.
+    """
+    root = spark.sql("SELECT :folder AS path, bigint(NULL) AS size_bytes", {"folder": qualified(spark, folder)})
+    entries = root.mapInArrow(partial(_open_folders, False), _ENTRIES)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return entries.repartition(tasks, "path").mapInArrow(partial(_open_folders, True), _ENTRIES)
+
+
+def _open_folders(deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, which has no size, by its entries."""
+
+    def entries(path: str, size_bytes: int | None, may_open: bool = True) -> Iterator[dict]:
+        if size_bytes is not None or not may_open:
+            yield {"path": path, "size_bytes": size_bytes}
+            return
+        filesystem, folder = in_task(path)
+        for entry in filesystem.get_file_info(pyarrow.fs.FileSelector(folder)):
+            if _is_visible(entry.base_name):
+                yield from entries(f"{path}/{entry.base_name}", entry.size if entry.is_file else None, deep)
+
+    for batch in batches:
+        for page in batched((entry for row in batch.to_pylist() for entry in entries(**row)), _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(page, batch.schema)
+
+
+def _is_visible(name: str) -> bool:
+    return not (name.startswith((".", "_")) or name.endswith("._COPYING_"))

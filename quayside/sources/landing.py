@@ -1,12 +1,14 @@
-"""The landing folder: delivered files kept byte for byte, and checked against what was announced."""
+"""The landing folder: delivered files kept byte for byte, and checked against what was announced.
+
+Files are spread over 4,096 subfolders by a hash of their names, so that many tasks can list and read them.
+"""
 
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
-from itertools import batched
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,18 @@ _ESCAPE = "%(?:[01][0-9A-F]|2[5EF]|3A|5[CF])"
 _NEEDS_ESCAPE = re.compile(rf"[\x00-\x1f/\\:]|^[._]|(?<=\._COPYING)_\Z|(?={_ESCAPE})%")
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_LISTING_BATCH = 10_000
+_BYTES_PER_BATCH = 16 << 20
+_WATCHED_FOLDER = "watched_folder"
 
 
 def _stored_name(file_name: str) -> str:
     return _NEEDS_ESCAPE.sub(lambda match: f"%{ord(match[0]):02X}", file_name)
 
 
+def _subfolder(file_name: str) -> str:
+    return f"{zlib.crc32(file_name.encode()) % 4096:03x}"
+
+
 def _delivered_name(stored_name: Column) -> Column:
     """The inverse of `_stored_name`. Other percent signs and all plus signs are kept from being decoded."""
     literal_percents = F.regexp_replace(stored_name, f"(?!{_ESCAPE})%", "%25")
@@ -47,41 +54,57 @@ def land_files(deliveries: DataFrame, folder: str) -> int:
         filesystem, root = files.in_task(folder)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                hidden = f"{root}/.landing-{uuid.uuid4().hex}"
+                subfolder = f"{root}/{_subfolder(name)}"
+                filesystem.create_dir(subfolder)
+                hidden = f"{subfolder}/.landing-{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(hidden) as target:
                     target.write(content.as_buffer())
-                filesystem.move(hidden, f"{root}/{_stored_name(name)}")
+                filesystem.move(hidden, f"{subfolder}/{_stored_name(name)}")
             yield batch.select(["file_name"])
 
     return deliveries.select("file_name", "file_bytes").mapInArrow(write, "file_name string").count()
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, path and size of every file in the folder, including the empty ones that Spark's readers skip."""
-    folder = files.qualified(spark, folder)
+    """Name, path and size of every file below the folder, including the empty ones that Spark's readers skip."""
+    return files.list_tree(spark, folder).select(*_identity(F.col("path")), "size_bytes")
 
-    def entries(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = files.in_task(folder)
-        listing = filesystem.get_file_info(pyarrow.fs.FileSelector(root))
-        visible = (entry for entry in listing if entry.is_file and not entry.base_name.startswith((".", "_")))
-        for page in batched(visible, _LISTING_BATCH):
-            yield pa.RecordBatch.from_pylist([{"name": entry.base_name, "size_bytes": entry.size} for entry in page])
 
-    listed = spark.range(1, numPartitions=1).mapInArrow(entries, "name string, size_bytes long")
-    return listed.select(*_identity(F.concat(F.lit(f"{folder}/"), "name")), "size_bytes")
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below the folder as `file_name`, `source_file_path` and `file_bytes`, read where it is listed."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for location in (location for batch in batches for location in batch["path"].to_pylist()):
+            filesystem, path = files.in_task(location)
+            with filesystem.open_input_file(path) as source:
+                held.append({"path": location, "content": source.read()})
+            if (size := size + len(held[-1]["content"])) >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(held)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
 
+    return _as_deliveries(files.list_tree(spark, folder).mapInArrow(read, "path string, content binary"))
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in the folder as `file_name`, `source_file_path` and `file_bytes`."""
-    filled = _as_deliveries(spark.read.format("binaryFile").load(folder))
-    empty = list_files(spark, folder).where("size_bytes = 0")
-    return filled.unionByName(empty.selectExpr("file_name", "source_file_path", "X'' AS file_bytes"))
 
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000, **options) -> DataFrame:
+    """`read_files` as a stream of the files that appear, however old. `options` go to Spark's file source.
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`read_files` as a stream of the files that appear in the folder. Empty files pass unnoticed."""
+    An empty file starts a batch but has no row in it. A job gets those from `empty_files_behind`.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_deliveries(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
+    settings = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": files.ANY_AGE, "recursiveFileLookup": True}
+    stream = _as_deliveries(reader.options(**settings | options).load(folder))
+    return stream.withMetadata("file_name", {_WATCHED_FOLDER: folder})
+
+
+def empty_files_behind(stream: DataFrame) -> DataFrame | None:
+    """If the stream comes from `watch_files`: the deliveries in its folder that are empty whenever this is read."""
+    if not (folder := stream.schema["file_name"].metadata.get(_WATCHED_FOLDER)):
+        return None
+    empty = list_files(stream.sparkSession, folder).where("size_bytes = 0")
+    return empty.selectExpr("file_name", "source_file_path", "X'' AS file_bytes")
 
 
 def _as_deliveries(binary_files: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """Loading CSV exports. The odd cells and wrong headers are made up for the tests."""
 
 import gzip
+from unittest.mock import patch
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quayside.errors import DataQualityError
 from quayside.plans.ingestion import load_csv_exports
 from quayside.schemas import VMI_CUSTOMERS
+from quayside.sources import csv_parts
 from tests.support.compare import values
 
 HEADER = "Plant Code,Customers"
@@ -18,14 +22,14 @@ def field(cell):
     return "" if cell is None else '"' + cell.replace('"', '""') + '"'
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"], ids=["LF", "CRLF", "CR"])
 def test_cells_survive_unchanged(warehouse, tmp_path, line_end):
     exports = tmp_path / "exports"
     exports.mkdir()
     lines = [HEADER, *(f"{field(cell)},{field(cell)}" for cell in CELLS), "#bare, bare\\ ", ""]
     (exports / "all.csv").write_bytes(line_end.join(lines).encode())
 
-    load_csv_exports(str(exports), warehouse, VMI_CUSTOMERS)
+    load_csv_exports(str(exports), warehouse, VMI_CUSTOMERS, strict=True, part_bytes=30_000)
     loaded = values(warehouse.read("bronze.vmi_customers"), "plant_code", "customer")
     assert sorted(loaded, key=repr) == sorted([*zip(CELLS, CELLS), ("#bare", " bare\\ ")], key=repr)
 
@@ -47,3 +51,52 @@ def test_files_with_another_header_are_set_aside_whole(warehouse, tmp_path):
     assert warehouse.read("bronze.vmi_customers").schema == VMI_CUSTOMERS.bronze_schema
     assert values(warehouse.read("bronze.vmi_customers"), "plant_code") == [("A",), ("B",), ("C",)]
     assert values(warehouse.read("quality.rejected_vmi_customers_exports"), "first_mismatch_position") == [(1,), (3,)]
+
+
+def test_whatever_is_not_loaded_is_recorded_with_a_reason(warehouse, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "ragged.csv").write_text(f'{HEADER}\nA,1\nB\n\nC,"2\n",surplus\nD,3\n')
+    with pytest.raises(DataQualityError, match="export_rows"):
+        load_csv_exports(str(exports), warehouse, VMI_CUSTOMERS, strict=True)
+
+    damaged = {
+        "empty.csv": (b"", "EMPTY_FILE"),
+        "unclosed.csv": (f'{HEADER}\nE,"4\nF,5\n'.encode(), "BROKEN_QUOTES"),
+        "closed-by-another.csv": (f'{HEADER}\nE,"4\nF,"5\n'.encode(), "BROKEN_QUOTES"),
+        "latin.csv": (f"{HEADER}\nG,é\n".encode("latin-1"), "NOT_UTF8"),
+        "cut.csv.gz": (gzip.compress(f"{HEADER}\nH,6\n".encode())[:-12], "UNREADABLE"),
+    }
+    for name, (content, _) in damaged.items():
+        (exports / name).write_bytes(content)
+    load_csv_exports(str(exports), warehouse, VMI_CUSTOMERS, part_bytes=7)
+    assert values(warehouse.read("bronze.vmi_customers"), "plant_code", "customer") == [("A", "1"), ("D", "3")]
+    ragged = warehouse.read("quality.rejected_vmi_customers_export_rows")
+    assert values(ragged, "record") == [("B",), ('C,"2\n",surplus',)]
+    rejected = values(warehouse.read("quality.rejected_vmi_customers_exports"), "source_file_path", "status")
+    assert {path.rpartition("/")[2]: why for path, why in rejected} == {name: why for name, (_, why) in damaged.items()}
+
+
+CELL = st.none() | st.text('a",\r\n倉\ufeff', max_size=4)
+
+
+@settings(deadline=None, max_examples=200, database=None)
+@given(
+    rows=st.lists(st.tuples(CELL, CELL), max_size=5),
+    line_end=st.sampled_from(["\n", "\r\n", "\r"]),
+    part_bytes=st.integers(4, 30),
+    block_bytes=st.integers(4, 30),
+)
+def test_parts_add_up_to_the_file_wherever_it_is_cut(tmp_path_factory, rows, line_end, part_bytes, block_bytes):
+    path = tmp_path_factory.getbasetemp() / "cut.csv"
+    size = path.write_bytes(line_end.join([HEADER, *(",".join(map(field, row)) for row in rows)]).encode("utf-8-sig"))
+    read, quotes = [], 0
+    with patch.object(csv_parts, "_BLOCK_BYTES", block_bytes):
+        for start in range(0, size, part_bytes):
+            part = (f"file:{path}", start, start + part_bytes if start + part_bytes < size else None)
+            found = csv_parts.survey(*part)
+            assert found["is_utf8"] and not found["is_misquoted"][quotes % 2]
+            for cells, ragged in csv_parts.read_records(*part, quotes, ["a", "b"]):
+                read += [tuple(row.values()) for row in cells.to_pylist()] + ragged
+            quotes += found["quotes"]
+    assert read == rows

@@ -11,11 +11,10 @@ from quayside.plans import catalog, ingestion
 from quayside.queries import ingestion as queries
 from quayside.schemas import SHEETS, WH_CAPACITIES
 from quayside.sources import landing, workbooks
-from quayside.sources.headers import apply_header_contract, stamp_lineage
 from quayside.sources.inputs import ANNOUNCEMENT_SCHEMA
 from quayside.sources.xlsx import read_workbook
 from tests.support.compare import values
-from tests.support.tables import at, awkward_rows
+from tests.support.tables import awkward_rows
 from tests.support.workbooks import deliveries, sheet_grids, workbook
 
 GOOD = workbook(sheet_grids())
@@ -90,8 +89,10 @@ def test_files_land_byte_for_byte_under_any_name_and_a_rerun_adds_none(spark, tm
     for _ in range(2):
         assert landing.land_files(deliveries(spark, files), str(folder)) == len(files)
 
-    assert len(list(folder.iterdir())) == len(files)
-    assert all((folder / name).read_bytes() == files[name] for name in plain)
+    landed = {path.name: path.read_bytes() for path in folder.glob("*/*")}
+    assert len(landed) == len(files) and len(list(folder.iterdir())) > len(files) / 2
+    assert all(landed[name] == files[name] for name in plain)
+    assert landing.list_files(spark, str(folder)).selectExpr("spark_partition_id()").distinct().count() > 1
     assert values(landing.read_files(spark, str(folder)), "file_name", "file_bytes") == sorted(files.items())
 
 
@@ -153,11 +154,14 @@ def test_sample_deliveries_are_all_accounted_for(spark, data_dir):
     assert sheets and loaded == {sheet.table: sheets.count(sheet.name) for sheet in SHEETS}
 
 
-def test_tables_from_other_formats_pass_the_same_header_check(spark, tmp_path):
-    spark.createDataFrame([("A", "3")], WH_CAPACITIES.headers).write.parquet(str(tmp_path), mode="append")
-    raw = spark.read.parquet(str(tmp_path))
-    bronze = stamp_lineage(apply_header_contract(raw, WH_CAPACITIES), at(0))
-    assert bronze.columns == WH_CAPACITIES.bronze_schema.names
+def test_tables_from_other_formats_pass_the_same_header_check(spark, warehouse, tmp_path):
+    extracts = str(tmp_path / "extracts")
+    spark.createDataFrame([("A", 3)], WH_CAPACITIES.headers).write.parquet(extracts)
+    ingestion.load_extracts(extracts, warehouse, WH_CAPACITIES)
+    bronze = warehouse.read("bronze.wh_capacities")
+    assert bronze.schema == WH_CAPACITIES.bronze_schema
     assert bronze.first().source_file_path.endswith(".parquet")
+
+    spark.createDataFrame([("B", 4)], ["Plant ID", "Daily Capacity"]).write.parquet(extracts, mode="append")
     with pytest.raises(ColumnMismatchError):
-        apply_header_contract(raw.toDF("Plant ID", "Daily Capacity"), WH_CAPACITIES)
+        ingestion.load_extracts(extracts, warehouse, WH_CAPACITIES)
