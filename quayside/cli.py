@@ -10,9 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import queries
-from quayside.errors import ColumnMismatchError, DataQualityError, MissingTableError
-from quayside.operators.routing import prepare_routing
-from quayside.plans import incremental, ingestion, refresh
+from quayside.errors import ColumnMismatchError, DataQualityError, MissingTableError, NetworkChangedError
+from quayside.plans import incremental, ingestion, refresh, reports
 from quayside.plans.model import LiveModel
 from quayside.session import build_session
 from quayside.sources.inputs import read_announcements, read_bronze, read_deliveries
@@ -28,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("quayside").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (ColumnMismatchError, DataQualityError, MissingTableError) as error:
+    except (ColumnMismatchError, DataQualityError, MissingTableError, NetworkChangedError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -53,18 +52,27 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--bronze", help="folder of the seven <table>.parquet inputs; default: the warehouse's own")
     extent = rebuild.add_mutually_exclusive_group()
     extent.add_argument("--resume", action="store_true", help="keep the stages that a stopped run finished")
-    extent.add_argument("--stage", choices=refresh.STAGE_NAMES, help="run only this stage")
+    extent.add_argument("--stage", choices=refresh.STAGE_NAMES, help="run only this stage; `views` publishes")
 
     deliver = command("deliver", _deliver, stores, checks)
     deliver.add_argument("folder", help="holds landing_files.parquet and expected_files.parquet")
     command("load-workbooks", _load_workbooks, stores, checks).add_argument("folder", help="holds xlsx files")
     command("load-csv", _load_csv, stores, checks).add_argument("folder", help="holds CSV files, at any depth")
+    command("load-parquet", _load_parquet, stores).add_argument("folder", help="holds orders under the sheet's headers")
     command("merge", _merge, stores).add_argument("folder", help="holds the new orders and the unchanged network")
+    command("merge-network", _merge_network, stores).add_argument("folder", help="holds new rows of the network tables")
+    command("old-runs", _old_runs, stores)
 
     command("list", _list)
     report = command("report", _report)
     report.add_argument("query", choices=sorted(_queries()), metavar="QUERY", help="a name that `list` shows")
-    report.add_argument("folder", help="holds the input tables as <table>.parquet")
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("folder", nargs="?", help="holds the input tables as <table>.parquet")
+    source.add_argument("--warehouse", help=f"answer from its stored tables; for {', '.join(reports.REPORTS)}")
+    report.add_argument("--name", help="prefix of the warehouse's catalog databases")
+    report.add_argument("--limit", type=int, help="with --warehouse: the rows of a top list")
+    report.add_argument("--port", help="with --warehouse: the destination to drill into")
+    report.add_argument("--watched", nargs="+", metavar="PLANT", help="with --warehouse: the plants to mark")
     report.add_argument("--output", help="new folder to write the result to as Parquet; default: print its first rows")
     return parser
 
@@ -96,11 +104,27 @@ def _load_csv(args: argparse.Namespace) -> None:
     ingestion.load_csv_exports(args.folder, _warehouse(args), strict=args.strict)
 
 
+def _load_parquet(args: argparse.Namespace) -> None:
+    """Replace the bronze orders with the Parquet extracts of a folder."""
+    ingestion.load_extracts(args.folder, _warehouse(args))
+
+
 def _merge(args: argparse.Namespace) -> None:
     """Merge new and corrected orders into the daily tables, and reassign only the dates that they touch."""
     model, warehouse = LiveModel.over(_session(), args.folder), _warehouse(args)
     job = incremental.merge_orders if incremental.is_loaded(warehouse) else incremental.load_orders
-    job(model.silver_orders, prepare_routing(model.network), warehouse)
+    job(model.silver_orders, model.network, warehouse)
+
+
+def _merge_network(args: argparse.Namespace) -> None:
+    """Merge new tariffs, links, costs and capacities into the daily tables, and reassign all orders if they matter."""
+    incremental.merge_network(read_bronze(_session(), args.folder), _warehouse(args))
+
+
+def _old_runs(args: argparse.Namespace) -> None:
+    """List the folders of runs that serve no published table."""
+    for folder in _warehouse(args).unpublished_runs():
+        print(folder)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -110,8 +134,12 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _report(args: argparse.Namespace) -> None:
-    """Compute one result straight from the input tables."""
-    result = _queries()[args.query](_session(), args.folder)
+    """Compute one result, straight from the input tables or from those that a refresh published."""
+    parameters = {name: value for name in ("limit", "port", "watched") if (value := getattr(args, name)) is not None}
+    if args.warehouse:
+        result = reports.stored_report(args.query, _warehouse(args), **parameters)
+    else:
+        result = _queries()[args.query](_session(), args.folder, **parameters)
     if args.output:
         result.write.parquet(args.output)
     else:

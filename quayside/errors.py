@@ -17,3 +17,7 @@ class ColumnMismatchError(ValueError):
 
 class MissingTableError(LookupError):
     """A table that a job needs was never stored, or was stored only in part."""
+
+
+class NetworkChangedError(ValueError):
+    """Orders came with another network than the one on which the stored assignment was priced."""

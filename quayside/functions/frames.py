@@ -1,5 +1,6 @@
 """Small DataFrame idioms used throughout."""
 
+import datetime
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -45,7 +46,7 @@ def running_greatest_per_key(rows: DataFrame, keys: Sequence[str], first_by: str
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on keys of which one may hold a large share of `rows`. The keys of `lookup` must not be null.
+    """Join on keys of which one may hold a large share of `rows`. A null key matches a null key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and no later step
     counts on the join's partitioning. A lookup that was just grouped by the same keys would rule that out.
@@ -56,6 +57,11 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(lookup_keys), matches, how).drop(*lookup_keys.values())
 
 
+def distinct_dates(rows: DataFrame, dates: str = "order_date") -> list[datetime.date]:
+    """The values of a Spark SQL expression for dates, in order. The calendar bounds them."""
+    return sorted(date for (date,) in rows.selectExpr(dates).distinct().collect())
+
+
 def evaluate_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows, with later filters on the computed `columns` kept above their computation.
 

@@ -38,7 +38,11 @@ def plant_choices(orders: DataFrame, routing: RoutingTables) -> DataFrame:
     Sorting and shuffling these rows is the costliest part of the model, so a `line_id` stands in for the tariff
     line. `name_routes` spells it out for the rows that are finally picked.
     """
-    options = priced_routes(orders, routing, by_order=True).where("is_customer_admitted")
+    return condense_options(priced_routes(orders, routing, by_order=True).where("is_customer_admitted"))
+
+
+def condense_options(options: DataFrame) -> DataFrame:
+    """The `plant_choices` of valid options that have their `line_id`."""
     per_plant = (
         "order_id",
         "order_date",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from quayside.functions.frames import aggregate, union_all
 from quayside.functions.measures import date_key, year_month
 from quayside.operators.network import Network
+from quayside.runtime import snapshot
 
 DIMENSION_KEYS = {
     "dim_date": "date_key",
@@ -19,12 +20,18 @@ DIMENSION_KEYS = {
 
 
 def all_dimensions(orders: DataFrame, options: DataFrame, network: Network) -> dict[str, DataFrame]:
+    """The eight dimensions by name. The options are read once, for the few plants and ports that they name."""
+    ends = """
+        stack(2, historical_plant_code, NULL, NULL, NULL, NULL, historical_orig_port, candidate_orig_port, dest_port)
+        AS (historical_plant_code, historical_orig_port, candidate_orig_port, dest_port)
+    """
+    named = snapshot(options.selectExpr(ends).distinct())
     return {
         "dim_date": dim_date(orders),
         "dim_product": dim_product(orders, network.products_per_plant),
         "dim_customer": dim_customer(orders, network.vmi_customers),
-        "dim_plant": dim_plant(options, network),
-        "dim_port": dim_port(options),
+        "dim_plant": dim_plant(named.dropna(subset="historical_plant_code"), network),
+        "dim_port": dim_port(named),
         "dim_carrier": dim_carrier(orders, network.freight_rates),
         "dim_transport_mode": dim_transport_mode(network.freight_rates),
         "dim_service_level": dim_service_level(orders, network.freight_rates),

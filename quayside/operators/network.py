@@ -34,8 +34,20 @@ def clean_table(bronze: DataFrame, sheet: Sheet) -> DataFrame:
     never replace each other; repeats merge and keep the lineage of their latest delivery. Impossible values
     such as a negative rate stay in and are reported by the quality checks.
     """
-    keys = [sheet.key] if sheet.key else sheet.silver_columns
-    return greatest_per_key(_usable_rows(bronze, sheet), keys, "ingestion_timestamp")
+    return _in_force(_usable_rows(bronze, sheet), sheet)
+
+
+def merge_network_rows(network: Network, bronze: Mapping[str, DataFrame]) -> Network:
+    """The silver network that would result had the further `bronze` rows come with those behind `network`."""
+
+    def merged(sheet: Sheet) -> DataFrame:
+        return _in_force(getattr(network, sheet.table).unionByName(_usable_rows(bronze[sheet.table], sheet)), sheet)
+
+    return Network(**{sheet.table: merged(sheet) for sheet in NETWORK_SHEETS})
+
+
+def _in_force(usable: DataFrame, sheet: Sheet) -> DataFrame:
+    return greatest_per_key(usable, [sheet.key] if sheet.key else sheet.silver_columns, "ingestion_timestamp")
 
 
 def _usable_rows(bronze: DataFrame, sheet: Sheet) -> DataFrame:

@@ -53,7 +53,12 @@ def rejected_orders(typed: DataFrame) -> DataFrame:
 
 def canonicalize_order_id(orders: DataFrame) -> DataFrame:
     """Spreadsheets deliver ids as floats; '42', '41.5' and '4.2E1' are all order '42'."""
-    return derive(orders, order_id=cells.integer_text("order_id"))
+    return derive(with_canonical_id(orders), order_id="canonical_id").drop("canonical_id")
+
+
+def with_canonical_id(orders: DataFrame) -> DataFrame:
+    """The rows with a `canonical_id` beside the delivered one, unless they have it already."""
+    return orders if "canonical_id" in orders.columns else derive(orders, canonical_id=cells.integer_text("order_id"))
 
 
 def complete_orders(silver: DataFrame) -> DataFrame:
@@ -80,9 +85,14 @@ def track_current_orders(silver: DataFrame, **measures: str) -> DataFrame:
     return running_greatest_per_key(complete_orders(silver), ["order_id"], "ingestion_timestamp", **measures)
 
 
-def first_versions(silver: DataFrame) -> DataFrame:
-    """The earliest complete version of each order, with the tie rule of `current_orders`."""
-    return greatest_per_key(complete_orders(silver), ["order_id"], "-unix_micros(ingestion_timestamp)")
+def track_first_versions(silver: DataFrame) -> DataFrame:
+    """The earliest complete version of each order in a stream, with the tie rule of `current_orders`.
+
+    `is_new` says that no earlier micro-batch had the order. Each has a time of its own, which a repeat of it keeps.
+    """
+    stamped = derive(complete_orders(silver), batch_time="current_timestamp()")
+    earliest, is_new = "-unix_micros(ingestion_timestamp)", "min(batch_time) = max(batch_time)"
+    return running_greatest_per_key(stamped, ["order_id"], earliest, is_new=is_new).drop("batch_time")
 
 
 def set_aside_orders(silver: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.frames import aggregate, derive, join_skewed
 from quayside.operators.network import Network
-from quayside.runtime import snapshot_all
+from quayside.runtime import fits_broadcast, snapshot_all
+from quayside.sources.buckets import Buckets
 
 OPTION_COLUMNS = (
     "order_id",
@@ -116,21 +117,23 @@ def routing_tables(network: Network) -> dict[str, DataFrame]:
     }
 
 
-def valid_shipping_options(orders: DataFrame, routing: RoutingTables, *, by_order: bool = False) -> DataFrame:
+def valid_shipping_options(orders: DataFrame, routing: RoutingTables, *, by_order: bool | Buckets = False) -> DataFrame:
     """Every feasible option of every order, priced. Capacity is attached but not yet enforced.
 
     Ask for `by_order` if the next step ranks or groups by order: the shuffle that it needs then happens
-    before ports and tariff multiply the rows.
+    before ports and tariff multiply the rows. Give the buckets instead if the options are to be stored in them.
     """
     return priced_routes(orders, routing, by_order=by_order).where("is_customer_admitted").selectExpr(*OPTION_COLUMNS)
 
 
-def priced_routes(orders: DataFrame, routing: RoutingTables, *, by_order: bool = False) -> DataFrame:
+def priced_routes(orders: DataFrame, routing: RoutingTables, *, by_order: bool | Buckets = False) -> DataFrame:
     """The options that orders would have without the VMI rule; `is_customer_admitted` gives its verdict."""
     outlets = routing.outlets.where(f"ports IS NOT NULL AND {HAS_WAREHOUSE_TERMS}")
     candidates = candidate_plants(_flag_vmi_customers(orders, routing.vmi_customers), outlets)
     candidates = apply_vmi_rules(candidates, routing.vmi_customers)
-    if by_order:
+    if isinstance(by_order, Buckets):
+        candidates = candidates.repartition(by_order.count, by_order.column)
+    elif by_order:
         candidates = candidates.repartition("order_id")
     return flag_historical_option(price_options(match_rate_bands(candidate_ports(candidates), routing.lines)))
 
@@ -164,7 +167,13 @@ def attach_warehouse_terms(candidates: DataFrame, costs: DataFrame, capacities:
 def apply_vmi_rules(candidates: DataFrame, vmi_customers: DataFrame) -> DataFrame:
     """Add `is_customer_admitted`. The rule binds plants, not customers: anyone may use an open plant."""
     listed = vmi_customers.selectExpr("plant_code AS candidate_plant_code", "customer")
-    flagged = _flag_members(candidates, listed, "is_customer_admitted")
+    if fits_broadcast(listed):
+        flagged = _flag_members(candidates, listed, "is_customer_admitted")
+    else:
+        # The lookup costs a shuffle, which the candidates at open plants, the great majority, can do without.
+        reserved = _flag_members(candidates.where("is_candidate_plant_vmi_restricted"), listed, "is_customer_admitted")
+        others = derive(candidates.where("is_candidate_plant_vmi_restricted IS NOT TRUE"), is_customer_admitted="false")
+        flagged = reserved.unionByName(others)
     return derive(flagged, is_customer_admitted="is_customer_admitted OR NOT is_candidate_plant_vmi_restricted")
 
 
@@ -200,6 +209,11 @@ def match_rate_bands(candidates: DataFrame, lines: DataFrame, how: str = "inner"
     return candidates.join(filed, F.expr(" AND ".join(conditions)), how).drop("line_weight_class", *lane.values())
 
 
+def attach_line_ids(options: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give stored options the `line_id` of their tariff line, which they spell out in full."""
+    return join_skewed(options, lines, [column for column in lines.columns if column != "line_id"])
+
+
 def _weight_class(kilograms: str) -> str:
     """One class per doubling of the weight, from 1 kg to about 1,000 tonnes; the outer two are open-ended."""
     return f"int(log2(least(greatest({kilograms}, 1), 1e6)))"

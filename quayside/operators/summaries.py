@@ -135,6 +135,26 @@ def plant_shift_matrix(shipments: DataFrame, picks: DataFrame) -> DataFrame:
     return derive(compared, share_of_plant="order_count / plant_orders").drop("plant_orders")
 
 
+def assignment_changes(orders: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each order with its route and cost in two assignments, and what kind of change lies between them."""
+    route = ("plant_code", "orig_port", "carrier", "transport_mode")
+    columns = {f"optimized_{part}": f"previous_{part}" for part in (*route, "total_cost")}
+    change_type = f"""
+        CASE WHEN previous_plant_code IS NULL AND optimized_plant_code IS NULL THEN 'STILL_UNASSIGNED'
+             WHEN previous_plant_code IS NULL THEN 'GAINED'
+             WHEN optimized_plant_code IS NULL THEN 'LOST'
+             WHEN {" OR ".join(f"previous_{part} != optimized_{part}" for part in route)} THEN 'REROUTED'
+             WHEN previous_total_cost != optimized_total_cost THEN 'REPRICED'
+             ELSE 'UNCHANGED' END
+    """
+    return (
+        orders.select("order_id", "order_date")
+        .join(before.select("order_id", *columns).withColumnsRenamed(columns), "order_id", "left")
+        .join(after.select("order_id", *columns), "order_id", "left")
+        .selectExpr("order_id", "order_date", f"{change_type} AS change_type", *columns.values(), *columns)
+    )
+
+
 def carrier_punctuality(orders: DataFrame) -> DataFrame:
     """Late and early shipments and the exact 95th percentile of transit days, per carrier, service and month.
 

@@ -33,65 +33,170 @@ CURRENT_ORDERS = "silver.current_orders"
 ROUTING = ("routing.outlets", "routing.vmi_customers", "routing.lines")
 PLANT_CHOICES = "optimization.plant_choices"
 
+MISSING_OPTIONS = ("quality.orders_without_historical_option", "quality.orders_without_options")
+
 MODELLED = (*DIMENSIONS, *FACTS, ASSIGNMENTS, *DIAGNOSTICS)
 GATED = (SILVER_ORDERS, OPTIONS, *MODELLED)
 REFRESHED = (SILVER_ORDERS, *NETWORK, OPTIONS, *MODELLED, *SUMMARIES)
 
 # The interface to reporting tools: the columns of each serving view, in order.
-_SERVED = {
-    "gold.dim_date": "date_key order_date calendar_year calendar_quarter month_number month_name year_month",
-    "gold.dim_product": "product_id",
-    "gold.dim_customer": "customer is_vmi_customer",
-    "gold.dim_plant": "plant_code cost_per_unit daily_order_capacity",
-    "gold.dim_port": "port is_origin_port is_destination_port",
-    "gold.dim_carrier": "carrier carrier_type",
-    "gold.dim_transport_mode": "transport_mode",
-    "gold.dim_service_level": "service_level",
-    SHIPMENTS: """
-        order_id date_key order_date customer product_id plant_code orig_port dest_port carrier service_level
-        unit_quant weight tpt_day_count ship_ahead_day_count ship_late_day_count
-        historical_freight_cost historical_warehouse_handling_cost historical_total_logistics_cost
-    """,
-    ASSIGNMENTS: """
-        order_id date_key order_date customer product_id dest_port service_level unit_quant weight
-        historical_plant_code historical_orig_port historical_carrier historical_tpt_day_count
-        optimized_plant_code optimized_orig_port optimized_carrier optimized_transport_mode
-        optimized_carrier_type optimized_tpt_day_count optimized_option_rank is_lowest_cost_option
-        is_vmi_customer is_candidate_plant_vmi_restricted optimized_warehouse_daily_order_capacity
-        historical_freight_cost historical_warehouse_handling_cost historical_total_cost
-        optimized_freight_cost optimized_warehouse_handling_cost optimized_total_cost
-        estimated_savings savings_percentage
-    """,
-    UNASSIGNED: """
-        order_id date_key order_date customer product_id dest_port service_level unit_quant weight
-        historical_plant_code historical_orig_port historical_carrier
-        valid_option_count candidate_plant_count candidate_plants full_candidate_plant_count
-        available_candidate_plant_count minimum_available_option_cost constraint_diagnostic_reason
-    """,
-    COMPARISON_SUMMARY: """
-        comparison_scope historical_order_count orders_with_valid_options orders_with_optimized_assignment
-        orders_unassigned_under_constraints orders_compared orders_without_historical_cost
-        assignment_coverage_percentage historical_total_cost optimized_total_cost estimated_savings savings_percentage
-    """,
-    CUSTOMER_SUMMARY: """
-        customer optimized_order_count historical_total_cost optimized_total_cost estimated_savings
-        savings_percentage average_order_savings_percentage
-    """,
-    CARRIER_SUMMARY: """
-        optimized_carrier optimized_carrier_type optimized_transport_mode optimized_order_count
-        total_unit_quantity total_weight historical_total_cost optimized_total_cost estimated_savings
-        savings_percentage average_optimized_order_cost
-    """,
-    CAPACITY_SUMMARY: """
-        plant_code active_date_count candidate_order_count optimized_order_count unassigned_candidate_order_count
-        assigned_elsewhere_candidate_order_count optimized_total_unit_quantity optimized_total_weight
-        average_daily_order_capacity average_optimized_capacity_usage_ratio average_candidate_capacity_pressure_ratio
-        total_remaining_order_capacity capacity_exceeded_day_count
-    """,
-    ROUTE_SUMMARY: """
-        optimized_plant_code optimized_orig_port dest_port optimized_carrier optimized_transport_mode service_level
-        optimized_order_count total_unit_quantity total_weight average_optimized_tpt_day_count
-        historical_total_cost optimized_total_cost estimated_savings savings_percentage
-    """,
+SERVED_COLUMNS = {
+    "gold.dim_date": (
+        "date_key",
+        "order_date",
+        "calendar_year",
+        "calendar_quarter",
+        "month_number",
+        "month_name",
+        "year_month",
+    ),
+    "gold.dim_product": ("product_id",),
+    "gold.dim_customer": ("customer", "is_vmi_customer"),
+    "gold.dim_plant": ("plant_code", "cost_per_unit", "daily_order_capacity"),
+    "gold.dim_port": ("port", "is_origin_port", "is_destination_port"),
+    "gold.dim_carrier": ("carrier", "carrier_type"),
+    "gold.dim_transport_mode": ("transport_mode",),
+    "gold.dim_service_level": ("service_level",),
+    SHIPMENTS: (
+        "order_id",
+        "date_key",
+        "order_date",
+        "customer",
+        "product_id",
+        "plant_code",
+        "orig_port",
+        "dest_port",
+        "carrier",
+        "service_level",
+        "unit_quant",
+        "weight",
+        "tpt_day_count",
+        "ship_ahead_day_count",
+        "ship_late_day_count",
+        "historical_freight_cost",
+        "historical_warehouse_handling_cost",
+        "historical_total_logistics_cost",
+    ),
+    ASSIGNMENTS: (
+        "order_id",
+        "date_key",
+        "order_date",
+        "customer",
+        "product_id",
+        "dest_port",
+        "service_level",
+        "unit_quant",
+        "weight",
+        "historical_plant_code",
+        "historical_orig_port",
+        "historical_carrier",
+        "historical_tpt_day_count",
+        "optimized_plant_code",
+        "optimized_orig_port",
+        "optimized_carrier",
+        "optimized_transport_mode",
+        "optimized_carrier_type",
+        "optimized_tpt_day_count",
+        "optimized_option_rank",
+        "is_lowest_cost_option",
+        "is_vmi_customer",
+        "is_candidate_plant_vmi_restricted",
+        "optimized_warehouse_daily_order_capacity",
+        "historical_freight_cost",
+        "historical_warehouse_handling_cost",
+        "historical_total_cost",
+        "optimized_freight_cost",
+        "optimized_warehouse_handling_cost",
+        "optimized_total_cost",
+        "estimated_savings",
+        "savings_percentage",
+    ),
+    UNASSIGNED: (
+        "order_id",
+        "date_key",
+        "order_date",
+        "customer",
+        "product_id",
+        "dest_port",
+        "service_level",
+        "unit_quant",
+        "weight",
+        "historical_plant_code",
+        "historical_orig_port",
+        "historical_carrier",
+        "valid_option_count",
+        "candidate_plant_count",
+        "candidate_plants",
+        "full_candidate_plant_count",
+        "available_candidate_plant_count",
+        "minimum_available_option_cost",
+        "constraint_diagnostic_reason",
+    ),
+    COMPARISON_SUMMARY: (
+        "comparison_scope",
+        "historical_order_count",
+        "orders_with_valid_options",
+        "orders_with_optimized_assignment",
+        "orders_unassigned_under_constraints",
+        "orders_compared",
+        "orders_without_historical_cost",
+        "assignment_coverage_percentage",
+        "historical_total_cost",
+        "optimized_total_cost",
+        "estimated_savings",
+        "savings_percentage",
+    ),
+    CUSTOMER_SUMMARY: (
+        "customer",
+        "optimized_order_count",
+        "historical_total_cost",
+        "optimized_total_cost",
+        "estimated_savings",
+        "savings_percentage",
+        "average_order_savings_percentage",
+    ),
+    CARRIER_SUMMARY: (
+        "optimized_carrier",
+        "optimized_carrier_type",
+        "optimized_transport_mode",
+        "optimized_order_count",
+        "total_unit_quantity",
+        "total_weight",
+        "historical_total_cost",
+        "optimized_total_cost",
+        "estimated_savings",
+        "savings_percentage",
+        "average_optimized_order_cost",
+    ),
+    CAPACITY_SUMMARY: (
+        "plant_code",
+        "active_date_count",
+        "candidate_order_count",
+        "optimized_order_count",
+        "unassigned_candidate_order_count",
+        "assigned_elsewhere_candidate_order_count",
+        "optimized_total_unit_quantity",
+        "optimized_total_weight",
+        "average_daily_order_capacity",
+        "average_optimized_capacity_usage_ratio",
+        "average_candidate_capacity_pressure_ratio",
+        "total_remaining_order_capacity",
+        "capacity_exceeded_day_count",
+    ),
+    ROUTE_SUMMARY: (
+        "optimized_plant_code",
+        "optimized_orig_port",
+        "dest_port",
+        "optimized_carrier",
+        "optimized_transport_mode",
+        "service_level",
+        "optimized_order_count",
+        "total_unit_quantity",
+        "total_weight",
+        "average_optimized_tpt_day_count",
+        "historical_total_cost",
+        "optimized_total_cost",
+        "estimated_savings",
+        "savings_percentage",
+    ),
 }
-SERVED_COLUMNS = {table: columns.split() for table, columns in _SERVED.items()}

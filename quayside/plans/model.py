@@ -162,7 +162,8 @@ class StoredModel:
 
     @property
     def shipments(self) -> DataFrame:
-        return self._read(catalog.SHIPMENTS)
+        """A join within buckets, so the stages that need it do not wait for the stored fact."""
+        return facts.fact_order_shipment(self.orders, choices.historical_costs(self.choices))
 
     @property
     def assignments(self) -> DataFrame:
@@ -174,6 +175,10 @@ class StoredModel:
     def optimized_usage(self) -> DataFrame:
         return self._read(catalog.OPTIMIZED_USAGE)
 
+    @property
+    def unassigned(self) -> DataFrame:
+        return self._read(catalog.UNASSIGNED)
+
     @property
     def comparison(self) -> DataFrame:
         return self._read(catalog.COMPARISON)

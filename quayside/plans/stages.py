@@ -7,6 +7,7 @@ dimension key and an order that is assigned twice.
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,11 +17,11 @@ from quayside.operators import choices, diagnostics, facts, funnel, network, ord
 from quayside.operators.allocation import pick_routes
 from quayside.operators.dimensions import all_dimensions
 from quayside.operators.gate import quality_summary
-from quayside.operators.routing import routing_tables, valid_shipping_options
+from quayside.operators.routing import attach_line_ids, routing_tables, valid_shipping_options
 from quayside.plans import catalog
 from quayside.plans.findings import Tables, report, store_and_check, store_and_report
 from quayside.plans.model import Model
-from quayside.runtime import snapshot
+from quayside.runtime import bucketed_snapshot, concurrently, snapshot
 from quayside.schemas import NETWORK_SHEETS, ORDER_LIST
 from quayside.sources import views
 from quayside.sources.warehouse import Warehouse, short_name
@@ -31,9 +32,9 @@ GATE_RESULTS = "quality.gate_results"
 
 
 def store_silver_orders(bronze: Tables, warehouse: Warehouse) -> None:
-    """Type and validate the raw orders. Nulls and repeated ids are only warned of."""
-    typed = orders.type_orders(bronze[ORDER_LIST.table])
-    silver = orders.silver_orders(typed)
+    """Type and validate the raw orders, which are read and parsed once. Nulls and repeated ids are only warned of."""
+    parsed = snapshot(orders.with_canonical_id(orders.type_orders(bronze[ORDER_LIST.table])))
+    typed, silver = parsed.drop("canonical_id"), orders.silver_orders(parsed)
 
     def find() -> Tables:
         nulls = quality.null_profile(typed, ORDER_LIST.required_columns)
@@ -79,15 +80,20 @@ def store_routing(model: Model, warehouse: Warehouse) -> None:
 
 
 def store_shipping_options(model: Model, warehouse: Warehouse) -> None:
-    """List and price all options. Orders that have none, or none on their real route, are reported."""
-    current, routing = model.orders, model.routing
-    warehouse.overwrite(catalog.OPTIONS, valid_shipping_options(current, routing))
+    """List and price all options, in the buckets of their orders. No later stage joins orders to the network again."""
+    options = valid_shipping_options(model.orders, model.routing, by_order=model.order_buckets)
+    warehouse.overwrite(catalog.OPTIONS, options, buckets=model.order_buckets)
+
+
+def report_missing_options(model: Model, warehouse: Warehouse) -> None:
+    """Report the orders that have no stored option on their real route, and trace why some have none at all."""
+    current = model.orders
     unpriced = funnel.orders_without_historical_option(current, warehouse.read(catalog.OPTIONS))
     report(warehouse, {"orders_without_historical_option": unpriced})
 
     unroutable = warehouse.read("quality.orders_without_historical_option").where("NOT has_options")
     stranded = current.join(unroutable, "order_id", "left_semi")
-    report(warehouse, {"orders_without_options": funnel.orders_without_options(stranded, routing)})
+    report(warehouse, {"orders_without_options": funnel.orders_without_options(stranded, model.routing)})
 
 
 def store_dimensions(model: Model, warehouse: Warehouse, *, strict: bool = False) -> None:
@@ -107,7 +113,6 @@ def store_dimensions(model: Model, warehouse: Warehouse, *, strict: bool = False
 
 def store_facts(model: Model, warehouse: Warehouse, *, strict: bool = False) -> None:
     """Build the shipment, option and historical capacity facts. Strict mode stops on any finding."""
-    current, options = model.orders, model.options
 
     def check(built: Tables) -> Tables:
         nulls = quality.null_profile(built[catalog.SHIPMENTS], ["date_key", *ORDER_LIST.required_columns])
@@ -119,16 +124,16 @@ def store_facts(model: Model, warehouse: Warehouse, *, strict: bool = False) ->
         }
 
     tables = {
-        catalog.OPTION_FACT: facts.fact_freight_cost_option(options),
-        catalog.SHIPMENTS: facts.fact_order_shipment(current, choices.cheapest_historical_option(options)),
-        catalog.HISTORICAL_USAGE: facts.fact_warehouse_capacity_usage(current, model.network.wh_capacities),
+        catalog.OPTION_FACT: facts.fact_freight_cost_option(model.options),
+        catalog.SHIPMENTS: model.shipments,
+        catalog.HISTORICAL_USAGE: facts.fact_warehouse_capacity_usage(model.orders, model.network.wh_capacities),
     }
     store_and_check(warehouse, tables, check, stop=strict, buckets={catalog.SHIPMENTS: model.order_buckets})
 
 
 def store_plant_choices(model: Model, warehouse: Warehouse) -> None:
-    """Rank the options once, for the assignment and its diagnostics."""
-    ranked = choices.plant_choices(model.orders, model.routing)
+    """Rank the stored options once, for the shipments, the assignment and its diagnostics."""
+    ranked = choices.condense_options(attach_line_ids(model.options, model.routing.lines))
     warehouse.overwrite(catalog.PLANT_CHOICES, ranked, buckets=model.order_buckets)
 
 
@@ -137,12 +142,12 @@ def store_assignment(model: Model, warehouse: Warehouse, *, strict: bool = False
     claims = model.choices
     if strict and claims.where("warehouse_daily_order_capacity > 0").isEmpty():
         raise DataQualityError({"all_orders_unassigned": model.orders.count()})
-    assignments = facts.fact_optimized_order_assignment(pick_routes(claims, model.routing), model.shipments)
+    picks = bucketed_snapshot(pick_routes(claims, model.routing), model.order_buckets)
+    assignments = facts.fact_optimized_order_assignment(picks, model.shipments)
+    report(warehouse, {"orders_assigned_twice": quality.duplicate_keys(assignments, ["order_id"])}, stop=True)
     warehouse.overwrite(catalog.ASSIGNMENTS, assignments, buckets=model.order_buckets)
 
-    stored = warehouse.read(catalog.ASSIGNMENTS)
-    report(warehouse, {"orders_assigned_twice": quality.duplicate_keys(stored, ["order_id"])}, stop=True)
-    coverage = diagnostics.assignment_coverage(model.orders, stored).first()
+    coverage = diagnostics.assignment_coverage(model.orders, warehouse.read(catalog.ASSIGNMENTS)).first()
     log.info("of %s orders, %s are assigned and %s unassigned: coverage %s", *coverage)
 
 
@@ -197,7 +202,11 @@ def store_summaries(model: Model, warehouse: Warehouse, tables: Collection[str]
     warehouse.overwrite_all({table: builders[table]() for table in tables})
 
 
-def publish_views(warehouse: Warehouse) -> None:
-    """Expose the gold and optimization tables to analysts, and the served ones to reporting tools."""
+def publish(draft: Warehouse, warehouse: Warehouse) -> None:
+    """Switch to the tables of the draft, and point the analysts' and the reporting tools' views at them."""
+    views.require_columns(draft, catalog.SERVED_COLUMNS)
+    draft.require(catalog.REFRESHED)
+    warehouse.publish(draft)
+    concurrently(warehouse.spark, {table: partial(warehouse.register, table) for table in catalog.REFRESHED})
     views.publish_layer_views(warehouse, catalog.MODELLED)
     views.publish_serving_views(warehouse, catalog.SERVED_COLUMNS)

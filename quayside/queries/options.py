@@ -29,8 +29,9 @@ _RANKED_COLUMNS = (
 
 def valid_shipping_options(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return every feasible plant, port and tariff line of every order, priced."""
-    warehouse = Warehouse.temporary(spark)
-    stages.store_shipping_options(LiveModel.over(spark, folder), warehouse)
+    model, warehouse = LiveModel.over(spark, folder), Warehouse.temporary(spark)
+    stages.store_shipping_options(model, warehouse)
+    stages.report_missing_options(model, warehouse)
     return warehouse.read(catalog.OPTIONS)
 
 

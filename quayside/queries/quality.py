@@ -16,9 +16,8 @@ from quayside.sources.warehouse import Warehouse
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Store the silver, gold and optimization tables and run the fifteen final checks on them."""
-    warehouse = Warehouse.temporary(spark)
-    refresh(read_bronze(spark, folder), warehouse, through="diagnostics")
-    return stages.run_quality_gate(warehouse)
+    draft = refresh(read_bronze(spark, folder), Warehouse.temporary(spark), through="diagnostics")
+    return stages.run_quality_gate(draft)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:

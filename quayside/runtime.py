@@ -76,6 +76,12 @@ def bucketed_snapshot(rows: DataFrame, buckets: Buckets) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by its estimate of their size, would broadcast these rows in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def snapshot_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Snapshot independent tables side by side."""
     spark = next(iter(tables.values())).sparkSession

@@ -19,14 +19,18 @@ class Buckets:
     def sized_for(cls, source: DataFrame, column: str) -> "Buckets":
         """Buckets for tables derived from the stored table `source`, judged by its files without reading them.
 
-        A small source gets one per core. A large one gets up to `spark.sql.shuffle.partitions`, at which the
-        shuffle that computes a table already leaves its rows in their buckets. If no job has run yet, call this on
-        the session's own thread: on any other, Spark would size its code cache without the session's settings.
+        A small source gets one per core, and a large one as many as its bytes ask for. Where that equals
+        `spark.sql.shuffle.partitions`, the shuffle that computes a table already leaves its rows in their buckets, so
+        that number is preferred if it is near. If no job has run yet, call this on the session's own thread: on any
+        other, Spark would size its code cache without the session's settings.
         """
         spark = source.sparkSession
         cores, scan_partitions = spark.sparkContext.defaultParallelism, source.rdd.getNumPartitions()
-        wanted = cores if scan_partitions <= cores else scan_partitions * _BUCKETS_PER_SCAN_PARTITION
-        return cls(column, min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if scan_partitions <= cores:
+            return cls(column, min(cores, shuffled))
+        wanted = scan_partitions * _BUCKETS_PER_SCAN_PARTITION
+        return cls(column, shuffled if wanted / 2 <= shuffled <= 2 * wanted else wanted)
 
     @property
     def clause(self) -> str:

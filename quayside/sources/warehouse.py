@@ -1,8 +1,11 @@
 """Stored tables: one folder and one catalog database per layer."""
 
+import datetime
 import hashlib
+import json
 import logging
 import threading
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
@@ -15,16 +18,22 @@ from quayside.functions.frames import aggregate, labelled, union_all
 from quayside.runtime import concurrently, scratch_folder
 from quayside.sources import files
 from quayside.sources.buckets import Buckets
+from quayside.sources.publications import Publications
 
 log = logging.getLogger(__name__)
 
+_RUNS = "_runs"
+
 
 class Warehouse:
     """The tables below one root folder, each addressed as 'layer.table'.
 
     'gold.dim_date' lies in `<root>/gold/dim_date` and is registered as `<name>_gold.dim_date`. Without a
     `name`, one is derived from the root, so warehouses in one session never collide. The folders are the
-    truth: a table that the catalog has forgotten is registered again when it is next read.
+    truth: a table that the catalog has forgotten, or knows at an older place, is registered again when it is next read.
+
+    Jobs that must replace several tables together write them to a `draft` and `publish` that. Such tables stay in the
+    draft's folder, `<root>/_runs/<run>`, and the last note in `<root>/_publications` says which run each comes from.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None, file_format: str = "parquet"):
@@ -32,22 +41,71 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.name = name or f"quayside_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self.file_format = file_format
+        self._database_root = self.root
+        self._fallback: Warehouse | None = None
+        self._publications: Publications | None = Publications(spark, f"{self.root}/_publications")
         self._checked_layers: set[str] = set()
-        self._catalog_lock = threading.Lock()
+        self._registered_folders: dict[str, str] = {}
+        self._made_partitions: dict[str, files.NewFolder] = {}
+        self._table_locks: dict[str, threading.Lock] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in scratch space that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def draft(self, run: str | None = None, *, inherit: bool = False) -> "Warehouse":
+        """A place for tables that this warehouse's readers do not see: a new one, or that of an earlier `run`.
+
+        With `inherit`, a table that the draft lacks is read from this warehouse.
+        """
+        run = run or f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = type(self)(self.spark, f"{self.root}/{_RUNS}/{run}", f"{self.name}_draft", self.file_format)
+        # All drafts share one set of databases, so that the catalog does not grow with every run.
+        draft._database_root, draft._registered_folders = f"{self.root}/_draft_databases", self._registered_folders
+        draft._fallback, draft._publications = self if inherit else None, None
+        files.make_folder(self.spark, draft.root)
+        return draft
+
+    @property
+    def run(self) -> str:
+        """Of a draft: the name under which it can be opened again."""
+        return self.root.rpartition("/")[2]
+
+    def publish(self, draft: "Warehouse") -> None:
+        """Make the tables of `draft` this warehouse's own, all in one step. No file is moved or removed."""
+        layers = files.subfolders(self.spark, draft.root)
+        tables = [f"{layer}.{name}" for layer in layers for name in files.subfolders(self.spark, draft.folder(layer))]
+        draft.require(tables)
+        self._publications.add(dict.fromkeys(tables, draft.run))
+        known = filter(self.is_registered, tables)
+        concurrently(self.spark, {table: partial(self.register, table) for table in known})
+
+    def is_published(self, run: str) -> bool:
+        return run in self._publications.runs().values()
+
+    def unpublished_runs(self) -> list[str]:
+        """The folders of replaced, failed and unfinished runs, oldest first, for a retention policy to remove."""
+        runs = f"{self.root}/{_RUNS}"
+        names = files.subfolders(self.spark, runs) if files.exists(self.spark, runs) else []
+        return [f"{runs}/{run}" for run in names if not self.is_published(run)]
+
     def folder(self, table: str) -> str:
-        return f"{self.root}/{table.replace('.', '/')}"
+        """Where a table is read from."""
+        own = self._own_folder(table)
+        if self._fallback and not files.exists(self.spark, own) and self._fallback.is_stored(table):
+            return self._fallback.folder(table)
+        return own
+
+    def _own_folder(self, table: str) -> str:
+        run = self._publications and self._publications.runs().get(table)
+        return "/".join([self.root, *([_RUNS, run] if run else []), *table.split(".")])
 
     def catalog_name(self, table: str) -> str:
         """The name under which SQL finds a table or view. The layer's database is created if need be."""
         layer = table.partition(".")[0]
         if layer not in self._checked_layers:
-            database, location = f"{self.name}_{layer}", self.folder(layer)
+            database, location = f"{self.name}_{layer}", f"{self._database_root}/{layer}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location!r}")
             if unquote(self.spark.catalog.getDatabase(database).locationUri) != location:
                 raise ValueError(f"the database {database} belongs to another root than {self.root}")
@@ -76,11 +134,32 @@ class Warehouse:
         """Make a completely stored table known to the catalog, if it is not, and return its name there."""
         self.require([table])
         name = self.catalog_name(table)
-        with self._catalog_lock:
+        with self._table_locks.setdefault(table, threading.Lock()):
+            folder = self.folder(table)
             if not self.is_registered(table):
                 self._register_folder(table, name)
+            elif self._registered_folders.get(name) != folder:
+                self._follow(table, name, folder)
+            self._registered_folders[name] = folder
         return name
 
+    def _follow(self, table: str, name: str, folder: str) -> None:
+        """Point a registered table at its present folder. Unless its shape changed, the name never stops working."""
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        spellings = (entry["location"], unquote(entry["location"]))
+        if folder not in (files.qualified(self.spark, place) for place in spellings):
+            buckets = Buckets(*entry["bucket_columns"], entry["num_buckets"]).clause if "num_buckets" in entry else ""
+            if (
+                "partition_columns" not in entry
+                and buckets == files.read_note(self.spark, self._bucket_note(table))
+                and self.read_folder(table).dtypes == self.spark.table(name).dtypes
+            ):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder!r}")
+            else:
+                self.spark.sql(f"DROP TABLE {name}")
+                self._register_folder(table, name)
+        self.spark.catalog.refreshTable(name)
+
     def _register_folder(self, table: str, name: str) -> None:
         folder = self.folder(table)
         if buckets := files.read_note(self.spark, self._bucket_note(table)):
@@ -108,10 +187,11 @@ class Warehouse:
         """
         if partition_by and buckets:
             raise ValueError(f"{table} cannot be both partitioned and bucketed")
-        name = self.catalog_name(table)
+        name, folder = self.catalog_name(table), self._own_folder(table)
         writer = buckets.writer(rows) if buckets else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.saveAsTable(name, self.file_format, "overwrite", list(partition_by) or None, path=self.folder(table))
+        writer.saveAsTable(name, self.file_format, "overwrite", list(partition_by) or None, path=folder)
+        self._registered_folders[name] = folder
         count = self.spark.table(name).count()
         if buckets and count == 0:
             # Empty buckets get no files, which would leave readers of the folder without a schema.
@@ -134,7 +214,10 @@ class Warehouse:
         is_new = not self.is_stored(table)
         if not is_new and self.read(table).columns[-1] != column:
             raise ColumnMismatchError(f"{table} is not partitioned by {column}")
-        rows.write.save(f"{self.folder(table)}/{column}={value}", self.file_format, "overwrite")
+        partition = f"{self.folder(table)}/{column}={value}"
+        if not files.exists(self.spark, partition):
+            self._made_partitions[partition] = files.NewFolder(self.spark, partition)
+        rows.write.save(partition, self.file_format, "overwrite")
         if is_new:
             files.write_note(self.spark, self._success_marker(table), "")
         self.spark.sql(f"ALTER TABLE {self.register(table)} ADD IF NOT EXISTS PARTITION ({column} = '{value}')")
@@ -144,6 +227,16 @@ class Warehouse:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.register(table)}").collect()
         return [row.partition.partition("=")[2] for row in partitions]
 
+    def drop_partitions(self, table: str, column: str, values: Collection[object]) -> None:
+        """Take partitions out of the table. Their files are removed only if this object made them."""
+        if values:
+            partitions = ", ".join(f"PARTITION ({column} = '{value}')" for value in values)
+            self.spark.sql(f"ALTER TABLE {self.register(table)} DROP IF EXISTS {partitions}")
+        folder = self.folder(table)
+        for value in values:
+            if made := self._made_partitions.pop(f"{folder}/{column}={value}", None):
+                made.remove()
+
     def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Collection[object]) -> None:
         """Make `rows`, a stored or snapshotted table, the whole content of the partitions `values`.
 

@@ -6,7 +6,9 @@ import pytest
 
 from quayside.functions.frames import aggregate, join_skewed
 from quayside.operators import choices, rankings
-from quayside.plans.model import LiveModel
+from quayside.operators.routing import attach_line_ids
+from quayside.plans.model import LiveModel, StoredModel
+from quayside.plans.refresh import refresh
 from quayside.queries import serving, sql
 from quayside.runtime import snapshot
 from tests.support.compare import assert_same, physical_plan, run_sql
@@ -63,6 +65,18 @@ def test_orders_meet_their_historical_costs_without_a_shuffle(large):
     assert "Exchange" not in plan
 
 
+def test_stored_options_become_choices_and_shipments_without_a_shuffle(spark, warehouse, five_orders_dir):
+    stored = StoredModel(refresh(LiveModel.over(spark, five_orders_dir).bronze, warehouse, through="plant_choices"))
+    for rows in (choices.condense_options(attach_line_ids(stored.options, stored.routing.lines)), stored.shipments):
+        assert "Exchange hashpartitioning" not in physical_plan(rows)
+
+
+def test_only_candidates_at_reserved_plants_are_shuffled_for_the_customer_lookup(large):
+    plan = physical_plan(large.options)
+    assert "EqualTo(is_candidate_plant_vmi" in plan or re.search(r"Filter .*is_candidate_plant_vmi_restricted", plan)
+    assert plan.index("Union") < plan.index("hashpartitioning(coalesce(candidate_plant_code")
+
+
 def test_full_rankings_number_rows_slice_by_slice(large):
     plan = physical_plan(rankings.plant_pressure_ranking(large.optimized_usage))
     assert not re.search(r"windowspecdefinition\(candidate_capacity_pressure_ratio", plan)

@@ -138,6 +138,8 @@ def test_strict_stages_stop_before_they_write(spark, warehouse, stage, inputs, f
 
 def test_an_order_assigned_twice_stops_even_a_lenient_run(spark, warehouse):
     model = LiveModel(frames(spark))
+    stages.store_assignment(model, warehouse)
     model.shipments = doubled(model.shipments)
     with pytest.raises(DataQualityError, match="orders_assigned_twice"):
         stages.store_assignment(model, warehouse)
+    assert values(warehouse.read(catalog.ASSIGNMENTS), "order_id") == [("10",), ("11",), ("12",)]

@@ -1,19 +1,21 @@
 """The staged refresh: what it stores, how it resumes, and what stops it."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from quayside import cli
-from quayside.errors import DataQualityError
-from quayside.plans import catalog, incremental
-from quayside.plans.refresh import refresh, run_stage
+from quayside.errors import DataQualityError, MissingTableError
+from quayside.operators import orders, routing
+from quayside.plans import catalog, incremental, reports
+from quayside.plans.refresh import STAGE_NAMES, refresh, run_stage
 from quayside.queries import serving, sql
 from quayside.sources import views
 from quayside.sources.inputs import ANNOUNCEMENT_SCHEMA, read_bronze
 from quayside.sources.warehouse import Warehouse, short_name
 from tests.support.compare import assert_same, run_sql, values
-from tests.support.tables import FIVE_ORDERS, frames, order, write_tables
+from tests.support.tables import FIVE_ORDERS, frames, order, row, write_tables
 from tests.support.workbooks import deliveries, sheet_grids, workbook
 
 
@@ -38,7 +40,8 @@ def resumed(spark, awkward_dir, tmp_path_factory):
     crashing = CrashingWarehouse(spark, str(tmp_path_factory.mktemp("resumed")))
     with pytest.raises(InterruptedError):
         refresh(read_bronze(spark, awkward_dir), crashing)
-    at_crash = data_files(crashing, catalog.REFRESHED)
+    (unfinished,) = crashing.unpublished_runs()
+    at_crash = data_files(crashing.draft(Path(unfinished).name), catalog.REFRESHED)
     warehouse = Warehouse(spark, crashing.root, name="resumed")
     refresh(read_bronze(spark, awkward_dir), warehouse, resume=True)
     return warehouse, at_crash
@@ -62,38 +65,96 @@ def test_views_show_what_sql_states(resumed, awkward_dir, table):
 
 def test_resume_redoes_what_was_built_on_other_input_or_out_of_turn(spark, warehouse):
     tables = [catalog.SILVER_ORDERS, "silver.wh_costs", catalog.CURRENT_ORDERS]
+    seen = {}
 
     def rewritten_by_resume(bronze):
-        before = data_files(warehouse, tables)
-        refresh(bronze, warehouse, resume=True, through="current_orders")
-        return [table for table, now in data_files(warehouse, tables).items() if now != before[table]]
+        before = dict(seen)
+        seen.update(data_files(refresh(bronze, warehouse, resume=True, through="current_orders"), tables))
+        return [table for table in tables if seen[table] != before.get(table)]
 
     assert rewritten_by_resume(frames(spark)) == tables
     assert rewritten_by_resume(frames(spark, order_list=FIVE_ORDERS["order_list"][::-1])) == []
     run_stage("silver_orders", frames(spark, order_list=[order("1")]), warehouse)
     assert rewritten_by_resume(frames(spark)) == [catalog.SILVER_ORDERS, catalog.CURRENT_ORDERS]
+    assert rewritten_by_resume(frames(spark, wh_costs=[])) == ["silver.wh_costs", catalog.CURRENT_ORDERS]
     assert rewritten_by_resume(frames(spark, order_list=[order("1")])) == tables
 
 
 def test_strict_refresh_publishes_nothing_after_a_failed_gate(spark, warehouse):
     bronze = frames(spark)
-    refresh(bronze, warehouse, strict=True, through="diagnostics")
-    warehouse.overwrite("gold.dim_product", spark.createDataFrame([("P1",), ("P1",)], "product_id string"))
+    draft = refresh(bronze, warehouse, strict=True, through="diagnostics")
+    draft.overwrite("gold.dim_product", spark.createDataFrame([("P1",), ("P1",)], "product_id string"))
 
     with pytest.raises(DataQualityError) as stop:
         refresh(bronze, warehouse, strict=True, resume=True)
     assert stop.value.findings == {"dimension_keys_unique_and_not_null": 1}
-    assert warehouse.read("quality.table_row_counts").count() == len(catalog.GATED) == 17
-    assert not any(map(warehouse.is_stored, catalog.SUMMARIES))
+    assert draft.read("quality.table_row_counts").count() == len(catalog.GATED) == 17
+    assert not any(map(warehouse.is_stored, catalog.REFRESHED))
     assert not warehouse.is_registered("gold.vw_dim_date") and not warehouse.is_registered("serving.vw_dim_date")
+    assert refresh(bronze, warehouse, resume=True, through="silver_orders").run != draft.run
+
+
+def test_a_failed_refresh_leaves_all_that_was_published_and_the_next_replaces_it(spark, warehouse):
+    every_view = [table.replace(".", ".vw_") for table in catalog.MODELLED]
+    every_view += [f"serving.vw_{short_name(table)}" for table in catalog.SERVED_COLUMNS]
+
+    def served():
+        return {name: values(views.query_view(warehouse, name)) for name in (*every_view, *catalog.REFRESHED)}
+
+    first = refresh(frames(spark), warehouse)
+    before = served()
+    capacities = [*FIVE_ORDERS["wh_capacities"], row(plant_code="N", daily_capacity="-1")]
+    changed = frames(spark, order_list=[order("9")], wh_capacities=capacities)
+    with pytest.raises(DataQualityError):
+        refresh(changed, warehouse, strict=True)
+    assert len(every_view) == 31 and served() == before
+
+    refresh(changed, warehouse, strict=STAGE_NAMES[: STAGE_NAMES.index("diagnostics")], resume=True)
+    for name in (catalog.ASSIGNMENTS, catalog.SILVER_ORDERS, "serving.vw_fact_order_shipment"):
+        assert values(views.query_view(warehouse, name), "order_id") == [("9",)]
+    assert warehouse.unpublished_runs() == [first.root]
+
+
+def test_orders_are_parsed_once_and_routed_once(spark, warehouse, monkeypatch):
+    parse, route = Mock(wraps=orders.type_orders), Mock(wraps=routing.candidate_plants)
+    monkeypatch.setattr(orders, "type_orders", parse)
+    monkeypatch.setattr(routing, "candidate_plants", route)
+    rows_read, bronze = spark.sparkContext.accumulator(0), frames(spark)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = bronze["order_list"].drop("ingestion_timestamp")
+    counted = counted.mapInArrow(count_rows, counted.schema)
+    counted = counted.selectExpr("*", "timestamp_seconds(0) AS ingestion_timestamp")
+    refresh(bronze | {"order_list": counted}, warehouse, through="dimensions")
+    assert (rows_read.value, parse.call_count, route.call_count) == (5, 1, 1)
+
+
+def test_stored_reports_equal_their_sql_and_need_only_the_stored_place(spark, resumed, awkward_dir, tmp_path):
+    reader = Warehouse(spark.newSession(), resumed[0].root, name="reader")
+    assert_same(reports.overview(reader), run_sql(sql.statement("report_overview"), awkward_dir))
+    for name in ("top_routes_by_savings", "unassigned_port_drilldown"):
+        report = reports.stored_report(name, reader)
+        assert all("/_runs/" in path for path in report.inputFiles())
+        assert_same(report, run_sql(sql.statement(name), awkward_dir))
+
+    asked = ["report", "top_unassigned_products", "--limit", "3", "--output", str(tmp_path / "top"), "--warehouse"]
+    assert cli.main([*asked, reader.root]) == 0
+    assert values(spark.read.parquet(str(tmp_path / "top")), "position") == [(1,), (2,), (3,)]
+    with pytest.raises(MissingTableError, match="route_cost_summary"):
+        reports.stored_report("top_routes_by_savings", Warehouse(spark, str(tmp_path / "empty")))
 
 
 def test_a_stage_in_another_session_reads_tariff_lines_as_they_were_numbered(spark, resumed, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
-    run_stage("assignment", read_bronze(session, awkward_dir), Warehouse(session, resumed[0].root))
+    draft = run_stage("assignment", read_bronze(session, awkward_dir), Warehouse(session, resumed[0].root))
     expected = run_sql(sql.statement("fact_optimized_order_assignment"), awkward_dir)
-    assert_same(resumed[0].read_folder(catalog.ASSIGNMENTS), expected)
+    assert draft.folder(catalog.ASSIGNMENTS) != resumed[0].folder(catalog.ASSIGNMENTS)
+    assert_same(draft.read_folder(catalog.ASSIGNMENTS), expected)
 
 
 def test_workbooks_are_served_and_a_copy_changes_nothing(spark, tmp_path):
@@ -128,6 +189,9 @@ def test_command_line_loads_and_then_merges(spark, five_orders_dir, tmp_path):
     assignments = Warehouse(spark, str(tmp_path / "daily")).read(incremental.ASSIGNMENTS)
     assert values(assignments, "order_id", "optimized_plant_code") == [("1", "A"), ("10", "B"), ("12", "V")]
 
+    dearer = write_tables(tmp_path, FIVE_ORDERS | {"wh_costs": [row(1, plant_code="A", cost_per_unit="9")]})
+    assert cli.main(["merge", dearer, "--warehouse", str(tmp_path / "daily")]) == 1
+
 
 def test_command_line_runs_stages_and_reports(spark, five_orders_dir, tmp_path):
     stage = ["refresh", "--bronze", five_orders_dir, "--warehouse", str(tmp_path / "warehouse"), "--stage"]
