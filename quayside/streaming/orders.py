@@ -1,14 +1,13 @@
 """Tracking current orders, and the plant days that they overload, from a stream of raw order rows.
 
 Both jobs hold each order's winning version in Spark's state store, through the aggregate that the batch job
-uses. There is no watermark, because a correction counts however late it comes. Run them with the RocksDB
-state store once the orders outgrow executor memory.
+uses. There is no watermark, because a correction counts however late it comes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.frames import aggregate, derive, union_all
+from quayside.functions.frames import aggregate, derive, distinct_dates, union_all
 from quayside.operators import orders
 from quayside.runtime import snapshot
 from quayside.sources.warehouse import Warehouse
@@ -49,19 +48,24 @@ class CapacityAlerts:
     """Keeps the list of plant days whose current orders exceed the plant's capacity.
 
     A batch recounts the plant days that its orders join or leave, so a correction can withdraw an alert, and
-    weights never drift the way a running sum with retractions would.
+    weights never drift the way a running sum with retractions would. The state remembers on which dates an order
+    has been, so a batch reads only those dates of the history.
     """
 
     def __init__(self, warehouse: Warehouse, capacities: DataFrame):
         self.warehouse = warehouse
         self.capacities = capacities.select("plant_code", "daily_order_capacity")
-        self.loads = UpsertTable(warehouse, "live.plant_day_orders", [*_PLANT_DAY, "order_id"])
+        self.loads = UpsertTable(warehouse, "live.plant_day_orders", [*_PLANT_DAY, "order_id"], cluster_by="order_date")
         self.alerts = UpsertTable(warehouse, "live.capacity_alerts", _PLANT_DAY)
 
     def start(self, bronze: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Consume a stream of bronze order rows."""
-        current = orders.track_current_orders(orders.silver_orders(orders.type_orders(bronze)))
-        changed = current.select(*self.loads.keys, "weight")
+        current = orders.track_current_orders(
+            orders.silver_orders(orders.type_orders(bronze)),
+            dates="collect_set(order_date)",
+            may_have_moved="min(order_date) < max(order_date) OR min(plant_code) < max(plant_code)",
+        )
+        changed = current.select(*self.loads.keys, "weight", "dates", "may_have_moved")
         return [
             start_stream(
                 changed, self.warehouse, "capacity_alerts", self.update_batch, output_mode="update", interval=interval
@@ -70,16 +74,19 @@ class CapacityAlerts:
 
     def update_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Move each changed order to its plant day, then recount the plant days involved."""
-        moves = derive(snapshot(changed, self.warehouse.spark), has_left="false")
+        changed = snapshot(changed, self.warehouse.spark)
+        dates = distinct_dates(changed, "explode(dates)")
+        moves = derive(changed.drop("dates", "may_have_moved"), has_left="false")
         if batch_id > 0:
-            previous = self.loads.read(before=batch_id, matching=moves.select("order_id"))
+            movers = changed.where("may_have_moved").select("order_id")
+            previous = self.loads.read(before=batch_id, matching=movers, within=dates)
             left = previous.join(moves, self.loads.keys, "left_anti")
             moves = moves.unionByName(snapshot(derive(left, has_left="true")))
         self.loads.upsert(moves, batch_id, delete_where="has_left")
 
         touched = moves.select(*_PLANT_DAY).distinct()
         totals = aggregate(
-            union_all([self.loads.read(matching=touched), touched]),
+            union_all([self.loads.read(before=batch_id + 1, matching=touched, within=dates), touched]),
             _PLANT_DAY,
             order_count="count(order_id)",
             total_weight="sum(weight)",

@@ -4,7 +4,7 @@ After a failure Spark hands a micro-batch to its sink again, under the same id.
 partition of a table and overwrites it, and reads only the partitions of earlier batches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,14 @@ from quayside.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
 
+# State lies on disk, not on the heap, and a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -30,7 +38,7 @@ def start_stream(
     """Run `write_batch` on every micro-batch, resuming from the checkpoint that the warehouse keeps under `name`.
 
     With an `interval` such as '1 minute' the stream keeps running; without, it stops once it has caught up.
-    The scratch tables of a batch go away with it.
+    The scratch tables of a batch go away with it. State is kept in RocksDB unless the session names another store.
     """
 
     def write_and_clean_up(batch: DataFrame, batch_id: int) -> None:
@@ -39,7 +47,17 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write_and_clean_up)
-    return writer.start(queryName=f"{warehouse.name}_{name}", checkpointLocation=f"{warehouse.root}/_streams/{name}")
+    # A stream copies the session's settings as it starts, so the session gets its own back.
+    settings = rows.sparkSession.conf
+    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
+    for key in unset:
+        settings.set(key, _STATE_SETTINGS[key])
+    try:
+        checkpoint = f"{warehouse.root}/_streams/{name}"
+        return writer.start(queryName=f"{warehouse.name}_{name}", checkpointLocation=checkpoint)
+    finally:
+        for key in unset:
+            settings.unset(key)
 
 
 @dataclass(frozen=True)
@@ -57,6 +75,9 @@ class AppendTable:
         rows = self.warehouse.read(self.table)
         return (rows if before is None else rows.where(f"{BATCH} < {before}")).drop(BATCH)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.warehouse.read(self.table).where(f"{BATCH} = {batch_id}").drop(BATCH)
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -64,30 +85,47 @@ class UpsertTable:
 
     A batch stores only the keys that it changes or deletes, so its cost does not grow with the table. Every
     `compact_every` batches one stores the whole table instead. Readers start there, so their cost does not grow
-    with the age of the stream. `compact_every` must stay the same for the life of a table.
+    with the age of the stream, and what lies two compactions back is dropped. `compact_every` must stay the same for
+    the life of a table. Files are ordered by the key `cluster_by`, so a reader of some of its values skips the rest.
     """
 
     warehouse: Warehouse
     table: str
     keys: Sequence[str]
     compact_every: int = 50
+    cluster_by: str | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_where: str = "false") -> None:
         """Insert or replace the keys of `rows`; those whose row meets `delete_where` are deleted instead."""
         changes = derive(rows, is_deleted=delete_where).withColumn(BATCH, F.lit(batch_id))
-        if batch_id > 0 and batch_id % self.compact_every == 0:
+        is_compacting = batch_id > 0 and batch_id % self.compact_every == 0
+        if is_compacting:
             changes = self._merge(self._changes(before=batch_id).unionByName(changes))
+        if self.cluster_by:
+            changes = changes.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
         self.warehouse.overwrite_partition(self.table, changes.drop(BATCH), BATCH, batch_id)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now or `before` a batch. `matching`, with some of the key columns, picks the rows wanted."""
-        if before is None:
-            before = 1 + max(map(int, self.warehouse.partition_values(self.table)))
-        changes = self._changes(before)
+        if is_compacting:
+            # A repeat of this batch needs the last compaction, and a slow reader may still be on the one before.
+            superseded = [batch for batch in self._batches() if batch < batch_id - 2 * self.compact_every]
+            self.warehouse.drop_partitions(self.table, BATCH, superseded)
+
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, within: Collection[object] | None = None
+    ) -> DataFrame:
+        """The table now or `before` a batch.
+
+        `within` names the values of `cluster_by` to read, and `matching`, with some key columns, the rows wanted.
+        """
+        changes = self._changes(1 + max(self._batches()) if before is None else before)
+        if within is not None:
+            changes = changes.where(F.col(self.cluster_by).isin(*within))
         if matching is not None:
             changes = join_skewed(changes, matching, matching.columns, "left_semi")
         return self._merge(changes).drop("is_deleted", BATCH)
 
+    def _batches(self) -> list[int]:
+        return [int(batch) for batch in self.warehouse.partition_values(self.table)]
+
     def _changes(self, before: int) -> DataFrame:
         last = before - 1
         last_compacted = last - last % self.compact_every

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.runtime import concurrently, snapshot
 from quayside.schemas import SHEETS
-from quayside.sources import workbooks
+from quayside.sources import landing, workbooks
 from quayside.sources.headers import stamp_lineage
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.sinks import AppendTable, start_stream
@@ -28,12 +28,19 @@ class WorkbookIngest:
     def start(self, deliveries: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Consume a stream of `file_name` and `file_bytes`."""
         new_files = deliveries.dropDuplicates(["file_name"])
-        return [start_stream(new_files, self.warehouse, "workbook_ingest", self.load_batch, interval=interval)]
+        load = partial(self.load_batch, empty_files=landing.empty_files_behind(deliveries))
+        return [start_stream(new_files, self.warehouse, "workbook_ingest", load, interval=interval)]
 
-    def load_batch(self, deliveries: DataFrame, batch_id: int) -> None:
+    def load_batch(self, deliveries: DataFrame, batch_id: int, empty_files: DataFrame | None = None) -> None:
+        """Load one batch, and record those of the `empty_files` that no earlier batch did."""
         spark, now = self.warehouse.spark, datetime.datetime.now(datetime.UTC)
         decoded = snapshot(workbooks.decode_workbooks(deliveries), spark)
-        faults = snapshot(workbooks.header_faults(decoded))
+        faults = workbooks.header_faults(decoded)
+        if empty_files is not None:
+            if batch_id > 0:
+                empty_files = empty_files.join(self.rejected.read(before=batch_id), "file_name", "left_anti")
+            faults = faults.unionByName(workbooks.header_faults(workbooks.decode_workbooks(snapshot(empty_files))))
+        faults = snapshot(faults)
         writes = {"rejected": partial(self.rejected.append, faults, batch_id)}
         for sheet in SHEETS:
             rows = stamp_lineage(workbooks.table_rows(decoded, faults, sheet), now)

@@ -1,6 +1,8 @@
 """The streaming jobs under late rows, corrections, restarts and batches that are delivered twice."""
 
 import datetime
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from quayside.streaming.orders import CapacityAlerts, OrderUpserts
 from quayside.streaming.replay import watch_table
 from quayside.streaming.sinks import UpsertTable
 from quayside.streaming.workbooks import WorkbookIngest
-from tests.support.compare import values
+from tests.support.compare import physical_plan, values
 from tests.support.tables import FIVE_ORDERS, at, frame, frames, order
 from tests.support.workbooks import deliveries, sheet_grids, workbook
 
@@ -154,3 +156,51 @@ def test_a_landing_folder_can_be_watched(spark, warehouse):
     for query in job.start(landing.watch_files(spark, folder)):
         query.awaitTermination()
     assert values(job.bronze["vmi_customers"].read(), "file_name", "customer") == [("a [1].xlsx", "C9")]
+
+
+def backdate(files):
+    for file in files:
+        os.utime(file, (time.time(), time.time() - 30 * 86_400))
+
+
+def test_old_and_empty_workbooks_are_each_handled_once(spark, warehouse, tmp_path):
+    folder, job, content = tmp_path / "landing", WorkbookIngest(warehouse), workbook(sheet_grids())
+    for arrivals in ({"new.xlsx": content}, {"empty.xlsx": b""}, {"old.xlsx": content}, {}):
+        landing.land_files(deliveries(spark, arrivals), str(folder))
+        backdate(folder.glob("*/old.xlsx"))
+        for query in job.start(landing.watch_files(spark, str(folder))):
+            query.awaitTermination()
+        assert job.rejected.read().count() == (0 if "new.xlsx" in arrivals else len(SHEETS))
+    assert values(job.bronze["vmi_customers"].read(), "file_name") == [("new.xlsx",), ("old.xlsx",)]
+    assert set(values(job.rejected.read(), "file_name", "status")) == {("empty.xlsx", "UNREADABLE")}
+
+
+def test_a_month_old_file_of_orders_is_loaded_once_and_state_is_off_the_heap(spark, warehouse, tmp_path):
+    inbox, job = tmp_path / "inbox", OrderUpserts(warehouse)
+    for number in range(3):
+        known, rows = set(inbox.glob("part-*")), frame(spark, "order_list", [order(str(number))])
+        rows.write.parquet(str(inbox), mode="append")
+        backdate(set(inbox.glob("part-*")) - known if number == 1 else [])
+        upserts, quarantine = job.start(watch_table(spark, str(inbox), rows.schema))
+        upserts.awaitTermination()
+        quarantine.awaitTermination()
+    assert values(job.orders.read(), "order_id", "version_count") == [("0", 1), ("1", 1), ("2", 1)]
+    assert "rocksdbPutCount" in upserts.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_long_history_is_dropped_and_a_reader_of_one_day_skips_the_rest(spark, warehouse):
+    table = UpsertTable(warehouse, "live.loads", ["day", "id"], compact_every=1, cluster_by="day")
+    for batch_id in range(5):
+        rows = spark.range(400_000 if batch_id == 4 else 10).selectExpr("id % 20 AS day", "id")
+        table.upsert(rows, batch_id)
+    folder = Path(warehouse.folder("live.loads").removeprefix("file:"))
+    assert sorted(batch.name for batch in folder.glob("batch_id=*")) == [f"batch_id={number}" for number in (2, 3, 4)]
+
+    one_day = table.read(within=[7])
+    assert "EqualTo(day,7)" in physical_plan(one_day.select("day")) and one_day.count() == 20_000
+    scan = warehouse.read("live.loads").where("day = 7")
+    scan.collect()
+    metrics = scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    rows_read = metrics.apply("numOutputRows").value()
+    assert rows_read < 100_000
