@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from quayside.llm.plans import let
 
 _WINDOW = 8
-_WINDOW_WORDS = ", ".join(f"words[i + {step}]" for step in range(_WINDOW))
+
+
+def _doubled(runs: str, words: int) -> str:
+    """From the runs of so many words at each place, 64-bit hashes of the runs of twice as many."""
+    return f"zip_with({runs}, slice({runs}, {words + 1}, size({runs})), (first, second) -> xxhash64(first, second))"
+
 
 # Each measure may use those above it.
 MEASURES = {
     "body": "coalesce(text, '')",
     "words": r"array_remove(split(body, r'\s+'), '')",
     "n_words": "bigint(size(words))",
-    "word_chars": "bigint(length(concat_ws('', words)))",
+    "word_chars": "bigint(length(array_join(words, '')))",
     "n_distinct_words": "bigint(size(array_distinct(words)))",
     "n_doubled_words": "bigint(size(filter(words, (word, i) -> word = get(words, i - 1))))",
     "n_characters": "bigint(length(body))",
@@ -32,8 +37,9 @@ MEASURES = {
     "lines": r"filter(split(body, '\n'), line -> line RLIKE r'\S')",
     "n_lines": "bigint(size(lines))",
     "n_dup_lines": "n_lines - size(array_distinct(lines))",
-    "windows": f"""transform(
-        slice(words, 1, int(greatest(n_words - {_WINDOW - 1}, 0))), (word, i) -> concat_ws(' ', {_WINDOW_WORDS}))""",
+    "word_pairs": _doubled("words", 1),
+    "word_fours": _doubled("word_pairs", 2),
+    "windows": f"slice({_doubled('word_fours', 4)}, 1, int(greatest(n_words - {_WINDOW - 1}, 0)))",
     # Sorting brings equal windows together. Most texts have none, and are spared the sort.
     "sorted_windows": """if(
         size(array_distinct(windows)) = size(windows),
