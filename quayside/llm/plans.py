@@ -34,7 +34,8 @@ def let(name: str, value: str, body: str) -> str:
 def range_number(rows: DataFrame, key: str, count: int) -> Column:
     """Which of `count` consecutive ranges, of about equally many rows, holds the integer `key`. Nulls are in the first.
 
-    The cuts are fixed here, so every pass over the rows and every retried task sees the same ranges.
+    The cuts are fixed here, so every pass over the rows and every retried task sees the same ranges. Rows with
+    equal keys share a range, so `key` should be an id.
     """
     shares = [number / count for number in range(1, count + 1)]
     cuts = (rows.agg(F.percentile_approx(key, _array(shares, "double"), max(10_000, 10 * count))).first()[0] or [])[:-1]

@@ -23,13 +23,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.batches import slices, unflatten
 from quayside.llm.plans import range_number, shuffle_partitions
 from quayside.llm.tokens import ByteLevelEncoder, valid_texts
 from quayside.sources import files
 
-_FILE = "file_name string, n_tokens long, n_sequences long, batch_sequences int, batch_offsets array<long>"
+_FILE = pa.schema(
+    {
+        "file_name": pa.string(),
+        "n_tokens": pa.int64(),
+        "n_sequences": pa.int64(),
+        "batch_sequences": pa.int32(),
+        "batch_offsets": pa.list_(pa.int64()),
+    }
+)
 
 
 def write_token_files(
@@ -53,7 +62,7 @@ def write_token_files(
     texts, count = valid_texts(documents), file_count or shuffle_partitions(documents)
     ordered = texts.repartitionById(count, range_number(texts, "doc_id", count)).sortWithinPartitions("doc_id", "text")
     write = partial(_write_file, files.qualified(spark, folder), encoder, sequence_length, batch_sequences)
-    written = ordered.mapInArrow(write, _FILE).withColumn("file_number", F.spark_partition_id())
+    written = ordered.mapInArrow(write, from_arrow_schema(_FILE)).withColumn("file_number", F.spark_partition_id())
 
     in_order = Window.orderBy("file_number")
     written.withColumns(
@@ -79,7 +88,7 @@ def _write_file(
             entry["batch_offsets"].append(sink.tell() - pa.ipc.get_record_batch_size(batch))
             entry["n_tokens"] += batch["attention_mask"].values.true_count
             entry["n_sequences"] += len(batch)
-    yield pa.RecordBatch.from_pylist([entry | {"batch_sequences": np.int32(batch_sequences)}])
+    yield pa.RecordBatch.from_pylist([entry | {"batch_sequences": batch_sequences}], _FILE)
 
 
 def _sequence_batches(
