@@ -61,9 +61,9 @@ def search(
         index.repartition(tasks, "shard", "dimension").hint("merge"), ["shard", "dimension"]
     )
     found = work.mapInArrow(partial(_search_trees, k, factor), "query_id long, vec_id long, score double")
+    # Spark keeps only the best k of each query and task before it shuffles.
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    distinct = aggregate(found.repartition("query_id"), ["query_id", "vec_id"], score="min(score)")
-    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -94,6 +94,6 @@ def _search_trees(k: int, factor: float, work: Iterator[pa.RecordBatch]) -> Iter
             places = int(np.sort(np.unique(ids, return_counts=True)[1])[-k:].sum())
             nearest = tree.search(query_ids, row["queries"].values.to_numpy().reshape(shape), places, factor)
             owners, filled = np.repeat(query_ids, nearest.filled.sum(axis=1)), nearest.filled
-            yield pa.record_batch(
-                {"query_id": owners, "vec_id": nearest.ids[filled], "score": nearest.distances[filled]}
-            )
+            found = pa.table({"query_id": owners, "vec_id": nearest.ids[filled], "score": nearest.distances[filled]})
+            pairs = found.group_by(["query_id", "vec_id"], use_threads=False)
+            yield from pairs.aggregate([("score", "min")]).rename_columns(found.column_names).to_batches()
