@@ -32,6 +32,7 @@ _GRAM_BYTES = 8
 # 2 ** 64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 16
+_STRETCHES_PER_BATCH = 1 << 15
 _NARROWING = 16
 
 # Tells rows apart even where ids are null or repeated.
@@ -153,7 +154,7 @@ def _fetch(variants: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _cut_texts(window: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "bytes", reach << 14):
+    for batch in slices(batches, "bytes", _STRETCHES_PER_BATCH * min(reach, WINDOW_BYTES) // 2):
         rows, found = [], []
         for row, text in enumerate(batch["bytes"].to_pylist()):
             for base in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
