@@ -15,7 +15,7 @@ def negative_cycles(edges: DataFrame) -> DataFrame:
     """Some negative cycles of each `group` that has any, as a `path` of whole edges and its `weight`.
 
     An edge leads from `source` to `target`. Weights are compared by their integer `major` part, then by `minor`.
-    Each node keeps the lightest simple path that ends in it, and a round extends only those that just got lighter.
+    Each node keeps the lightest simple path that ends in it, and a pass extends only those that just got lighter.
     """
     edges = snapshot(edges.selectExpr("group", "source AS node", "struct(*) AS edge"))
 

@@ -5,7 +5,7 @@ into legs that fit a task, and stored once. All legs are walked at the same time
 earlier legs use. A walk also reports for which guesses it would have gone the same way. The guesses are then put
 right, and only the legs whose guess was too far off are walked again.
 
-A pool within one leg is right at once. In a longer one each round settles at least the first leg that was wrong, and
+A pool within one leg is right at once. In a longer one each pass settles at least the first leg that was wrong, and
 in practice everything up to the next plant that fills.
 """
 
@@ -46,7 +46,7 @@ def settle_by_relay(claims: DataFrame, day: list[str], turn: list[str], claims_p
         walked = legs.applyInArrow(lambda orders, guess: _walk(orders, guess, turn)[0], tally_schema)
         tallies = walked.unionByName(guesses.where(~is_stale).drop("used"))
         guesses = snapshot(derive(tallies, used="sum(taken) OVER (PARTITION BY place ORDER BY leg) - taken"))
-        # At most one number for each task of a round.
+        # At most one number for each task of a pass.
         stale = [leg for (leg,) in guesses.where("used NOT BETWEEN least AND most").select("leg").distinct().collect()]
         if not stale:
             break

@@ -57,7 +57,7 @@ def load_csv_exports(
     Whatever is not loaded is recorded with a reason: a file that is empty, damaged or has another header, and a row
     with too few or too many cells. In strict mode either stops the load.
     """
-    parts = snapshot(csv_exports.survey_parts(warehouse.spark, folder, part_bytes))
+    parts = snapshot(csv_exports.inspect_parts(warehouse.spark, folder, part_bytes))
     audit = snapshot(csv_exports.file_audit(parts, sheet))
     records = snapshot(csv_exports.table_rows(parts, audit, sheet))
     ragged = records.where("ragged_record IS NOT NULL")

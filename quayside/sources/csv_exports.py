@@ -33,7 +33,7 @@ _PARTS = pa.schema(
 )
 
 
-def survey_parts(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
+def inspect_parts(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row for each part of each file below `folder`, with all that `file_audit` and `table_rows` need of it."""
     is_compressed = " OR ".join(f"endswith(path, '{ending}')" for ending in csv_parts.COMPRESSED)
     listed = derive(files.list_tree(spark, folder), last=f"if({is_compressed}, 0, greatest(size_bytes - 1, 0))")
@@ -43,8 +43,8 @@ def survey_parts(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES)
         "start",
         f"if(start + {part_bytes} <= last, start + {part_bytes}, NULL) AS end",
     )
-    surveyed = _spread(parts).mapInArrow(_survey, from_arrow_schema(_PARTS))
-    return derive(surveyed, earlier_quotes="sum(quotes) OVER (PARTITION BY source_file_path ORDER BY start) - quotes")
+    inspected = _spread(parts).mapInArrow(_inspect, from_arrow_schema(_PARTS))
+    return derive(inspected, earlier_quotes="sum(quotes) OVER (PARTITION BY source_file_path ORDER BY start) - quotes")
 
 
 def file_audit(parts: DataFrame, sheet: Sheet) -> DataFrame:
@@ -95,11 +95,11 @@ def _spread(parts: DataFrame) -> DataFrame:
     return parts.repartition(tasks, "source_file_path", "start")
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = batch.to_pylist()
         for part in parts:
             path, start = part["source_file_path"], part["start"]
-            part |= csv_parts.survey(path, start, part["end"])
+            part |= csv_parts.inspect_part(path, start, part["end"])
             part["actual_headers"] = None if start else csv_parts.read_header(path)
         yield pa.RecordBatch.from_pylist(parts, _PARTS)

@@ -34,7 +34,7 @@ def read_header(location: str) -> list[str] | None:
             raise
 
 
-def survey(location: str, start: int, end: int | None) -> dict:
+def inspect_part(location: str, start: int, end: int | None) -> dict:
     """Count the `quotes` of a range, and find what would make it unreadable. The last range has no `end`.
 
     `is_misquoted` tells, for an even and for an odd number of earlier quotes, whether one stands within a field.

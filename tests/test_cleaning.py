@@ -52,7 +52,7 @@ def test_latest_complete_version_wins_and_nulls_lose_ties(spark):
 
 
 def test_first_version_keeps_the_same_tie_rule(spark):
-    first = orders.first_versions(orders.silver_orders(typed(spark, *VERSIONS)))
+    first = orders.track_first_versions(orders.silver_orders(typed(spark, *VERSIONS)))
     assert values(first, "order_id", "ingestion_timestamp", "orig_port") == [
         ("10", at(0), "X"),
         ("8", at(0), "X"),

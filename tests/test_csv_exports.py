@@ -94,7 +94,7 @@ def test_parts_add_up_to_the_file_wherever_it_is_cut(tmp_path_factory, rows, lin
     with patch.object(csv_parts, "_BLOCK_BYTES", block_bytes):
         for start in range(0, size, part_bytes):
             part = (f"file:{path}", start, start + part_bytes if start + part_bytes < size else None)
-            found = csv_parts.survey(*part)
+            found = csv_parts.inspect_part(*part)
             assert found["is_utf8"] and not found["is_misquoted"][quotes % 2]
             for cells, ragged in csv_parts.read_records(*part, quotes, ["a", "b"]):
                 read += [tuple(row.values()) for row in cells.to_pylist()] + ragged
