@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return the columns of the documents. The cheap filters come first, so that deduplication sees less text.
+
+Every stage works on whole texts of any length, reads a null text as an empty one, and gives no rows for no rows. Null
+ids and repeated rows are rows like any other, except where a stage says otherwise. Further columns pass through
+unchanged until packing, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -5,7 +5,7 @@ import pytest
 
 import corpus_pipeline
 from quayside.llm.plans import materialize
-from tests.llm.corpus import prose
+from tests.llm.corpus import ODD_TEXTS, assert_other_columns_kept, documents, prose, with_odd_ids
 from tests.support.compare import values
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -51,6 +51,20 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path, library_i
     assert packed == [token for key in sorted(expected) for token in library_ids(expected[key])]
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
+    folder = write_corpus(spark, tmp_path, [*CLEAN.items(), *EXCITED.items()])
+    rows = [*with_odd_ids(ODD_TEXTS), (1_000, CLEAN[0]), (1_001, PLANTED[207])]
+    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
+    result = materialize(stage(spark, docs, folder))
+    if name == "packing":
+        assert result.where("start = 0").count() == len(rows)
+    else:
+        assert result.dtypes == docs.dtypes
+        assert set(rows[-2:]) <= set(values(result, "doc_id", "text")) <= set(rows)
+        assert_other_columns_kept(result)
+
+
 @pytest.mark.parametrize("texts", [[], [(None, None), (200, None)]], ids=["no rows", "only nulls"])
 def test_a_corpus_without_text_gives_no_sequences(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts)).isEmpty()
