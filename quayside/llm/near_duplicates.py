@@ -17,7 +17,7 @@ from quayside.functions.components import connected_components
 from quayside.functions.frames import aggregate, derive, join_skewed
 from quayside.llm.minhash import Banding, full_sets, sketch
 from quayside.llm.plans import materialize
-from quayside.llm.rare_shingles import rare_shingle_buckets
+from quayside.llm.rare_shingles import least_difference, rare_shingle_buckets
 
 # Buckets beyond this many members count as crowded, and are paired in blocks of this size.
 _BLOCK_MEMBERS = 32
@@ -32,7 +32,7 @@ def near_duplicate_groups(
     for the least id of each group. Below 80 percent, give `banding` more bands or fewer rows.
 
     Texts that are null or without words are linked with nothing. Neither are rows with a null id, which are kept and
-    have a null group. Rows that share an id count as one document with the links of all its texts.
+    have a null group. Rows that share an id each get a result; if their texts differ, the id can unite their groups.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("expected a word per shingle at least, and 1 to 100 percent")
@@ -56,7 +56,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps. Of rows with the same id and text, one stays."""
+    """The rows whose ids `near_duplicate_groups` keeps throughout. Of rows with the same id and text, one stays."""
     dropped = near_duplicate_groups(documents, shingle_words, percent).where("NOT kept").select("doc_id")
     rows = documents.select("doc_id", F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("doc_id", "content").orderBy("content"))
@@ -87,7 +87,7 @@ def _pairs_across_groups(members: DataFrame, components: DataFrame, sets: DataFr
     """Every pair from different groups that shares a bucket and could be similar enough."""
     # `reach` is the size of the largest partner that a node could be linked to, if they first meet in this bucket.
     reaching = members.selectExpr("bucket", "node", "size", f"100 * size div {percent} AS reach")
-    undecided = _mixed_buckets(_with_component(reaching, components))
+    undecided = derive(_mixed_buckets(_with_component(reaching, components)), bitmap="CAST(NULL AS array<long>)")
     crowded = undecided.where(f"crowd > {_BLOCK_MEMBERS}")
     if not crowded.isEmpty():
         their_sets = materialize(sets.join(crowded.select("node", "component").distinct(), "node"))
@@ -98,13 +98,15 @@ def _pairs_across_groups(members: DataFrame, components: DataFrame, sets: DataFr
     # only among the sizes within their reach.
     sizes = aggregate(undecided, ["bucket", "size"], blocks=f"ceil(count(*) / {_BLOCK_MEMBERS})", furthest="max(reach)")
     outsiders = undecided.where("component != largest")
-    seekers = outsiders.selectExpr("bucket", "struct(node, component, size, reach) AS seeker")
+    seekers = outsiders.selectExpr("bucket", "struct(node, component, size, reach, bitmap) AS seeker")
     visits = join_skewed(seekers, sizes, ["bucket"]).where("size <= seeker.reach AND seeker.size <= furthest")
     visits = visits.selectExpr("seeker", "bucket", "size", "explode(sequence(0L, blocks - 1)) AS block")
     partners = derive(join_skewed(undecided, sizes, ["bucket", "size"]), block="pmod(xxhash64(node), blocks)")
+    difference = least_difference("seeker.bitmap", "bitmap")
     return (
         join_skewed(visits, partners, ["bucket", "size", "block"])
         .where("seeker.size <= reach AND (component = largest OR component < seeker.component)")
+        .where(f"{100 + percent} * {difference} <= {100 - percent} * (seeker.size + size)")
         .selectExpr("seeker.node", "node AS partner")
         .distinct()
     )

@@ -17,6 +17,7 @@ from quayside.llm.batches import changes, offsets_of
 from quayside.llm.plans import shuffle_partitions
 
 _SHINGLES_PER_TASK = 1 << 20
+_BITMAP_WORDS = 16
 _COUNTS = "bundle long, share long, shingles array<long>, counts array<long>"
 
 
@@ -24,6 +25,7 @@ def rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
     """Each `node` and `component` with each early, shared one of its `shingles` as a `bucket`.
 
     `reach` is the `size` of the largest set that can still be `percent` similar if this is the first shingle in common.
+    `bitmap` is for `least_difference`.
     """
     total = sets.selectExpr("sum(size(shingles))").first()[0] or 0
     tasks = max(total // _SHINGLES_PER_TASK + 1, shuffle_partitions(sets))
@@ -32,10 +34,19 @@ def rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
     totals = counted.groupBy("share").applyInArrow(_add_up, _COUNTS)
     return bundles.cogroup(totals.groupBy("bundle")).applyInArrow(
         lambda bundle, counts: _early_shingles(bundle, counts, percent),
-        "bucket long, node long, size long, reach long, component long",
+        "bucket long, node long, size long, reach long, component long, bitmap array<long>",
     )
 
 
+def least_difference(bitmap: str, other: str) -> str:
+    """Spark SQL for a lower bound on the shingles that only one of two sets has; 0 without their bitmaps.
+
+    Each shingle flips one bit of its set's bitmap, so shared ones cancel (Sandes et al., "Bitmap Filter", 2017).
+    """
+    differing = (f"bit_count({bitmap}[{word}] ^ {other}[{word}])" for word in range(_BITMAP_WORDS))
+    return f"coalesce({' + '.join(differing)}, 0)"
+
+
 def _count_bundle(bundle: pa.Table, shares: int) -> pa.Table:
     """The bundle's distinct shingles and their counts, split into the shares that are added up apart."""
     shingles, counts = np.unique(_flat(bundle["shingles"])[0], return_counts=True)
@@ -69,6 +80,8 @@ def _early_shingles(bundle: pa.Table, totals: pa.Table, percent: int) -> pa.Tabl
     # A set can have no more in common with another than it has left from their first common shingle on.
     left = np.cumsum(sizes)[owners] - np.arange(len(shingles))
     wanted = (counts[rarest_first] > 1) & (100 * left >= percent * sizes[owners])
+    bitmaps = np.zeros((len(sizes), _BITMAP_WORDS), np.int64)
+    np.bitwise_xor.at(bitmaps, (owners, (shingles >> 6) % _BITMAP_WORDS), 1 << (shingles & 63))
     owners = owners[wanted]
     return pa.table(
         {
@@ -77,6 +90,7 @@ def _early_shingles(bundle: pa.Table, totals: pa.Table, percent: int) -> pa.Tabl
             "size": sizes[owners],
             "reach": (100 + percent) * left[wanted] // percent - sizes[owners],
             "component": bundle["component"].take(owners),
+            "bitmap": pa.ListArray.from_arrays(np.arange(len(owners) + 1) * _BITMAP_WORDS, bitmaps[owners].ravel()),
         }
     )
 
