@@ -43,7 +43,8 @@ def near_duplicate_groups(
 
     members = materialize(_shared_buckets(nodes.selectExpr("node", "size", "explode(bands) AS bucket")))
     involved = texts.join(members.selectExpr("node AS doc_id").distinct(), "doc_id", "left_semi")
-    sets = materialize(full_sets(involved, shingle_words).withColumnRenamed("doc_id", "node"))
+    # Sets of near copies compress so well that their stored size says nothing of what a broadcast would take.
+    sets = materialize(full_sets(involved, shingle_words).withColumnRenamed("doc_id", "node")).hint("merge")
 
     components = connected_components(_confirm(_pairs_with_hubs(members), sets, percent))
     remaining = materialize(_confirm(_pairs_across_groups(members, components, sets, percent), sets, percent))
