@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # No result may depend on the time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
