@@ -1,23 +1,28 @@
 """Approximate nearest neighbours by Euclidean distance, with one vantage-point tree per shard.
 
-Vectors are dealt into shards of bounded size by a hash of their ids, so that no cluster of equal vectors can crowd a
-task. Queries travel to every shard in blocks, and the shards' answers are merged per query. Nothing is broadcast.
+Vectors are dealt into shards of bounded size by a hash of id and vector, so that neither a cluster of equal vectors nor
+a frequent id can crowd a task. A search puts as many trees on a shelf as a task can hold, and streams the queries past
+each shelf in blocks. A block keeps its answers from tree to tree, so later trees are pruned by a tighter radius. The
+shelves' answers are merged per query. Nothing is broadcast.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.frames import aggregate, derive
-from quayside.llm.plans import materialize, shuffle_partitions
-from quayside.llm.vantage_tree import VantageTree
+from quayside.functions.frames import aggregate, derive, union_all
+from quayside.llm.plans import materialize
+from quayside.llm.vantage_tree import Nearest, VantageTree
 
 _INDEX = "shard long, dimension int, ids binary, points binary, vantages binary, radii binary"
+# With shards of the default size, a shelf takes 64 MB at most.
+_TREES_PER_SHELF = 16
 
 
 def build_index(vectors: DataFrame, shard_values: int = 1 << 19, leaf_size: int = 128) -> DataFrame:
@@ -49,18 +54,18 @@ def search(
     """
     if factor < 1 or k < 1:
         raise ValueError("factor and k must be 1 at least")
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
+    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    # A small index gets short shelves, so that it still keeps several tasks busy.
+    shelves = math.ceil(shards / min(math.isqrt(shards), _TREES_PER_SHELF))
     dealt = _deal(queries, "block", block_values)
     blocks = aggregate(dealt, ["block", "dimension"], asked="collect_list(struct(vec_id, embedding))").selectExpr(
         "dimension", "asked.vec_id AS query_ids", "flatten(asked.embedding) AS queries"
     )
-    visits = derive(blocks, shard=f"explode(sequence(0L, {last_shard}L))")
-    # Searching costs far more than these rows weigh, so their partitions must not be merged by size.
-    tasks = min(last_shard + 1, shuffle_partitions(index))
-    work = visits.repartition(tasks, "shard", "dimension").join(
-        index.repartition(tasks, "shard", "dimension").hint("merge"), ["shard", "dimension"]
-    )
-    found = work.mapInArrow(partial(_search_trees, k, factor), "query_id long, vec_id long, score double")
+    visits = derive(blocks, shelf=f"explode(sequence(0, {shelves - 1}))")
+    work = union_all([derive(index, shelf=f"int(shard % {shelves})"), visits]).repartitionById(shelves, "shelf")
+    trees_first = work.sortWithinPartitions("shelf", "dimension", F.asc_nulls_last("shard"))
+    answers = trees_first.mapInArrow(partial(_search_shelves, k, factor), "query_id long, vec_id long, score double")
+    found = aggregate(answers, ["query_id", "vec_id"], score="min(score)")
     # Spark keeps only the best k of each query and task before it shuffles.
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -78,22 +83,33 @@ def _deal(vectors: DataFrame, name: str, values_each: int) -> DataFrame:
         """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
     )
-    groups = math.ceil((usable.agg(F.sum(F.size("embedding"))).first()[0] or 1) / values_each)
-    return derive(usable, dimension="size(embedding)", **{name: f"pmod(xxhash64(vec_id), {groups})"})
-
-
-def _search_trees(k: int, factor: float, work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in work:
-        for row in batch.to_struct_array():
-            shape = (-1, row["dimension"].as_py())
-            points, vantages, radii = (np.frombuffer(row[name].as_py()) for name in ("points", "vantages", "radii"))
-            ids = np.frombuffer(row["ids"].as_py(), np.int64)
-            tree = VantageTree(ids, points.reshape(shape), vantages.reshape(shape), radii)
-            query_ids = row["query_ids"].values.to_numpy()
-            # Repeats of an id must not take the places of other ids.
-            places = int(np.sort(np.unique(ids, return_counts=True)[1])[-k:].sum())
-            nearest = tree.search(query_ids, row["queries"].values.to_numpy().reshape(shape), places, factor)
-            owners, filled = np.repeat(query_ids, nearest.filled.sum(axis=1)), nearest.filled
-            found = pa.table({"query_id": owners, "vec_id": nearest.ids[filled], "score": nearest.distances[filled]})
-            pairs = found.group_by(["query_id", "vec_id"], use_threads=False)
-            yield from pairs.aggregate([("score", "min")]).rename_columns(found.column_names).to_batches()
+    per_id = aggregate(usable, ["vec_id"], copies="count(*)", components="sum(size(embedding))")
+    copies, components = per_id.selectExpr("coalesce(max(copies), 1)", "coalesce(sum(components), 1)").first()
+    # Repeated rows would all hash alike. They change no answer, and each task drops its own before it shuffles.
+    distinct = usable.distinct() if copies > 1 else usable
+    group = f"pmod(xxhash64(vec_id, embedding), {math.ceil(components / values_each)})"
+    return derive(distinct, dimension="size(embedding)", **{name: group})
+
+
+def _search_shelves(k: int, factor: float, work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each shelf and dimension, the trees come first and are held. The blocks that follow pass one at a time."""
+    rows = (row for batch in work for row in batch.to_struct_array())
+    for (_, dimension), on_shelf in groupby(rows, lambda row: (row["shelf"].as_py(), row["dimension"].as_py())):
+        trees = []
+        for row in on_shelf:
+            if row["shard"].is_valid:
+                trees.append(_stored_tree(row, dimension))
+                continue
+            queries = row["queries"].values.to_numpy().reshape(-1, dimension)
+            nearest = Nearest(row["query_ids"].values.to_numpy(), queries, k)
+            for tree in trees:
+                tree.improve(nearest, factor)
+            owners = np.repeat(nearest.query_ids, nearest.filled.sum(axis=1))
+            ids, distances = nearest.ids[nearest.filled], nearest.distances[nearest.filled]
+            yield pa.record_batch({"query_id": owners, "vec_id": ids, "score": distances})
+
+
+def _stored_tree(row: pa.StructScalar, dimension: int) -> VantageTree:
+    points, vantages, radii = (np.frombuffer(row[name].as_py()) for name in ("points", "vantages", "radii"))
+    ids = np.frombuffer(row["ids"].as_py(), np.int64)
+    return VantageTree(ids, points.reshape(-1, dimension), vantages.reshape(-1, dimension), radii)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from quayside.llm.batches import changes
+
 # Covers the rounding of distances, so that it never decides a tie.
 _SLACK = 1e-9
 
@@ -38,8 +40,17 @@ class VantageTree:
         return cls(ids[order], points[order], vantages, radii)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> "Nearest":
-        """Skip a subtree once `factor` times its least possible distance exceeds the k-th distance found."""
+        """The `k` nearest of each query in this tree alone."""
         nearest = Nearest(query_ids, queries, k)
+        self.improve(nearest, factor)
+        return nearest
+
+    def improve(self, nearest: "Nearest", factor: float) -> None:
+        """Offer this tree's points to queries that may have searched other trees before.
+
+        A subtree is skipped once `factor` times its least possible distance exceeds the k-th distance found.
+        """
+        queries = nearest.queries
         homes = np.empty(len(queries), int)
 
         def go_home(node: int, first: int, end: int, asking: np.ndarray) -> None:
@@ -66,14 +77,13 @@ class VantageTree:
         everyone = np.arange(len(queries))
         go_home(0, 0, len(self.ids), everyone)
         explore(0, 0, len(self.ids), everyone, np.zeros(len(queries)))
-        return nearest
 
 
 class Nearest:
-    """Each query's k nearest so far, by distance and then id. Places not yet `filled` are infinitely far."""
+    """Each query's k nearest ids so far, by distance and then id. Places not yet `filled` are infinitely far."""
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        self._query_ids, self._queries, self._squares = query_ids, queries, np.square(queries).sum(axis=1)
+        self.query_ids, self.queries, self._squares = query_ids, queries, np.square(queries).sum(axis=1)
         self.distances = np.full((len(queries), k), np.inf)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.compared = 0
@@ -86,14 +96,17 @@ class Nearest:
         """A matrix product rules out most points. The others are measured exactly, by their differences."""
         self.compared += len(asking) * len(ids)
         squares = self._squares[asking, None] + np.square(points).sum(axis=1)
-        too_far = (1 - _SLACK) * squares - 2 * (self._queries[asking] @ points.T) > self.distances[asking, -1:] ** 2
-        rows, columns = np.nonzero(~too_far & (self._query_ids[asking, None] != ids))
+        too_far = (1 - _SLACK) * squares - 2 * (self.queries[asking] @ points.T) > self.distances[asking, -1:] ** 2
+        rows, columns = np.nonzero(~too_far & (self.query_ids[asking, None] != ids))
         if not len(rows):
             return
         k, improved = self.ids.shape[1], np.unique(asking[rows])
         owners = np.append(np.repeat(improved, k), asking[rows])
-        distances = np.append(self.distances[improved], _distances(self._queries[asking[rows]], points[columns]))
+        distances = np.append(self.distances[improved], _distances(self.queries[asking[rows]], points[columns]))
         found = np.append(self.ids[improved], ids[columns])
+        # Of the rows with one id, only the nearest may take a place.
+        by_id = np.lexsort((distances, found, owners))
+        distances[by_id[~(changes(owners[by_id]) | changes(found[by_id]))]] = np.inf
         order = np.lexsort((found, distances, owners))
         best = order[np.searchsorted(owners[order], improved)[:, None] + np.arange(k)]
         self.distances[improved], self.ids[improved] = distances[best], found[best]

@@ -5,7 +5,7 @@ import pytest
 
 from quayside.llm import queries, sql
 from quayside.llm.neighbours import build_index, recall, search
-from quayside.llm.vantage_tree import VantageTree
+from quayside.llm.vantage_tree import Nearest, VantageTree
 from tests.llm.corpus import with_clashing_columns
 from tests.support.compare import assert_same, run_sql, values
 
@@ -44,6 +44,36 @@ def test_factor_one_is_exact_across_shards_ties_and_a_hot_vector(spark):
     ]
 
 
+def test_answers_carried_from_tree_to_tree_are_exact_and_prune_more():
+    points = np.random.default_rng(2).normal(size=(8_000, 6))
+    ids = np.arange(0, 8_000, 100)
+    trees = [VantageTree.build(np.arange(shard, 8_000, 8), points[shard::8], leaf_size=16) for shard in range(8)]
+    carried = Nearest(ids, points[ids], 10)
+    for tree in trees:
+        tree.improve(carried, factor=1)
+    assert carried.ids.tolist() == [[other for _, other in measured_neighbours(points, query)] for query in ids]
+    assert carried.compared < 0.8 * sum(tree.search(ids, points[ids], 10, 1).compared for tree in trees)
+
+
+def test_full_shelves_keep_the_recall_where_trees_prune_most(spark):
+    points = np.random.default_rng(3).normal(size=(20_000, 4)).astype(np.float32).astype(float)
+    rows = spark.createDataFrame(enumerate(points.tolist()), "vec_id long, embedding array<float>")
+    index = build_index(rows, shard_values=300, leaf_size=8)
+    assert index.count() >= 256
+    found = set(values(search(index, rows.where("vec_id % 200 = 0")), "query_id", "vec_id"))
+    true = {(query, other) for query in range(0, 20_000, 200) for _, other in measured_neighbours(points, query)}
+    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+
+
+def test_neither_a_hot_id_nor_a_hot_row_crowds_a_shard_or_an_answer(spark):
+    others = [(key, [float(key), 1.0]) for key in range(2, 302)]
+    rows = vectors(spark, [*others, *[(0, [2.0, 1.25])] * 300, *((1, [2.0, 1.5 + n / 1024]) for n in range(300))])
+    index = build_index(rows, shard_values=200, leaf_size=8)
+    assert max(values(index.selectExpr("length(ids) div 8"))) < (120,)
+    found = search(index, rows.where("vec_id = 2"), k=4, factor=1)
+    assert values(found, "vec_id", "score") == [(0, 0.25), (1, 0.5), (3, 1.0), (4, 2.0)]
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [(10, [1.0, 1.0]), (11, [4.0, 5.0]), (11, [4.0, 5.0]), (12, [1.0, 1.0, 1.0]), (None, [1.0, 2.0])]
