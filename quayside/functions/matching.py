@@ -7,46 +7,76 @@ from math import inf
 
 
 def cheapest_seating(bids: Sequence[Mapping[Hashable, int]], slots: Mapping[Hashable, int]) -> list[Hashable]:
-    """The place of each bidder in a seating of least total cost. One place must have slots for all bidders.
+    """The place of each bidder in a seating of least total cost. All must bid for one place with room for all.
 
-    Bidders enter one at a time along a shortest augmenting path, the cheapest first so that few are displaced
-    again. The search runs over places, not bidders: a step from one place to the next moves the bidder who minds
-    it least. Prices on full places keep every step's cost non-negative.
+    Bidders enter one at a time along a shortest augmenting path, those with most at stake first so that few are
+    displaced again. The search runs over places, not bidders: a step from one place to the next moves the bidder who
+    minds it least. Prices on full places keep every step's cost non-negative.
     """
     free, price, seat = dict(slots), defaultdict(int), [None] * len(bids)
-    movers = defaultdict(lambda: defaultdict(list))
+    movers = defaultdict(list)
+    # Per place, its steps by a lower bound on their cost. A hub has thousands, of which a search needs only a few.
+    exits, bounds = defaultdict(list), {}
+
+    def list_exit(place: Hashable, other: Hashable, cost: int) -> None:
+        if cost < bounds.get((place, other), inf):
+            bounds[place, other] = cost
+            heappush(exits[place], (cost, other))
 
     def take_seat(bidder: int, place: Hashable) -> None:
         seat[bidder] = place
         for other, cost in bids[bidder].items():
             if other != place:
-                heappush(movers[place][other], (cost - bids[bidder][place], bidder))
+                heappush(movers[place, other], (cost - bids[bidder][place], bidder))
+                list_exit(place, other, cost - bids[bidder][place] + price[other])
+
+    def steps_from(place: Hashable, limit: float) -> list[tuple[int, Hashable, int]]:
+        """Cost, target and mover of the steps below `limit`, up to the first that ends at a free slot."""
+        steps = []
+        while exits[place] and exits[place][0][0] < limit:
+            bound, other = heappop(exits[place])
+            if bounds.get((place, other)) != bound:
+                continue
+            del bounds[place, other]
+            queue = movers[place, other]
+            while queue and seat[queue[0][1]] != place:
+                heappop(queue)
+            if queue:
+                steps.append((queue[0][0] + price[other], other, queue[0][1]))
+                if free.get(other):
+                    limit = min(limit, steps[-1][0])
+        for cost, other, _ in steps:
+            list_exit(place, other, cost)
+        return steps
 
-    for newcomer, costs in sorted(enumerate(bids), key=lambda bidder: min(bidder[1].values())):
+    for newcomer, costs in sorted(enumerate(bids), key=lambda bidder: -_stake(bidder[1])):
         distance = {place: cost + price[place] for place, cost in costs.items()}
         arrival = dict.fromkeys(costs, newcomer)
+        shortest, end = min((reach, place) for place, reach in distance.items() if free.get(place))
         frontier, full = [(reach, place) for place, reach in distance.items()], []
         heapify(frontier)
-        while True:
+        while frontier[0][0] < shortest:
             reach, place = heappop(frontier)
             if reach > distance[place]:
                 continue
-            if free.get(place):
-                break
             full.append(place)
-            for other, queue in movers[place].items():
-                while queue and seat[queue[0][1]] != place:
-                    heappop(queue)
-                if queue and (onward := reach - price[place] + queue[0][0] + price[other]) < distance.get(other, inf):
-                    distance[other], arrival[other] = onward, queue[0][1]
+            for cost, other, mover in steps_from(place, shortest - reach + price[place]):
+                if (onward := reach - price[place] + cost) < min(shortest, distance.get(other, inf)):
+                    distance[other], arrival[other] = onward, mover
                     heappush(frontier, (onward, other))
+                    if free.get(other):
+                        shortest, end = onward, other
 
         for passed in full:
-            price[passed] += reach - distance[passed]
-        free[place] -= 1
-        while place is not None:
-            mover = arrival[place]
+            price[passed] += shortest - distance[passed]
+        free[end] -= 1
+        while end is not None:
+            mover = arrival[end]
             vacated = seat[mover]
-            take_seat(mover, place)
-            place = vacated
+            take_seat(mover, end)
+            end = vacated
     return seat
+
+
+def _stake(costs: Mapping[Hashable, int]) -> int:
+    return max(costs.values()) - min(costs.values())

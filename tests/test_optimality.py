@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import groupby, product
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -31,6 +32,25 @@ def test_seating_is_feasible_and_cheapest(bids, slots):
     assert feasible[tuple(cheapest_seating(bids, slots))] == min(feasible.values())
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_no_chain_of_moves_improves_a_seating_around_a_hub(seed):
+    chance, plants = Random(seed), [f"P{number}" for number in range(15)]
+    bids = [
+        {place: chance.randrange(40) for place in ["hub", *chance.sample(plants, 3)]} | {"hall": chance.randrange(90)}
+        for _ in range(400)
+    ]
+    slots = Counter({plant: chance.randrange(25) for plant in plants}, hub=100, hall=len(bids))
+    seats = cheapest_seating(bids, slots)
+    assert Counter(seats) <= slots
+
+    moves = [(seat, other, cost - bid[seat]) for bid, seat in zip(bids, seats) for other, cost in bid.items()]
+    moves += [(roomy, other, 0) for roomy in slots - Counter(seats) for other in slots]
+    reach = dict.fromkeys(slots, 0)
+    for source, target, cost in moves * len(slots):
+        reach[target] = min(reach[target], reach[source] + cost)
+    assert all(reach[target] <= reach[source] + cost for source, target, cost in moves)
+
+
 def best_by_trying_all(claims):
     wishes = [[None, *own] for _, own in groupby(claims, lambda claim: claim.order_id)]
     outcomes = []
