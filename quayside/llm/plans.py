@@ -1,15 +1,21 @@
 """Plan-building steps that several of these operators share."""
 
 import json
+import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.frames import aggregate
+from quayside.functions.frames import aggregate, derive
 from quayside.runtime import snapshot
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The sample of keys that the borders between ranges are drawn from.
+_KEYS_PER_RANGE = 20
+_LEAST_KEYS = 100_000
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """A `snapshot` that frees the shuffle files behind it at once, so a long job needs disk for one step only."""
@@ -26,29 +32,51 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame, size: int | None = None) -> int:
+    """Tasks for `size` bytes, so that none gets more than a task of a scan; one per shuffle partition at least.
+
+    Adaptive execution cannot split partitions that a job lays out itself, so their number has to follow the data.
+    By default, `size` is that of the files behind `rows`.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if size is None:
+        sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = (sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+        size = sum(known for known in sizes if known < settings.defaultSizeInBytes())
+    return max(shuffle_partitions(rows), math.ceil(size / settings.filesMaxPartitionBytes()))
+
+
 def let(name: str, value: str, body: str) -> str:
     """Spark SQL for `body` with `name` standing for `value`, which is computed once, and only if this is reached."""
     return f"aggregate(array(), {value}, (same, unused) -> same, {name} -> {body})"
 
 
-def range_number(rows: DataFrame, key: str, count: int) -> Column:
-    """Which of `count` consecutive ranges, of about equally many rows, holds the integer `key`. Nulls are in the first.
+def range_number(rows: DataFrame, key: str, size: str, count: int) -> Column:
+    """Which of `count` consecutive ranges of about equally many rows holds a row, in order of `key` and then `size`.
 
-    The cuts are fixed here, so every pass over the rows and every retried task sees the same ranges. Rows with
-    equal keys share a range, so `key` should be an id.
+    Both are Spark SQL for integers, and nulls come first. A frequent key, null too, is thus spread over many ranges.
+    The cuts come from a sample that grows with `count` and not with the rows. It decides how even the ranges are, and
+    nothing else. They are fixed here, so every pass over the rows and every retried task sees the same ranges.
     """
-    shares = [number / count for number in range(1, count + 1)]
-    cuts = (rows.agg(F.percentile_approx(key, _array(shares, "double"), max(10_000, 10 * count))).first()[0] or [])[:-1]
-    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    fraction = min(1.0, max(_LEAST_KEYS, _KEYS_PER_RANGE * count) / max(rows.count(), 1))
+    place = F.expr(f"struct(bigint({key}) AS key, bigint({size}) AS size)")
+    # Sizes can cost a pass over the texts, so they are read only if some key fills a whole range.
+    borders = _borders(rows.selectExpr(f"struct(bigint({key}) AS key) AS place").sample(fraction, seed=0), count)
+    if any(before == after for before, after in pairwise(borders)):
+        borders = _borders(rows.select(place.alias("place")).sample(fraction, seed=0), count)
+    cuts = F.from_json(F.lit(json.dumps(borders)), "array<struct<key: long, size: long>>")
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(count.bit_length()))))
 
     def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(_array(cuts, "long"), passed + step - 1) < F.col(key), passed + step).otherwise(passed)
+        return F.when(F.get(cuts, passed + step - 1) < place, passed + step).otherwise(passed)
 
-    return F.aggregate(_array(steps, "int"), F.lit(0), bisect)
+    return F.aggregate(steps, F.lit(0), bisect)
 
 
-def _array(values: list, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+def _borders(sample: DataFrame, count: int) -> list[dict]:
+    """The last `place` of each of `count` equal parts of the sorted sample, but for the last part."""
+    parts = derive(sample, part=f"ntile({count}) OVER (ORDER BY place)").where(f"part < {count}")
+    return [row.last.asDict() for row in aggregate(parts, ["part"], last="max(place)").orderBy("part").collect()]
 
 
 def prefix_sums(rows: DataFrame, key: str, size: str, tie: str) -> DataFrame:
@@ -58,14 +86,14 @@ def prefix_sums(rows: DataFrame, key: str, size: str, tie: str) -> DataFrame:
     and `rank`, the size and the number of all earlier rows; `key_range`, with its `range_start` and `range_end`
     positions; and `total`. The result is partitioned by `key_range`. `rows` is read more than once.
     """
-    count = shuffle_partitions(rows)
-    ranged = rows.withColumn("key_range", range_number(rows, key, count))
+    count = task_count(rows)
+    ranged = rows.withColumn("key_range", range_number(rows, key, size, count))
 
     def before(window: Window, amount: Column) -> Column:
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
 
     ranges = Window.orderBy("key_range")
-    # One row per shuffle partition, whatever the size of the table.
+    # One row per task.
     bases = aggregate(ranged, ["key_range"], range_size=f"sum({size})", range_rows="count(*)").select(
         "key_range",
         before(ranges, F.col("range_size")).alias("range_start"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.frames import aggregate, derive, join_skewed, union_all
 from quayside.llm.batches import changes, flatten, offsets_of, slices
-from quayside.llm.plans import let, materialize, shuffle_partitions
+from quayside.llm.plans import let, materialize, task_count
 from quayside.llm.suffix_sort import repeated_windows
 
 WINDOW_BYTES = 400
@@ -122,7 +122,7 @@ def _find_repeats(texts: DataFrame, window: int, reach: int, block_bytes: int) -
     found = [
         variants.where("copies > 1").selectExpr("digest", "0 AS start", "length AS end"),
         fetched.where("NOT oversized")
-        .repartition(shuffle_partitions(texts), "bucket")
+        .repartition(task_count(fetched), "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_sort_buckets, window, block_bytes), "digest binary, start int, end int"),
     ]

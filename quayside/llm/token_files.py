@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.batches import slices, unflatten
-from quayside.llm.plans import range_number, shuffle_partitions
+from quayside.llm.plans import range_number, task_count
 from quayside.llm.tokens import ByteLevelEncoder, valid_texts
 from quayside.sources import files
 
@@ -52,15 +52,16 @@ def write_token_files(
     """Encode every whole `text` and store the ids in a new folder, in order of `doc_id`.
 
     A null or empty text is stored as the end id alone, and a long one runs over as many sequences as it needs. Null
-    ids come first; rows with the same id are all stored, in order of their texts. There are `file_count` files at
-    most, by default one per shuffle partition.
+    ids come first; rows with the same id are all stored, shorter texts first. There are `file_count` files at
+    most, by default as many as `plans.task_count` finds fit for the size of `documents`.
     """
     spark = documents.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(folder)
     files.make_folder(spark, folder)
-    texts, count = valid_texts(documents), file_count or shuffle_partitions(documents)
-    ordered = texts.repartitionById(count, range_number(texts, "doc_id", count)).sortWithinPartitions("doc_id", "text")
+    texts, count = valid_texts(documents), file_count or task_count(documents)
+    ranged = texts.repartitionById(count, range_number(texts, "doc_id", "octet_length(text)", count))
+    ordered = ranged.sortWithinPartitions("doc_id", F.octet_length("text"), "text")
     write = partial(_write_file, files.qualified(spark, folder), encoder, sequence_length, batch_sequences)
     written = ordered.mapInArrow(write, from_arrow_schema(_FILE)).withColumn("file_number", F.spark_partition_id())
 

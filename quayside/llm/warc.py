@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.functions.frames import aggregate, join_skewed
 from quayside.llm.batches import slices
-from quayside.llm.plans import materialize, shuffle_partitions
+from quayside.llm.plans import materialize, task_count
 from quayside.llm.seekable import SeekableReader, SeekableWriter
 from quayside.sources import files
 
@@ -165,7 +165,8 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     index = spark.read.parquet(f"{folder}/index")
     if wanted is not None:
         index = index.join(wanted.select("record_id"), "record_id", "left_semi")
-    by_frame = index.drop("record_id").repartition(shuffle_partitions(index), "bundle", "frame")
+    tasks = task_count(index, index.selectExpr("coalesce(sum(length), 0)").first()[0])
+    by_frame = index.drop("record_id").repartition(tasks, "bundle", "frame")
     read = partial(_read_records, files.qualified(spark, folder))
     return by_frame.sortWithinPartitions("bundle", "frame").mapInArrow(read, from_arrow_schema(_RECORDS))
 

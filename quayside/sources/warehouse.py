@@ -143,9 +143,12 @@ class Warehouse:
             self._registered_folders[name] = folder
         return name
 
+    def _describe(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
     def _follow(self, table: str, name: str, folder: str) -> None:
         """Point a registered table at its present folder. Unless its shape changed, the name never stops working."""
-        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        entry = self._describe(name)
         spellings = (entry["location"], unquote(entry["location"]))
         if folder not in (files.qualified(self.spark, place) for place in spellings):
             buckets = Buckets(*entry["bucket_columns"], entry["num_buckets"]).clause if "num_buckets" in entry else ""
@@ -167,7 +170,8 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.file_format} {buckets} LOCATION {folder!r}")
             return
         self.spark.catalog.createTable(name, folder, self.file_format)
-        if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
+        # `listColumns` would tell the same, but starts several jobs for it.
+        if "partition_columns" in self._describe(name):
             self.spark.catalog.recoverPartitions(name)
 
     def read(self, table: str) -> DataFrame:

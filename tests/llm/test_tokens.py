@@ -51,7 +51,8 @@ def test_token_files_hold_all_documents_in_order_and_allow_random_access(spark,
     write_token_files(documents(spark, ROWS), str(tmp_path), encoder, **layout)
     # What a failed task attempt might leave behind.
     (tmp_path / "tokens-unfinished.arrows").write_bytes(b"\xff\xff")
-    expected = [(key, library_ids(text)) for key, text in sorted(ROWS, key=lambda row: (by_id(row), row[1] or ""))]
+    in_order = sorted(ROWS, key=lambda row: (by_id(row), len((row[1] or "").encode())))
+    expected = [(key, library_ids(text)) for key, text in in_order]
 
     read = values(read_token_files(spark, str(tmp_path)), "start", "doc_id", "ids")
     assert [(key, np.frombuffer(ids, encoder.dtype).tolist()) for _, key, ids in read] == expected
