@@ -4,7 +4,7 @@ Executors unzip the files, each file in one task because the format cannot be sp
 mapping to tables are DataFrame operations on the decoded rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -45,14 +45,25 @@ def decode_workbooks(deliveries: DataFrame) -> DataFrame:
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for file in zip(*batch.columns) for row in _file_rows(*(v.as_py() for v in file)))
-    for page in batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*page)), _DECODED)
+    for batch in batches:
+        for file in zip(*batch.columns):
+            yield from _file_pages(*(value.as_py() for value in file))
 
 
-def _file_rows(name: str, path: str, content: bytes) -> Iterator[tuple]:
-    sheets = xlsx.read_workbook(content, _DATE_HEADERS) or {None: {1: None}}
-    return ((name, path, sheet, number, cells) for sheet, rows in sheets.items() for number, cells in rows.items())
+def _file_pages(name: str, path: str, content: bytes) -> Iterable[pa.RecordBatch]:
+    """Damage anywhere in a file voids all of its rows, so they wait as compressed pages until its end is reached."""
+
+    def page(rows: Sequence[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([[name] * len(rows), [path] * len(rows), *zip(*rows)], _DECODED)
+
+    held, compressed = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    try:
+        with pa.ipc.new_stream(held, _DECODED, options=compressed) as writer:
+            for rows in batched(xlsx.workbook_rows(content, _DATE_HEADERS), _ROWS_PER_BATCH):
+                writer.write_batch(page(rows))
+    except xlsx.UnreadableWorkbookError:
+        return [page([(None, 1, None)])]
+    return pa.ipc.open_stream(held.getvalue())
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:

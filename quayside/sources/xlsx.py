@@ -9,7 +9,7 @@ import zlib
 from collections.abc import Collection, Iterator
 from xml.etree.ElementTree import Element, ParseError, iterparse
 
-Rows = dict[int, list[str | None]]
+Cells = list[str | None]
 
 _SERIAL_EPOCH = datetime.date(1899, 12, 30)
 _ESCAPED_RUN = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
@@ -18,11 +18,15 @@ _COLUMN_LETTERS = re.compile(r"[A-Z]{0,3}")
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
 
-def read_workbook(content: bytes, date_headers: Collection[str] = ()) -> dict[str, Rows] | None:
-    """Each sheet's rows by number, or None if the file is no readable workbook.
+class UnreadableWorkbookError(Exception):
+    """A file is damaged or no workbook. The rows that were read from it so far are void."""
 
-    Row 1 is always there; other rows only if they hold a value. Numbers below one of the `date_headers` are
-    day serials and come as yyyy-MM-dd.
+
+def workbook_rows(content: bytes, date_headers: Collection[str] = ()) -> Iterator[tuple[str, int, Cells]]:
+    """Stream the sheet name, number and cells of each row, or raise `UnreadableWorkbookError` on the way.
+
+    Row 1 is always there; other rows only if they hold a value. Two such rows with one number count as damage.
+    Numbers below one of the `date_headers` are day serials and come as yyyy-MM-dd.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -31,9 +35,13 @@ def read_workbook(content: bytes, date_headers: Collection[str] = ()) -> dict[st
             strings = parts.get("sharedStrings")
             shared = [_rich_text(item) for item in _elements(archive, strings, "si")] if strings else []
             sheets = {sheet.attrib["name"]: parts[_link_id(sheet)] for sheet in _elements(archive, book, "sheet")}
-            return {name: _rows(archive, part, shared, date_headers) for name, part in sheets.items()} or None
-    except _DAMAGE:
-        return None
+            if not sheets:
+                raise ValueError("there is no sheet")
+            for name, part in sheets.items():
+                for number, cells in _rows(archive, part, shared, date_headers):
+                    yield name, number, cells
+    except _DAMAGE as damage:
+        raise UnreadableWorkbookError(str(damage)) from damage
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
@@ -60,8 +68,10 @@ def _link_id(sheet: Element) -> str | None:
     return next((value for name, value in sheet.items() if name.endswith("}id")), None)
 
 
-def _rows(archive: zipfile.ZipFile, part: str, shared: list[str], date_headers: Collection[str]) -> Rows:
-    rows, date_columns, number = {1: []}, set(), 0
+def _rows(
+    archive: zipfile.ZipFile, part: str, shared: list[str], date_headers: Collection[str]
+) -> Iterator[tuple[int, Cells]]:
+    seen, date_columns, number = set(), set(), 0
     for row in _elements(archive, part, "row"):
         number = int(row.get("r", number + 1))
         values, column = {}, 0
@@ -70,10 +80,14 @@ def _rows(archive: zipfile.ZipFile, part: str, shared: list[str], date_headers:
             if value := _cell_text(cell, shared, column in date_columns):
                 values[column] = value
         if values:
-            rows[number] = [values.get(position) for position in range(1, max(values) + 1)]
+            if number in seen or not 0 < number < 2**31:
+                raise ValueError(f"the row number {number} is repeated or impossible")
+            seen.add(number)
+            yield number, [values.get(position) for position in range(1, max(values) + 1)]
         if number == 1:
             date_columns = {position for position, header in values.items() if header in date_headers}
-    return rows
+    if 1 not in seen:
+        yield 1, []
 
 
 def _column_number(address: str) -> int:

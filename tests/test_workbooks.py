@@ -12,7 +12,7 @@ from quayside.queries import ingestion as queries
 from quayside.schemas import SHEETS, WH_CAPACITIES
 from quayside.sources import landing, workbooks
 from quayside.sources.inputs import ANNOUNCEMENT_SCHEMA
-from quayside.sources.xlsx import read_workbook
+from quayside.sources.xlsx import UnreadableWorkbookError, workbook_rows
 from tests.support.compare import values
 from tests.support.tables import awkward_rows
 from tests.support.workbooks import deliveries, sheet_grids, workbook
@@ -20,6 +20,17 @@ from tests.support.workbooks import deliveries, sheet_grids, workbook
 GOOD = workbook(sheet_grids())
 
 
+def read_workbook(content, date_headers=()):
+    """Each sheet's cells by row number, or None for an unreadable file."""
+    sheets = {}
+    try:
+        for sheet, number, cells in workbook_rows(content, date_headers):
+            sheets.setdefault(sheet, {})[number] = cells
+    except UnreadableWorkbookError:
+        return None
+    return sheets
+
+
 def test_every_kind_of_cell_comes_as_text():
     pieces = "<r><t>a &amp; </t></r><r><rPr/><t>b</t></r><rPh><t>hint</t></rPh>"
     shared = f"<si><t>When</t></si><si>{pieces}</si><si><t/></si>"
@@ -57,6 +68,21 @@ def test_no_flipped_byte_raises():
         read_workbook(GOOD[:position] + bytes([GOOD[position] ^ 0x06]) + GOOD[position + 1 :])
 
 
+def test_damage_after_several_pages_of_rows_voids_the_whole_file(spark):
+    rows = "".join(f"<row><c><v>{number}</v></c></row>" for number in range(1, 25_001))
+    endings = {
+        "whole": "",
+        "unclosed": "<row>",
+        "repeated": '<row r="7"><c><v>0</v></c></row>',
+        "impossible": '<row r="9999999999"><c><v>0</v></c></row>',
+    }
+    delivered = deliveries(spark, {name: workbook({"S": rows + ending}) for name, ending in endings.items()})
+    assert values(workbooks.decode_workbooks(delivered), "file_name", "sheet_name", "row_number", "cells") == [
+        *((name, None, 1, None) for name in ("impossible", "repeated", "unclosed")),
+        *(("whole", "S", number, [str(number)]) for number in range(1, 25_001)),
+    ]
+
+
 def test_audit_names_each_fault(spark):
     faulty = sheet_grids() | {
         "WhCapacities": [["Plant ID", "Daily Capacity"]],
