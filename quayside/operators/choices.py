@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from quayside.functions.frames import aggregate, derive
 from quayside.functions.numbering import top
 from quayside.operators.routing import LINE_ORDER, RoutingTables, priced_routes
+from quayside.sources.buckets import Buckets
 
 # Cheapest first, then fastest. Plant and line make the order total, so ranks never depend on row order.
 _MERIT = "total_logistics_cost, candidate_tpt_day_count, candidate_plant_code"
@@ -28,7 +29,7 @@ def rank_options(options: DataFrame) -> DataFrame:
     return derive(eligible_options(options), optimized_option_rank=rank)
 
 
-def plant_choices(orders: DataFrame, routing: RoutingTables) -> DataFrame:
+def plant_choices(orders: DataFrame, routing: RoutingTables, buckets: Buckets | None = None) -> DataFrame:
     """One row per order and candidate plant: the best option there, with its rank among all options.
 
     An option is only ever refused because its plant is full, so no other option at that plant can be chosen.
@@ -36,9 +37,10 @@ def plant_choices(orders: DataFrame, routing: RoutingTables) -> DataFrame:
     real route in `historical_freight_cost`, which is null at every other plant.
 
     Sorting and shuffling these rows is the costliest part of the model, so a `line_id` stands in for the tariff
-    line. `name_routes` spells it out for the rows that are finally picked.
+    line. `name_routes` spells it out for the rows that are finally picked. Give the `buckets` that the choices are
+    to be stored in, and they are ranked there.
     """
-    return condense_options(priced_routes(orders, routing, by_order=True).where("is_customer_admitted"))
+    return condense_options(priced_routes(orders, routing, by_order=buckets or True).where("is_customer_admitted"))
 
 
 def condense_options(options: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from quayside.functions.frames import (
 )
 from quayside.runtime import snapshot
 from quayside.schemas import ORDER_LIST
+from quayside.sources.buckets import Buckets
 
 # What each measure of a shippable order must satisfy, in the order in which failures are listed.
 _MEASURE_RULES = {
@@ -75,9 +76,15 @@ def incomplete_orders(silver: DataFrame) -> DataFrame:
     )
 
 
-def current_orders(silver: DataFrame) -> DataFrame:
-    """The latest complete version of each order; among equally late ones the greatest, column by column."""
-    return greatest_per_key(complete_orders(silver), ["order_id"], "ingestion_timestamp")
+def current_orders(silver: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+    """The latest complete version of each order; among equally late ones the greatest, column by column.
+
+    Give the `buckets` that the result is to be stored in, and one shuffle serves both, unless an order id is hot.
+    """
+    versions = complete_orders(silver)
+    if buckets and not buckets.has_hot_key:
+        versions = buckets.deal(versions)
+    return greatest_per_key(versions, ["order_id"], "ingestion_timestamp")
 
 
 def track_current_orders(silver: DataFrame, **measures: str) -> DataFrame:

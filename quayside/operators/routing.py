@@ -132,7 +132,7 @@ def priced_routes(orders: DataFrame, routing: RoutingTables, *, by_order: bool |
     candidates = candidate_plants(_flag_vmi_customers(orders, routing.vmi_customers), outlets)
     candidates = apply_vmi_rules(candidates, routing.vmi_customers)
     if isinstance(by_order, Buckets):
-        candidates = candidates.repartition(by_order.count, by_order.column)
+        candidates = by_order.deal(candidates)
     elif by_order:
         candidates = candidates.repartition("order_id")
     return flag_historical_option(price_options(match_rate_bands(candidate_ports(candidates), routing.lines)))

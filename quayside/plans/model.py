@@ -63,8 +63,9 @@ class LiveModel:
     @cached_property
     def _orders_and_routing(self) -> tuple[DataFrame, RoutingTables]:
         """Whoever needs one needs the other, and the small network jobs fit beside the large order job."""
+        current = orders.current_orders(self.silver_orders, self.order_buckets)
         jobs = {
-            "orders": partial(bucketed_snapshot, self.scan_orders(), self.order_buckets),
+            "orders": partial(bucketed_snapshot, current, self.order_buckets),
             "routing": lambda: prepare_routing(self.network),
         }
         built = concurrently(self.typed_orders.sparkSession, jobs)
@@ -84,7 +85,8 @@ class LiveModel:
 
     @cached_property
     def choices(self) -> DataFrame:
-        return bucketed_snapshot(choices.plant_choices(self.orders, self.routing), self.order_buckets)
+        ranked = choices.plant_choices(self.orders, self.routing, self.order_buckets)
+        return bucketed_snapshot(ranked, self.order_buckets)
 
     @cached_property
     def shipments(self) -> DataFrame:

@@ -22,7 +22,7 @@ from quayside.plans import catalog
 from quayside.plans.findings import Tables, report, store_and_check, store_and_report
 from quayside.plans.model import Model
 from quayside.runtime import bucketed_snapshot, concurrently, snapshot
-from quayside.schemas import NETWORK_SHEETS, ORDER_LIST
+from quayside.schemas import LINEAGE, NETWORK_SHEETS, ORDER_LIST
 from quayside.sources import views
 from quayside.sources.warehouse import Warehouse, short_name
 
@@ -54,7 +54,7 @@ def store_current_orders(model: Model, warehouse: Warehouse, *, strict: bool = F
     def find() -> Tables:
         return {"quarantined_orders": orders.set_aside_orders(silver)}
 
-    tables = {catalog.CURRENT_ORDERS: orders.current_orders(silver)}
+    tables = {catalog.CURRENT_ORDERS: orders.current_orders(silver, model.order_buckets)}
     store_and_report(warehouse, tables, find, stop=strict, buckets={catalog.CURRENT_ORDERS: model.order_buckets})
 
 
@@ -81,7 +81,10 @@ def store_routing(model: Model, warehouse: Warehouse) -> None:
 
 def store_shipping_options(model: Model, warehouse: Warehouse) -> None:
     """List and price all options, in the buckets of their orders. No later stage joins orders to the network again."""
-    options = valid_shipping_options(model.orders, model.routing, by_order=model.order_buckets)
+    # Orders are distinct already. Without a step that needs their buckets, Spark packs many into one task, which
+    # then sorts all of their options on disk.
+    by_bucket = model.orders.drop(*LINEAGE).distinct()
+    options = valid_shipping_options(by_bucket, model.routing, by_order=model.order_buckets)
     warehouse.overwrite(catalog.OPTIONS, options, buckets=model.order_buckets)
 
 

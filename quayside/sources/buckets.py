@@ -1,42 +1,51 @@
 """A shared hash layout for stored tables, so that a partitioning outlives the job that paid for it."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-# A scan partition of compressed orders grows several times over once options are joined to it.
-_BUCKETS_PER_SCAN_PARTITION = 4
+# Few enough orders for a task to sort all of their options in memory.
+_ROWS_PER_BUCKET = 100_000
+_SAMPLES_PER_BUCKET = 100
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """Tables stored in the same buckets are joined and grouped on `column` without a shuffle."""
+    """Tables stored in the same buckets are joined and grouped on `column` without a shuffle.
+
+    `has_hot_key` warns that one value fills a bucket of the source on its own, and should be reduced before a shuffle.
+    """
 
     column: str
     count: int
+    has_hot_key: bool = False
 
     @classmethod
     def sized_for(cls, source: DataFrame, column: str) -> "Buckets":
-        """Buckets for tables derived from the stored table `source`, judged by its files without reading them.
+        """Buckets for tables derived from the stored table `source`, of which only `column` is read.
 
-        A small source gets one per core, and a large one as many as its bytes ask for. Where that equals
-        `spark.sql.shuffle.partitions`, the shuffle that computes a table already leaves its rows in their buckets, so
-        that number is preferred if it is near. If no job has run yet, call this on the session's own thread: on any
-        other, Spark would size its code cache without the session's settings.
+        A small source gets one per core, and a large one as many as its rows ask for, so that a task's share does not
+        grow with the input. If no job has run yet, call this on the session's own thread: on any other, Spark would
+        size its code cache without the session's settings.
         """
-        spark = source.sparkSession
-        cores, scan_partitions = spark.sparkContext.defaultParallelism, source.rdd.getNumPartitions()
-        shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        if scan_partitions <= cores:
-            return cls(column, min(cores, shuffled))
-        wanted = scan_partitions * _BUCKETS_PER_SCAN_PARTITION
-        return cls(column, shuffled if wanted / 2 <= shuffled <= 2 * wanted else wanted)
+        spark, rows = source.sparkSession, source.count()
+        wave = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        if rows <= _ROWS_PER_BUCKET:
+            return cls(column, wave)
+        keys = source.select(column).dropna().sample(_SAMPLES_PER_BUCKET / _ROWS_PER_BUCKET, seed=0)
+        hot_keys = keys.groupBy(column).count().where(f"count > {_SAMPLES_PER_BUCKET}")
+        return cls(column, wave * math.ceil(rows / _ROWS_PER_BUCKET / wave), not hot_keys.isEmpty())
 
     @property
     def clause(self) -> str:
         """The layout as CREATE TABLE states it."""
         return f"CLUSTERED BY ({self.column}) INTO {self.count} BUCKETS"
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows with one partition per bucket. Rows that already lie so are not shuffled again."""
+        return rows.repartition(self.count, self.column)
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that gives each bucket to one task, and so to one file."""
-        return rows.repartition(self.count, self.column).write.bucketBy(self.count, self.column)
+        return self.deal(rows).write.bucketBy(self.count, self.column)

@@ -5,12 +5,15 @@ import re
 import pytest
 
 from quayside.functions.frames import aggregate, join_skewed
-from quayside.operators import choices, rankings
+from quayside.operators import choices, orders, rankings
 from quayside.operators.routing import attach_line_ids
+from quayside.plans import catalog, stages
 from quayside.plans.model import LiveModel, StoredModel
 from quayside.plans.refresh import refresh
 from quayside.queries import serving, sql
 from quayside.runtime import snapshot
+from quayside.sources.buckets import Buckets
+from quayside.sources.warehouse import Warehouse
 from tests.support.compare import assert_same, physical_plan, run_sql
 
 
@@ -86,3 +89,29 @@ def test_full_rankings_number_rows_slice_by_slice(large):
 def test_scans_read_only_the_columns_that_they_need(spark, awkward_dir):
     plan = physical_plan(serving.approx_heavy_shippers(spark, awkward_dir))
     assert "ReadSchema: struct<customer:string,product_id:string,plant_code:string>" in plan
+
+
+def test_buckets_multiply_with_the_rows_however_small_their_files(spark):
+    small, big = (Buckets.sized_for(snapshot(spark.range(rows)), "id") for rows in (600_000, 1_800_000))
+    assert (small, big) == (Buckets("id", 6), Buckets("id", 18))
+    assert Buckets.sized_for(spark.range(600_000).selectExpr("id * (id % 2) AS id"), "id").has_hot_key
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_orders_reach_their_buckets_in_one_shuffle_unless_an_id_is_hot(large, is_hot):
+    buckets = Buckets("order_id", 5, is_hot)
+    current = buckets.deal(orders.current_orders(large.silver_orders, buckets))
+    plan = physical_plan(current)
+    assert plan.count("Exchange hashpartitioning") == 1 + is_hot
+    if is_hot:
+        assert plan.rindex("Exchange hashpartitioning") < plan.index("row_number(), 1, Partial")
+    assert_same(current, large.scan_orders())
+
+
+def test_each_bucket_of_options_is_written_by_a_task_of_its_own(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    warehouse = Warehouse(session, str(tmp_path))
+    stages.store_shipping_options(LiveModel.over(session, awkward_dir), warehouse)
+    tasks = {re.search(r"/part-(\d+)", path)[1] for path in warehouse.read(catalog.OPTIONS).inputFiles()}
+    assert len(tasks) == 3
