@@ -80,6 +80,14 @@ def test_resume_redoes_what_was_built_on_other_input_or_out_of_turn(spark, wareh
     assert rewritten_by_resume(frames(spark, order_list=[order("1")])) == tables
 
 
+def test_resume_redoes_a_named_stage_without_a_second_copy_of_the_others(spark, warehouse):
+    tables = [catalog.SILVER_ORDERS, "silver.wh_costs"]
+    before = data_files(refresh(frames(spark), warehouse, through="silver_orders"), tables)
+    draft = refresh(frames(spark), warehouse, resume=True, redo=["silver_orders"], through="silver_orders")
+    assert [table for table, now in data_files(draft, tables).items() if now != before[table]] == tables[:1]
+    assert warehouse.unpublished_runs() == [draft.root]
+
+
 def test_strict_refresh_publishes_nothing_after_a_failed_gate(spark, warehouse):
     bronze = frames(spark)
     draft = refresh(bronze, warehouse, strict=True, through="diagnostics")
