@@ -8,14 +8,14 @@ once to be scored, however many iterations the fit takes.
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive
-from quayside.runtime import snapshot
+from quayside.runtime import scratch_folder, snapshot
 
 # The length of the longest vector that Spark can hold, so that the vocabulary is never cut.
 _ALL_EFFECTS = 2**31 - 1
@@ -61,5 +61,9 @@ def _fit_mean(profiles: DataFrame, settings: dict) -> DataFrame:
 def _fit_probability(profiles: DataFrame, settings: dict) -> DataFrame:
     outcomes = "stack(2, 1D, examples * label, 0D, examples * (1 - label)) AS (label, examples)"
     weighed = profiles.where("examples > 0").selectExpr("features", outcomes).where("examples > 0")
-    scored = LogisticRegression(family="binomial", **settings).fit(weighed).transform(profiles)
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has observed metrics.
+    # A stored model has no summary.
+    stored = f"{scratch_folder(profiles.sparkSession, 'model')}/logistic"
+    LogisticRegression(family="binomial", **settings).fit(weighed).save(stored)
+    scored = LogisticRegressionModel.load(stored).transform(profiles)
     return scored.withColumn("prediction", vector_to_array("probability")[1])

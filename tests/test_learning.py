@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from quayside.functions.checksums import observe_checksum
 from quayside.functions.frames import derive
 from quayside.learning.additive import predict_additively
 from quayside.learning.demand import forecast_plant_demand
@@ -166,3 +167,13 @@ def test_each_of_5000_codes_keeps_its_effect(spark, family):
     orders = spark.range(100_000).selectExpr("id % 5000 AS lane", "0D AS slope", "double(id % 2) AS outcome")
     predicted = predict_additively(orders, "outcome", [["lane"]], "slope", family, untrained=0.5)
     assert predicted.where("abs(prediction - outcome) < 0.2").count() == 100_000
+
+
+@pytest.mark.parametrize("family", ["binomial", "gaussian"])
+def test_models_score_in_a_session_that_has_observed_a_checksum(spark, family):
+    session = spark.newSession()
+    observed, its_checksum = observe_checksum("numbers", session.range(3))
+    assert observed.count() == 3 and its_checksum()
+    examples = session.range(200).selectExpr("string(id % 2) AS code", "double(id % 5) AS size", "id % 2 AS outcome")
+    scored = predict_additively(examples, "outcome", [["code"]], "size", family, untrained=0.5)
+    assert values(scored.selectExpr("outcome", "prediction > 0.5 AS is_likely").distinct()) == [(0, False), (1, True)]
