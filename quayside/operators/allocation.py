@@ -4,8 +4,9 @@ The rule is sequential: orders take turns, and each takes its best-ranked plant
 A running count per plant does not reproduce it, because a displaced order displaces others in turn. Three
 facts let Spark reach exactly the sequential result in parallel:
 
-* Days do not share slots. A day with few enough claims (an order's claim on one plant) is walked through in
-  one task.
+* Days do not share slots. Spark sorts a day's claims (an order's claim on one plant), and one task walks through
+  them batch by batch, keeping only a count per plant. A day is *crowded* if that would hold up the job: it has more
+  than one core's share of all claims. More input alone therefore makes no day crowded.
 * Most outcomes are certain without walking. A claim is *safe* if the plant has room even if every earlier
   claim on it succeeds, and *lost* if the earlier orders that want the plant most already fill it. An order
   whose best remaining claim is safe is settled. Crowded days go through such passes, as plain window
@@ -14,14 +15,19 @@ facts let Spark reach exactly the sequential result in parallel:
 * Where a pass settles less, as when plant after plant fills up, the rest goes to `relay`. That stores the claims once,
   keeps independent pools of plants apart, and iterates only on a small table of used slots.
 
-Neither a huge day nor a huge plant is ever gathered in one task.
+No task holds a whole day in memory, and a day or a plant that dominates the input is never left to one task.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.functions.frames import aggregate, derive, union_all
@@ -47,25 +53,31 @@ def allocate_capacity(
     day: Sequence[str] = ("order_date",),
     priority: Sequence[str] = (),
     slots: str = "warehouse_daily_order_capacity",
-    max_claims_per_task: int = MAX_CLAIMS_PER_TASK,
+    max_claims_per_task: int | None = None,
 ) -> DataFrame:
     """The row of `choices` that each order gets; an order that finds all of its plants full has none.
 
     `choices` has one row per order and plant, ranked from 1 as by `plant_choices`. It is read more than once, so
     pass a stored or snapshotted table. Orders compete if they agree in the `day` columns, which must not be null.
     They take turns by the `priority` columns, then by order id as text ('10' before '9'). `slots` is a Spark
-    SQL expression for the number of orders that the row's plant can take on its day.
+    SQL expression for the number of orders that the row's plant can take on its day. `max_claims_per_task` fixes the
+    size from which a day counts as crowded, which never changes the result.
     """
     day, turn = list(day), [*priority, "order_id"]
     claims = derive(choices, room=f"CAST({slots} AS BIGINT)").where("room > 0")
-    crowded_days = _crowded_days(claims, day, max_claims_per_task)
-    if crowded_days.isEmpty():
-        return _walk_days(claims, day, turn).drop("room")
-
-    crowded_days = snapshot(crowded_days.select(*day))
+    sizes = aggregate(claims, day, claim_count="count(*)")
+    total, largest = sizes.selectExpr("coalesce(sum(claim_count), 0)", "coalesce(max(claim_count), 0)").first()
+    limit = longest_walk = max_claims_per_task
+    if limit is None:
+        cores = max(claims.sparkSession.sparkContext.defaultParallelism, 2)
+        limit, longest_walk = MAX_CLAIMS_PER_TASK, max(MAX_CLAIMS_PER_TASK, total // cores)
+    if largest <= longest_walk:
+        return _walk_days(claims, day, turn, total).drop("room")
+
+    crowded_days = snapshot(_crowded_days(claims, day, longest_walk).select(*day))
     calm, crowded = (claims.join(crowded_days, day, how) for how in ("left_anti", "left_semi"))
-    granted = _settle_days(crowded.select(*day, *turn, _PLANT, _RANK, "room"), day, turn, max_claims_per_task)
-    picks = _walk_days(calm, day, turn).unionByName(crowded.join(granted, granted.columns, "left_semi"))
+    granted = _settle_days(crowded.select(*day, *turn, _PLANT, _RANK, "room"), day, turn, limit)
+    picks = _walk_days(calm, day, turn, total).unionByName(crowded.join(granted, granted.columns, "left_semi"))
     return picks.selectExpr(*choices.columns)
 
 
@@ -101,25 +113,35 @@ def _count_crowded_claims(claims: DataFrame, day: list[str], limit: int) -> int:
     return _crowded_days(claims, day, limit).selectExpr("coalesce(sum(claim_count), 0)").first()[0]
 
 
-def _walk_days(claims: DataFrame, day: list[str], turn: list[str]) -> DataFrame:
-    """Apply the sequential rule to days whose size has been checked."""
+def _walk_days(claims: DataFrame, day: list[str], turn: list[str], claim_count: int = 0) -> DataFrame:
+    """Apply the sequential rule to days whose size has been checked. A large `claim_count` gets more tasks."""
     # Timestamps reach a task in the session's time zone but must leave it in UTC.
     result_schema = to_arrow_schema(claims.schema)
 
-    def walk(day_claims: pa.Table) -> pa.Table:
-        visits = pc.sort_indices(day_claims, [(column, "ascending") for column in (*turn, _RANK)])
-        orders, plants, rooms = (
-            day_claims[column].take(visits).to_numpy().tolist() for column in ("order_id", _PLANT, "room")
-        )
-        taken, picked, served = dict.fromkeys(plants, 0), [], None
-        for row, order, plant, room in zip(visits.to_numpy().tolist(), orders, plants, rooms):
-            if order != served and taken[plant] < room:
-                taken[plant] += 1
-                picked.append(row)
-                served = order
-        return day_claims.take(pa.array(picked, pa.int64())).cast(result_schema)
-
-    return claims.groupBy(*day).applyInArrow(walk, claims.schema)
+    def split_by_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.any([pc.not_equal(batch[column][1:], batch[column][:-1]) for column in day], axis=0)
+            for first, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+                yield batch.slice(first, end - first)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        today = None
+        for batch in split_by_day(batches):
+            if (its_day := [batch[column][0].as_py() for column in day]) != today:
+                today, taken, served = its_day, defaultdict(int), None
+            orders, plants = (np.asarray(batch[column]).tolist() for column in ("order_id", _PLANT))
+            picked = []
+            for row, (order, plant, room) in enumerate(zip(orders, plants, batch["room"].to_numpy().tolist())):
+                if order != served and taken[plant] < room:
+                    taken[plant] += 1
+                    picked.append(row)
+                    served = order
+            yield batch.take(pa.array(picked, pa.int64())).cast(result_schema)
+
+    tasks = math.ceil(claim_count / MAX_CLAIMS_PER_TASK)
+    is_large = tasks > int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = claims.repartition(tasks, *day) if is_large else claims.repartition(*day)
+    return dealt.sortWithinPartitions(*map(F.asc_nulls_last, (*day, *turn, _RANK))).mapInArrow(walk, claims.schema)
 
 
 def _settle_days(claims: DataFrame, day: list[str], turn: list[str], limit: int) -> DataFrame:

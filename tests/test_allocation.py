@@ -102,3 +102,28 @@ def test_priority_goes_before_order_id_and_slots_can_be_scaled(spark, limit):
 
 def test_nothing_to_allocate(spark):
     assert allocate_capacity(as_frame(spark, [Claim(day(0), "1", 1, "P", 0, 1.0)])).isEmpty()
+
+
+def test_days_that_grow_together_are_walked_batch_by_batch_and_never_split(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(allocation, "MAX_CLAIMS_PER_TASK", 10)
+    monkeypatch.setattr(allocation, "_settle_days", Mock(side_effect=AssertionError))
+    claims = random_claims(seed=3, days=40, orders=40, plants=5, most_slots=8)
+    assert values(allocate_capacity(snapshot(as_frame(session, claims)))) == greedy(claims)
+
+
+@pytest.mark.parametrize(("days", "is_split"), [(4, False), (1, True)])
+def test_a_large_day_is_split_only_if_it_dominates_the_input(spark, monkeypatch, days, is_split):
+    settle_days = Mock(wraps=allocation._settle_days)
+    monkeypatch.setattr(allocation, "_settle_days", settle_days)
+    claims = spark.range(days * (allocation.MAX_CLAIMS_PER_TASK + 1)).selectExpr(
+        "string(id) AS order_id",
+        f"date_add('2024-01-01', int(id % {days})) AS order_date",
+        "'P' AS candidate_plant_code",
+        "1 AS optimized_option_rank",
+        "1 AS warehouse_daily_order_capacity",
+    )
+    first_of_each_day = aggregate(claims, ["order_date"], order_id="min(order_id)")
+    assert values(allocate_capacity(claims), "order_date", "order_id") == values(first_of_each_day)
+    assert settle_days.called == is_split
