@@ -35,7 +35,8 @@ from quayside.functions.numbering import count_earlier, cut_into_slices, number_
 from quayside.operators.choices import name_routes
 from quayside.operators.relay import settle_by_relay
 from quayside.operators.routing import RoutingTables
-from quayside.runtime import snapshot
+from quayside.runtime import bucketed_snapshot, snapshot
+from quayside.sources.buckets import Buckets
 
 # About 100 MB of rows and a fraction of a second of walking.
 MAX_CLAIMS_PER_TASK = 500_000
@@ -81,10 +82,21 @@ def allocate_capacity(
     return picks.selectExpr(*choices.columns)
 
 
-def pick_routes(choices: DataFrame, routing: RoutingTables) -> DataFrame:
-    """The daily assignment: each assigned order with the plant, route, rank and costs of the option that it gets."""
+def pick_routes(choices: DataFrame, routing: RoutingTables, buckets: Buckets | None = None) -> DataFrame:
+    """The daily assignment: each assigned order with the plant, route, rank and costs of the option that it gets.
+
+    Give the `buckets` that `choices` is stored in, and only the bare claims leave them. The granted ranks are then
+    snapshotted, so the result can be read many times for one allocation, and joined by order without a shuffle.
+    """
     claims = choices.drop("unit_quant", "weight", "option_count", "historical_freight_cost")
-    return name_routes(allocate_capacity(claims).drop("order_date"), routing)
+    if buckets:
+        ranks = allocate_capacity(claims.select(*CLAIM_COLUMNS)).selectExpr("order_id AS winner", f"{_RANK} AS granted")
+        granted = bucketed_snapshot(ranks, Buckets("winner", buckets.count)).hint("shuffle_hash")
+        # Equal ranks would become a second join key, for which Spark would shuffle both sides.
+        picks = claims.join(granted, F.expr(f"order_id = winner AND {_RANK} - granted = 0"), "left_semi")
+    else:
+        picks = allocate_capacity(claims)
+    return name_routes(picks.drop("order_date"), routing)
 
 
 def allocate_backlog(

@@ -6,7 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import choices, diagnostics, facts, orders
-from quayside.operators.allocation import CLAIM_COLUMNS, allocate_capacity, pick_routes
+from quayside.operators.allocation import pick_routes
 from quayside.operators.network import Network, clean_network, clean_table
 from quayside.operators.routing import RoutingTables, prepare_routing, valid_shipping_options
 from quayside.plans import catalog
@@ -94,7 +94,7 @@ class LiveModel:
 
     @cached_property
     def picks(self) -> DataFrame:
-        return pick_routes(self.choices, self.routing)
+        return pick_routes(self.choices, self.routing, self.order_buckets)
 
     @cached_property
     def assignments(self) -> DataFrame:
@@ -103,14 +103,11 @@ class LiveModel:
     @cached_property
     def placements(self) -> DataFrame:
         """Where each assigned order goes and at what cost: all that the diagnostics need of the assignment."""
-        picks = allocate_capacity(self.choices.selectExpr(*CLAIM_COLUMNS, "total_logistics_cost"))
-        return snapshot(
-            picks.selectExpr(
-                "order_id",
-                "candidate_plant_code AS optimized_plant_code",
-                "optimized_option_rank",
-                "total_logistics_cost AS optimized_total_cost",
-            )
+        return self.picks.selectExpr(
+            "order_id",
+            "candidate_plant_code AS optimized_plant_code",
+            "optimized_option_rank",
+            "total_logistics_cost AS optimized_total_cost",
         )
 
     @cached_property

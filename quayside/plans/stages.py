@@ -21,7 +21,7 @@ from quayside.operators.routing import attach_line_ids, routing_tables, valid_sh
 from quayside.plans import catalog
 from quayside.plans.findings import Tables, report, store_and_check, store_and_report
 from quayside.plans.model import Model
-from quayside.runtime import bucketed_snapshot, concurrently, snapshot
+from quayside.runtime import concurrently, snapshot
 from quayside.schemas import LINEAGE, NETWORK_SHEETS, ORDER_LIST
 from quayside.sources import views
 from quayside.sources.warehouse import Warehouse, short_name
@@ -145,7 +145,7 @@ def store_assignment(model: Model, warehouse: Warehouse, *, strict: bool = False
     claims = model.choices
     if strict and claims.where("warehouse_daily_order_capacity > 0").isEmpty():
         raise DataQualityError({"all_orders_unassigned": model.orders.count()})
-    picks = bucketed_snapshot(pick_routes(claims, model.routing), model.order_buckets)
+    picks = pick_routes(claims, model.routing, model.order_buckets)
     assignments = facts.fact_optimized_order_assignment(picks, model.shipments)
     report(warehouse, {"orders_assigned_twice": quality.duplicate_keys(assignments, ["order_id"])}, stop=True)
     warehouse.overwrite(catalog.ASSIGNMENTS, assignments, buckets=model.order_buckets)

@@ -1,11 +1,12 @@
 """Properties of the physical plans that decide whether they survive large and skewed input."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from quayside.functions.frames import aggregate, join_skewed
-from quayside.operators import choices, orders, rankings
+from quayside.operators import allocation, choices, orders, rankings
 from quayside.operators.routing import attach_line_ids
 from quayside.plans import catalog, stages
 from quayside.plans.model import LiveModel, StoredModel
@@ -115,3 +116,11 @@ def test_each_bucket_of_options_is_written_by_a_task_of_its_own(spark, awkward_d
     stages.store_shipping_options(LiveModel.over(session, awkward_dir), warehouse)
     tasks = {re.search(r"/part-(\d+)", path)[1] for path in warehouse.read(catalog.OPTIONS).inputFiles()}
     assert len(tasks) == 3
+
+
+def test_one_allocation_of_bare_claims_serves_the_assignment_and_its_diagnostics(large, monkeypatch):
+    allocate, model = Mock(wraps=allocation.allocate_capacity), LiveModel(large.bronze)
+    monkeypatch.setattr(allocation, "allocate_capacity", allocate)
+    assert_same(model.assignments.select(*model.placements.columns), model.placements)
+    assert [call.args[0].columns for call in allocate.call_args_list] == [list(allocation.CLAIM_COLUMNS)]
+    assert "Arrow" not in physical_plan(model.assignments)
