@@ -53,7 +53,7 @@ def allocate_capacity(
     *,
     day: Sequence[str] = ("order_date",),
     priority: Sequence[str] = (),
-    slots: str = "warehouse_daily_order_capacity",
+    slots: str | Sequence[str] = "warehouse_daily_order_capacity",
     max_claims_per_task: int | None = None,
 ) -> DataFrame:
     """The row of `choices` that each order gets; an order that finds all of its plants full has none.
@@ -63,23 +63,34 @@ def allocate_capacity(
     They take turns by the `priority` columns, then by order id as text ('10' before '9'). `slots` is a Spark
     SQL expression for the number of orders that the row's plant can take on its day. `max_claims_per_task` fixes the
     size from which a day counts as crowded, which never changes the result.
+
+    Several `slots` are scenarios. Each is allocated on its own, and a further column `scenario` numbers them from 0.
     """
     day, turn = list(day), [*priority, "order_id"]
-    claims = derive(choices, room=f"CAST({slots} AS BIGINT)").where("room > 0")
+    slots, scenario = ([slots], []) if isinstance(slots, str) else (slots, ["scenario"])
+    rooms = {f"room_{number}": f"coalesce(CAST({room} AS BIGINT), 0)" for number, room in enumerate(slots)}
+    claims = derive(choices, **rooms).where(" OR ".join(f"{room} > 0" for room in rooms))
     sizes = aggregate(claims, day, claim_count="count(*)")
     total, largest = sizes.selectExpr("coalesce(sum(claim_count), 0)", "coalesce(max(claim_count), 0)").first()
     limit = longest_walk = max_claims_per_task
     if limit is None:
         cores = max(claims.sparkSession.sparkContext.defaultParallelism, 2)
         limit, longest_walk = MAX_CLAIMS_PER_TASK, max(MAX_CLAIMS_PER_TASK, total // cores)
+
+    def walked(calm: DataFrame) -> DataFrame:
+        picks = _walk_days(calm, day, turn, total, list(rooms))
+        return picks.select(*choices.columns, *(F.col("room_number").alias(name) for name in scenario))
+
     if largest <= longest_walk:
-        return _walk_days(claims, day, turn, total).drop("room")
+        return walked(claims)
 
     crowded_days = snapshot(_crowded_days(claims, day, longest_walk).select(*day))
     calm, crowded = (claims.join(crowded_days, day, how) for how in ("left_anti", "left_semi"))
-    granted = _settle_days(crowded.select(*day, *turn, _PLANT, _RANK, "room"), day, turn, limit)
-    picks = _walk_days(calm, day, turn, total).unionByName(crowded.join(granted, granted.columns, "left_semi"))
-    return picks.selectExpr(*choices.columns)
+    unfolded = F.posexplode(F.array(*rooms)).alias(*scenario, "room") if scenario else F.col("room_0").alias("room")
+    crowded, contest = crowded.select("*", unfolded).where("room > 0"), [*scenario, *day]
+    granted = _settle_days(crowded.select(*contest, *turn, _PLANT, _RANK, "room"), contest, turn, limit)
+    settled = crowded.join(granted, granted.columns, "left_semi")
+    return walked(calm).unionByName(settled.select(*choices.columns, *scenario))
 
 
 def pick_routes(choices: DataFrame, routing: RoutingTables, buckets: Buckets | None = None) -> DataFrame:
@@ -125,10 +136,16 @@ def _count_crowded_claims(claims: DataFrame, day: list[str], limit: int) -> int:
     return _crowded_days(claims, day, limit).selectExpr("coalesce(sum(claim_count), 0)").first()[0]
 
 
-def _walk_days(claims: DataFrame, day: list[str], turn: list[str], claim_count: int = 0) -> DataFrame:
-    """Apply the sequential rule to days whose size has been checked. A large `claim_count` gets more tasks."""
+def _walk_days(
+    claims: DataFrame, day: list[str], turn: list[str], claim_count: int = 0, rooms: Sequence[str] = ("room",)
+) -> DataFrame:
+    """Apply the sequential rule to days whose size has been checked. A large `claim_count` gets more tasks.
+
+    The rule is applied once for each column of `rooms`. In their place, a granted claim has the `room_number`.
+    """
+    schema = claims.drop(*rooms).withColumn("room_number", F.lit(0)).schema
     # Timestamps reach a task in the session's time zone but must leave it in UTC.
-    result_schema = to_arrow_schema(claims.schema)
+    result_schema = to_arrow_schema(schema)
 
     def split_by_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -140,20 +157,23 @@ def _walk_days(claims: DataFrame, day: list[str], turn: list[str], claim_count:
         today = None
         for batch in split_by_day(batches):
             if (its_day := [batch[column][0].as_py() for column in day]) != today:
-                today, taken, served = its_day, defaultdict(int), None
+                today, tallies, last_served = its_day, [defaultdict(int) for _ in rooms], [None] * len(rooms)
             orders, plants = (np.asarray(batch[column]).tolist() for column in ("order_id", _PLANT))
-            picked = []
-            for row, (order, plant, room) in enumerate(zip(orders, plants, batch["room"].to_numpy().tolist())):
-                if order != served and taken[plant] < room:
-                    taken[plant] += 1
-                    picked.append(row)
-                    served = order
-            yield batch.take(pa.array(picked, pa.int64())).cast(result_schema)
+            for number, column in enumerate(rooms):
+                taken, served, picked = tallies[number], last_served[number], []
+                for row, (order, plant, room) in enumerate(zip(orders, plants, batch[column].to_numpy().tolist())):
+                    if order != served and taken[plant] < room:
+                        taken[plant] += 1
+                        picked.append(row)
+                        served = order
+                last_served[number] = served
+                granted = batch.drop_columns(list(rooms)).take(pa.array(picked, pa.int64()))
+                yield granted.append_column("room_number", pa.repeat(number, len(granted))).cast(result_schema)
 
     tasks = math.ceil(claim_count / MAX_CLAIMS_PER_TASK)
     is_large = tasks > int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = claims.repartition(tasks, *day) if is_large else claims.repartition(*day)
-    return dealt.sortWithinPartitions(*map(F.asc_nulls_last, (*day, *turn, _RANK))).mapInArrow(walk, claims.schema)
+    return dealt.sortWithinPartitions(*map(F.asc_nulls_last, (*day, *turn, _RANK))).mapInArrow(walk, schema)
 
 
 def _settle_days(claims: DataFrame, day: list[str], turn: list[str], limit: int) -> DataFrame:

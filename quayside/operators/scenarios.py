@@ -34,18 +34,18 @@ def cost_of_capacity(choices: DataFrame, picks: DataFrame) -> DataFrame:
 def capacity_scenarios(choices: DataFrame, percents: Sequence[int] = (80, 100, 125, 150, 200)) -> DataFrame:
     """Coverage and cost if every plant had each given percentage of its capacity, rounded down.
 
-    Scenarios are as independent as days, so one allocation runs them all.
+    One allocation runs all scenarios, so the claims are shuffled and sorted once, with their order's historical cost.
     """
-    scenarios = f"explode(array({', '.join(f'{percent:d}' for percent in set(percents))})) AS capacity_percent"
-    claims = choices.selectExpr(*CLAIM_COLUMNS, "total_logistics_cost", scenarios)
-    picks = allocate_capacity(
-        claims,
-        day=["capacity_percent", "order_date"],
-        slots="bigint(warehouse_daily_order_capacity) * capacity_percent DIV 100",
+    percents = sorted(set(percents))
+    listed = f"array({', '.join(f'{percent:d}' for percent in percents)})"
+    claims = choices.select(*CLAIM_COLUMNS, "total_logistics_cost").join(
+        historical_costs(choices).select("order_id", "historical_total_logistics_cost"), "order_id", "left"
     )
-    routable = choices.selectExpr("count_if(optimized_option_rank = 1) AS routable_orders").selectExpr("*", scenarios)
+    slots = [f"bigint(warehouse_daily_order_capacity) * {percent:d} DIV 100" for percent in percents]
+    picks = derive(allocate_capacity(claims, slots=slots), capacity_percent=f"{listed}[scenario]")
+    routable = choices.selectExpr("count_if(optimized_option_rank = 1) AS routable_orders")
     return aggregate(
-        union_all([picks.join(historical_costs(choices), "order_id", "left"), routable]),
+        union_all([picks, derive(routable, capacity_percent=f"explode({listed})")]),
         ["capacity_percent"],
         assigned_orders="count(optimized_option_rank)",
         first_choice_orders="count_if(optimized_option_rank = 1)",

@@ -127,3 +127,19 @@ def test_a_large_day_is_split_only_if_it_dominates_the_input(spark, monkeypatch,
     first_of_each_day = aggregate(claims, ["order_date"], order_id="min(order_id)")
     assert values(allocate_capacity(claims), "order_date", "order_id") == values(first_of_each_day)
     assert settle_days.called == is_split
+
+
+@pytest.mark.parametrize("limit", [None, 40], ids=["all walked", "mixed"])
+def test_each_scenario_of_one_allocation_equals_the_sequential_rule(spark, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    claims, changes = random_claims(seed=5, days=20, orders=40, plants=5, most_slots=8), (-2, 0, 3)
+    slots = [f"warehouse_daily_order_capacity + {change}" for change in changes]
+    picks = snapshot(allocate_capacity(snapshot(as_frame(session, claims)), slots=slots, max_claims_per_task=limit))
+    for number, change in enumerate(changes):
+        resized = [
+            claim._replace(warehouse_daily_order_capacity=claim.warehouse_daily_order_capacity + change)
+            for claim in claims
+        ]
+        expected = [claim[:4] for claim in greedy(resized)]
+        assert values(picks.where(f"scenario = {number}"), *Claim._fields[:4]) == expected
