@@ -8,7 +8,7 @@ import pytest
 from quayside.functions.frames import aggregate, join_skewed
 from quayside.operators import allocation, choices, orders, rankings
 from quayside.operators.routing import attach_line_ids
-from quayside.plans import catalog, stages
+from quayside.plans import catalog, incremental, stages
 from quayside.plans.model import LiveModel, StoredModel
 from quayside.plans.refresh import refresh
 from quayside.queries import serving, sql
@@ -124,3 +124,10 @@ def test_one_allocation_of_bare_claims_serves_the_assignment_and_its_diagnostics
     assert_same(model.assignments.select(*model.placements.columns), model.placements)
     assert [call.args[0].columns for call in allocate.call_args_list] == [list(allocation.CLAIM_COLUMNS)]
     assert "Arrow" not in physical_plan(model.assignments)
+
+
+def test_a_merge_joins_orders_choices_and_picks_without_a_shuffle(spark, five_orders_dir):
+    model = LiveModel.over(spark, five_orders_dir)
+    assigned = incremental._assign(snapshot(model.scan_orders()), model.network)
+    assert "Exchange hashpartitioning" not in physical_plan(assigned)
+    assert_same(assigned, run_sql(sql.statement("fact_optimized_order_assignment"), five_orders_dir))
