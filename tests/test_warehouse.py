@@ -79,12 +79,12 @@ def test_views_follow_the_data_and_serving_views_keep_their_columns(spark, wareh
         views.publish_serving_views(warehouse, {"gold.t": ["id", "absent"]})
 
 
-@pytest.mark.parametrize("codec", [None, "gzip"])
-def test_tables_are_compressed_with_zstandard_unless_the_session_names_a_codec(spark, tmp_path, codec):
+@pytest.mark.parametrize(("codec", "suffix"), [(None, "zstd"), ("gzip", "gz")])
+def test_tables_are_compressed_with_zstandard_unless_the_session_names_a_codec(spark, tmp_path, codec, suffix):
     session = spark.newSession()
     if codec:
         session.conf.set("spark.sql.parquet.compression.codec", codec)
     warehouse = Warehouse(session, str(tmp_path))
     for table, buckets in {"gold.plain": None, "gold.bucketed": Buckets("id", 3)}.items():
         warehouse.overwrite(table, session.range(20), buckets=buckets)
-        assert {path.split(".")[-2] for path in warehouse.read(table).inputFiles()} == {codec or "zstd"}
+        assert {path.split(".")[-2] for path in warehouse.read(table).inputFiles()} == {suffix}
