@@ -88,3 +88,9 @@ def test_tables_are_compressed_with_zstandard_unless_the_session_names_a_codec(s
     for table, buckets in {"gold.plain": None, "gold.bucketed": Buckets("id", 3)}.items():
         warehouse.overwrite(table, session.range(20), buckets=buckets)
         assert {path.split(".")[-2] for path in warehouse.read(table).inputFiles()} == {suffix}
+
+
+def test_values_that_repeat_in_neighbouring_rows_take_their_room_once(spark, tmp_path):
+    costs = spark.range(0, 200_000, numPartitions=1).selectExpr("sqrt(id DIV 2) AS cost")
+    assert Warehouse(spark, str(tmp_path)).overwrite("gold.costs", costs) == 200_000
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 100_000 * 8
