@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they survive large and skewed input."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -131,3 +132,12 @@ def test_a_merge_joins_orders_choices_and_picks_without_a_shuffle(spark, five_or
     assigned = incremental._assign(snapshot(model.scan_orders()), model.network)
     assert "Exchange hashpartitioning" not in physical_plan(assigned)
     assert_same(assigned, run_sql(sql.statement("fact_optimized_order_assignment"), five_orders_dir))
+
+
+def test_the_scratch_copy_of_the_parsed_orders_is_compressed_like_a_stored_table(spark, warehouse, five_orders_dir):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    stages.store_silver_orders(LiveModel.over(spark, five_orders_dir).bronze, warehouse)
+    copies = (spark.read.parquet(str(folder)) for folder in set(scratch.iterdir()) - before)
+    (parsed,) = (rows for rows in copies if "canonical_id" in rows.columns)
+    assert {path.split(".")[-2] for path in parsed.inputFiles()} == {"zstd"}
