@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they survive large and skewed input."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,7 +9,7 @@ import pytest
 
 from quayside.functions.frames import aggregate, join_skewed
 from quayside.operators import allocation, choices, orders, rankings
-from quayside.operators.routing import attach_line_ids
+from quayside.operators.routing import attach_line_ids, valid_shipping_options
 from quayside.plans import catalog, incremental, stages
 from quayside.plans.model import LiveModel, StoredModel
 from quayside.plans.refresh import refresh
@@ -16,7 +17,7 @@ from quayside.queries import serving, sql
 from quayside.runtime import snapshot
 from quayside.sources.buckets import Buckets
 from quayside.sources.warehouse import Warehouse
-from tests.support.compare import assert_same, physical_plan, run_sql
+from tests.support.compare import assert_same, physical_plan, run_sql, shuffled_columns
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +142,19 @@ def test_the_scratch_copy_of_the_parsed_orders_is_compressed_like_a_stored_table
     copies = (spark.read.parquet(str(folder)) for folder in set(scratch.iterdir()) - before)
     (parsed,) = (rows for rows in copies if "canonical_id" in rows.columns)
     assert {path.split(".")[-2] for path in parsed.inputFiles()} == {"zstd"}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["100k", "-1"])
+def test_orders_stay_in_their_buckets_when_the_stock_is_too_large_to_broadcast(spark, awkward_dir, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    model = LiveModel.over(session, awkward_dir)
+    outlets = model.routing.outlets
+    # Made-up products that nobody orders.
+    products = session.range(20_000).selectExpr("sha2(string(id), 256) AS product_id")
+    many = snapshot(outlets.unionByName(products.crossJoin(outlets.drop("product_id").limit(1))))
+    routing = replace(model.routing, outlets=many, lines=model.routing.lines.hint("broadcast"))
+    options = valid_shipping_options(model.orders, routing, by_order=model.order_buckets)
+    assert {"order_id", "candidate_plant_code"} <= shuffled_columns(options)
+    assert not shuffled_columns(options) & {"order_date", "dest_port", "unit_quant", "weight"}
+    assert_same(options, run_sql(sql.statement("valid_shipping_options"), awkward_dir))
