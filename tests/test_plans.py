@@ -4,6 +4,7 @@ import re
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import unquote
 
 import pytest
 
@@ -158,3 +159,11 @@ def test_orders_stay_in_their_buckets_when_the_stock_is_too_large_to_broadcast(s
     assert {"order_id", "candidate_plant_code"} <= shuffled_columns(options)
     assert not shuffled_columns(options) & {"order_date", "dest_port", "unit_quant", "weight"}
     assert_same(options, run_sql(sql.statement("valid_shipping_options"), awkward_dir))
+
+
+def test_options_are_stored_by_lane_and_weight(spark, warehouse, awkward_dir):
+    stages.store_shipping_options(LiveModel.over(spark, awkward_dir), warehouse)
+    lane_and_weight = ("dest_port", "service_level", "coalesce(historical_orig_port, '')", "weight")
+    for path in warehouse.read(catalog.OPTIONS).inputFiles():
+        stored = spark.read.parquet(unquote(path)).selectExpr(*lane_and_weight).collect()
+        assert stored and stored == sorted(stored)
