@@ -43,6 +43,7 @@ MAX_CLAIMS_PER_TASK = 500_000
 
 _PLANT = "candidate_plant_code"
 _RANK = "optimized_option_rank"
+_NOT_OF_THE_ROUTE = ("unit_quant", "weight", "option_count", "historical_freight_cost")
 
 # What the allocation needs of a plant choice. Other columns only ride along, so leave out those not wanted.
 CLAIM_COLUMNS = ("order_id", "order_date", _PLANT, _RANK, "warehouse_daily_order_capacity")
@@ -99,15 +100,23 @@ def pick_routes(choices: DataFrame, routing: RoutingTables, buckets: Buckets | N
     Give the `buckets` that `choices` is stored in, and only the bare claims leave them. The granted ranks are then
     snapshotted, so the result can be read many times for one allocation, and joined by order without a shuffle.
     """
-    claims = choices.drop("unit_quant", "weight", "option_count", "historical_freight_cost")
     if buckets:
-        ranks = allocate_capacity(claims.select(*CLAIM_COLUMNS)).selectExpr("order_id AS winner", f"{_RANK} AS granted")
-        granted = bucketed_snapshot(ranks, Buckets("winner", buckets.count)).hint("shuffle_hash")
-        # Equal ranks would become a second join key, for which Spark would shuffle both sides.
-        picks = claims.join(granted, F.expr(f"order_id = winner AND {_RANK} - granted = 0"), "left_semi")
-    else:
-        picks = allocate_capacity(claims)
-    return name_routes(picks.drop("order_date"), routing)
+        return granted_routes(choices, grant_slots(choices, buckets), routing)
+    return name_routes(allocate_capacity(choices.drop(*_NOT_OF_THE_ROUTE)).drop("order_date"), routing)
+
+
+def grant_slots(choices: DataFrame, buckets: Buckets) -> DataFrame:
+    """Allocate the bare claims once, and snapshot each assigned order's plant and rank in the buckets of `choices`."""
+    granted = allocate_capacity(choices.select(*CLAIM_COLUMNS))
+    return bucketed_snapshot(granted.selectExpr("order_id", f"{_PLANT} AS optimized_plant_code", _RANK), buckets)
+
+
+def granted_routes(choices: DataFrame, grants: DataFrame, routing: RoutingTables) -> DataFrame:
+    """`pick_routes` for the outcome of `grant_slots`."""
+    ranks = grants.selectExpr("order_id AS winner", f"{_RANK} AS granted").hint("shuffle_hash")
+    # Equal ranks would become a second join key, for which Spark would shuffle both sides.
+    picks = choices.join(ranks, F.expr(f"order_id = winner AND {_RANK} - granted = 0"), "left_semi")
+    return name_routes(picks.drop("order_date", *_NOT_OF_THE_ROUTE), routing)
 
 
 def allocate_backlog(

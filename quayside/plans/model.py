@@ -6,7 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import choices, diagnostics, facts, orders
-from quayside.operators.allocation import pick_routes
+from quayside.operators.allocation import grant_slots, granted_routes
 from quayside.operators.network import Network, clean_network, clean_table
 from quayside.operators.routing import RoutingTables, prepare_routing, valid_shipping_options
 from quayside.plans import catalog
@@ -92,9 +92,14 @@ class LiveModel:
     def shipments(self) -> DataFrame:
         return facts.fact_order_shipment(self.orders, choices.historical_costs(self.choices))
 
+    @cached_property
+    def grants(self) -> DataFrame:
+        """The plant and rank of each assigned order. Readers that need no cost are spared a join with the choices."""
+        return grant_slots(self.choices, self.order_buckets)
+
     @cached_property
     def picks(self) -> DataFrame:
-        return pick_routes(self.choices, self.routing, self.order_buckets)
+        return granted_routes(self.choices, self.grants, self.routing)
 
     @cached_property
     def assignments(self) -> DataFrame:
@@ -113,7 +118,7 @@ class LiveModel:
     @cached_property
     def optimized_usage(self) -> DataFrame:
         grid = diagnostics.plant_date_grid(self.orders, self.network.wh_capacities)
-        return diagnostics.fact_optimized_capacity_usage(grid, self.choices, self.placements)
+        return diagnostics.fact_optimized_capacity_usage(grid, self.choices, self.grants)
 
     @cached_property
     def unassigned(self) -> DataFrame:

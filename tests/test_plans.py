@@ -167,3 +167,7 @@ def test_options_are_stored_by_lane_and_weight(spark, warehouse, awkward_dir):
     for path in warehouse.read(catalog.OPTIONS).inputFiles():
         stored = spark.read.parquet(unquote(path)).selectExpr(*lane_and_weight).collect()
         assert stored and stored == sorted(stored)
+
+
+def test_capacity_usage_is_counted_without_spelling_out_the_routes(large):
+    assert "line_id" not in physical_plan(large.optimized_usage)
