@@ -16,6 +16,7 @@ from quayside.plans.model import LiveModel, StoredModel
 from quayside.plans.refresh import refresh
 from quayside.queries import serving, sql
 from quayside.runtime import snapshot
+from quayside.sources import files
 from quayside.sources.buckets import Buckets
 from quayside.sources.warehouse import Warehouse
 from tests.support.compare import assert_same, physical_plan, run_sql, shuffled_columns
@@ -171,3 +172,13 @@ def test_options_are_stored_by_lane_and_weight(spark, warehouse, awkward_dir):
 
 def test_capacity_usage_is_counted_without_spelling_out_the_routes(large):
     assert "line_id" not in physical_plan(large.optimized_usage)
+
+
+def test_a_merge_leaves_no_scratch_tables_behind(spark, warehouse, five_orders_dir):
+    model, scratch = LiveModel.over(spark, five_orders_dir), spark.conf.get("spark.checkpoint.dir")
+    incremental.load_orders(model.silver_orders.orderBy("order_id").limit(2), model.network, warehouse)
+    before = files.subfolders(spark, scratch)
+    assert incremental.merge_orders(model.silver_orders, model.network, warehouse)
+    assert files.subfolders(spark, scratch) == before
+    expected = run_sql(sql.statement("fact_optimized_order_assignment"), five_orders_dir)
+    assert_same(warehouse.read(incremental.ASSIGNMENTS).select(*expected.column_names), expected)
