@@ -173,7 +173,7 @@ class StoredModel:
     def assignments(self) -> DataFrame:
         return self._read(catalog.ASSIGNMENTS)
 
-    placements = assignments
+    grants = placements = assignments
 
     @property
     def optimized_usage(self) -> DataFrame:

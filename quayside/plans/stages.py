@@ -161,7 +161,7 @@ def store_assignment(model: Model, warehouse: Warehouse, *, strict: bool = False
 
 def store_diagnostics(model: Model, warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
     """Explain the assignment and return its headline metrics. Strict mode stops on a plant over capacity."""
-    current, claims, placements = model.orders, model.choices, model.placements
+    current, claims, placements = model.orders, model.choices, model.grants
     grid = diagnostics.plant_date_grid(current, model.network.wh_capacities)
     usage = snapshot(diagnostics.fact_optimized_capacity_usage(grid, claims, placements), compact=True)
 
@@ -175,7 +175,7 @@ def store_diagnostics(model: Model, warehouse: Warehouse, *, strict: bool = Fals
     tables = {
         catalog.OPTIMIZED_USAGE: usage,
         catalog.UNASSIGNED: diagnostics.fact_unassigned_order_diagnostic(current, claims, placements, usage),
-        catalog.COMPARISON: diagnostics.fact_cost_comparison(model.shipments, claims, placements),
+        catalog.COMPARISON: diagnostics.fact_cost_comparison(model.shipments, claims, model.placements),
     }
     store_and_check(warehouse, tables, check, stop=strict, harmless=["potential_greedy_issues"])
     return diagnostics.optimization_metrics(current, placements, warehouse.read(catalog.UNASSIGNED))

@@ -182,3 +182,9 @@ def test_a_merge_leaves_no_scratch_tables_behind(spark, warehouse, five_orders_d
     assert files.subfolders(spark, scratch) == before
     expected = run_sql(sql.statement("fact_optimized_order_assignment"), five_orders_dir)
     assert_same(warehouse.read(incremental.ASSIGNMENTS).select(*expected.column_names), expected)
+
+
+def test_the_headline_metrics_are_counted_without_spelling_out_the_routes(large, awkward_dir, tmp_path):
+    metrics = stages.store_diagnostics(large, Warehouse(large.orders.sparkSession, str(tmp_path)))
+    assert "line_id" not in physical_plan(metrics)
+    assert_same(metrics, run_sql(sql.statement("optimization_metrics"), awkward_dir))
