@@ -123,7 +123,7 @@ class LiveModel:
     @cached_property
     def unassigned(self) -> DataFrame:
         room = snapshot(self.optimized_usage.select("order_date", "plant_code", "remaining_order_capacity"))
-        return diagnostics.fact_unassigned_order_diagnostic(self.orders, self.choices, self.placements, room)
+        return diagnostics.fact_unassigned_order_diagnostic(self.orders, self.choices, self.grants, room)
 
     @cached_property
     def comparison(self) -> DataFrame:

@@ -188,3 +188,7 @@ def test_the_headline_metrics_are_counted_without_spelling_out_the_routes(large,
     metrics = stages.store_diagnostics(large, Warehouse(large.orders.sparkSession, str(tmp_path)))
     assert "line_id" not in physical_plan(metrics)
     assert_same(metrics, run_sql(sql.statement("optimization_metrics"), awkward_dir))
+
+
+def test_unassigned_orders_are_found_without_spelling_out_the_routes_of_the_others(large):
+    assert "line_id" not in physical_plan(large.unassigned)
