@@ -164,7 +164,8 @@ def test_orders_stay_in_their_buckets_when_the_stock_is_too_large_to_broadcast(s
 
 def test_options_are_stored_by_lane_and_weight(spark, warehouse, awkward_dir):
     stages.store_shipping_options(LiveModel.over(spark, awkward_dir), warehouse)
-    lane_and_weight = ("dest_port", "service_level", "coalesce(historical_orig_port, '')", "weight")
+    port_nulls_first = ("historical_orig_port IS NOT NULL", "coalesce(historical_orig_port, '')")
+    lane_and_weight = ("dest_port", "service_level", *port_nulls_first, "weight")
     for path in warehouse.read(catalog.OPTIONS).inputFiles():
         stored = spark.read.parquet(unquote(path)).selectExpr(*lane_and_weight).collect()
         assert stored and stored == sorted(stored)
