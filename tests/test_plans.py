@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they survive large and skewed input."""
 
 import re
+import time
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -193,3 +194,18 @@ def test_the_headline_metrics_are_counted_without_spelling_out_the_routes(large,
 
 def test_unassigned_orders_are_found_without_spelling_out_the_routes_of_the_others(large):
     assert "line_id" not in physical_plan(large.unassigned)
+
+
+def test_a_refresh_leaves_no_shuffle_files_and_no_settings_behind(spark, warehouse, five_orders_dir):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    refresh(LiveModel.over(spark, five_orders_dir).bronze, warehouse, through="current_orders")
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert spark.conf.getAll == settings
