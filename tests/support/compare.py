@@ -49,6 +49,22 @@ def shuffled_columns(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the plan and count the rows that all of its shuffles carry."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 
