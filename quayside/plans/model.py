@@ -103,7 +103,9 @@ class LiveModel:
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return facts.fact_optimized_order_assignment(self.picks, self.shipments)
+        """A bucket fits in memory, so its costs and picks are looked up by hash and nothing is sorted."""
+        shipments = facts.fact_order_shipment(self.orders, choices.historical_costs(self.choices).hint("shuffle_hash"))
+        return facts.fact_optimized_order_assignment(self.picks.hint("shuffle_hash"), shipments)
 
     @cached_property
     def placements(self) -> DataFrame:

@@ -209,3 +209,7 @@ def test_a_refresh_leaves_no_shuffle_files_and_no_settings_behind(spark, warehou
         time.sleep(0.1)
     assert not shuffle_files() - earlier
     assert spark.conf.getAll == settings
+
+
+def test_assignments_are_put_together_without_sorting_the_orders(large):
+    assert not re.search(r"Sort \[order_id", physical_plan(large.assignments))
