@@ -1,5 +1,6 @@
-"""How many rows a step shuffles when no table is small enough to broadcast. All rows are made up for the tests."""
+"""How many rows a step shuffles when its tables are too large to broadcast. All rows are made up for the tests."""
 
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
@@ -7,9 +8,10 @@ import pytest
 from quayside.functions import sieve
 from quayside.functions.frames import derive
 from quayside.operators import orders
+from quayside.operators.routing import valid_shipping_options
 from quayside.plans.model import LiveModel
-from quayside.runtime import snapshot
-from tests.support.compare import shuffled_rows, values
+from quayside.runtime import bucketed_snapshot, snapshot
+from tests.support.compare import assert_same, shuffled_rows, values
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +43,18 @@ def test_orders_that_come_once_are_not_shuffled_to_find_the_superseded(session,
     monkeypatch.setattr(orders, "snapshot", stored := Mock(wraps=snapshot))
     assert values(orders.set_aside_orders(silver), "order_id", "row_count") == [(str(n), 1) for n in range(10)]
     assert shuffled_rows(stored.call_args.args[0]) < 100
+
+
+def test_an_order_returns_from_the_stock_once_however_many_plants_it_finds(spark, five_orders_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
+    model = LiveModel.over(session, five_orders_dir)
+    buckets, outlets = model.order_buckets, model.routing.outlets
+    unsold = session.range(1_000).selectExpr("sha2(string(id), 256) AS product_id")
+    many = snapshot(outlets.unionByName(unsold.crossJoin(outlets.drop("product_id").limit(1))))
+    routing = replace(model.routing, outlets=many, lines=model.routing.lines.hint("broadcast"))
+    copies = derive(session.range(1_000).crossJoin(model.orders), order_id="concat(order_id, '-', id)").drop("id")
+    current = bucketed_snapshot(copies, buckets)
+    options = valid_shipping_options(current, routing, by_order=buckets)
+    assert shuffled_rows(options) <= 2 * (current.count() + many.count())
+    assert_same(options, valid_shipping_options(current, model.routing))
