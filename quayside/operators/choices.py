@@ -40,11 +40,26 @@ def plant_choices(orders: DataFrame, routing: RoutingTables, buckets: Buckets |
     line. `name_routes` spells it out for the rows that are finally picked. Give the `buckets` that the choices are
     to be stored in, and they are ranked there.
     """
-    return condense_options(priced_routes(orders, routing, by_order=buckets or True).where("is_customer_admitted"))
+    options = priced_routes(orders, routing, by_order=buckets or True).where("is_customer_admitted")
+    return condense_options(options, buckets)
 
 
-def condense_options(options: DataFrame) -> DataFrame:
-    """The `plant_choices` of valid options that have their `line_id`."""
+def condense_options(options: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+    """The `plant_choices` of valid options that have their `line_id`.
+
+    In `buckets`, the options are sorted and numbered straight through. The window that restarts the count with each
+    order then has to buffer only the choices, which are far fewer.
+    """
+    if not buckets:
+        rank = f"row_number() OVER (PARTITION BY order_id ORDER BY {_MERIT}, line_id)"
+        return _best_per_plant(derive(options, rank=rank))
+    in_order = buckets.deal(options).sortWithinPartitions("order_id", *_MERIT.split(", "), "line_id")
+    best = _best_per_plant(derive(in_order, rank="monotonically_increasing_id()"))
+    first = "min(optimized_option_rank) OVER (PARTITION BY order_id)"
+    return derive(best, optimized_option_rank=f"int(optimized_option_rank - {first} + 1)")
+
+
+def _best_per_plant(ranked: DataFrame) -> DataFrame:
     per_plant = (
         "order_id",
         "order_date",
@@ -57,7 +72,7 @@ def condense_options(options: DataFrame) -> DataFrame:
         "warehouse_handling_cost",
     )
     return aggregate(
-        derive(options, rank=f"row_number() OVER (PARTITION BY order_id ORDER BY {_MERIT}, line_id)"),
+        ranked,
         per_plant,
         optimized_option_rank="min(rank)",
         line_id="min_by(line_id, rank)",

@@ -213,3 +213,10 @@ def test_a_refresh_leaves_no_shuffle_files_and_no_settings_behind(spark, warehou
 
 def test_assignments_are_put_together_without_sorting_the_orders(large):
     assert not re.search(r"Sort \[order_id", physical_plan(large.assignments))
+
+
+def test_options_in_buckets_are_ranked_without_passing_through_a_window(large):
+    ranked = choices.plant_choices(large.orders, large.routing, large.order_buckets)
+    plan = physical_plan(ranked)
+    assert plan.rindex("Window") < plan.index("min_by(line_id")
+    assert_same(ranked, choices.plant_choices(large.orders, large.routing))
