@@ -3,6 +3,8 @@
 The readers map a column name to a Spark SQL expression, so a whole table is typed by one projection.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from quayside.schemas import LINEAGE, Cell, Field, Sheet
@@ -32,13 +34,17 @@ def number(column: str) -> str:
 
 def whole_number(column: str) -> str:
     """A number cut toward zero; null if that does not fit 32 bits."""
-    return f"try_cast({_numeral(column)} AS INT)"
+    # Counts of days are mostly one digit, which needs neither the pattern nor a double.
+    is_digit = f"octet_length({column}) = 1 AND {column} >= '0' AND {column} <= '9'"
+    return f"if({is_digit}, try_cast({column} AS INT), try_cast({_numeral(column)} AS INT))"
 
 
 def integer_text(column: str) -> str:
     """A number rounded half away from zero and written as an integer; null if that does not fit 64 bits."""
-    # The cast would turn exactly 2^63 into the largest long instead of refusing it.
-    return f"string(nullif(try_cast(round({_numeral(column)}) AS BIGINT), {2**63 - 1}))"
+    # `round` goes through a decimal text. Adding the last double below a half and cutting gives the same at once.
+    half = f"if(startswith(ltrim({column}), '-'), -1, 1) * {math.nextafter(0.5, 0)!r}D"
+    # The cast would turn exactly 2^63 into the largest long instead of refusing it. Only that one cannot grow by 1.
+    return f"string(try_add(try_cast({_numeral(column)} + {half} AS BIGINT), 1) - 1)"
 
 
 def date(column: str) -> str:

@@ -1,10 +1,13 @@
 """Reading spreadsheet text. The corrupted cells are made up for the tests."""
 
 import datetime
+import math
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from quayside.functions import cells, measures
+from tests.support.compare import physical_plan
 
 NUMBERS = {"1": 1.0, " -2.50 ": -2.5, ".5": 0.5, "5.": 5.0, "+1e3": 1000.0, "1E-2": 0.01, "007": 7.0, "1e-999": 0.0}
 NOT_NUMBERS = ["", " ", ".", "-", "e3", "1e", "+-1", "1 2", "1,5", "3 kg", "NaN", "Infinity", "inf", "1e999", "-1e999"]
@@ -61,6 +64,21 @@ def test_cells_are_read_or_null(spark, reader, ansi):
     assert dict(read.collect()) == expected
 
 
+def test_ids_are_parsed_once_and_rounded_exactly_on_both_sides_of_a_half(spark):
+    points = [sign * (2.0**power + part) for sign in (1, -1) for power in range(63) for part in (-0.5, 0, 0.5, 1)]
+    numbers = [math.nextafter(point, toward) for point in points for toward in (-math.inf, point, math.inf)]
+    expected = {f" {number!r}": str(int(Decimal(number).to_integral_value(ROUND_HALF_UP))) for number in numbers}
+    ids = spark.createDataFrame([(cell,) for cell in expected], "cell string")
+    read = ids.selectExpr("cell", f"{cells.integer_text('cell')} AS id")
+    assert dict(read.collect()) == expected
+    assert physical_plan(read).count("RLIKE") == 1
+
+
+def test_of_single_characters_only_digits_are_whole_numbers(spark):
+    read = spark.range(256).selectExpr("char(id) AS cell").selectExpr("cell", f"{cells.whole_number('cell')} AS count")
+    assert dict(read.dropna().collect()) == {str(digit): digit for digit in range(10)}
+
+
 def test_ratios_round_exact_halves_away_from_zero(spark):
     pairs = spark.createDataFrame([(57, 800), (-57, 800), (1, 3), (1, 0), (1, None)], "part int, whole int")
     ratios = [row[0] for row in pairs.selectExpr(measures.rounded_ratio("part", "whole")).collect()]
