@@ -3,7 +3,8 @@
 Spark breaks each day's transportation problem into pieces that can be solved apart, without losing exactness:
 
 1. A plant with no more candidates than slots refuses nobody. An order's cheapest such plant is its *fallback*,
-   and it only *bids* for the contested plants that are cheaper still.
+   and it only *bids* for the contested plants that are cheaper still. Taking a few more plants for contested does not
+   change the optimum, so a sieve tells them apart where the orders lie.
 2. Plants that no chain of bids connects cannot affect each other, so each connected group is solved alone.
 3. A group with too many orders for a task starts from the greedy result and is dealt into hands, each of which
    reseats its own orders among the slots that they hold. Hand 0 also gets the free slots and, for every pair of
@@ -25,6 +26,7 @@ from quayside.functions.cycles import negative_cycles
 from quayside.functions.frames import aggregate, derive, join_skewed, union_all
 from quayside.functions.matching import cheapest_seating
 from quayside.functions.numbering import number_rows
+from quayside.functions.sieve import Sieve
 from quayside.runtime import snapshot
 
 MAX_ORDERS_PER_TASK = 100_000
@@ -35,6 +37,8 @@ _MOVERS_PER_PAIR = 1_000
 # The seat of an order that takes its fallback or, lacking one, stays unassigned. No plant day has this name.
 _OUTSIDE = "outside"
 _SEAT_COST = f"if(seat = '{_OUTSIDE}', fallback, bids[seat])"
+# All places that an order bids for are in one group, so any of them tells which.
+_FIRST_PLACE = "get(map_keys(bids), 0)"
 
 
 def greedy_optimality_gap(
@@ -76,28 +80,36 @@ def _best_seats(choices: DataFrame, placements: DataFrame, limit: int, mover_lim
         "warehouse_daily_order_capacity AS slots",
         "total_logistics_cost AS cost",
     )
-    demand = aggregate(claims, ["place", "slots"], claim_count="count(*)")
-    contested = snapshot(demand.where("claim_count > slots").select("place", "slots"))
-    bidders = snapshot(_bidders(claims.drop("slots"), contested))
+    demand = snapshot(aggregate(claims, ["place", "slots"], claim_count="count(*)"))
+    overbooked = Sieve(demand.where("claim_count > slots"), "place")
+    contested = snapshot(overbooked.flag(demand, "is_contested").where("is_contested").select("place", "slots"))
+    bidders = snapshot(_bidders(overbooked.flag(claims, "is_contested")), compact=True)
 
-    links = bidders.selectExpr("explode(map_keys(bids))", "place")
+    links = bidders.where("size(bids) > 1").selectExpr("explode(map_keys(bids))", _FIRST_PLACE)
     places = contested.join(connected_components(links).toDF("place", "group"), "place", "left")
-    places = derive(places, group="coalesce(group, place)")
-    grouped = join_skewed(bidders.dropna(subset="place"), places.drop("slots"), ["place"]).drop("place")
-    sizes = aggregate(grouped, ["group"], hand_count=f"ceil(count(*) / {limit})")
+    places = snapshot(derive(places, group="coalesce(group, place)"))
+    bidding = bidders.where("size(bids) > 0")
+    first_bids = join_skewed(bidding.selectExpr(f"{_FIRST_PLACE} AS place"), places, ["place"])
+    sizes = aggregate(first_bids, ["group"], hand_count=f"ceil(count(*) / {limit})")
     crowded = snapshot(sizes.where("hand_count > 1"))
 
     # Most groups are tiny. As they share no place, a bundle of them is solved like one group.
     bundle = f"string(pmod(xxhash64(group), {1 + bidders.count() // min(limit, _ORDERS_PER_BUNDLE)}))"
-    small_groups = derive(grouped.join(crowded, "group", "left_anti"), group=bundle, hand="0L")
     their_places = derive(places.join(crowded, "group", "left_anti"), group=bundle)
-    seated = [bidders.where("place IS NULL"), _reseat(small_groups, their_places)]
+    small_groups = derive(_in_groups(bidding.drop("order_id"), their_places), hand="0L")
+    seated = [derive(bidders.where("size(bids) = 0"), seat=f"'{_OUTSIDE}'"), _reseat(small_groups, their_places)]
     if not crowded.isEmpty():
-        start = snapshot(_seat_as_placed(join_skewed(grouped, crowded, ["group"]), placements))
+        start = snapshot(_seat_as_placed(_in_groups(bidding, join_skewed(places, crowded, ["group"])), placements))
         seated.append(_deal_until_best(start, places.join(crowded, "group", "left_semi"), limit, mover_limit))
     return union_all(seated)
 
 
+def _in_groups(bidders: DataFrame, places: DataFrame) -> DataFrame:
+    """Those who bid for `places`, each with its group and seated outside. The join is null-safe like `join_skewed`."""
+    grouped = bidders.join(places, F.expr(f"{_FIRST_PLACE} <=> place")).drop("place", "slots")
+    return derive(grouped, seat=f"'{_OUTSIDE}'")
+
+
 def _seat_as_placed(bidders: DataFrame, placements: DataFrame) -> DataFrame:
     """Seat each order at the plant that `placements` gives it, if that is one it bids for."""
     placed = bidders.join(placements.select("order_id", "optimized_plant_code"), "order_id", "left")
@@ -105,16 +117,16 @@ def _seat_as_placed(bidders: DataFrame, placements: DataFrame) -> DataFrame:
     return derive(placed, seat=f"if(map_contains_key(bids, {place}), {place}, seat)").drop("optimized_plant_code")
 
 
-def _bidders(claims: DataFrame, contested: DataFrame) -> DataFrame:
-    """One row per order, seated outside. `place` is one of the places that it bids for, if there are any."""
+def _bidders(claims: DataFrame) -> DataFrame:
+    """One row per order, with its `fallback` and its `bids`, of which there may be none."""
     per_order = aggregate(
-        join_skewed(claims, contested, ["place"], "left"),
+        claims,
         ["order_id", "order_date"],
-        fallback="min(cost) FILTER (WHERE slots IS NULL)",
-        bids="collect_list(struct(place, cost)) FILTER (WHERE slots IS NOT NULL)",
+        fallback="min(cost) FILTER (WHERE NOT is_contested)",
+        bids="collect_list(struct(place, cost)) FILTER (WHERE is_contested)",
     )
-    bidding = derive(per_order, bids="map_from_entries(filter(bids, bid -> (bid.cost >= fallback) IS NOT TRUE))")
-    return derive(bidding, place="array_min(map_keys(bids))", seat=f"'{_OUTSIDE}'")
+    cheaper = "filter(bids, bid -> (bid.cost >= fallback) IS NOT TRUE)"
+    return derive(per_order, bids=f"map_from_entries(sort_array({cheaper}))")
 
 
 def _deal_until_best(bidders: DataFrame, places: DataFrame, limit: int, mover_limit: int) -> DataFrame:

@@ -3,18 +3,20 @@
 from collections import Counter
 from itertools import groupby, product
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quayside.functions import sieve
 from quayside.functions.matching import cheapest_seating
 from quayside.operators import optimality
 from quayside.operators.optimality import greedy_optimality_gap
 from quayside.queries import planning, sql
 from quayside.runtime import snapshot
 from tests.support.claims import Claim, as_frame, day, greedy, random_claims
-from tests.support.compare import assert_same, run_sql, values
+from tests.support.compare import assert_same, run_sql, shuffled_columns, values
 
 COST = st.integers(-5, 9)
 
@@ -120,3 +122,22 @@ def test_gap_brackets_the_greedy_assignment(spark, awkward_dir):
     assert days.where("best_orders NOT BETWEEN greedy_orders AND orders_with_options").isEmpty()
     assert days.where("best_orders = greedy_orders AND best_total_cost > greedy_total_cost + 1e-6").isEmpty()
     assert not days.where("best_orders > greedy_orders").isEmpty()
+
+
+@pytest.mark.parametrize("words", [1, 4])
+def test_plants_that_the_sieve_takes_for_contested_do_not_change_the_optimum(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "_WORDS", words)
+    claims = random_claims(seed=6, days=120, orders=7, plants=4, most_slots=3)
+    expected = [
+        (date, *best_by_trying_all(list(own))) for date, own in groupby(sorted(claims), lambda claim: claim.order_date)
+    ]
+    assert values(gap(spark, claims), "order_date", "best_orders", "best_total_cost") == expected
+
+
+def test_bids_are_gathered_without_a_shuffle_of_the_claims(spark, five_orders_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(optimality, "snapshot", stored := Mock(wraps=snapshot))
+    planning.greedy_optimality_gap(session, five_orders_dir)
+    (bidders,) = (call.args[0] for call in stored.call_args_list if "bids" in call.args[0].columns)
+    assert not shuffled_columns(bidders)
