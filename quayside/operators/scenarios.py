@@ -18,8 +18,9 @@ def cost_of_capacity(choices: DataFrame, picks: DataFrame) -> DataFrame:
         "order_id", "order_date", "candidate_plant_code AS plant_code", "total_logistics_cost AS least_cost"
     )
     outcome = picks.selectExpr("order_id", "optimized_option_rank AS rank", "total_logistics_cost")
+    # Only the orders that were turned away need their date, so the others are summed per plant before the shuffle.
     per_day = aggregate(
-        wanted.join(outcome, "order_id", "left"),
+        derive(wanted.join(outcome, "order_id", "left"), order_date="if(rank = 1, NULL, order_date)"),
         ["plant_code", "order_date"],
         first_choice_orders="count(*)",
         kept_orders="count_if(rank = 1)",

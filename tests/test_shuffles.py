@@ -7,10 +7,11 @@ import pytest
 
 from quayside.functions import sieve
 from quayside.functions.frames import derive
-from quayside.operators import orders
+from quayside.operators import orders, scenarios
 from quayside.operators.routing import valid_shipping_options
 from quayside.plans.model import LiveModel
 from quayside.runtime import bucketed_snapshot, snapshot
+from quayside.sources.buckets import Buckets
 from tests.support.compare import assert_same, shuffled_rows, values
 
 
@@ -58,3 +59,17 @@ def test_an_order_returns_from_the_stock_once_however_many_plants_it_finds(spark
     options = valid_shipping_options(current, routing, by_order=buckets)
     assert shuffled_rows(options) <= 2 * (current.count() + many.count())
     assert_same(options, valid_shipping_options(current, model.routing))
+
+
+def test_days_on_which_a_plant_turns_nobody_away_are_not_shuffled(session):
+    first_choices = session.range(1_000).selectExpr(
+        "string(id) AS order_id",
+        "date_add(date'2024-01-01', int(id)) AS order_date",
+        "'P1' AS candidate_plant_code",
+        "1 AS optimized_option_rank",
+        "5D AS total_logistics_cost",
+    )
+    stored = bucketed_snapshot(first_choices, Buckets("order_id", 3))
+    costs = scenarios.cost_of_capacity(stored, stored.where("int(order_id) >= 7"))
+    assert shuffled_rows(costs) < 30
+    assert values(costs) == [("P1", 1_000, 993, 0, 7, 0.0, 7)]
