@@ -98,7 +98,7 @@ def savings_rollup(assignments: DataFrame) -> DataFrame:
         column: f"sum({column})" for column in ("historical_total_cost", "optimized_total_cost", "estimated_savings")
     }
     compared = derive(assignments.where("historical_total_cost IS NOT NULL"), year_month=year_month("order_date"))
-    # The cube copies each row eight times, so orders are first reduced to customers.
+    # Each row counts in eight groups, so orders are first reduced to customers.
     per_customer = aggregate(
         compared,
         [*levels, "customer"],
@@ -106,14 +106,20 @@ def savings_rollup(assignments: DataFrame) -> DataFrame:
         tpt_change="sum(optimized_tpt_day_count) - sum(historical_tpt_day_count)",
         **money,
     )
-    measures = {
-        "orders_compared": "sum(orders)",
-        "customer_count": "count(DISTINCT customer)",
+    # Unlike `cube`, a generator keeps a customer's rows together, so the copies merge without being shuffled.
+    copies = derive(per_customer.repartition("customer"), subset=f"explode(sequence(0, {2 ** len(levels) - 1}))")
+    masked = derive(copies, **{level: f"if(getbit(subset, {n}) = 1, {level}, NULL)" for n, level in enumerate(levels)})
+    group = ["subset", *levels]
+    customers = aggregate(masked, [*group, "customer"], orders="sum(orders)", tpt_change="sum(tpt_change)", **money)
+    totals = aggregate(
+        customers,
+        group,
+        orders_compared="sum(orders)",
+        customer_count="count(customer)",
         **_COSTS,
-        "average_tpt_change": "sum(tpt_change) / sum(orders)",
-    }
-    cube = per_customer.cube(*levels).agg(*(F.expr(measure).alias(name) for name, measure in measures.items()))
-    return cube.fillna("all", levels)
+        average_tpt_change="sum(tpt_change) / sum(orders)",
+    )
+    return totals.drop("subset").fillna("all", levels)
 
 
 def plant_shift_matrix(shipments: DataFrame, picks: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from quayside.functions import sieve
 from quayside.functions.frames import derive
-from quayside.operators import orders, scenarios
+from quayside.operators import orders, scenarios, summaries
 from quayside.operators.routing import valid_shipping_options
 from quayside.plans.model import LiveModel
 from quayside.runtime import bucketed_snapshot, snapshot
@@ -73,3 +73,21 @@ def test_days_on_which_a_plant_turns_nobody_away_are_not_shuffled(session):
     costs = scenarios.cost_of_capacity(stored, stored.where("int(order_id) >= 7"))
     assert shuffled_rows(costs) < 30
     assert values(costs) == [("P1", 1_000, 993, 0, 7, 0.0, 7)]
+
+
+def test_subtotals_count_their_customers_without_shuffling_each_eight_times(session):
+    assignments = session.range(1_000).selectExpr(
+        "string(id % 500) AS customer",
+        "add_months(date'2024-01-01', int(id DIV 500)) AS order_date",
+        "'STANDARD' AS service_level",
+        "'AIR' AS optimized_transport_mode",
+        "3D AS historical_total_cost",
+        "2D AS optimized_total_cost",
+        "1D AS estimated_savings",
+        "1 AS optimized_tpt_day_count",
+        "2 AS historical_tpt_day_count",
+    )
+    rollup = summaries.savings_rollup(assignments)
+    assert shuffled_rows(rollup) < 2_200
+    months = [("2024-01", 500, 500), ("2024-02", 500, 500), ("all", 1_000, 500)]
+    assert values(rollup, "year_month", "orders_compared", "customer_count") == sorted(months * 4)
