@@ -83,6 +83,11 @@ def _best_per_plant(ranked: DataFrame) -> DataFrame:
     )
 
 
+def without_total_cost(choices: DataFrame) -> DataFrame:
+    """Plant choices as they are stored. The total hardly compresses, and `with_total_cost` restores it exactly."""
+    return choices.drop("total_logistics_cost")
+
+
 def name_routes(picks: DataFrame, routing: RoutingTables) -> DataFrame:
     """Replace the `line_id` of plant choices by the line's port, carrier, mode, carrier type and transit days."""
     routes = routing.lines.select(

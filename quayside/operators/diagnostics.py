@@ -52,7 +52,6 @@ def fact_optimized_capacity_usage(grid: DataFrame, choices: DataFrame, placement
     measures = {
         "candidates": "count(*)",
         "assigned": "count_if(optimized_plant_code = plant_code)",
-        "elsewhere": "count_if(optimized_plant_code != plant_code)",
         "unassigned": "count_if(optimized_plant_code IS NULL)",
         "assigned_units": "sum(unit_quant) FILTER (WHERE optimized_plant_code = plant_code)",
         "assigned_weight": "sum(weight) FILTER (WHERE optimized_plant_code = plant_code)",
@@ -60,7 +59,8 @@ def fact_optimized_capacity_usage(grid: DataFrame, choices: DataFrame, placement
     plant_day = ["order_date", "plant_code"]
     demand = aggregate(claims.withColumnRenamed("candidate_plant_code", "plant_code"), plant_day, **measures)
     days = grid.join(demand, plant_day, "left").fillna(0, list(measures))
-    return derive(days, remaining="daily_order_capacity - assigned").selectExpr(
+    balanced = derive(days, remaining="daily_order_capacity - assigned", elsewhere="candidates - assigned - unassigned")
+    return balanced.selectExpr(
         DATE_KEY,
         *plant_day,
         "daily_order_capacity",

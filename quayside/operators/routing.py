@@ -265,7 +265,12 @@ def price_options(options: DataFrame) -> DataFrame:
         freight_cost=freight_charge("weight"),
         warehouse_handling_cost="unit_quant * warehouse_cost_per_unit",
     )
-    return derive(parts, total_logistics_cost="freight_cost + warehouse_handling_cost")
+    return with_total_cost(parts)
+
+
+def with_total_cost(options: DataFrame) -> DataFrame:
+    """Add the sum of freight and handling."""
+    return derive(options, total_logistics_cost="freight_cost + warehouse_handling_cost")
 
 
 def flag_historical_option(options: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators import choices, diagnostics, facts, orders
 from quayside.operators.allocation import grant_slots, granted_routes
 from quayside.operators.network import Network, clean_network, clean_table
-from quayside.operators.routing import RoutingTables, prepare_routing, valid_shipping_options
+from quayside.operators.routing import RoutingTables, prepare_routing, valid_shipping_options, with_total_cost
 from quayside.plans import catalog
 from quayside.runtime import bucketed_snapshot, concurrently, snapshot
 from quayside.schemas import ORDER_LIST, Sheet
@@ -86,7 +86,7 @@ class LiveModel:
     @cached_property
     def choices(self) -> DataFrame:
         ranked = choices.plant_choices(self.orders, self.routing, self.order_buckets)
-        return bucketed_snapshot(ranked, self.order_buckets)
+        return with_total_cost(bucketed_snapshot(choices.without_total_cost(ranked), self.order_buckets))
 
     @cached_property
     def shipments(self) -> DataFrame:
@@ -164,7 +164,7 @@ class StoredModel:
 
     @property
     def choices(self) -> DataFrame:
-        return self._read(catalog.PLANT_CHOICES)
+        return with_total_cost(self._read(catalog.PLANT_CHOICES))
 
     @property
     def shipments(self) -> DataFrame:

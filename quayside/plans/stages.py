@@ -142,7 +142,7 @@ def store_facts(model: Model, warehouse: Warehouse, *, strict: bool = False) ->
 def store_plant_choices(model: Model, warehouse: Warehouse) -> None:
     """Rank the stored options once, for the shipments, the assignment and its diagnostics."""
     ranked = choices.condense_options(attach_line_ids(model.options, model.routing.lines), model.order_buckets)
-    warehouse.overwrite(catalog.PLANT_CHOICES, ranked, buckets=model.order_buckets)
+    warehouse.overwrite(catalog.PLANT_CHOICES, choices.without_total_cost(ranked), buckets=model.order_buckets)
 
 
 def store_assignment(model: Model, warehouse: Warehouse, *, strict: bool = False) -> None:

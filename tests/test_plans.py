@@ -220,3 +220,9 @@ def test_options_in_buckets_are_ranked_without_passing_through_a_window(large):
     plan = physical_plan(ranked)
     assert plan.rindex("Window") < plan.index("min_by(line_id")
     assert_same(ranked, choices.plant_choices(large.orders, large.routing))
+
+
+def test_the_total_cost_of_a_choice_is_restored_exactly_without_being_stored(spark, large):
+    assert "total_logistics_cost" not in spark.read.parquet(*map(unquote, large.choices.inputFiles())).columns
+    direct = choices.plant_choices(large.orders, large.routing)
+    assert sorted(large.choices.select(*direct.columns).collect()) == sorted(direct.collect())
