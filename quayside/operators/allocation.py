@@ -20,7 +20,7 @@ No task holds a whole day in memory, and a day or a plant that dominates the inp
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -79,7 +79,7 @@ def allocate_capacity(
         limit, longest_walk = MAX_CLAIMS_PER_TASK, max(MAX_CLAIMS_PER_TASK, total // cores)
 
     def walked(calm: DataFrame) -> DataFrame:
-        picks = _walk_days(calm, day, turn, total, list(rooms))
+        picks = _walk_days(calm, day, turn, total, rooms)
         return picks.select(*choices.columns, *(F.col("room_number").alias(name) for name in scenario))
 
     if largest <= longest_walk:
@@ -146,12 +146,14 @@ def _count_crowded_claims(claims: DataFrame, day: list[str], limit: int) -> int:
 
 
 def _walk_days(
-    claims: DataFrame, day: list[str], turn: list[str], claim_count: int = 0, rooms: Sequence[str] = ("room",)
+    claims: DataFrame, day: list[str], turn: list[str], claim_count: int = 0, rooms: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Apply the sequential rule to days whose size has been checked. A large `claim_count` gets more tasks.
 
-    The rule is applied once for each column of `rooms`. In their place, a granted claim has the `room_number`.
+    The rule is applied once for each column of `rooms`, which is computed from its Spark SQL expression only after the
+    shuffle. In their place, a granted claim has the `room_number`.
     """
+    rooms = rooms or {"room": "room"}
     schema = claims.drop(*rooms).withColumn("room_number", F.lit(0)).schema
     # Timestamps reach a task in the session's time zone but must leave it in UTC.
     result_schema = to_arrow_schema(schema)
@@ -182,7 +184,8 @@ def _walk_days(
     tasks = math.ceil(claim_count / MAX_CLAIMS_PER_TASK)
     is_large = tasks > int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = claims.repartition(tasks, *day) if is_large else claims.repartition(*day)
-    return dealt.sortWithinPartitions(*map(F.asc_nulls_last, (*day, *turn, _RANK))).mapInArrow(walk, schema)
+    in_turn = dealt.sortWithinPartitions(*map(F.asc_nulls_last, (*day, *turn, _RANK)))
+    return derive(in_turn, **rooms).mapInArrow(walk, schema)
 
 
 def _settle_days(claims: DataFrame, day: list[str], turn: list[str], limit: int) -> DataFrame:

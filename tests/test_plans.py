@@ -226,3 +226,8 @@ def test_the_total_cost_of_a_choice_is_restored_exactly_without_being_stored(spa
     assert "total_logistics_cost" not in spark.read.parquet(*map(unquote, large.choices.inputFiles())).columns
     direct = choices.plant_choices(large.orders, large.routing)
     assert sorted(large.choices.select(*direct.columns).collect()) == sorted(direct.collect())
+
+
+def test_claims_carry_their_capacity_through_the_shuffle_only_once(large):
+    granted = allocation.allocate_capacity(large.choices.select(*allocation.CLAIM_COLUMNS))
+    assert shuffled_columns(granted) == set(allocation.CLAIM_COLUMNS)
