@@ -20,6 +20,7 @@ from quayside.runtime import scratch_folder, snapshot
 # The length of the longest vector that Spark can hold, so that the vocabulary is never cut.
 _ALL_EFFECTS = 2**31 - 1
 _TOLERANCE = 1e-5
+_PROFILES_PER_TASK = 200_000
 
 
 def predict_additively(
@@ -38,7 +39,9 @@ def predict_additively(
         return derive(orders, prediction=f"{untrained}D")
 
     tokens = ", ".join(f"concat_ws('|', '{'*'.join(effect)}', {', '.join(effect)})" for effect in effects)
-    profiles = derive(profiles, tokens=f"array({tokens})")
+    # Spark adds up partitions in the order in which they finish, so a fit that needs only one is repeatable.
+    dealt = profiles.repartition(1 + profiles.count() // _PROFILES_PER_TASK, *profile)
+    profiles = derive(snapshot(dealt.sortWithinPartitions(*profile)), tokens=f"array({tokens})")
     encoder = Pipeline(
         stages=[
             CountVectorizer(inputCol="tokens", outputCol="effects", vocabSize=_ALL_EFFECTS),
