@@ -25,6 +25,15 @@ def test_tasks_grow_with_the_bytes_that_are_known(small_tasks):
     assert task_count(materialize(small_tasks.range(10_000).selectExpr("xxhash64(id) AS id"))) >= 20
 
 
+@pytest.mark.parametrize("chosen", [None, "false", "true"])
+def test_materializing_leaves_the_shuffle_cleanup_as_it_was(spark, chosen):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if chosen:
+        session.conf.set(setting, chosen)
+    materialize(session.range(3))
+    assert session.conf.get(setting, None) == chosen
+
+
 def test_ranges_cut_from_a_sample_are_consecutive_and_even(spark):
     rows = spark.range(1_000_000).selectExpr("id * id AS key")
     ranged = rows.withColumn("number", range_number(rows, "key", "1", 10))
