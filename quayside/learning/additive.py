@@ -7,9 +7,8 @@ once to be scored, however many iterations the fit takes.
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -42,13 +41,7 @@ def predict_additively(
     # Spark adds up partitions in the order in which they finish, so a fit that needs only one is repeatable.
     dealt = profiles.repartition(1 + profiles.count() // _PROFILES_PER_TASK, *profile)
     profiles = derive(snapshot(dealt.sortWithinPartitions(*profile)), tokens=f"array({tokens})")
-    encoder = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="tokens", outputCol="effects", vocabSize=_ALL_EFFECTS),
-            VectorAssembler(inputCols=["effects", slope], outputCol="features"),
-        ]
-    )
-    encoded = encoder.fit(profiles.where("examples > 0")).transform(profiles)
+    encoded = _encode(profiles, slope)
     # The penalty weighs as much as one example, which is enough to steady the coefficients of rare codes.
     settings = {"weightCol": "examples", "regParam": 1 / examples, "standardization": False, "tol": _TOLERANCE}
     scored = {"gaussian": _fit_mean, "binomial": _fit_probability}[family](encoded, settings)
@@ -56,6 +49,14 @@ def predict_additively(
     return orders.join(snapshot(scored.selectExpr(*profile, "round(prediction, 6) AS prediction")), profile)
 
 
+def _encode(profiles: DataFrame, slope: str) -> DataFrame:
+    """Add the `features`: one for each of the `tokens` that are seen in training, and then the `slope`."""
+    seen = CountVectorizer(inputCol="tokens", vocabSize=_ALL_EFFECTS).fit(profiles.where("examples > 0"))
+    # Spark lists equally frequent tokens in any order, and a fit's rounding errors depend on the order of features.
+    effects = CountVectorizerModel.from_vocabulary(sorted(seen.vocabulary), "tokens", "effects")
+    return VectorAssembler(inputCols=["effects", slope], outputCol="features").transform(effects.transform(profiles))
+
+
 def _fit_mean(profiles: DataFrame, settings: dict) -> DataFrame:
     """L-BFGS works on sparse vectors of any length. The normal equations would stop at 4,096 coefficients."""
     return LinearRegression(solver="l-bfgs", **settings).fit(profiles.where("examples > 0")).transform(profiles)

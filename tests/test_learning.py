@@ -5,6 +5,7 @@ import pytest
 
 from quayside.functions.checksums import observe_checksum
 from quayside.functions.frames import derive
+from quayside.learning import additive
 from quayside.learning.additive import predict_additively
 from quayside.learning.demand import forecast_plant_demand
 from quayside.learning.freight import impute_historical_freight
@@ -169,6 +170,19 @@ def test_each_of_5000_codes_keeps_its_effect(spark, family):
     assert predicted.where("abs(prediction - outcome) < 0.2").count() == 100_000
 
 
+def test_equally_frequent_codes_are_fitted_in_a_fixed_order(spark, monkeypatch):
+    fit, places = additive._fit_mean, {}
+
+    def watched_fit(profiles, settings):
+        places.update((row.lane, row.features.toArray().argmax()) for row in profiles.collect())
+        return fit(profiles, settings)
+
+    monkeypatch.setattr(additive, "_fit_mean", watched_fit)
+    orders = spark.range(10, 50).selectExpr("id AS lane", "0D AS slope", "sqrt(id) AS outcome")
+    predict_additively(orders, "outcome", [["lane"]], "slope", "gaussian", untrained=0.0)
+    assert places == {lane: lane - 10 for lane in range(10, 50)}
+
+
 @pytest.mark.parametrize("family", ["binomial", "gaussian"])
 def test_models_score_in_a_session_that_has_observed_a_checksum(spark, family):
     session = spark.newSession()
